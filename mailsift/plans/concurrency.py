@@ -1,0 +1,14 @@
+"""Submitting independent steps of a job side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def concurrently(spark: SparkSession, *steps: Callable) -> list:
+    """Run `steps` at the same time, in the caller's job group, and return their results in order."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
