@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailsift.functions.expressions import constant, let
-from mailsift.functions.patterns import DIGIT, SPACE, WORD
+from mailsift.functions.patterns import DIGIT, SPACE, WORD, not_after
 
 # The day from which exports count their days_since column.
 EXPORT_DAY = datetime.date(2025, 4, 11)
@@ -15,13 +15,13 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 
 _MONTH = rf"(?iu:(?:{'|'.join(MONTHS)})[a-z]*+)\.?"
 # A digit that starts a word. Testing for the digit first spares most characters the look behind.
-_FIRST_DIGIT = f"{DIGIT}(?<!{WORD}{DIGIT})"
+_FIRST_DIGIT = DIGIT + not_after(WORD + DIGIT)
 _YEAR = f"{SPACE}++{DIGIT}{{4}}"
 
 # The four ways of writing a date: 3/14/25, March 14, 2025, 14 March 2025 and 2025-03-14.
 DATE_PATTERNS = (
     f"{_FIRST_DIGIT}{DIGIT}?[/-]{DIGIT}{{1,2}}[/-]{DIGIT}{{2,4}}",
-    f"(?<!{WORD}){_MONTH}{SPACE}++{DIGIT}{{1,2}},?{_YEAR}",
+    f"{not_after(WORD)}{_MONTH}{SPACE}++{DIGIT}{{1,2}},?{_YEAR}",
     f"{_FIRST_DIGIT}{DIGIT}?{SPACE}++{_MONTH}{_YEAR}",
     f"{_FIRST_DIGIT}{DIGIT}{{3}}-{DIGIT}{{2}}-{DIGIT}{{2}}",
 )

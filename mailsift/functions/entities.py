@@ -4,18 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailsift.functions.expressions import let
-from mailsift.functions.patterns import SPACE, SPACE_CHARS, WORD_CHARS
+from mailsift.functions.patterns import SPACE, SPACE_CHARS, WORD_CHARS, not_after
 from mailsift.functions.phrases import contains_any
 
-_GAP = f"{SPACE}+"
-_TITLE = r"([^\n]{5,80}?)"
-
-# Wording that names the job a message is about, most reliable first; matched in any case.
-ROLE_PATTERNS = (
-    f"appl(?:ied|ying|ication){_GAP}(?:for|to){_GAP}(?:the{_GAP})?{_TITLE}"
-    f"{_GAP}(?:position|role|opening|job|opportunity)",
-    f"interest in (?:the{_GAP})?{_TITLE}{_GAP}(?:position|role|opening)",
-    f"for the {_TITLE}{_GAP}(?:position|role){_GAP}at",
+# The wording before and after a job title, most reliable first; matched in any case.
+ROLE_FRAMES = (
+    (r"appl(?:ied|ying|ication)\s+(?:for|to)\s+(?:the\s+)?", "(?:position|role|opening|job|opportunity)"),
+    (r"interest in (?:the\s+)?", "(?:position|role|opening)"),
+    ("for the ", r"(?:position|role)\s+at"),
 )
 ROLE_LENGTHS = (4, 79)
 
@@ -35,22 +31,30 @@ UNATTENDED_MARKERS = ("noreply", "no-reply", "donotreply", "mailer", "notificati
 # An address starts where a run of mailbox characters starts, or where the last address ended (\G).
 # Trying every position inside a long run would take quadratic time and find nothing more.
 _MAILBOX_CHAR = f"[{WORD_CHARS}.+-]"
-_ADDRESS = rf"(?:\G|(?<!{_MAILBOX_CHAR})){_MAILBOX_CHAR}++@[{WORD_CHARS}-]++\.[{WORD_CHARS}.]++"
+_ADDRESS = rf"(?:\G|{not_after(_MAILBOX_CHAR)}){_MAILBOX_CHAR}++@[{WORD_CHARS}-]++\.[{WORD_CHARS}.]++"
 
 
 def _if_length_within(text: Column, lengths: tuple[int, int]) -> Column:
     return let(text, lambda value: F.when(F.length(value).between(*lengths), value))
 
 
+def _role_pattern(before: str, after: str) -> str:
+    # A short title may borrow white space from the gap before it. More than four characters help
+    # only if the title is blank, and not trying them keeps a long gap from taking quadratic time.
+    gap = rf"(?:(?=\s++{after})\s+|\s+(?!\s{{5}}))"
+    pattern = "(?iu)" + before.replace(r"\s+", gap) + r"([^\n]{5,80}?)\s++" + after
+    return pattern.replace(r"\s", SPACE)
+
+
 def job_role(body: Column) -> Column:
-    """The job title from the first pattern that yields a plausible one, or null."""
+    """The job title from the first frame that yields a plausible one, or null."""
 
-    def title(pattern: str) -> Column:
-        found = F.regexp_extract(body, f"(?iu){pattern}", 1)
-        trimmed = F.regexp_replace(found, rf"\A{_GAP}|{_GAP}\z", "")
+    def title(before: str, after: str) -> Column:
+        found = F.regexp_extract(body, _role_pattern(before, after), 1)
+        trimmed = F.regexp_replace(found, rf"\A{SPACE}+|{SPACE}+\z", "")
         return _if_length_within(F.btrim(trimmed, F.lit(".,;:'\"")), ROLE_LENGTHS)
 
-    return F.coalesce(*map(title, ROLE_PATTERNS))
+    return F.coalesce(*(title(before, after) for before, after in ROLE_FRAMES))
 
 
 def contact_person(body: Column) -> Column:

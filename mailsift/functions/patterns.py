@@ -19,6 +19,15 @@ DIGIT = r"\p{Nd}"
 ASCII_ALNUM_CHARS = string.ascii_letters + string.digits
 
 
+def not_after(pattern: str) -> str:
+    """A negative look-behind that steps back by whole characters.
+
+    Java steps by UTF-16 units unless the pattern holds a character beyond them, so one is added
+    zero times.
+    """
+    return f"(?<!{pattern}\U00010000{{0}})"
+
+
 def literal(text: str) -> str:
     """The pattern that matches exactly `text`."""
     return "".join(char if char in ASCII_ALNUM_CHARS else rf"\x{{{ord(char):x}}}" for char in text)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mailsift.functions.expressions import constant
 from mailsift.models.training import INNER_FOLDS, MAX_SPLITS, VOTE_WEIGHTS, fit_ensembles
@@ -22,10 +22,11 @@ from mailsift.operators.training_sets import REAL
 from mailsift.sources.incremental import AppendTable
 from mailsift.sources.workspace import checkpointed
 
-_MODEL_SCHEMA = """
-    terms array<string>, idf array<double>, labels array<string>,
-    voters array<struct<name: string, weight: double, one_versus_rest: boolean, coefficients: array<array<double>>>>
-"""
+_TEXTS, _NUMBERS = pa.list_(pa.string()), pa.list_(pa.float64())
+_VOTER = pa.struct(
+    {"name": pa.string(), "weight": pa.float64(), "one_versus_rest": pa.bool_(), "coefficients": pa.list_(_NUMBERS)}
+)
+_MODEL_SCHEMA = pa.schema({"terms": _TEXTS, "idf": _NUMBERS, "labels": _TEXTS, "voters": pa.list_(_VOTER)})
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class TextClassifier:
         model = vars(self.vocabulary) | {"labels": self.ensemble.labels, "voters": voters}
         versions = _saved_versions(spark, path)
         version = max(versions.batches(), default=-1) + 1
-        versions.write(spark.createDataFrame(pa.Table.from_pylist([model]), _MODEL_SCHEMA), version)
+        versions.write(spark.createDataFrame(pa.Table.from_pylist([model], _MODEL_SCHEMA)), version)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -142,7 +143,7 @@ def cross_validate_strictly(corpus: DataFrame, folds: int = FOLDS, min_class_row
 
 
 def _saved_versions(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, StructType.fromDDL(_MODEL_SCHEMA))
+    return AppendTable(spark, path, from_arrow_schema(_MODEL_SCHEMA))
 
 
 def _labelled(corpus: DataFrame) -> DataFrame:

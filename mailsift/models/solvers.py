@@ -59,7 +59,7 @@ def lbfgs(start: np.ndarray, tolerance: float, max_iterations: int) -> Solver:
     return point
 
 
-def newton(start: np.ndarray, tolerance: float = 1e-10, max_iterations: int = 100) -> Solver:
+def newton(start: np.ndarray, tolerance: float = 1e-12, max_iterations: int = 100) -> Solver:
     """Damped Newton's method on (loss, gradient, Hessian) results, for a handful of parameters."""
     point = start
     loss, gradient, hessian = yield point

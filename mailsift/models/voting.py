@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.expressions import constant
 from mailsift.functions.probability import best_of
+from mailsift.operators.frames import computed_first
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,9 +71,10 @@ def with_predictions(vectors: DataFrame, ensembles: Sequence[Ensemble], choice:
             votes[chosen] = ensemble.probabilities(term_idxs.filter(chosen), weights.filter(chosen))
         return pa.ListArray.from_arrays(np.arange(len(votes) + 1, dtype=np.int32) * len(labels), votes.ravel())
 
-    # The mark only stops the optimizer from copying the call into filters and joins.
-    called_once = vote.asNondeterministic()
     probabilities = F.col("probabilities")
-    return vectors.withColumn("probabilities", called_once("term_idxs", "weights", choice)).withColumns(
-        {"prediction": best_of(constant(labels), probabilities), "probability": F.array_max(probabilities)}
+    return (
+        computed_first(vectors)
+        .withColumn("probabilities", vote("term_idxs", "weights", choice))
+        .withColumn("prediction", best_of(constant(labels), probabilities))
+        .withColumn("probability", F.array_max(probabilities))
     )

@@ -30,6 +30,14 @@ def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
     return frame.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
 
 
+def computed_first(frame: DataFrame) -> DataFrame:
+    """Keep the expressions of `frame` from being merged into the next projection.
+
+    Spark cannot run a Python UDF once an argument with lambda functions has been merged into the call.
+    """
+    return keep_where(frame, F.lit(True))
+
+
 def one_per_key(frame: DataFrame, key: Sequence[str], greatest: str | None = None) -> DataFrame:
     """Per `key`, the row with the `greatest` value in that column, or any row if they are copies.
 

@@ -27,7 +27,8 @@ def frequent_terms(documents: DataFrame, one_in: int = 10_000) -> DataFrame:
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"), F.count("*").alias("n"))
     )
-    merged = partial.agg(
+    # Grouped by a constant, no sketches give no row; combining none of them would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("total_count")
     )
     heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))

@@ -11,9 +11,9 @@ REAL = "real"
 SYNTHETIC = "synthetic"
 
 
-def rule_labelled(emails: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Real mail, with the rule label as its target."""
-    return from_enriched(with_clean_body(with_rule_labels(emails, phrases)))
+def rule_labelled(emails: DataFrame, phrases: DataFrame, key: str = "email_id") -> DataFrame:
+    """Real mail, with the rule label as its target; `key` is its unique column."""
+    return from_enriched(with_clean_body(with_rule_labels(emails, phrases)), key)
 
 
 def from_enriched(enriched: DataFrame, key: str = "email_id") -> DataFrame:

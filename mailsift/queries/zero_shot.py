@@ -98,7 +98,7 @@ WITH cells AS (
           AND len([v FOR v IN embedding IF v <> 0]) > 0),
 prototypes AS (SELECT label AS prototype, axis, avg(x) AS mean FROM cells WHERE label IS NOT NULL GROUP BY ALL),
 cosines AS (
-    SELECT vec_id, prototype, sum(x * mean) / sqrt(sum(x * x) * sum(mean * mean)) AS cosine
+    SELECT vec_id, prototype, list_cosine_similarity(list(x ORDER BY axis), list(mean ORDER BY axis)) AS cosine
     FROM cells JOIN prototypes USING (axis)
     GROUP BY vec_id, prototype HAVING sum(mean * mean) > 0)
 SELECT vec_id, first(prototype ORDER BY cosine DESC, prototype) AS predicted_label, max(p) AS confidence,

@@ -1,22 +1,30 @@
 """The job that labels CSV exports as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mailsift.operators.rules import with_rule_labels
 from mailsift.sources import csv_exports
 from mailsift.sources.incremental import AppendTable
 from mailsift.streaming.job import StreamJob
 
+_QUARANTINE_SCHEMA = "file_id bigint, record_no int, reason string, record string"
+
+
+def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
+    """The malformed records that the job in `folder` has set aside."""
+    return AppendTable(spark, f"{folder}/quarantine", StructType.fromDDL(_QUARANTINE_SCHEMA))
+
 
 def label_exports(files: DataFrame, phrases: DataFrame, folder: str) -> StreamJob:
-    """Append each file's kept records with their rule labels, and its malformed ones to `folder`/quarantine."""
+    """Append each file's kept records with their rule labels, and quarantine its malformed ones."""
 
     def labelled(records: DataFrame) -> DataFrame:
         return with_rule_labels(csv_exports.kept(records).drop("has_labels"), phrases)
 
     records = csv_exports.parse_records(files)
     table = AppendTable(files.sparkSession, f"{folder}/table", labelled(records).schema)
-    quarantine = AppendTable(files.sparkSession, f"{folder}/quarantine", csv_exports.malformed(records).schema)
+    quarantine = quarantine_table(files.sparkSession, folder)
 
     def write_batch(parsed: DataFrame, batch: int) -> None:
         parsed.persist()
