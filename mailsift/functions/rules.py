@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailsift.functions.expressions import constant
+from mailsift.functions.expressions import constant, let
 from mailsift.functions.phrases import contains_any
-from mailsift.functions.probability import best_of
+from mailsift.functions.probability import array_sum, best_of
 from mailsift.labels import DEFAULT_LABEL, LABELS
 
 # Words in a subject line that speak for a label, and the bonus that they give.
@@ -36,11 +36,11 @@ SIGNAL_PHRASES = {
 def phrase_scores(hits: Column) -> Column:
     """The summed weight of `hits` per label, in the order of `LABELS`."""
 
-    def total(label: Column) -> Column:
-        own = F.filter(hits, lambda hit: hit["label"] == label)
-        return F.aggregate(own, F.lit(0.0), lambda score, hit: score + hit["weight"])
+    def total(found: Column, label: Column) -> Column:
+        own = F.filter(found, lambda hit: hit["label"] == label)
+        return array_sum(own["weight"])
 
-    return F.transform(constant(LABELS), total)
+    return let(hits, lambda found: F.transform(constant(LABELS), lambda label: total(found, label)))
 
 
 def add_bonuses(scores: Column, subject: Column, text: Column) -> Column:

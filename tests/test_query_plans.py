@@ -1,11 +1,13 @@
 """The plans have the shape that large inputs need."""
 
+import json
 import re
+from collections.abc import Iterator
 
 import pytest
 
 from mailsift.operators import applications, reports, rules
-from mailsift.operators.enrichment import drop_bodiless, enrich, with_clean_body
+from mailsift.operators.enrichment import ENRICHED_COLUMNS, drop_bodiless, enrich, with_clean_body
 from mailsift.operators.frames import one_per_key
 from mailsift.operators.hybrid import with_hybrid_labels
 from mailsift.operators.tfidf import Vocabulary, term_weights
@@ -41,6 +43,32 @@ def test_enrichment_is_one_pass_in_the_jvm(mail, phrases, plan_of):
     assert (plan.count(PHRASE_SCAN), plan.count(CLEANING)) == (1, 1)
 
 
+def repeated_scans(nodes: Iterator[dict], per_element: bool = False) -> int:
+    """In an expression given in prefix order, the whole-text scans that run once per array element."""
+    node = next(nodes)
+    name = node["class"].rpartition(".")[2]
+    count = per_element and name in ("RegExpExtractAll", "RegExpReplace")
+    children = [list(subtree(nodes)) for _ in range(node["num-children"])]
+    for child in children:
+        loops = child[0]["class"].endswith(".LambdaFunction") and not children[0][0]["class"].endswith(".CreateArray")
+        count += repeated_scans(iter(child), per_element or loops)
+    return count
+
+
+def subtree(nodes: Iterator[dict]) -> Iterator[dict]:
+    yield (root := next(nodes))
+    for _ in range(root["num-children"]):
+        yield from subtree(nodes)
+
+
+def test_no_text_is_scanned_once_per_array_element(mail, phrases):
+    enriched = enrich(mail, phrases)
+    for column in ENRICHED_COLUMNS:
+        plan = json.loads(enriched.select(column)._jdf.queryExecution().optimizedPlan().toJSON())
+        expressions = [expression for operator in plan for expression in operator.get("projectList", [])]
+        assert expressions and not any(repeated_scans(iter(expression)) for expression in expressions), column
+
+
 def test_unused_stages_and_columns_are_pruned(mail, phrases, plan_of):
     plan = plan_of(enrich(mail, phrases).select("rule_label"))
     assert CLEANING not in plan
