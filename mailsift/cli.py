@@ -18,8 +18,10 @@ from mailsift.operators.enrichment import drop_bodiless, with_clean_body
 from mailsift.operators.zero_shot import DEFAULT_PRESET, PRESETS
 from mailsift.plans import classify, experiments, ingest, mailbox
 from mailsift.session import build_session
+from mailsift.sources.csv_records import stream_texts
 from mailsift.sources.inputs import load_mail, read_input
 from mailsift.sources.tables import store
+from mailsift.streaming.exports import label_exports
 
 
 def _phrases(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -50,6 +52,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.ingest_exports(read_input(spark, args.input), args.output)
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Label the CSV exports that have arrived in a folder since the last start."""
+    job = label_exports(stream_texts(spark, args.input), _phrases(spark, args), args.output)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(**trigger).awaitTermination()
+    return job.table.read()
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the ensemble on the rule labels of all mail and save it in the output folder."""
     mail = drop_bodiless(load_mail(spark, args.input))
@@ -103,7 +113,10 @@ def build_parser() -> argparse.ArgumentParser:
     comparing = add_job("experiments", _experiments)
     comparing.add_argument("--synthetic", required=True, help="mail with a true_label column")
 
-    for job in (classifying, comparing, add_job("enrich", _enrich), add_job("train", _train)):
+    watching = add_job("watch", _watch, reads="the folder in which CSV exports arrive")
+    watching.add_argument("--every", help='keep running and look for new files at this interval, e.g. "1 minute"')
+
+    for job in (classifying, comparing, watching, add_job("enrich", _enrich), add_job("train", _train)):
         job.add_argument("--phrases", help="Parquet table of rule phrases (default: the built-in list)")
 
     add_job("predict", _predict).add_argument("--saved-model", required=True, help="the output folder of train")

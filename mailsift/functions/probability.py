@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.expressions import let
 
-DECIMALS = 4
+# Published scores have four decimals.
+TICKS_PER_POINT = 10_000
 
 
 def rounded(value: Column) -> Column:
-    """`value` at the precision of all published scores: four decimals, half to even."""
-    return F.bround(value, DECIMALS)
+    """`value` at the published precision, half to even."""
+    return F.rint(value * TICKS_PER_POINT) / TICKS_PER_POINT
 
 
 def array_sum(values: Column) -> Column:

@@ -70,7 +70,7 @@ def rule_label(scores: Column) -> Column:
 
 
 def rule_confidence(scores: Column) -> Column:
-    """How sure the rule label is, judged by its margin."""
+    """How sure the rule label is, going by its margin."""
     lead = margin(scores)
     confidence = F.when(F.array_max(scores) == 0, NO_SIGNAL_CONFIDENCE)
     for least, value in CONFIDENCE_BY_MARGIN:

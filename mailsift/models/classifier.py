@@ -5,7 +5,7 @@ A corpus is a training set with the columns source, email_id, clean_body and lab
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from mailsift.concurrency import concurrently
 from mailsift.functions.expressions import constant
 from mailsift.models.training import INNER_FOLDS, MAX_SPLITS, VOTE_WEIGHTS, fit_ensembles
 from mailsift.models.voting import Ensemble, Voter, with_predictions
@@ -139,7 +140,8 @@ def cross_validate_strictly(corpus: DataFrame, folds: int = FOLDS, min_class_row
         is_tested = F.col("fold").eqNullSafe(fold)
         return TextClassifier.fit(folded.where(~is_tested), min_class_rows).predict(folded.where(is_tested))
 
-    return _out_of_fold_columns(reduce(DataFrame.unionByName, map(predict_fold, range(folds))))
+    predictions = concurrently(corpus.sparkSession, *(partial(predict_fold, fold) for fold in range(folds)))
+    return _out_of_fold_columns(reduce(DataFrame.unionByName, predictions))
 
 
 def _saved_versions(spark: SparkSession, path: str) -> AppendTable:
@@ -163,7 +165,7 @@ def _test_fold(folds: int) -> Column:
 
 def _vectorize(corpus: DataFrame) -> tuple[Vocabulary, DataFrame]:
     vocabulary = Vocabulary.fit(corpus)
-    return vocabulary, checkpointed(vocabulary.transform(_ranked(corpus)).drop("clean_body"))
+    return vocabulary, checkpointed(_ranked(vocabulary.transform(corpus).drop("clean_body")))
 
 
 def _training_rows(vectors: DataFrame, splits: Column, turn: Column) -> DataFrame:

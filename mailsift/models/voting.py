@@ -59,7 +59,7 @@ class Ensemble:
 def with_predictions(vectors: DataFrame, ensembles: Sequence[Ensemble], choice: Column) -> DataFrame:
     """Add `probabilities` by label, the `prediction` and its `probability`.
 
-    `choice` is the index of the ensemble that judges each row. There is no shuffle.
+    `choice` is the index of the ensemble that scores each row. There is no shuffle.
     """
     labels = ensembles[0].labels
 

@@ -62,10 +62,8 @@ def with_entities(emails: DataFrame) -> DataFrame:
 
 def enrich(emails: DataFrame, phrases: DataFrame, summary_sentences: int = summary.SUMMARY_SENTENCES) -> DataFrame:
     """Add all of `ENRICHED_COLUMNS`. Spark drops the stages whose columns nobody selects."""
-    staged = with_entities(with_sentiment(with_clean_body(with_rule_labels(emails, phrases)))).drop("dates")
-    return staged.withColumns(
-        {
-            "model_body": text.model_body(F.col("email_body")),
-            "summary": summary.summarize(F.col("clean_body"), summary_sentences),
-        }
-    )
+    body = F.col("email_body")
+    # In one projection, the two texts share the removal of markup and links.
+    cleaned = emails.withColumns({"clean_body": text.clean_body(body), "model_body": text.model_body(body)})
+    staged = with_entities(with_sentiment(with_rule_labels(cleaned, phrases))).drop("dates")
+    return staged.withColumn("summary", summary.summarize(F.col("clean_body"), summary_sentences))

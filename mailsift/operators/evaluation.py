@@ -1,4 +1,4 @@
-"""Judging predictions.
+"""Measuring predictions against a truth.
 
 `pair_counts` is the only step that reads every message. All metrics start from its result, which
 has one row per pair of labels; that is what bounds the windows and lists below.

@@ -1,6 +1,8 @@
 """Corpus profiles from mergeable sketches: one pass in fixed memory, and no shuffle of the terms."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.terms import terms
@@ -52,14 +54,14 @@ def distinct_counts(documents: DataFrame, label: str) -> DataFrame:
         F.count_if(once_per_email).alias("n_emails"),
         *(F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in values.items()),
     )
-    return (
-        sketches.rollup(label)
-        .agg(
-            F.sum("n_emails").alias("n_emails"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in values),
-        )
-        .select(F.coalesce(label, F.lit("all")).alias("label"), "n_emails", *values)
-    )
+
+    def line(name: Column, n_emails: Column, sketch_of: Callable[[str], Column]) -> Column:
+        estimates = (F.hll_sketch_estimate(sketch_of(column)).alias(column) for column in values)
+        return F.struct(name.alias("label"), n_emails.alias("n_emails"), *estimates)
+
+    per_label = F.collect_list(line(F.col(label), F.col("n_emails"), F.col))
+    overall = line(F.lit("all"), F.coalesce(F.sum("n_emails"), F.lit(0)), F.hll_union_agg)
+    return sketches.agg(F.concat(per_label, F.array(overall)).alias("lines")).select(F.inline("lines"))
 
 
 def body_length_quantiles(emails: DataFrame, label: str, limit: int = MODEL_BODY_LIMIT) -> DataFrame:

@@ -37,6 +37,8 @@ def truth_labelled(synthetic: DataFrame, key: str = "email_id") -> DataFrame:
 
 def combine(real: DataFrame, synthetic: DataFrame) -> DataFrame:
     """Stack two training sets. Equal ids in both are different messages, so nothing is merged."""
+    if real.schema["email_id"].dataType != synthetic.schema["email_id"].dataType:
+        real, synthetic = (rows.withColumn("email_id", F.col("email_id").cast("string")) for rows in (real, synthetic))
     return real.unionByName(synthetic, allowMissingColumns=True)
 
 

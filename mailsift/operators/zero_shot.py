@@ -5,6 +5,8 @@ lists; for each message and preset the newest call with a usable list counts.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +47,8 @@ def model_label(logits: Column) -> Column:
 
 def model_confidence(logits: Column) -> Column:
     """The probability of the model's label, at the published precision."""
-    return rounded(F.array_max(softmax(logits)))
+    top = F.array_max(logits)
+    return rounded(1 / sum(F.exp(logits[position] - top) for position in range(len(LABELS))))
 
 
 def latest_logits(calls: DataFrame, presets: Sequence[str]) -> DataFrame:
@@ -55,9 +58,9 @@ def latest_logits(calls: DataFrame, presets: Sequence[str]) -> DataFrame:
     """
     names = [logits_column(preset) for preset in presets]
     require_columns(calls, "call_id", "email_id", *names)
-    usable = calls.withColumns({name: F.when(is_usable(F.col(name)), F.col(name)) for name in names})
-    newest = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("call_id"))).alias(name) for name in names]
-    return usable.where(F.coalesce(*names).isNotNull()).groupBy("email_id").agg(*newest)
+    usable = {name: is_usable(F.col(name)) for name in names}
+    newest = [F.max_by(name, F.when(usable[name], F.col("call_id"))).alias(name) for name in names]
+    return calls.where(reduce(or_, usable.values())).groupBy("email_id").agg(*newest)
 
 
 def model_answers(calls: DataFrame, preset: str = DEFAULT_PRESET) -> DataFrame:

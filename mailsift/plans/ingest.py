@@ -7,12 +7,12 @@ from mailsift.sources.tables import store
 from mailsift.sources.workspace import checkpointed
 
 
-def ingest_exports(files: DataFrame, output_dir: str) -> DataFrame:
-    """Write the tables `emails` and `quarantine`, in place of an earlier run's, and return the first.
+def ingest_exports(raw: DataFrame, output_dir: str) -> DataFrame:
+    """Write `raw` records to the tables `emails` and `quarantine`, replacing an earlier run's; return the first.
 
     Malformed records go to the quarantine with their file and the reason. Records without a body
     are dropped, and repeated records stay.
     """
-    records = checkpointed(csv_exports.parse_records(files))
+    records = checkpointed(csv_exports.parse_records(raw))
     store(csv_exports.malformed(records), output_dir, "quarantine")
     return store(csv_exports.kept(records).select("file_id", *csv_exports.EXPORT_SCHEMA), output_dir, "emails")

@@ -8,14 +8,18 @@ from mailsift.plans.ingest import ingest_exports
 from mailsift.queries.rules import labelled_sql
 from mailsift.queries.sql import listed
 from mailsift.queries.text import CLEAN_BODY
-from mailsift.sources import csv_exports
+from mailsift.sources import csv_exports, csv_records
 from mailsift.sources.tables import read_phrases, read_table
 from mailsift.sources.workspace import new_run_folder
 
 
+def _read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_records.from_texts(read_table(spark, data_dir, "email_files"))
+
+
 def ingest_email_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the exports' records as a typed table; malformed ones go to a quarantine beside it."""
-    return ingest_exports(read_table(spark, data_dir, "email_files"), output_dir or new_run_folder(spark, "ingest"))
+    return ingest_exports(_read_records(spark, data_dir), output_dir or new_run_folder(spark, "ingest"))
 
 
 _FORMS = {
@@ -55,7 +59,7 @@ SELECT * EXCLUDE (has_labels, malformed) FROM ({_RECORDS_SQL}) WHERE NOT malform
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: its columns, and how many records were read, malformed, without a body and kept."""
-    return csv_exports.audit(read_table(spark, data_dir, "email_files"))
+    return csv_exports.audit(_read_records(spark, data_dir))
 
 
 CSV_LOAD_AUDIT_SQL = f"""
@@ -69,7 +73,7 @@ GROUP BY ALL"""
 
 def label_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports as training data: with a file's own labels if it has them, otherwise with the rules'."""
-    records = csv_exports.kept(csv_exports.parse_records(read_table(spark, data_dir, "email_files")))
+    records = csv_exports.kept(csv_exports.parse_records(_read_records(spark, data_dir)))
     labelled = with_clean_body(with_given_or_rule_labels(records, read_phrases(spark, data_dir)))
     return labelled.select("file_id", "email_id", "clean_body", "label", "label_confidence", "label_source")
 

@@ -19,10 +19,10 @@ def report_rows(table: DataFrame) -> list[Row]:
 
 
 class ReportFolder:
-    """Writes reports into one folder. A report replaces the earlier one of the same name."""
+    """Writes into `output_dir`/reports. A report replaces the earlier one of the same name."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._spark, self._path = spark, storage.claim_output(spark, output_dir, "reports")
 
     def table(self, name: str, table: DataFrame) -> None:
         """Write `name`.csv."""

@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob `pattern`."""
     file_system, location = _locate(spark, pattern)
@@ -36,3 +42,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
+
+
+def claim_output(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The path of the output `name`, which a job may write and a rerun replace.
+
+    A marker records that the name is a job's. Anything else at that path is someone's data, perhaps
+    the job's own input, and is refused instead of overwritten.
+    """
+    path, marker = f"{output_dir}/{name}", f"{output_dir}/_mailsift/{name}"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run; choose another folder")
+        write_text(spark, marker, "")
+    return path

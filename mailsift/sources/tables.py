@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def store(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write a job's result table `name` into its output folder, in place of the last run's, and read it back."""
-    path = f"{output_dir}/{name}"
+    path = storage.claim_output(frame.sparkSession, output_dir, name)
     frame.write.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -42,7 +42,7 @@ def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Repartition a scan of mail that has fewer splits than there are cores.
 
     Text processing costs far more per byte than Spark assumes when it sizes splits. Any large
-    input has enough of them and is returned as it is, without a shuffle. A stream is judged by
+    input has enough of them and is returned as it is, without a shuffle. A stream is sized by
     `like`, a plain scan of the same files.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -60,13 +60,10 @@ def read_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rule_phrases")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's files, those that are there and those to come, as a stream with a declared schema."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     path = table_path(data_dir, name)
     # The file source takes a folder or a pattern; braces make a pattern that matches just the one file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}") if storage.is_file(spark, path) else path)

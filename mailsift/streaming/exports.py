@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mailsift.operators.rules import with_rule_labels
-from mailsift.sources import csv_exports
+from mailsift.sources import csv_exports, csv_records
 from mailsift.sources.incremental import AppendTable
 from mailsift.streaming.job import StreamJob
 
-_QUARANTINE_SCHEMA = "file_id bigint, record_no int, reason string, record string"
+_QUARANTINE_SCHEMA = "file_id bigint, record_no bigint, reason string, record string"
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -19,19 +19,23 @@ def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
 def label_exports(files: DataFrame, phrases: DataFrame, folder: str) -> StreamJob:
     """Append each file's kept records with their rule labels, and quarantine its malformed ones."""
 
+    def parsed(texts: DataFrame) -> DataFrame:
+        return csv_exports.parse_records(csv_records.from_texts(texts))
+
     def labelled(records: DataFrame) -> DataFrame:
         return with_rule_labels(csv_exports.kept(records).drop("has_labels"), phrases)
 
-    records = csv_exports.parse_records(files)
-    table = AppendTable(files.sparkSession, f"{folder}/table", labelled(records).schema)
-    quarantine = quarantine_table(files.sparkSession, folder)
+    spark = files.sparkSession
+    no_records = parsed(spark.createDataFrame([], files.schema))
+    table = AppendTable(spark, f"{folder}/table", labelled(no_records).schema)
+    quarantine = quarantine_table(spark, folder)
 
-    def write_batch(parsed: DataFrame, batch: int) -> None:
-        parsed.persist()
+    def write_batch(new_files: DataFrame, batch: int) -> None:
+        records = parsed(new_files).persist()
         try:
-            table.write(labelled(parsed), batch)
-            quarantine.write(csv_exports.malformed(parsed), batch)
+            table.write(labelled(records), batch)
+            quarantine.write(csv_exports.malformed(records), batch)
         finally:
-            parsed.unpersist()
+            records.unpersist()
 
-    return StreamJob(records, folder, table, write_batch)
+    return StreamJob(files, folder, table, write_batch)

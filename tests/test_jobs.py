@@ -1,6 +1,7 @@
 """The whole jobs and their command line. The CSV export that the tests write is made up."""
 
 import csv
+import shutil
 from collections import Counter
 
 import pytest
@@ -120,6 +121,13 @@ def test_commands_that_store_a_table(spark, export, tmp_path, job, table):
     assert spark.read.parquet(str(tmp_path / "out" / table)).count() == 12
 
 
+def test_watch_command_reads_each_file_once(spark, export, tmp_path):
+    command = ("watch", "--input", tmp_path, "--output", tmp_path / "_out")
+    run_command(spark, *command)
+    shutil.copy(export, tmp_path / "later.csv")
+    assert labels_by_body(run_command(spark, *command), "rule_label") == dict.fromkeys(BODIES.items(), 12)
+
+
 def test_query_command_stores_the_result(spark, small_dir, tmp_path):
     run_command(spark, "query", "load_counts", "--input", small_dir, "--output", tmp_path)
     assert spark.read.parquet(str(tmp_path / "load_counts")).first().n_read == 400

@@ -64,6 +64,7 @@ def test_length_quantiles(spark, odd_dir):
             assert bisect_left(ordered, value) + 1 - slack <= share * len(ordered) <= bisect_right(ordered, value) + slack
 
 
-def test_no_mail_gives_no_rows(spark, empty_dir):
-    for query in (sketches.approx_frequent_terms, sketches.approx_body_length_quantiles):
-        assert query(spark, empty_dir).collect() == []
+def test_profiles_of_no_mail(spark, empty_dir):
+    assert sketches.approx_frequent_terms(spark, empty_dir).collect() == []
+    assert sketches.approx_body_length_quantiles(spark, empty_dir).collect() == []
+    assert sketches.approx_distinct_by_label(spark, empty_dir).collect() == [("all", 0, 0, 0, 0)]
