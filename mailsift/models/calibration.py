@@ -9,6 +9,7 @@ from mailsift.functions.expressions import constant
 from mailsift.models.blocks import Block, Blocks
 from mailsift.models.linear import OneVersusRest
 from mailsift.models.solvers import newton, solve_together
+from mailsift.sources.workspace import checkpointed
 
 _SIGMOID_SCHEMA = pa.schema(
     {
@@ -28,8 +29,13 @@ def _targets(n_positive: int, n_negative: int) -> tuple[float, float]:
     return (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2)
 
 
+def _summands(loss, error, variance, x) -> tuple:
+    """What a Newton step needs summed over the rows; works on columns and on arrays."""
+    return loss, error * x, error, variance * x * x, variance * x, variance
+
+
 def _newton_terms(sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Loss, gradient and Hessian from the sums of: loss, error x, error, variance x², variance x, variance."""
+    """Loss, gradient and Hessian from the sums of `_summands`."""
     return sums[0], sums[1:3], np.array([sums[3:5], sums[4:6]])
 
 
@@ -42,35 +48,33 @@ def calibrate_logits(scored: DataFrame, labels: tuple[str, ...]) -> DataFrame:
     """
     position, x, positives, negatives = map(F.col, ("position", "x", "positives", "negatives"))
     is_positive = F.col("true_label").eqNullSafe(constant(labels)[position])
-    counts = (
+    counts = checkpointed(
         scored.select("true_label", F.posexplode("logits").alias("position", "x"))
         .groupBy(position, x)
         .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
-        .persist()
     )
-    sizes = [(0, 0)] * len(labels)
+
+    sizes, solvers = [(0, 0)] * len(labels), {}
+    totals = counts.groupBy(position).agg(F.sum(positives), F.sum(negatives), F.count(x))
+    for at, n_positive, n_negative, n_values in totals.collect():
+        sizes[at] = (n_positive, n_negative)
+        if n_values > 1:
+            solvers[at] = newton(np.array([0.0, np.log((n_positive + 1) / (n_negative + 1))]))
+
+    slope, intercept, high, low = (F.col("trial")[at] for at in range(4))
+    z, n_rows, target = slope * x + intercept, positives + negatives, positives * high + negatives * low
+    probability = 1 / (1 + F.exp(-z))
+    loss = n_rows * (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))) - target * z
+    error, variance = n_rows * probability - target, n_rows * probability * (1 - probability)
+    sums = F.array(*map(F.sum, _summands(loss, error, variance, x)))
 
     def evaluate(points: dict[int, np.ndarray]) -> dict[int, tuple]:
-        table = [[*points.get(at, (0, 0)), *_targets(*size)] for at, size in enumerate(sizes)]
-        slope, intercept, high, low = (constant(column, "array<double>")[position] for column in zip(*table))
-        z, rows, target = slope * x + intercept, positives + negatives, positives * high + negatives * low
-        probability = 1 / (1 + F.exp(-z))
-        loss = rows * (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))) - target * z
-        error, variance = rows * probability - target, rows * probability * (1 - probability)
-        sums = F.array(*map(F.sum, (loss, error * x, error, variance * x * x, variance * x, variance)))
-        return {at: _newton_terms(np.array(row)) for at, row in counts.groupBy(position).agg(sums).collect() if at in points}
-
-    try:
-        solvers = {}
-        totals = counts.groupBy(position).agg(F.sum(positives), F.sum(negatives), F.count(x))
-        for at, n_positive, n_negative, n_values in totals.collect():
-            sizes[at] = (n_positive, n_negative)
-            if n_values > 1:
-                solvers[at] = newton(np.array([0.0, np.log((n_positive + 1) / (n_negative + 1))]))
-        sigmoids = solve_together(solvers, evaluate)
-    finally:
-        counts.unpersist()
+        trials = [[*points.get(at, (0, 0)), *_targets(*size)] for at, size in enumerate(sizes)]
+        tried = counts.withColumn("trial", constant(trials, "array<array<double>>")[position])
+        found = dict(tried.groupBy(position).agg(sums).collect())
+        return {at: _newton_terms(np.array(found[at])) for at in points}
 
+    sigmoids = solve_together(solvers, evaluate)
     rows = [(label, *sizes[at], *sigmoids.get(at, (None, None))) for at, label in enumerate(labels)]
     return scored.sparkSession.createDataFrame(pa.table(list(zip(*rows)), schema=_SIGMOID_SCHEMA))
 
@@ -116,5 +120,5 @@ def _sigmoid_sums(samples: list[tuple[np.ndarray, np.ndarray]], points: dict[int
         softplus = np.logaddexp(0, z)
         probability = np.exp(z - softplus)
         error, variance = probability - target, probability * (1 - probability)
-        sums.append(np.sum([softplus - target * z, error * x, error, variance * x * x, variance * x, variance], axis=1))
+        sums.append(np.sum(_summands(softplus - target * z, error, variance, x), axis=1))
     return tuple(sums)

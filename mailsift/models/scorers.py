@@ -47,8 +47,8 @@ class EntailmentScorer:
             "attention_mask": [pair.attention_mask for pair in pairs],
             "token_type_ids": [pair.type_ids for pair in pairs],
         }
-        inputs = {wanted.name: np.array(available[wanted.name], dtype=np.int64) for wanted in self._session.get_inputs()}
-        logits = self._session.run(None, inputs)[0]
+        wanted = [model_input.name for model_input in self._session.get_inputs()]
+        logits = self._session.run(None, {name: np.array(available[name], dtype=np.int64) for name in wanted})[0]
         return logits[:, self._entailment_output].reshape(len(texts), len(descriptions))
 
     @cached_property

@@ -51,7 +51,8 @@ def lbfgs(start: np.ndarray, tolerance: float, max_iterations: int) -> Solver:
         if found is None:
             break
         next_point, (loss, next_gradient) = found
-        move, change = next_point - point, next_gradient - gradient
+        # Past moves only shape the next direction, for which single precision is plenty.
+        move, change = np.float32(next_point - point), np.float32(next_gradient - gradient)
         if (curvature := move @ change) > 0:
             moves.append((move, change, curvature))
         point, gradient = next_point, next_gradient
@@ -75,7 +76,7 @@ def newton(start: np.ndarray, tolerance: float = 1e-12, max_iterations: int = 10
 
 
 def _quasi_newton_step(gradient: np.ndarray, moves: deque) -> np.ndarray:
-    step = -gradient
+    step = -np.float32(gradient)
     shares = []
     for move, change, curvature in reversed(moves):
         shares.append(move @ step / curvature)

@@ -101,6 +101,7 @@ def _class_totals(rows: DataFrame, n_splits: int, n_labels: int, n_terms: int) -
         .groupBy("splits", "label_idx", "term_idx")
         .agg(F.sum("weight"))
     )
+    # Rows fall into about two patterns of splits per split, so MAX_COEFFICIENTS bounds these sums too.
     splits, label, term, weight = (column.to_numpy() for column in sums.toArrow().columns)
     totals = np.zeros((n_splits, n_labels, n_terms + INNER_FOLDS))
     for split, of_split in enumerate(totals):

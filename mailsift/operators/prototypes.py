@@ -44,7 +44,8 @@ def score_against_prototypes(embeddings: DataFrame, dimensions: int) -> DataFram
     return (
         usable.where(F.lit(bool(directions)))
         .withColumn("_cosines", cosines)
-        .withColumns({"predicted_label": best_of(labels, F.col("_cosines")), "all_scores": rounded_softmax(F.col("_cosines"))})
+        .withColumn("predicted_label", best_of(labels, F.col("_cosines")))
+        .withColumn("all_scores", rounded_softmax(F.col("_cosines")))
         .withColumn("confidence", F.array_max("all_scores"))
         .drop("_cosines")
     )

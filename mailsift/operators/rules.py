@@ -68,7 +68,8 @@ def with_rule_scores(emails: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def _with_verdict(scored: DataFrame) -> DataFrame:
     scores = F.col("rule_scores")
-    return scored.withColumns({"rule_label": rules.rule_label(scores), "rule_confidence": rules.rule_confidence(scores)})
+    verdict = {"rule_label": rules.rule_label(scores), "rule_confidence": rules.rule_confidence(scores)}
+    return scored.withColumns(verdict)
 
 
 def with_rule_labels(emails: DataFrame, phrases: DataFrame) -> DataFrame:

@@ -23,19 +23,16 @@ def frequent_terms(documents: DataFrame, one_in: int = 10_000) -> DataFrame:
     underestimates. With m = 6 `one_in`, `est_count` is within N / (2 `one_in`) of the truth, and no
     term rarer than that is reported.
     """
-    tracked = F.lit(6 * one_in)
-    partial = (
+    tracked = 6 * one_in
+    return (
         documents.select(F.explode(terms(F.col("clean_body"))).alias("term"))
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"), F.count("*").alias("n"))
-    )
-    # Grouped by a constant, no sketches give no row; combining none of them would fail.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("total_count")
-    )
-    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    return merged.select(F.inline(heaviest).alias("term", "est_count"), "total_count").where(
-        F.col("est_count") >= F.col("total_count") / one_in
+        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("*").alias("n"))
+        # Grouped by a constant, no sketches give no row; combining none of them would fail.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total_count"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (term, est_count)", "total_count")
+        .where(F.col("est_count") >= F.col("total_count") / one_in)
     )
 
 

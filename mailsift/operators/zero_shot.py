@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.expressions import constant, let
-from mailsift.functions.probability import best_of, is_finite_vector, rounded, rounded_softmax, softmax
+from mailsift.functions.probability import array_sum, best_of, is_finite_vector, rounded, rounded_softmax, softmax
 from mailsift.labels import LABELS
 from mailsift.operators.frames import require_columns
 
@@ -96,8 +96,8 @@ def soft_vote(calls: DataFrame, weights: Mapping[str, float] | None = None) -> D
     voters = F.filter(F.array(*ballots), lambda ballot: ballot["shares"].isNotNull())
 
     def vote_for(position: Column) -> Column:
-        total = F.aggregate("voters", F.lit(0.0), lambda seen, ballot: seen + ballot["weight"] * ballot["shares"][position])
-        return total / F.aggregate("voters", F.lit(0.0), lambda seen, ballot: seen + ballot["weight"])
+        weighted = F.transform("voters", lambda ballot: ballot["weight"] * ballot["shares"][position])
+        return array_sum(weighted) / array_sum(F.col("voters.weight"))
 
     alphabetical = sorted(LABELS)
     votes = F.transform(constant([LABELS.index(label) for label in alphabetical], "array<int>"), vote_for)

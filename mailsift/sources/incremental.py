@@ -49,7 +49,9 @@ class UpsertTable:
     readers lay them over the last snapshot. Every `compact_every` batches make a new snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_every: int = 100):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_every: int = 100
+    ):
         self._key = list(key)
         self._columns = schema.names
         self._compact_every = compact_every

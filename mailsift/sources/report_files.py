@@ -42,21 +42,19 @@ def _number(value: float | None, style: str) -> str:
 
 def format_classification_report(report: DataFrame) -> str:
     """The per-label scores as a text table: labels sorted, summary rows last, two decimals."""
-    rows = report_rows(report)
+    rows = sorted(report_rows(report), key=lambda row: row.row_name)
     width = max((len(row.row_name) for row in rows), default=0)
 
-    def line(name: str, cells: list) -> str:
-        return name.rjust(width) + "".join(str(cell).rjust(11) for cell in cells)
+    def line(name: str, *cells: str) -> str:
+        return name.rjust(width) + "".join(cell.rjust(11) for cell in cells)
 
-    def lines(chosen: list[Row]) -> str:
-        return "\n".join(
-            line(row.row_name, [*("" if row[name] is None else f"{row[name]:.2f}" for name in SCORE_COLUMNS), row.support])
-            for row in sorted(chosen, key=lambda row: row.row_name)
-        )
+    def figures(row: Row) -> str:
+        scores = ("" if row[name] is None else f"{row[name]:.2f}" for name in SCORE_COLUMNS)
+        return line(row.row_name, *scores, str(row.support))
 
-    labels = lines([row for row in rows if row.row_name not in SUMMARY_ROWS])
-    summaries = lines([row for row in rows if row.row_name in SUMMARY_ROWS])
-    return "\n\n".join(filter(None, [line("", ["precision", "recall", "f1-score", "support"]), labels, summaries]))
+    labels = "\n".join(figures(row) for row in rows if row.row_name not in SUMMARY_ROWS)
+    summaries = "\n".join(figures(row) for row in rows if row.row_name in SUMMARY_ROWS)
+    return "\n\n".join(filter(None, [line("", "precision", "recall", "f1-score", "support"), labels, summaries]))
 
 
 def format_fold_accuracy(folds: DataFrame) -> str:

@@ -23,7 +23,7 @@ _MESSAGES = [
 ]
 
 # New York has no 02:30 on the first of these days; the second lies in week 1 of the next year.
-_TIMES = [datetime(2025, 3, 9, 2, 30), datetime(2024, 12, 30, 0, 5), datetime(2024, 12, 30, 0, 5), None, datetime(2025, 1, 1, 12)]
+_TIMES = [datetime(2025, 3, 9, 2, 30), *[datetime(2024, 12, 30, 0, 5)] * 2, None, datetime(2025, 1, 1, 12)]
 _COMPANIES = ["", "Firm", "Firm", None, "firm "]
 
 
@@ -71,12 +71,13 @@ _CALLS = [
     _call(11, 999, [0, 0, 3.0, 3.0, 0, 0]),
 ]
 
-CSV_TEXTS = [
+_CSV_TEXTS = [
     "",
     "\ufeff",
     "\n\r\n",
     "Unnamed: 0,email_body",
-    '\ufeff"Unnamed: 0",subject,email_body\r\n\r\n1,,"a\r\n\r\nb ""c"" \\"\r\n1,"N/A", NA\r\n2,x,"<NA>"\r\n,y,z\r\n3,z\r\n',
+    '\ufeff"Unnamed: 0",subject,email_body\r\n\r\n1,,"a\r\n\r\nb ""c"" \\"\r\n'
+    '1,"N/A", NA\r\n2,x,"<NA>"\r\n,y,z\r\n3,z\r\n',
     "\nemail_body,true_label,Unnamed: 0\nSadly no.,,-4\nHello,interview,5\nHello,interview,5\nHi,x,6,7\n \n",
     "Unnamed: 0,week,date_only,parsed_datetime,email_body\n"
     "1,+7,2025-02-30,2025-03-09 02:30:00,a\n2,99999999999,2025-1-2,2025-01-02 24:00:00,b\n"
@@ -101,7 +102,7 @@ _EMBEDDINGS = [
 
 ODD_ROWS = {
     "emails": _EMAILS,
-    "synthetic_emails": [row | {"true_label": ["unrelated", "Other"][number % 2]} for number, row in enumerate(_EMAILS)],
+    "synthetic_emails": [row | {"true_label": ["unrelated", "Other"][row["email_id"] % 2]} for row in _EMAILS],
     "email_feed": [
         _delivery(2, 4, 0),
         _delivery(1, 4, 5),
@@ -114,7 +115,8 @@ ODD_ROWS = {
     "email_logits": _CALLS,
     "synthetic_logits": _CALLS,
     "email_files": [
-        {"file_id": FIRST_ID + number, "file_name": "odd.csv", "csv_text": text} for number, text in enumerate(CSV_TEXTS)
+        {"file_id": FIRST_ID + number, "file_name": "odd.csv", "csv_text": text}
+        for number, text in enumerate(_CSV_TEXTS)
     ],
     "rule_phrases": [
         {"phrase_id": FIRST_ID + number, "label": label, "tier": "medium", "phrase": phrase, "weight": 0.5}

@@ -40,12 +40,14 @@ def test_no_row_or_copy_of_it_trains_its_own_prediction(spark):
 
 
 def test_synthetic_rows_train_but_are_not_tested_and_leave_the_folds_alone(spark):
-    real = corpus(spark, ["good news today", "bad news today"] * 20 + ["", "lone wolf"], ["yes", "no"] * 20 + ["no", "wolf"])
+    bodies = ["good news today", "bad news today"] * 20 + ["", "lone wolf"]
+    real = corpus(spark, bodies, ["yes", "no"] * 20 + ["no", "wolf"])
     synthetic = corpus(spark, ["lone wolf", "other words"] * 4, ["wolf", "other"] * 4, "synthetic")
     result = cross_validate(real.unionByName(synthetic))
 
     assert result.labels == ("no", "other", "wolf", "yes")
-    assert_same_rows(result.predictions.select("email_id", "fold"), with_stratified_folds(real, "label").select("email_id", "fold"))
+    folds_of_real_alone = with_stratified_folds(real, "label").select("email_id", "fold")
+    assert_same_rows(result.predictions.select("email_id", "fold"), folds_of_real_alone)
     rows = sorted(result.predictions.collect())
     assert all(1 / 4 <= row.probability <= 1 for row in rows)
     assert all(row.prediction == row.label for row in rows if row.email_id != 40)
@@ -80,7 +82,8 @@ def test_the_newest_saved_model_predicts_what_the_fitted_one_does(spark, tmp_pat
     fitted = TextClassifier.fit(rows)
     fitted.save(spark, path)
 
-    assert sorted_rows(TextClassifier.load(spark, path).predict(rows.repartition(7))) == sorted_rows(fitted.predict(rows))
+    loaded = TextClassifier.load(spark, path)
+    assert sorted_rows(loaded.predict(rows.repartition(7))) == sorted_rows(fitted.predict(rows))
 
 
 def test_held_out_accuracy_on_real_mail(spark, medium_dir, tmp_path):
@@ -90,7 +93,8 @@ def test_held_out_accuracy_on_real_mail(spark, medium_dir, tmp_path):
     assert sum(row.n_emails for row in folds) == run_sql(medium_dir, RULE_LABELS_SQL).num_rows
     assert folds[0].mean_accuracy == pytest.approx(sum(row.n_correct / row.n_emails for row in folds) / 5)
     assert 0.83 <= folds[0].mean_accuracy < 1
-    assert f"Mean fold accuracy: {folds[0].mean_accuracy:.4f}" in (tmp_path / "reports/real_only_report.txt").read_text()
+    report = (tmp_path / "reports/real_only_report.txt").read_text()
+    assert f"Mean fold accuracy: {folds[0].mean_accuracy:.4f}" in report
 
 
 @pytest.mark.parametrize(
@@ -121,7 +125,8 @@ def test_single_models_carry_over_from_synthetic_mail(spark, medium_dir, query):
 
 def test_accuracy_on_newly_delivered_mail(spark, medium_dir):
     deliveries = f"SELECT DISTINCT delivery_id, email_id, rule_label FROM {labelled_sql('email_feed')}"
-    wanted, got = sorted_rows(run_sql(medium_dir, deliveries)), sorted_rows(training.predict_new_emails(spark, medium_dir))
+    wanted = sorted_rows(run_sql(medium_dir, deliveries))
+    got = sorted_rows(training.predict_new_emails(spark, medium_dir))
 
     assert [row[:2] for row in got] == [row[:2] for row in wanted]
     assert share_equal((left[2], right[2]) for left, right in zip(got, wanted)) >= 0.77

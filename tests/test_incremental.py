@@ -1,6 +1,5 @@
 """Tables that grow by batches, and the merge of the feed into one."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from mailsift.plans.mailbox import merge_feed

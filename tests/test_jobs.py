@@ -48,8 +48,8 @@ def test_ensemble_run_writes_files_and_reports_that_agree_with_its_rows(spark, o
     assert Counter((record["final_label"], record["email_body"]) for record in exported) == labels_by_body(classified)
 
     pairs = Counter((row.rule_label, row.final_label) for row in rows)
-    cells = {(cell["truth"], cell["prediction"]): int(cell["n_emails"]) for cell in read_csv(reports / "confusion_matrix.csv")}
-    assert Counter(cells) == pairs
+    matrix = read_csv(reports / "confusion_matrix.csv")
+    assert Counter({(cell["truth"], cell["prediction"]): int(cell["n_emails"]) for cell in matrix}) == pairs
     accuracy = sum(row.rule_label == row.final_label for row in rows) / len(rows)
     assert f"Model accuracy: {accuracy:.1%}" in (reports / "accuracy_summary.txt").read_text()
     assert "Mean fold accuracy" in (reports / "classification_report.txt").read_text()
@@ -100,7 +100,8 @@ def test_experiment_run_compares_all_approaches_and_labels_the_real_mail(spark,
     assert sum(row.label == row.final_label for row in rows) >= 0.87 * len(rows)
 
     accuracy = {line["approach"]: float(line["accuracy_pct"]) for line in read_csv(reports / "accuracy_comparison.csv")}
-    assert accuracy["majority_baseline"] == pytest.approx(100 * max(Counter(row.label for row in rows).values()) / len(rows))
+    n_majority = max(Counter(row.label for row in rows).values())
+    assert accuracy["majority_baseline"] == pytest.approx(100 * n_majority / len(rows))
     assert accuracy["majority_baseline"] < min(accuracy["real_only"], accuracy["combined"])
     assert (accuracy["zero_shot_estimate"], accuracy["fine_tuned_estimate"]) == (94, 97)
     transfer = read_csv(reports / "synthetic_to_real_confusion_matrix.csv")
@@ -110,8 +111,9 @@ def test_experiment_run_compares_all_approaches_and_labels_the_real_mail(spark,
 
 
 def test_train_and_predict_commands(spark, export, tmp_path):
-    run_command(spark, "train", "--input", export, "--output", tmp_path / "model")
-    predicted = run_command(spark, "predict", "--input", export, "--saved-model", tmp_path / "model", "--output", tmp_path)
+    model = tmp_path / "model"
+    run_command(spark, "train", "--input", export, "--output", model)
+    predicted = run_command(spark, "predict", "--input", export, "--saved-model", model, "--output", tmp_path)
     assert dict(predicted.select("email_id", "prediction").collect()) == dict(enumerate(BODIES))
 
 

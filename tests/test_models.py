@@ -1,5 +1,7 @@
 """The fitted models, checked against Spark ML and against dense solutions of the same objectives."""
 
+from itertools import count
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mailsift.labels import LABELS
 from mailsift.models import training
-from mailsift.models.blocks import SparseMatrix
+from mailsift.models.blocks import Blocks, SparseMatrix
 from mailsift.models.calibration import calibrate_logits
 from mailsift.models.solvers import lbfgs, solve_together
 from mailsift.queries import zero_shot
@@ -81,7 +83,8 @@ def test_sparse_product_equals_the_dense_one():
     dense = _random.random((300, 5000)) * (_random.random((300, 5000)) < np.linspace(0, 1, 300)[:, None] ** 8)
     columns, rows = np.nonzero(dense.T)
     vectors = _random.random((5000, 4))
-    np.testing.assert_allclose(SparseMatrix(rows, columns, dense[rows, columns], 300) @ vectors, dense @ vectors, rtol=1e-4)
+    sparse = SparseMatrix(rows, columns, dense[rows, columns], 300)
+    np.testing.assert_allclose(sparse @ vectors, dense @ vectors, rtol=1e-4)
 
 
 def test_solvers_share_passes_and_drop_out_when_done():
@@ -99,9 +102,10 @@ def test_solvers_share_passes_and_drop_out_when_done():
 
 def test_logistic_regression_agrees_with_spark_ml(spark):
     weight = 600 / (3 * np.bincount(LABEL))[LABEL]
-    rows = frame(spark, label=LABEL, weight=weight, features=list(FEATURES)).withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(weightCol="weight", regParam=1 / 600, standardization=False, tol=1e-10).fit(rows.coalesce(1))
-    wanted = [row.probability.toArray() for row in model.transform(rows).collect()]
+    rows = frame(spark, label=LABEL, weight=weight, values=list(FEATURES))
+    rows = rows.withColumn("features", array_to_vector("values")).coalesce(1)
+    regression = LogisticRegression(weightCol="weight", regParam=1 / 600, standardization=False, tol=1e-10)
+    wanted = [row.probability.toArray() for row in regression.fit(rows).transform(rows).collect()]
 
     # Forty partitions take the sums through a level of tree reduction.
     got = fitted_probabilities(spark, {training.LOGISTIC_REGRESSION: 1.0}, partitions=40)
@@ -136,15 +140,30 @@ def test_a_split_is_not_influenced_by_rows_outside_it(spark):
     (alone,) = training.fit_ensembles(only_second.coalesce(2), 1, N_TERMS, 0)
 
     assert (together.labels, alone.labels) == (CLASSES, ("a", "c"))
-    np.testing.assert_allclose(probabilities(together, rows), np.insert(probabilities(alone, rows), 1, 0, axis=1), atol=1e-4)
+    never_b = np.insert(probabilities(alone, rows), 1, 0, axis=1)
+    np.testing.assert_allclose(probabilities(together, rows), never_b, atol=1e-4)
+
+
+def test_training_gives_the_same_model_when_its_cached_blocks_are_lost(spark, monkeypatch):
+    undisturbed = fitted_probabilities(spark, {training.SVM: 1.0})
+    passes = count(1)
+
+    def total_after_a_loss(blocks, *arguments, total=Blocks.total):
+        if next(passes) % 4 == 0:
+            # This is what the loss of every executor amounts to for cached data.
+            block_master = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+            for rdd_id in spark._jsc.getPersistentRDDs():
+                block_master.removeRdd(rdd_id, True)
+        return total(blocks, *arguments)
+
+    monkeypatch.setattr(Blocks, "total", total_after_a_loss)
+    np.testing.assert_allclose(fitted_probabilities(spark, {training.SVM: 1.0}), undisturbed, atol=1e-6)
+    assert next(passes) > 8
 
 
 def test_sigmoid_calibration_reaches_the_minimum(spark, odd_dir):
-    scored = run_sql(
-        odd_dir,
-        f"""SELECT true_label, logits FROM synthetic_emails JOIN ({zero_shot.answers_sql('synthetic_logits', 'balanced')})
-            USING (email_id) WHERE email_body IS NOT NULL""",
-    )
+    answers = zero_shot.answers_sql("synthetic_logits", "balanced")
+    scored = run_sql(odd_dir, f"FROM synthetic_emails JOIN ({answers}) USING (email_id) WHERE email_body IS NOT NULL")
     fitted = {row.label: row for row in zero_shot.sigmoid_calibration(spark, odd_dir).collect()}
 
     for label, x in zip(LABELS, np.transpose(scored["logits"].to_pylist()), strict=True):
@@ -155,7 +174,8 @@ def test_sigmoid_calibration_reaches_the_minimum(spark, odd_dir):
 
 
 def test_sigmoid_of_constant_separable_and_absent_labels(spark):
-    scored = frame(spark, true_label=["a", "b", "b"], logits=[[1.0, 1000.0, 0.5], [1.0, 1001.0, 2.0], [1.0, 1001.0, 3.0]])
+    logits = [[1.0, 1000.0, 0.5], [1.0, 1001.0, 2.0], [1.0, 1001.0, 3.0]]
+    scored = frame(spark, true_label=["a", "b", "b"], logits=logits)
     constant, separable, absent = calibrate_logits(scored, CLASSES).collect()
 
     assert constant == ("a", 1, 2, None, None)

@@ -33,17 +33,18 @@ def test_hits_equal_a_search_for_each_phrase(spark, inline_limit):
     chance = random.Random(3)
 
     def word(longest):
-        return "".join(chance.choices("aab  .\\(%\né\U0001f600", k=chance.randint(0, longest)))
+        return "".join(chance.choices("aab  .\\(%\n\u00e9\U0001f600", k=chance.randint(0, longest)))
 
     bodies = [word(60) for _ in range(200)] * 2
     phrases = [word(5) for _ in range(150)] + [body[5:30] for body in bodies[:20]]
-    count = len(phrases)
-    table = frame(spark, phrase_id=range(count), label=["x"] * count, tier=["y"] * count, phrase=phrases, weight=[1.0] * count)
+    table = frame(spark, phrase_id=range(len(phrases)), phrase=phrases)
+    table = table.selectExpr("*", "'rejection' AS label", "'strong' AS tier", "1D AS weight")
     emails = frame(spark, email_id=range(len(bodies)), subject=["A"] * len(bodies), email_body=bodies)
 
     hits = rules.with_phrase_hits(emails, table, inline_limit).select("email_id", "hits.phrase_id")
     assert sorted_rows(hits) == [
-        (email_id, [at for at, phrase in enumerate(phrases) if phrase in f"a {body}"]) for email_id, body in enumerate(bodies)
+        (email_id, [at for at, phrase in enumerate(phrases) if phrase in f"a {body}"])
+        for email_id, body in enumerate(bodies)
     ]
 
 

@@ -78,4 +78,5 @@ def test_fold_and_oversampling_queries_cover_every_email(spark, odd_dir, tmp_pat
     assert spread_of([row.fold for row in folded]) <= 1
     assert sorted(row[:2] for row in folded) == sorted(row[:2] for row in counts)
     assert all(row.label_rows == max(sizes[row.rule_label], 25) for row in counts)
-    assert spark.read.parquet(str(tmp_path / "oversampled")).count() == sum(row.n_copies for row in counts) > len(counts)
+    written = spark.read.parquet(str(tmp_path / "oversampled"))
+    assert written.count() == sum(row.n_copies for row in counts) > len(counts)

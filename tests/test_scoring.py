@@ -29,18 +29,20 @@ def _field(number: int, value: int | str | bytes) -> bytes:
 
 @pytest.fixture
 def model_dir(tmp_path):
-    """An ONNX model whose entailment logit counts the word "contract" in text and hypothesis."""
+    """An ONNX model whose entailment logit counts the word "bonus" in text and hypothesis."""
     per_token = np.array([[0, 0], [0.5, 0], [0, 1]], dtype=np.float32)
     table = _field(1, 3) + _field(1, 2) + _field(2, 1) + _field(8, "table") + _field(9, per_token.tobytes())
     gather = _field(1, "table") + _field(1, "input_ids") + _field(2, "tokens") + _field(4, "Gather")
     axes = _field(1, "axes") + _field(8, 1) + b"\xa0\x01\x07"
     keepdims = _field(1, "keepdims") + _field(3, 0) + b"\xa0\x01\x02"
     total = _field(1, "tokens") + _field(2, "logits") + _field(4, "ReduceSum") + _field(5, axes) + _field(5, keepdims)
-    ids, logits = (_field(1, name) + _field(2, _field(1, _field(1, kind))) for name, kind in [("input_ids", 7), ("logits", 1)])
-    graph = _field(1, gather) + _field(1, total) + _field(2, "tiny") + _field(5, table) + _field(11, ids) + _field(12, logits)
+    ids = _field(1, "input_ids") + _field(2, _field(1, _field(1, 7)))
+    logits = _field(1, "logits") + _field(2, _field(1, _field(1, 1)))
+    nodes = _field(1, gather) + _field(1, total)
+    graph = nodes + _field(2, "tiny") + _field(5, table) + _field(11, ids) + _field(12, logits)
     (tmp_path / "model.onnx").write_bytes(_field(1, 7) + _field(7, graph) + _field(8, _field(2, 11)))
 
-    tokenizer = Tokenizer(models.WordLevel({"[PAD]": 0, "[UNK]": 1, "contract": 2}, unk_token="[UNK]"))
+    tokenizer = Tokenizer(models.WordLevel({"[PAD]": 0, "[UNK]": 1, "bonus": 2}, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "config.json").write_text(json.dumps({"label2id": {"not_entailment": 0, "ENTAILMENT": 1}}))
@@ -48,7 +50,7 @@ def model_dir(tmp_path):
 
 
 def test_entailment_scorer_pairs_every_text_with_every_description(model_dir):
-    logits = EntailmentScorer(model_dir)(["", "contract and contract"], ["a contract", "lunch", "a walk"])
+    logits = EntailmentScorer(model_dir)(["", "bonus and bonus"], ["a bonus", "lunch", "a walk"])
     assert logits.tolist() == [[1, 0, 0], [3, 2, 2]]
 
 

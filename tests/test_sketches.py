@@ -18,7 +18,8 @@ def assert_frequent_terms(reported, counts: dict[str, int], one_in: int):
     estimates = {row.term: row.est_count for row in reported}
     assert {row.total_count for row in reported} == {total}
     assert estimates.keys() >= {term for term, count in counts.items() if count >= total / one_in}
-    assert all(abs(estimate - counts[term]) <= total / one_in / 2 <= counts[term] for term, estimate in estimates.items())
+    for term, estimate in estimates.items():
+        assert abs(estimate - counts[term]) <= total / one_in / 2 <= counts[term]
 
 
 def test_frequent_terms_of_the_mailbox(spark, odd_dir):
@@ -41,9 +42,11 @@ def test_distinct_counts(spark, odd_dir):
         odd_dir,
         f"""SELECT coalesce(rule_label, 'all'), count(DISTINCT email_id), count(DISTINCT term),
                    count(DISTINCT nullif(sender, '')), count(DISTINCT nullif(company, ''))
-            FROM {labelled_sql('emails')} LEFT JOIN ({TERM_COUNTS_SQL}) USING (email_id) GROUP BY ROLLUP (rule_label)""",
+            FROM {labelled_sql('emails')} LEFT JOIN ({TERM_COUNTS_SQL}) USING (email_id)
+            GROUP BY ROLLUP (rule_label)""",
     )
-    for got, wanted in zip(sorted_rows(sketches.approx_distinct_by_label(spark, odd_dir)), sorted_rows(exact), strict=True):
+    estimated = sketches.approx_distinct_by_label(spark, odd_dir)
+    for got, wanted in zip(sorted_rows(estimated), sorted_rows(exact), strict=True):
         assert got[:2] == wanted[:2]
         assert all(abs(estimate - true) <= max(0.05 * true, 2) for estimate, true in zip(got[2:], wanted[2:]))
 
@@ -61,7 +64,9 @@ def test_length_quantiles(spark, odd_dir):
         assert (row.n_emails, row.n_cut) == (len(ordered), sum(length > 2000 for length in ordered))
         slack = 0.001 * len(ordered) + 1
         for share, value in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
-            assert bisect_left(ordered, value) + 1 - slack <= share * len(ordered) <= bisect_right(ordered, value) + slack
+            first_rank, last_rank = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
+            assert first_rank <= last_rank
+            assert first_rank - slack <= share * len(ordered) <= last_rank + slack
 
 
 def test_profiles_of_no_mail(spark, empty_dir):

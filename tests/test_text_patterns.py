@@ -62,10 +62,16 @@ def test_model_body_is_cut_after_cleaning(spark):
 
 def test_date_mentions(spark):
     month = rf"(?:{'|'.join(dates.MONTHS)})[a-z]*\.?"
-    forms = (r"\d\d?[/-]\d\d?[/-]\d{2,4}", rf"{month}\s+\d\d?,?\s+\d{{4}}", rf"\d\d?\s+{month}\s+\d{{4}}", r"\d{4}-\d\d-\d\d")
+    forms = (
+        r"\d\d?[/-]\d\d?[/-]\d{2,4}",
+        rf"{month}\s+\d\d?,?\s+\d{{4}}",
+        rf"\d\d?\s+{month}\s+\d{{4}}",
+        r"\d{4}-\d\d-\d\d",
+    )
     parts = ["3", "12", "12", "2025", "\u0663", "\U0001d7d7", "MAY", "Sept.", "\u017fep"]
     links = ["/", "-", "-", " ", ", ", "\u00a0\n"]
-    bodies = filled(parts, links, parts, links, ["25", "202", "2025", "2025", "20255"], ["", *SPACES, *UNUSUAL], count=8000)
+    years = ["25", "202", "2025", "2025", "20255"]
+    bodies = filled(parts, links, parts, links, years, ["", *SPACES, *UNUSUAL], count=8000)
 
     def plain(body):
         return [found for form in forms for found in re.findall(rf"(?i)\b{form}\b", body)]
@@ -75,7 +81,8 @@ def test_date_mentions(spark):
 
 def test_job_role(spark):
     patterns = (
-        r"(?:applied|applying|application)\s+(?:for|to)\s+(?:the\s+)?(.{5,80}?)\s+(?:position|role|opening|job|opportunity)",
+        r"(?:applied|applying|application)\s+(?:for|to)\s+(?:the\s+)?(.{5,80}?)"
+        r"\s+(?:position|role|opening|job|opportunity)",
         r"interest in (?:the\s+)?(.{5,80}?)\s+(?:position|role|opening)",
         r"for the (.{5,80}?)\s+(?:position|role)\s+at",
     )
@@ -110,8 +117,8 @@ def test_contact_person(spark):
     )
 
     def plain(body):
-        names = (found[1] for form in introductions if (found := re.search(form + r"([A-Z][a-z]+\s+[A-Z][a-z]+)", body)))
-        return next((name for name in names if len(name) < 40), None)
+        matches = (re.search(form + r"([A-Z][a-z]+\s+[A-Z][a-z]+)", body) for form in introductions)
+        return next((found[1] for found in matches if found and len(found[1]) < 40), None)
 
     assert_agrees(spark, entities.contact_person, plain, bodies)
 
@@ -127,7 +134,8 @@ def test_contact_email(spark):
 
 @pytest.mark.parametrize("unit", ["x", "<", "@", "a@", "&a", "1", " ", "\n", "\U0001f600", "jan"])
 def test_long_runs_take_linear_time(spark, unit):
-    functions = (text.clean_body, entities.job_role, entities.contact_person, entities.contact_email, dates.date_mentions)
+    extractors = (entities.job_role, entities.contact_person, entities.contact_email, dates.date_mentions)
+    functions = (text.clean_body, *extractors)
     everything = F.struct(*(function(F.col("body")).alias(function.__name__) for function in functions))
     bodies = [f"a@b > 1/2/25 {opening} {unit * 100_000}" for opening in ("regards,", "applied for", "applied for the")]
     started = time.monotonic()
