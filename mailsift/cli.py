@@ -19,7 +19,7 @@ from mailsift.operators.zero_shot import DEFAULT_PRESET, PRESETS
 from mailsift.plans import classify, experiments, ingest, mailbox
 from mailsift.session import build_session
 from mailsift.sources.csv_records import stream_texts
-from mailsift.sources.inputs import load_mail, read_input
+from mailsift.sources.inputs import ADDED_COLUMNS, load_mail, read_input
 from mailsift.sources.tables import store
 from mailsift.streaming.exports import label_exports
 
@@ -70,7 +70,7 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label mail with a saved ensemble."""
     cleaned = with_clean_body(drop_bodiless(load_mail(spark, args.input)))
     predicted = TextClassifier.load(spark, args.saved_model).predict(cleaned)
-    return store(predicted.drop("row_id", "email_body", "clean_body"), args.output, "predictions")
+    return store(predicted.drop(*ADDED_COLUMNS, "email_body", "clean_body"), args.output, "predictions")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -30,10 +30,9 @@ def drop_bodiless(emails: DataFrame) -> DataFrame:
 
 
 def with_date_only(emails: DataFrame) -> DataFrame:
-    """Add `date_only` from the time sent, unless the input has its own or no such time."""
-    if "date_only" in emails.columns or "parsed_datetime" not in emails.columns:
-        return emails
-    return emails.withColumn("date_only", F.col("parsed_datetime").cast("date"))
+    """Fill `date_only` from the time sent. An input with neither column stays without."""
+    days = [F.col(name).cast("date") for name in ("date_only", "parsed_datetime") if name in emails.columns]
+    return emails.withColumn("date_only", F.coalesce(*days)) if days else emails
 
 
 def with_clean_body(emails: DataFrame) -> DataFrame:

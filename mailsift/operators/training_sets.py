@@ -27,11 +27,11 @@ def from_enriched(enriched: DataFrame, key: str = "email_id") -> DataFrame:
     )
 
 
-def truth_labelled(synthetic: DataFrame, key: str = "email_id") -> DataFrame:
-    """Synthetic mail, with the label that it was written for as its target; `key` is its unique column."""
-    require_columns(synthetic, "true_label")
+def truth_labelled(synthetic: DataFrame, key: str = "email_id", label: str = "true_label") -> DataFrame:
+    """Synthetic mail, with the `label` that it was written for as its target; `key` is its unique column."""
+    require_columns(synthetic, label)
     return with_clean_body(synthetic).select(
-        F.lit(SYNTHETIC).alias("source"), F.col(key).alias("email_id"), "clean_body", F.col("true_label").alias("label")
+        F.lit(SYNTHETIC).alias("source"), F.col(key).alias("email_id"), "clean_body", F.col(label).alias("label")
     )
 
 
@@ -45,9 +45,10 @@ def combine(real: DataFrame, synthetic: DataFrame) -> DataFrame:
 def with_given_or_rule_labels(records: DataFrame, phrases: DataFrame) -> DataFrame:
     """Add `label`, `label_confidence` and `label_source`: a file's own label if it `has_labels`, else the rules'."""
     given = F.col("has_labels")
+    own_label = F.col("true_label") if "true_label" in records.columns else F.lit(None)
     return with_rule_labels(records, phrases).select(
         *records.columns,
-        F.when(given, F.col("true_label")).otherwise(F.col("rule_label")).alias("label"),
+        F.when(given, own_label).otherwise(F.col("rule_label")).alias("label"),
         F.when(~given, F.col("rule_confidence")).alias("label_confidence"),
         F.when(given, "given").otherwise("rules").alias("label_source"),
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from mailsift.operators.frames import require_columns
 from mailsift.sources import csv_exports
 from mailsift.sources.tables import store
 from mailsift.sources.workspace import checkpointed
@@ -13,6 +14,7 @@ def ingest_exports(raw: DataFrame, output_dir: str) -> DataFrame:
     Malformed records go to the quarantine with their file and the reason. Records without a body
     are dropped, and repeated records stay.
     """
+    require_columns(raw, "record")
     records = checkpointed(csv_exports.parse_records(raw))
     store(csv_exports.malformed(records), output_dir, "quarantine")
     return store(csv_exports.kept(records).select("file_id", *csv_exports.EXPORT_SCHEMA), output_dir, "emails")

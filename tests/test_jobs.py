@@ -110,6 +110,19 @@ def test_experiment_run_compares_all_approaches_and_labels_the_real_mail(spark,
     assert f"Mean fold accuracy: {accuracy['combined'] / 100:.4f}" in (reports / "combined_report.txt").read_text()
 
 
+def test_experiments_on_an_export_and_a_table_without_labels(spark, export, tmp_path):
+    frame(spark, email_id=range(8), email_body=list(BODIES.values()) * 4).write.parquet(str(tmp_path / "more"))
+    run_command(spark, "experiments", "--input", export, "--synthetic", tmp_path / "more", "--output", tmp_path)
+    comparison = read_csv(tmp_path / "reports/accuracy_comparison.csv")
+    assert [float(line["accuracy_pct"]) for line in comparison] == [50, 100, 100, 100, 94, 97]
+
+
+def test_an_export_without_bodies_is_refused(spark, tmp_path):
+    (tmp_path / "inbox.csv").write_text("Unnamed: 0,text\n1,Hello")
+    with pytest.raises(ValueError, match="no email_body column"):
+        classify_emails(spark, str(tmp_path / "inbox.csv"), str(tmp_path / "out"))
+
+
 def test_train_and_predict_commands(spark, export, tmp_path):
     model = tmp_path / "model"
     run_command(spark, "train", "--input", export, "--output", model)
