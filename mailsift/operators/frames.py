@@ -45,3 +45,11 @@ def one_per_key(frame: DataFrame, key: Sequence[str], greatest: str | None = Non
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(greatest or key[0])))
     return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def task_count(scan: DataFrame) -> int:
+    """How many tasks should process the text in `scan` after a shuffle: one per split, and at least one per core.
+
+    Left to itself, Spark would merge the shuffled partitions by their bytes, which say little about that work.
+    """
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)

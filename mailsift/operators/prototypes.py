@@ -1,16 +1,15 @@
 """Zero-shot labelling without a language model: similarity to one mean embedding per label."""
 
-import math
-from collections import defaultdict
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.expressions import constant, let
-from mailsift.functions.probability import array_sum, best_of, is_finite_vector, rounded_softmax, unit_length
+from mailsift.functions.expressions import constant
+from mailsift.functions.probability import best_of, is_finite_vector, rounded_softmax
 from mailsift.operators.frames import collect_bounded
 
-# Prototypes become part of the query, and every row gets a score for each of them.
+# Prototypes are sent to every task, and every row gets a score for each of them.
 MAX_PROTOTYPES = 10_000
 
 
@@ -20,30 +19,25 @@ def score_against_prototypes(embeddings: DataFrame, dimensions: int) -> DataFram
     Only rows whose `embedding` has `dimensions` finite values, not all zero, are used and returned.
     Scores are listed by ascending `label`, and the smallest label wins a tie.
     """
-    vector = F.col("embedding").cast("array<double>")
-    has_direction = (F.array_min(vector) != 0) | (F.array_max(vector) != 0)
-    usable = embeddings.where(is_finite_vector(vector, dimensions) & has_direction)
-
-    means = (
-        usable.where(F.col("label").isNotNull())
-        .select("label", F.posexplode(vector).alias("axis", "value"))
-        .groupBy("label", "axis")
-        .agg(F.avg("value"))
-    )
-    prototypes = defaultdict(list)
-    for label, _, mean in sorted(collect_bounded(means, MAX_PROTOTYPES * dimensions, "prototype values")):
-        prototypes[label].append(mean)
-    directions = {label: _direction(mean) for label, mean in prototypes.items() if any(mean)}
-
-    labels = constant(list(directions), f"array<{embeddings.schema['label'].dataType.simpleString()}>")
-    matrix = constant(list(directions.values()), "array<array<double>>")
-    cosines = let(
-        unit_length(vector),
-        lambda unit: F.transform(matrix, lambda row: array_sum(F.zip_with(row, unit, lambda a, b: a * b))),
-    )
+    has_direction = (F.array_min("embedding") != 0) | (F.array_max("embedding") != 0)
+    usable = embeddings.where(is_finite_vector(F.col("embedding"), dimensions) & has_direction)
+
+    # A cosine depends on direction only, so a label's sum serves as well as its mean.
+    axis_sums = ", ".join(f"sum(embedding[{axis}])" for axis in range(dimensions))
+    sums = usable.where(F.col("label").isNotNull()).groupBy("label").agg(F.expr(f"array({axis_sums})"))
+    by_label = sorted(collect_bounded(sums, MAX_PROTOTYPES, "labels"))
+    prototypes = {label: total for label, total in by_label if any(total)}
+    directions = _unit_rows(list(prototypes.values()), dimensions)
+
+    @F.arrow_udf("array<double>")
+    def cosines(vectors: pa.Array) -> pa.Array:
+        products = np.einsum("nd,pd->np", _unit_rows(vectors.flatten(), dimensions), directions)
+        return pa.array(list(products), pa.list_(pa.float64()))
+
+    labels = constant(list(prototypes), f"array<{embeddings.schema['label'].dataType.simpleString()}>")
     return (
-        usable.where(F.lit(bool(directions)))
-        .withColumn("_cosines", cosines)
+        usable.where(F.lit(bool(prototypes)))
+        .withColumn("_cosines", cosines("embedding"))
         .withColumn("predicted_label", best_of(labels, F.col("_cosines")))
         .withColumn("all_scores", rounded_softmax(F.col("_cosines")))
         .withColumn("confidence", F.array_max("all_scores"))
@@ -51,6 +45,6 @@ def score_against_prototypes(embeddings: DataFrame, dimensions: int) -> DataFram
     )
 
 
-def _direction(vector: list[float]) -> list[float]:
-    length = math.hypot(*vector)
-    return [value / length for value in vector]
+def _unit_rows(values: list | pa.Array, dimensions: int) -> np.ndarray:
+    matrix = np.asarray(values, dtype=np.float64).reshape(-1, dimensions)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -38,18 +38,21 @@ def frequent_terms(documents: DataFrame, one_in: int = 10_000) -> DataFrame:
 
 def distinct_counts(documents: DataFrame, label: str) -> DataFrame:
     """Estimated distinct terms, senders and companies per value of `label`, and for "all" together."""
-    occurrences = documents.select(
-        label, "sender", "company", F.posexplode_outer(terms(F.col("clean_body"))).alias("at", "term")
-    )
-    once_per_email = F.coalesce("at", F.lit(0)) == 0
-    values = {
-        "est_terms": F.col("term"),
-        "est_senders": F.when(once_per_email & (F.col("sender") != ""), F.col("sender")),
-        "est_companies": F.when(once_per_email & (F.col("company") != ""), F.col("company")),
-    }
-    sketches = occurrences.groupBy(label).agg(
-        F.count_if(once_per_email).alias("n_emails"),
-        *(F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in values.items()),
+    values = ("est_terms", "est_senders", "est_companies")
+    # A message gives its sender, its company and then its terms; `kind` is their place in `values`.
+    items = F.concat(F.array("sender", "company"), terms(F.col("clean_body")))
+    kind = F.col("kind")
+    sketches = (
+        documents.select(label, F.posexplode(items).alias("at", "item"))
+        .select(label, F.when(F.col("at") < 2, F.col("at") + 1).otherwise(0).alias("kind"), "item")
+        .withColumn("item", F.nullif("item", F.lit("")))
+        .groupBy(label, kind)
+        .agg(F.count("*").alias("n_items"), F.hll_sketch_agg("item", _HLL_BITS).alias("sketch"))
+        .groupBy(label)
+        .agg(
+            F.max(F.when(kind == 1, F.col("n_items"))).alias("n_emails"),
+            *(F.max(F.when(kind == place, F.col("sketch"))).alias(name) for place, name in enumerate(values)),
+        )
     )
 
     def line(name: Column, n_emails: Column, sketch_of: Callable[[str], Column]) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators.enrichment import ENRICHED_COLUMNS, FINDING_COLUMNS, drop_bodiless, enrich
-from mailsift.operators.frames import one_per_key
+from mailsift.operators.frames import one_per_key, task_count
 from mailsift.sources.incremental import UpsertTable
 from mailsift.sources.tables import store
 
@@ -33,6 +33,7 @@ def merge_feed(emails: DataFrame, feed: DataFrame, phrases: DataFrame, table_dir
         one_per_key(feed, ["email_id"], greatest="delivery_id")
         .join(stored, "email_id", "left")
         .where(F.col("stored_id").isNull() | (F.col("delivery_id") > F.col("stored_id")))
+        .repartition(task_count(feed), "delivery_id")
     )
     table.write(_versions(news, phrases), table.last_batch() + 1)
     return table.read().where(~F.col("removed")).drop("removed")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailsift.functions import dates, summary, text
 from mailsift.operators.enrichment import with_clean_body
 from mailsift.queries.sql import NON_SPACE, SPACE, SPACE_CHARS, WORD_CHARS, blanked, listed, n_present, with_body
-from mailsift.sources.tables import read_mail, read_table
+from mailsift.sources.tables import read_mail, read_table, spread
 
 _MARKUP = ("<[^>]+>", "&[a-zA-Z]+;", f"&#?[{WORD_CHARS}]+;")
 _URL = rf"https?://{NON_SPACE}+|www\.{NON_SPACE}+"
@@ -39,7 +39,8 @@ FROM emails"""
 
 def strip_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web pages without their tags and entities."""
-    return read_table(spark, data_dir, "pages").select("page_id", text.strip_html(F.col("html")).alias("text"))
+    pages = spread(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", text.strip_html(F.col("html")).alias("text"))
 
 
 STRIPPED_HTML_SQL = f"SELECT page_id, {blanked('html', *_MARKUP)} AS text FROM pages"

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from mailsift.models.classifier import TextClassifier, cross_validate, cross_validate_strictly
 from mailsift.models.training import LOGISTIC_REGRESSION, NAIVE_BAYES, SVM
 from mailsift.operators import evaluation, sampling, training_sets
-from mailsift.operators.enrichment import with_clean_body
 from mailsift.operators.frames import one_per_key
 from mailsift.plans import experiments
 from mailsift.queries.features import SYNTHETIC_VOCABULARY, weights_sql
@@ -138,9 +137,9 @@ def saved_model_path(spark: SparkSession, data_dir: str, output_dir: str) -> str
 def predict_new_emails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label each delivery of the feed with the saved final ensemble."""
     model_path = saved_model_path(spark, data_dir, output_dir or new_run_folder(spark, "predict"))
-    deliveries = one_per_key(read_mail(spark, data_dir, "email_feed"), ["email_id", "delivery_id"])
-    predicted = TextClassifier.load(spark, model_path).predict(with_clean_body(deliveries))
-    return predicted.select("delivery_id", "email_id", "prediction", "probability")
+    predicted = TextClassifier.load(spark, model_path).predict(read_cleaned(spark, data_dir, "email_feed"))
+    # Copies of a delivery get equal results, so they can be dropped without shuffling any body.
+    return one_per_key(predicted.select("delivery_id", "email_id", "prediction", "probability"), ["delivery_id"])
 
 
 def train_synthetic_test_real(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

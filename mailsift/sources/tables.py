@@ -39,7 +39,7 @@ def store(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Repartition a scan of mail that has fewer splits than there are cores.
+    """Repartition a scan that has fewer splits than there are cores.
 
     Text processing costs far more per byte than Spark assumes when it sizes splits. Any large
     input has enough of them and is returned as it is, without a shuffle. A stream is sized by
@@ -47,7 +47,7 @@ def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = (scan if like is None else like).rdd.getNumPartitions()
-    return scan.repartition(cores, "email_id") if splits < cores else scan
+    return scan.repartition(cores) if splits < cores else scan
 
 
 def read_mail(spark: SparkSession, data_dir: str, name: str = "emails") -> DataFrame:
