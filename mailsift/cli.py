@@ -129,7 +129,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("mailsift").setLevel(logging.INFO)
     result = args.run(build_session(), args)
     if result is not None:
         result.show(10, truncate=30)

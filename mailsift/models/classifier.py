@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from mailsift.concurrency import concurrently
 from mailsift.functions.expressions import constant
-from mailsift.models.training import INNER_FOLDS, MAX_SPLITS, VOTE_WEIGHTS, fit_ensembles
+from mailsift.models.training import INNER_FOLDS, MAX_SPLITS, SVM, VOTE_WEIGHTS, fit_ensembles
 from mailsift.models.voting import Ensemble, Voter, with_predictions
 from mailsift.operators.sampling import FOLDS, MIN_CLASS_ROWS, fold_of, with_shuffled_rank
 from mailsift.operators.tfidf import Vocabulary
@@ -43,7 +43,9 @@ class TextClassifier:
     ) -> "TextClassifier":
         """Train on the labelled rows of `corpus`, with every label oversampled to `min_class_rows`."""
         vocabulary, vectors = _vectorize(_labelled(corpus))
-        rows = _training_rows(vectors, splits=F.lit(1), turn=F.col("rank"))
+        # Only the SVM's calibration needs inner folds, and with them a shuffle.
+        vectors, turn = (_ranked(vectors), F.col("rank")) if SVM in vote_weights else (vectors, F.lit(0))
+        rows = _training_rows(checkpointed(vectors), splits=F.lit(1), turn=turn)
         (ensemble,) = fit_ensembles(rows, 1, len(vocabulary.terms), min_class_rows, vote_weights)
         return cls(vocabulary, ensemble)
 
@@ -112,7 +114,8 @@ def cross_validate(
     if n_splits > MAX_SPLITS:
         raise ValueError(f"at most {MAX_SPLITS} ensembles can be trained together")
     fold = _test_fold(folds)
-    vocabulary, vectors = _vectorize(_labelled(corpus))
+    vocabulary, unranked = _vectorize(_labelled(corpus))
+    vectors = checkpointed(_ranked(unranked))
 
     every_split = (1 << n_splits) - 1
     all_but_own = constant([every_split - (1 << own) for own in range(folds)], "array<bigint>")[fold]
@@ -165,10 +168,11 @@ def _test_fold(folds: int) -> Column:
 
 def _vectorize(corpus: DataFrame) -> tuple[Vocabulary, DataFrame]:
     vocabulary = Vocabulary.fit(corpus)
-    return vocabulary, checkpointed(_ranked(vocabulary.transform(corpus).drop("clean_body")))
+    return vocabulary, vocabulary.transform(corpus).drop("clean_body")
 
 
 def _training_rows(vectors: DataFrame, splits: Column, turn: Column) -> DataFrame:
+    """The input of `fit_ensembles`; rows are dealt to the inner folds by their `turn`."""
     return vectors.select(
         F.struct("source", "email_id").alias("row_key"),
         "label",

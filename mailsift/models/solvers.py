@@ -5,6 +5,7 @@ one, as Spark ML would, they cost thousands of passes. Here each solver is a gen
 the point it wants evaluated, so that one Spark job per step can serve all of them.
 """
 
+import logging
 from collections import deque
 from collections.abc import Callable, Generator, Hashable
 
@@ -17,12 +18,15 @@ _STALL_STEPS = 3
 _MAX_BACKTRACKS = 20
 _SUFFICIENT_DECREASE = 1e-4
 
+log = logging.getLogger(__name__)
+
 
 def solve_together(solvers: dict[Hashable, Solver], evaluate: Callable[[dict], dict]) -> dict[Hashable, np.ndarray]:
     """Run all solvers in step. `evaluate` maps the open points to their results; finished solvers drop out."""
     points = {key: next(solver) for key, solver in solvers.items()}
     solutions = {}
     while points:
+        log.info("Starting a pass for %d of %d models", len(points), len(solvers))
         for key, result in evaluate(points).items():
             try:
                 points[key] = solvers[key].send(result)
@@ -76,6 +80,7 @@ def newton(start: np.ndarray, tolerance: float = 1e-12, max_iterations: int = 10
 
 
 def _quasi_newton_step(gradient: np.ndarray, moves: deque) -> np.ndarray:
+    """The two-loop recursion: the Newton step under the curvature that the last moves have shown."""
     step = -np.float32(gradient)
     shares = []
     for move, change, curvature in reversed(moves):

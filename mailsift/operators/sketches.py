@@ -38,25 +38,27 @@ def frequent_terms(documents: DataFrame, one_in: int = 10_000) -> DataFrame:
 
 def distinct_counts(documents: DataFrame, label: str) -> DataFrame:
     """Estimated distinct terms, senders and companies per value of `label`, and for "all" together."""
-    values = ("est_terms", "est_senders", "est_companies")
-    # A message gives its sender, its company and then its terms; `kind` is their place in `values`.
+    # A message gives its sender, its company and then its terms, so an item's place tells its kind.
     items = F.concat(F.array("sender", "company"), terms(F.col("clean_body")))
-    kind = F.col("kind")
+    kinds = {"est_terms": 2, "est_senders": 0, "est_companies": 1}
+
+    def of_kind(kind: int, column: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col(column)))
+
     sketches = (
         documents.select(label, F.posexplode(items).alias("at", "item"))
-        .select(label, F.when(F.col("at") < 2, F.col("at") + 1).otherwise(0).alias("kind"), "item")
-        .withColumn("item", F.nullif("item", F.lit("")))
-        .groupBy(label, kind)
+        .select(label, F.least("at", F.lit(2)).alias("kind"), F.nullif("item", F.lit("")).alias("item"))
+        .groupBy(label, "kind")
         .agg(F.count("*").alias("n_items"), F.hll_sketch_agg("item", _HLL_BITS).alias("sketch"))
         .groupBy(label)
         .agg(
-            F.max(F.when(kind == 1, F.col("n_items"))).alias("n_emails"),
-            *(F.max(F.when(kind == place, F.col("sketch"))).alias(name) for place, name in enumerate(values)),
+            of_kind(kinds["est_senders"], "n_items").alias("n_emails"),
+            *(of_kind(kind, "sketch").alias(name) for name, kind in kinds.items()),
         )
     )
 
     def line(name: Column, n_emails: Column, sketch_of: Callable[[str], Column]) -> Column:
-        estimates = (F.hll_sketch_estimate(sketch_of(column)).alias(column) for column in values)
+        estimates = (F.hll_sketch_estimate(sketch_of(column)).alias(column) for column in kinds)
         return F.struct(name.alias("label"), n_emails.alias("n_emails"), *estimates)
 
     per_label = F.collect_list(line(F.col(label), F.col("n_emails"), F.col))

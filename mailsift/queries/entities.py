@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.dates import MONTHS
-from mailsift.functions.entities import UNATTENDED_MARKERS
+from mailsift.functions.entities import UNATTENDED_MARKERS, contact_email, contact_person, job_role
 from mailsift.operators import applications, reports
 from mailsift.operators.enrichment import with_entities
 from mailsift.queries.rules import labelled_sql, read_labelled
@@ -25,7 +25,7 @@ def _first_groups_sql(*patterns: str) -> str:
 
 def extract_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job title that each e-mail is about."""
-    return _read_entities(spark, data_dir).select("email_id", "extracted_role")
+    return read_mail(spark, data_dir).select("email_id", job_role(F.col("email_body")).alias("extracted_role"))
 
 
 _TITLE = rf"(.{{5,80}}?){_GAP}"
@@ -69,7 +69,7 @@ FROM (SELECT email_id, regexp_replace(email_body, '[{WORD_CHARS}]+', chr(1) || '
 
 def extract_contact_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of the recruiter or contact in each e-mail."""
-    return _read_entities(spark, data_dir).select("email_id", "contact_person")
+    return read_mail(spark, data_dir).select("email_id", contact_person(F.col("email_body")).alias("contact_person"))
 
 
 _NAME = f"([A-Z][a-z]+{_GAP}[A-Z][a-z]+)"
@@ -85,7 +85,7 @@ FROM {with_body('emails')}"""
 
 def extract_contact_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address in each body that a person is most likely to read."""
-    return _read_entities(spark, data_dir).select("email_id", "contact_email")
+    return read_mail(spark, data_dir).select("email_id", contact_email(F.col("email_body")).alias("contact_email"))
 
 
 CONTACT_EMAILS_SQL = rf"""

@@ -117,6 +117,12 @@ def test_experiments_on_an_export_and_a_table_without_labels(spark, export, tmp_
     assert [float(line["accuracy_pct"]) for line in comparison] == [50, 100, 100, 100, 94, 97]
 
 
+@pytest.mark.parametrize("job", [runs.classify_emails_ensemble, runs.classify_emails_combined_training])
+def test_an_empty_mailbox_gives_empty_results_and_reports(spark, empty_dir, tmp_path, job):
+    assert job(spark, empty_dir, str(tmp_path)).collect() == []
+    assert read_csv(tmp_path / "reports/sentiment_by_label.csv") == []
+
+
 def test_an_export_without_bodies_is_refused(spark, tmp_path):
     (tmp_path / "inbox.csv").write_text("Unnamed: 0,text\n1,Hello")
     with pytest.raises(ValueError, match="no email_body column"):
