@@ -39,15 +39,16 @@ def store(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Repartition a scan that has fewer splits than there are cores.
+    """Repartition a scan that is too small to keep every core busy.
 
-    Text processing costs far more per byte than Spark assumes when it sizes splits. Any large
-    input has enough of them and is returned as it is, without a shuffle. A stream is sized by
-    `like`, a plain scan of the same files.
+    Text processing costs far more per byte than Spark assumes when it sizes splits, and of a few
+    files' splits only those that start a row group get any rows. A large input is returned as it
+    is, without a shuffle. A stream is sized by `like`, a plain scan of the same files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if like is None else like).rdd.getNumPartitions()
-    return scan.repartition(cores) if splits < cores else scan
+    sized = scan if like is None else like
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, sized.rdd.getNumPartitions()
+    is_small = splits < 2 * cores and min(splits, len(sized.inputFiles())) < cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def read_mail(spark: SparkSession, data_dir: str, name: str = "emails") -> DataFrame:

@@ -99,6 +99,11 @@ def test_copies_are_dropped_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 1, Partial" in plan
 
 
-def test_an_input_with_enough_splits_is_not_repartitioned(spark):
-    wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism).toDF("email_id")
-    assert spread(wide) is wide
+def test_only_an_input_that_would_leave_cores_idle_is_repartitioned(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000, numPartitions=cores).write.parquet(str(tmp_path / "many"))
+    many_files = spark.read.parquet(str(tmp_path / "many"))
+    one_file = spark.read.parquet(many_files.inputFiles()[0])
+
+    assert spread(many_files) is many_files
+    assert spread(one_file).rdd.getNumPartitions() == cores
