@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.operators.enrichment import drop_bodiless
 from mailsift.sources import storage
+from mailsift.sources.file_streams import file_stream
 
 _MESSAGE = "sender string, parsed_datetime timestamp_ntz, email_body string, company string, subject string"
 
@@ -17,9 +18,6 @@ STREAM_SCHEMAS = {
     ),
 }
 
-# A backlog is worked off in micro-batches of this many bytes per core, so that a stop loses little.
-_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the data folder keeps the table `name`."""
@@ -63,8 +61,7 @@ def read_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's files, those that are there and those to come, as a stream with a declared schema."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark).schema(STREAM_SCHEMAS[name])
     path = table_path(data_dir, name)
     # The file source takes a folder or a pattern; braces make a pattern that matches just the one file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}") if storage.is_file(spark, path) else path)

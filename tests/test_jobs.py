@@ -1,7 +1,9 @@
 """The whole jobs and their command line. The CSV export that the tests write is made up."""
 
 import csv
+import os
 import shutil
+import time
 from collections import Counter
 
 import pytest
@@ -142,10 +144,11 @@ def test_commands_that_store_a_table(spark, export, tmp_path, job, table):
     assert spark.read.parquet(str(tmp_path / "out" / table)).count() == 12
 
 
-def test_watch_command_reads_each_file_once(spark, export, tmp_path):
+def test_watch_command_reads_each_file_once_however_old(spark, export, tmp_path):
     command = ("watch", "--input", tmp_path, "--output", tmp_path / "_out")
     run_command(spark, *command)
-    shutil.copy(export, tmp_path / "later.csv")
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(shutil.copy(export, tmp_path / "late.csv"), (a_year_ago, a_year_ago))
     assert labels_by_body(run_command(spark, *command), "rule_label") == dict.fromkeys(BODIES.items(), 12)
 
 

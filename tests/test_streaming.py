@@ -1,5 +1,8 @@
 """Streams give the batch result however their input is ordered, cut up and interrupted."""
 
+import os
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -33,8 +36,12 @@ class Arrivals:
             self._parts[path.name] = [table.take(part % table.num_rows) for part in np.array_split(order, parts)]
 
     def deliver(self, part: int) -> None:
+        """Later parts carry older file times, as when a backlog is moved in."""
+        written_at = time.time() - part * timedelta(days=90).total_seconds()
         for name, parts in self._parts.items():
-            pq.write_table(parts[part], self.folder / name / f"part-{part}.parquet")
+            path = self.folder / name / f"part-{part}.parquet"
+            pq.write_table(parts[part], path)
+            os.utime(path, (written_at, written_at))
 
 
 def run_with_a_stop(spark, query, source_dir, tmp_path, streamed):
