@@ -58,10 +58,10 @@ def format_classification_report(report: DataFrame) -> str:
 
 
 def format_fold_accuracy(folds: DataFrame) -> str:
-    """The mean accuracy over the folds, and each fold's."""
+    """The mean accuracy over the folds and each fold's; for a single test set just its accuracy."""
     rows = sorted(report_rows(folds))
-    if not rows:
-        return ""
+    if len(rows) < 2:
+        return f"Accuracy: {rows[0].accuracy:.4f}" if rows else ""
     per_fold = ", ".join(f"{row.accuracy:.4f}" for row in rows)
     return f"Mean fold accuracy: {rows[0].mean_accuracy:.4f}\nAccuracy per fold: {per_fold}"
 

@@ -109,6 +109,7 @@ def test_experiment_run_compares_all_approaches_and_labels_the_real_mail(spark,
     transfer = read_csv(reports / "synthetic_to_real_confusion_matrix.csv")
     n_correct = sum(int(cell["n_emails"]) for cell in transfer if cell["truth"] == cell["prediction"])
     assert accuracy["synthetic_to_real"] == pytest.approx(100 * n_correct / len(rows))
+    assert f"\nAccuracy: {n_correct / len(rows):.4f}" in (reports / "synthetic_to_real_report.txt").read_text()
     assert f"Mean fold accuracy: {accuracy['combined'] / 100:.4f}" in (reports / "combined_report.txt").read_text()
 
 
