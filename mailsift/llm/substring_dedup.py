@@ -36,6 +36,7 @@ BLOCK_BYTES = 1 << 18
 _PLACE = (*KEY, "offset")
 _PLACE_FIELDS = "doc_order bigint, variant bigint, offset int"
 _HASHED_AT_ONCE = 1 << 17
+_POSITION_BITS = 32
 
 
 def remove_repeated_substrings(
@@ -151,11 +152,14 @@ def _window_runs(labels: np.ndarray, offsets: np.ndarray, min_length: int) -> tu
 
 def _anchor_runs(passages: pa.RecordBatch, min_length: int, anchor_length: int) -> dict:
     data, offsets = flat_bytes(passages["content"])
-    hashes = scramble(_slide(data.astype(np.uint64), anchor_length, lambda left, right: scramble(left) + right))
-    anchors = _slide(hashes.view(np.int64), min_length - anchor_length + 1, np.minimum)
-    passage, first, stop, anchor = _window_runs(anchors, offsets, min_length)
+    hashes = _slide(data.astype(np.uint64), anchor_length, lambda left, right: scramble(left) + right)
+    hashes = scramble(hashes).view(np.int64)
+    # Runs end where the anchor's position changes, not its value, so that two equal windows never share a run.
+    ranked = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes))
+    least = _slide(ranked, min_length - anchor_length + 1, np.minimum)
+    passage, first, stop, chosen = _window_runs(least, offsets, min_length)
     places = {name: passages[name].to_numpy()[passage] for name in _PLACE}
-    return places | {"first": first, "stop": stop, "anchor": anchor}
+    return places | {"first": first, "stop": stop, "anchor": hashes[chosen & ((1 << _POSITION_BITS) - 1)]}
 
 
 def _parts(passages: pa.RecordBatch, passage: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict:
