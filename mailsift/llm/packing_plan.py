@@ -6,27 +6,38 @@ Its size depends on the capacity, not on the corpus.
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 type Pattern = tuple[int, ...]
 
+_TRIALS = 16
+
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> dict[Pattern, int]:
     """Patterns that use every piece once.
 
-    Longest first, each piece is completed to exactly `capacity` by one, two or three others, as often as
-    they are available. What has no exact complement is then placed by best fit.
+    Longest first, each piece is completed to exactly `capacity` by one other piece, and then by two or
+    three, as often as they are available. The residual pieces are placed by best fit.
+
+    A single complement never costs a sequence. Pairs and triples can, by using up the short pieces that
+    the residual ones need. So both even and uneven ones are tried first, and the latest are given back
+    where that makes the plan smaller.
     """
-    stock, plan = _Stock(counts), Counter()
-    for length in sorted(counts, reverse=True):
-        for complement in stock.adding_up_to(capacity - length):
-            if not stock.left[length]:
-                break
-            pattern = (length, *complement)
-            if times := stock.take(pattern):
-                plan[pattern] += times
-    plan.update(_best_fit(+stock.left, capacity))
-    return dict(plan)
+    plans = (plan for preference in (iter, reversed) for plan in _plans(counts, capacity, preference))
+    return dict(min(plans, key=Counter.total))
+
+
+def _plans(counts: Mapping[int, int], capacity: int, preference: Callable) -> Iterator[Counter]:
+    """Plans that keep ever fewer of the exact pairs and triples."""
+    stock = _Stock(counts)
+    singles = stock.complete(capacity, stock.singles)
+    combinations = stock.complete(capacity, lambda gap: stock.pairs_and_triples(gap, preference))
+    for n_kept in sorted({len(combinations) * share // _TRIALS for share in range(_TRIALS + 1)}, reverse=True):
+        residual = +stock.left
+        for pattern, times in combinations[n_kept:]:
+            for length in pattern:
+                residual[length] += times
+        yield Counter(dict(singles + combinations[:n_kept])) + _best_fit(residual, capacity)
 
 
 class _Stock:
@@ -37,26 +48,35 @@ class _Stock:
         self._lengths = sorted(+self.left)
         self._pairs: dict[int, list[Pattern]] = {}
 
-    def take(self, pattern: Pattern) -> int:
-        """Use up the pieces for as many sequences of this pattern as possible, and say how many those are."""
-        needed = Counter(pattern)
-        times = min(self.left[length] // uses for length, uses in needed.items())
-        for length, uses in needed.items() if times else ():
-            self.left[length] -= times * uses
+    def complete(self, capacity: int, complements: Callable[[int], Iterable[Pattern]]) -> list[tuple[Pattern, int]]:
+        """Fill the gap after each length with its `complements` while they last; return the patterns and their uses."""
+        filled = []
+        for length in self._lengths[::-1]:
+            for complement in complements(capacity - length):
+                if not self.left[length]:
+                    break
+                if times := self._take((length, *complement)):
+                    filled.append(((length, *complement), times))
+        return filled
+
+    def singles(self, gap: int) -> list[Pattern]:
+        """The one piece that fills the gap; none is needed after a full piece."""
+        return [(gap,) if gap else ()]
+
+    def pairs_and_triples(self, gap: int, preference: Callable) -> Iterator[Pattern]:
+        """The pairs and then the triples that fill the gap. `preference` orders a list that has the most even first."""
+        yield from preference(self._pairs_of(gap))
+        for longest in preference(self._between(-(-gap // 3), gap - 2)):
+            yield from ((longest, *pair) for pair in preference(self._pairs_of(gap - longest)) if pair[0] <= longest)
+
+    def _take(self, pattern: Pattern) -> int:
+        times = min(self.left[length] // pattern.count(length) for length in pattern)
+        for length in pattern if times else ():
+            self.left[length] -= times
             if not self.left[length]:
                 self._lengths.remove(length)
         return times
 
-    def adding_up_to(self, gap: int) -> Iterator[Pattern]:
-        """Singles, then pairs, then triples; the most even first, which saves short pieces for small gaps."""
-        yield (gap,) if gap else ()
-        yield from self._pairs_of(gap)
-        for longest in self._between(-(-gap // 3), gap - 2):
-            for pair in self._pairs_of(gap - longest):
-                if pair[0] > longest or not self.left[longest]:
-                    break
-                yield longest, *pair
-
     def _between(self, least: int, most: int) -> list[int]:
         return self._lengths[bisect_left(self._lengths, least) : bisect_right(self._lengths, most)]
 
