@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    return settled(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

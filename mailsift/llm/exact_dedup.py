@@ -45,8 +45,10 @@ def find_copies(
     require_columns(docs, "doc_id", "text")
     digests = checkpointed(docs.select("doc_id", _digest(normalize)))
     unique, suspects = _split(digests, digests, max_filter_bytes)
-    # Groups are reduced within each task, and Spark splits a large group's side of the join.
-    groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Groups are reduced within each task. With them stored, Spark can split a large group's side of the join.
+    groups = checkpointed(
+        suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    )
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("bigint")})
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     found = alone.unionByName(suspects.join(groups, "text_sha256"))

@@ -86,6 +86,8 @@ def settled(frame: DataFrame) -> DataFrame:
     """Checkpoint `frame` in the shared folder and free the disk of the shuffles that made it.
 
     Nothing can need those shuffle files again, but Spark would keep them until its next garbage collection.
+    An aggregate must also be settled before it is joined back on a hot key: Spark splits a skewed join
+    only if no aggregation shares the join's stage.
     """
     settings = frame.sparkSession.conf
     before = settings.get(_DROP_SHUFFLE_FILES)

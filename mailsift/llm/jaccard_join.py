@@ -101,7 +101,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    firsts = classed.groupBy("root").agg(F.min("document").alias("first"))
+    firsts = settled(classed.groupBy("root").agg(F.min("document").alias("first")))
     return signed.join(classed.join(firsts, "root"), "digest").select(
         "doc_id", *KEY, F.col("first.doc_id").alias("class_id"), "n_links", (document == F.col("first")).alias("kept")
     )
@@ -121,7 +121,7 @@ def _members(nodes: DataFrame, banding: Banding) -> DataFrame:
     buckets = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
     led = (
-        buckets.join(shared, "bucket")
+        buckets.join(settled(shared), "bucket")
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("by_band"))
     )
@@ -136,7 +136,7 @@ def _tiles(members: DataFrame, documents: DataFrame, part_shingles: int) -> Data
     weight = F.sum(F.least(F.col("size") + _MEMBER_WEIGHT, F.lit(part_shingles)))
     parts = led.groupBy("leader").agg(F.ceil(weight / part_shingles).alias("parts"))
     placed = (
-        led.join(parts, "leader")
+        led.join(settled(parts), "leader")
         .join(documents.select(*KEY, F.make_valid_utf8("text").alias("text")), list(KEY))
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

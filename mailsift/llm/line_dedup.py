@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.expressions import let
 from mailsift.llm.documents import KEY, keyed
+from mailsift.llm.execution import settled
 
 WINDOW_LINES = 3
 
@@ -30,7 +31,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     place = F.struct(*KEY, "first_line")
 
     # A window on a third of all pages is one row per task here, and Spark splits its side of the join.
-    repeated = (
+    repeated = settled(
         windows.groupBy("digest")
         .agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
