@@ -1,5 +1,6 @@
 """Finding literal phrases in text. A phrase matches as a substring, without word boundaries."""
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import groupby
@@ -29,33 +30,40 @@ def find_entries(text: Column, entries: Sequence[dict], entry_type: str) -> Colu
     """The `entries` whose "phrase" field occurs in `text`, as an array of `entry_type` structs.
 
     Searching a long list phrase by phrase reads the text once per phrase. Instead each phrase is
-    filed under a cue, the characters that follow its first space. One scan of the text finds the
-    cues that are present, and only their phrases, and those without a cue, are searched for.
+    filed under a cue: the characters that follow its first space or, for a single word, its first
+    characters. One scan for each kind of cue finds those that are present, and only their phrases are
+    searched for. The work per text hardly depends on the length of the list.
     """
-    index = _index_by_cue(entries)
-    lookup = constant(index, f"map<string, array<{entry_type}>>")
-    cue_pattern = f" (?=({_one_of(cue for cue in index if cue)}))"
+    after_space, anywhere, always = [], [], []
+    for entry in entries:
+        rest = entry["phrase"].partition(" ")[2]
+        if entry["phrase"]:
+            (after_space if rest else anywhere).append(((rest or entry["phrase"])[:_CUE_LENGTH], entry))
+        else:
+            always.append(entry)
 
     def confirmed(value: Column) -> Column:
-        cues = F.array_union(F.regexp_extract_all(value, F.lit(cue_pattern), 1), constant([""]))
-        candidates = F.flatten(F.transform(cues, lambda cue: lookup[cue]))
+        scans = (_cued(value, lead, cued, entry_type) for lead, cued in [(" ", after_space), ("", anywhere)] if cued)
+        candidates = F.concat(constant(always, f"array<{entry_type}>"), *scans)
         return F.filter(candidates, lambda entry: F.contains(value, entry["phrase"]))
 
     return let(text, confirmed)
 
 
-def _index_by_cue(entries: Sequence[dict]) -> dict[str, list[dict]]:
-    """File entries by cue, "" standing for none.
-
-    A scan reports one cue per position, so a cue that extends another is replaced by that one.
-    """
-    cues = [entry["phrase"].partition(" ")[2][:_CUE_LENGTH] for entry in entries]
-    known = set(cues)
-    index = defaultdict(list, {"": []})
-    for entry, cue in zip(entries, cues):
+def _cued(text: Column, lead: str, cued_entries: Sequence[tuple[str, dict]], entry_type: str) -> Column:
+    """The entries whose cue follows `lead` somewhere in `text`."""
+    known = {cue for cue, _ in cued_entries}
+    # Spark searches a map key by key, so the index is a hash table of small maps.
+    buckets = [defaultdict(list) for _ in known]
+    for cue, entry in cued_entries:
+        # A scan reports one cue per position, so a cue that extends another is replaced by that one.
         shortest = next((cue[:end] for end in range(1, len(cue)) if cue[:end] in known), cue)
-        index[shortest].append(entry)
-    return index
+        buckets[zlib.crc32(shortest.encode()) % len(buckets)][shortest].append(entry)
+
+    index = constant(buckets, f"array<map<string, array<{entry_type}>>>")
+    pattern = f"{lead}(?=({_one_of(cue for bucket in buckets for cue in bucket)}))"
+    present = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+    return F.flatten(F.transform(present, lambda cue: index[F.crc32(cue.cast("binary")) % len(buckets)][cue]))
 
 
 def _one_of(texts: Iterable[str]) -> str:

@@ -1,58 +1,38 @@
 """The rule labeler: weighted phrases from a table, applied to every message."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions import rules
-from mailsift.functions.expressions import constant
 from mailsift.functions.phrases import contains_any, find_entries
 from mailsift.functions.text import search_text
-from mailsift.operators.frames import keep_where
+from mailsift.operators.frames import collect_bounded, keep_where
 
-# A phrase list up to this size is compiled into the query; a longer one is joined.
-INLINE_PHRASE_LIMIT = 5000
+# The phrase list is compiled into the query and reaches every executor, so its size is checked against these.
+MAX_PHRASES = 500_000
+MAX_PHRASE_BYTES = 32 * 1024 * 1024
 
 _HIT_FIELDS = ("phrase_id", "label", "tier", "phrase", "weight")
 _HIT_TYPE = "struct<phrase_id: bigint, label: string, tier: string, phrase: string, weight: double>"
-_JOIN_KEY_LENGTH = 12
 
 
-def with_phrase_hits(emails: DataFrame, phrases: DataFrame, inline_limit: int = INLINE_PHRASE_LIMIT) -> DataFrame:
-    """Add `search_text` and `hits`, the rows of `phrases` that occur in it, ordered by phrase_id.
+def phrase_entries(phrases: DataFrame) -> list[dict]:
+    """The whole phrase list. One beyond `MAX_PHRASES` or `MAX_PHRASE_BYTES` is an error, never cut."""
+    entries = [row.asDict() for row in collect_bounded(phrases.select(*_HIT_FIELDS), MAX_PHRASES, "rule phrases")]
+    if sum(len(entry["phrase"].encode()) for entry in entries) > MAX_PHRASE_BYTES:
+        raise ValueError(f"the rule phrases hold more than {MAX_PHRASE_BYTES} bytes")
+    return entries
 
-    Within `inline_limit` this is a projection: no shuffle, and it works on streams.
-    """
+
+def phrase_hits(text: Column, phrases: DataFrame) -> Column:
+    """The rows of `phrases` that occur in `text`, ordered by phrase_id."""
+    return F.sort_array(find_entries(text, phrase_entries(phrases), _HIT_TYPE))
+
+
+def with_phrase_hits(emails: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Add `search_text` and its `hits`. This is a projection for a list of any length, and works on streams."""
     texts = emails.withColumn("search_text", search_text(F.col("subject"), F.col("email_body")))
-    entries = phrases.select(*_HIT_FIELDS).limit(inline_limit + 1).collect()
-    if len(entries) > inline_limit:
-        if emails.isStreaming:
-            raise ValueError(f"a stream can be labelled with at most {inline_limit} phrases")
-        return _join_phrase_hits(texts, phrases)
-    hits = find_entries(F.col("search_text"), [entry.asDict() for entry in entries], _HIT_TYPE)
-    return texts.withColumn("hits", F.sort_array(hits))
-
-
-def _join_phrase_hits(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Find hits by an equi-join of the phrases' first characters with the texts' character windows."""
-    keyed = phrases.select(
-        F.substring("phrase", 1, _JOIN_KEY_LENGTH).alias("window"), F.struct(*_HIT_FIELDS).cast(_HIT_TYPE).alias("hit")
-    )
-    widths = keyed.agg(F.collect_set(F.length("window"))).first()[0]
-    windows = [F.regexp_extract_all("search_text", F.lit(f"(?s)(?=(.{{{width}}}))"), 1) for width in widths]
-
-    digested = texts.withColumn("_digest", F.unhex(F.sha2("search_text", 256)))
-    candidates = (
-        digested.select("_digest", "search_text")
-        .distinct()
-        .select("_digest", F.explode(F.array_distinct(F.concat(*windows))).alias("window"))
-        .join(keyed, "window")
-        .groupBy("_digest")
-        .agg(F.sort_array(F.collect_list("hit")).alias("_candidates"))
-    )
-    hits = F.filter("_candidates", lambda hit: F.contains(F.col("search_text"), hit["phrase"]))
-    return digested.join(candidates, "_digest", "left").select(
-        *texts.columns, F.coalesce(hits, constant([], f"array<{_HIT_TYPE}>")).alias("hits")
-    )
+    return texts.withColumn("hits", phrase_hits(F.col("search_text"), phrases))
 
 
 def with_rule_scores(emails: DataFrame, phrases: DataFrame) -> DataFrame:

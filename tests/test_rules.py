@@ -7,6 +7,7 @@ import pytest
 from mailsift.defaults import default_phrases
 from mailsift.operators import rules
 from mailsift.operators.enrichment import drop_bodiless, enrich
+from mailsift.streaming.job import appending
 from tests.helpers import frame, sorted_rows
 
 VERDICTS = [
@@ -28,25 +29,42 @@ def test_verdicts_of_the_built_in_phrases(spark):
     assert labelled.select("rule_label", "rule_confidence").collect() == list(zip(labels, confidences))
 
 
-@pytest.mark.parametrize("inline_limit", [rules.INLINE_PHRASE_LIMIT, 10], ids=["compiled", "joined"])
-def test_hits_equal_a_search_for_each_phrase(spark, inline_limit):
+def phrase_table(spark, phrases):
+    table = frame(spark, phrase_id=range(len(phrases)), phrase=phrases)
+    return table.selectExpr("*", "'rejection' AS label", "'strong' AS tier", "1D AS weight")
+
+
+@pytest.mark.parametrize("n_phrases, longest", [(150, 5), (20_000, 30)])
+def test_hits_in_batch_and_stream_equal_a_search_for_each_phrase(spark, tmp_path, capsys, n_phrases, longest):
     chance = random.Random(3)
 
     def word(longest):
         return "".join(chance.choices("aab  .\\(%\n\u00e9\U0001f600", k=chance.randint(0, longest)))
 
     bodies = [word(60) for _ in range(200)] * 2
-    phrases = [word(5) for _ in range(150)] + [body[5:30] for body in bodies[:20]]
-    table = frame(spark, phrase_id=range(len(phrases)), phrase=phrases)
-    table = table.selectExpr("*", "'rejection' AS label", "'strong' AS tier", "1D AS weight")
+    phrases = [word(longest) for _ in range(n_phrases)] + [body[5:30] for body in bodies[:20]]
     emails = frame(spark, email_id=range(len(bodies)), subject=["A"] * len(bodies), email_body=bodies)
-
-    hits = rules.with_phrase_hits(emails, table, inline_limit).select("email_id", "hits.phrase_id")
-    assert sorted_rows(hits) == [
+    emails.write.parquet(f"{tmp_path}/mail")
+    wanted = [
         (email_id, [at for at, phrase in enumerate(phrases) if phrase in f"a {body}"])
         for email_id, body in enumerate(bodies)
     ]
 
+    def hits(reader):
+        mail = reader.schema(emails.schema).parquet(f"{tmp_path}/mail")
+        return rules.with_phrase_hits(mail, phrase_table(spark, phrases)).select("email_id", "hits.phrase_id")
+
+    assert sorted_rows(in_batch := hits(spark.read)) == wanted
+    assert sorted_rows(appending(hits(spark.readStream), f"{tmp_path}/job").catch_up()) == wanted
+    in_batch.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_phrase_list_beyond_its_size_in_bytes_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(rules, "MAX_PHRASE_BYTES", 5)
+    with pytest.raises(ValueError, match="more than 5 bytes"):
+        rules.phrase_entries(phrase_table(spark, ["\u00e9\u00e9\u00e9"]))
+
 
 def test_mail_without_subject_and_company_can_be_enriched(spark):
     mail = drop_bodiless(frame(spark, email_id=[1, 2], email_body=["Welcome aboard to the job!", None]))
