@@ -7,10 +7,9 @@ from pathlib import Path
 
 import numpy as np
 
-# The sentence that an entailment model is asked to confirm for each label description.
-HYPOTHESIS_TEMPLATE = "This email is about {}."
-
 _LONG_WORD = re.compile("[A-Za-z]{5,}")
+# Some model families count two positions in their config that hold no token.
+_RESERVED_POSITIONS = 2
 
 
 def shared_word_logits(texts: list[str], descriptions: list[str]) -> list[list[int]]:
@@ -29,27 +28,45 @@ class EntailmentScorer:
     `model_dir` holds model.onnx, tokenizer.json and config.json and must be readable on every
     executor, for instance through spark-submit's --archives. The model is loaded inside the task,
     on first use, and needs the packages onnxruntime and tokenizers there.
+
+    No text is cut. One that is longer than the model's config allows is read in overlapping windows,
+    and the window that entails a hypothesis most gives the logit.
     """
 
-    def __init__(self, model_dir: str, max_tokens: int = 512, threads: int = 1):
+    def __init__(self, model_dir: str, threads: int = 1):
         self.model_dir = Path(model_dir)
-        self.max_tokens = max_tokens
         self.threads = threads
 
     def __reduce__(self) -> tuple:
-        return type(self), (str(self.model_dir), self.max_tokens, self.threads)
-
-    def __call__(self, texts: list[str], descriptions: list[str]) -> np.ndarray:
-        hypotheses = [HYPOTHESIS_TEMPLATE.format(description) for description in descriptions]
-        pairs = self._tokenizer.encode_batch([(text, hypothesis) for text in texts for hypothesis in hypotheses])
+        return type(self), (str(self.model_dir), self.threads)
+
+    def __call__(self, texts: list[str], hypotheses: list[str]) -> np.ndarray:
+        pairs = [self._windows(text, hypothesis) for text in texts for hypothesis in hypotheses]
+        windows = [window for pair in pairs for window in pair]
+        width = max(map(len, windows))
+        for window in windows:
+            window.pad(width, pad_id=self._config.get("pad_token_id", 0))
         available = {
-            "input_ids": [pair.ids for pair in pairs],
-            "attention_mask": [pair.attention_mask for pair in pairs],
-            "token_type_ids": [pair.type_ids for pair in pairs],
+            "input_ids": [window.ids for window in windows],
+            "attention_mask": [window.attention_mask for window in windows],
+            "token_type_ids": [window.type_ids for window in windows],
         }
         wanted = [model_input.name for model_input in self._session.get_inputs()]
         logits = self._session.run(None, {name: np.array(available[name], dtype=np.int64) for name in wanted})[0]
-        return logits[:, self._entailment_output].reshape(len(texts), len(descriptions))
+        firsts = np.cumsum([0, *map(len, pairs[:-1])])
+        return np.maximum.reduceat(logits[:, self._entailment_output], firsts).reshape(len(texts), len(hypotheses))
+
+    def _windows(self, text: str, hypothesis: str) -> list:
+        """The model's inputs for one pair: each a stretch of the text, followed by the whole hypothesis."""
+        premise, claim = (self._tokenizer.encode(part, add_special_tokens=False) for part in (text, hypothesis))
+        stretches = [premise]
+        if positions := self._config.get("max_position_embeddings"):
+            room = positions - _RESERVED_POSITIONS - self._tokenizer.num_special_tokens_to_add(True) - len(claim)
+            if room < 1:
+                raise ValueError(f"the model in {self.model_dir} has no room for a text beside {hypothesis!r}")
+            premise.truncate(room, stride=room // 4)
+            stretches += premise.overflowing
+        return [self._tokenizer.post_process(stretch, claim) for stretch in stretches]
 
     @cached_property
     def _session(self):
@@ -64,8 +81,8 @@ class EntailmentScorer:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(str(self.model_dir / "tokenizer.json"))
-        tokenizer.enable_truncation(self.max_tokens, strategy="only_first")
-        tokenizer.enable_padding(pad_id=self._config.get("pad_token_id", 0))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         return tokenizer
 
     @cached_property

@@ -1,7 +1,5 @@
 """Zero-shot scoring, the outside model's answers, and their combination with the rules."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +23,6 @@ PRESET_WEIGHTS = {"best": 2.0, "balanced": 2.0, "fast": 1.0}
 # Each source's table of mail and its table of model calls.
 _TABLES = {"real": ("emails", "email_logits"), "synthetic": ("synthetic_emails", "synthetic_logits")}
 
-log = logging.getLogger(__name__)
-
 
 def _read_descriptions(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return scoring.candidate_descriptions(read_table(spark, data_dir, "candidate_labels"))
@@ -36,22 +32,18 @@ def zero_shot_inference(spark: SparkSession, data_dir: str, model_dir: str | Non
     """Every e-mail's label, confidence and scores from a pretrained entailment model.
 
     The model's folder is `model_dir` or the setting spark.mailsift.entailmentModel. No model ships
-    with the library: without one, shared words stand in for it. The column `scorer` tells which ran.
+    with the library, and nothing stands in for one: naming none is an error.
     """
     model_dir = model_dir or spark.conf.get(ENTAILMENT_MODEL_SETTING, None)
-    if model_dir:
-        name, scorer = "entailment_model", EntailmentScorer(model_dir)
-    else:
-        log.warning("%s is not set; scoring by shared words instead of a model", ENTAILMENT_MODEL_SETTING)
-        name, scorer = "shared_words", shared_word_logits
-    descriptions = _read_descriptions(spark, data_dir)
-    named_scores = F.arrays_zip(constant(list(descriptions)).alias("label"), F.col("all_scores").alias("score"))
-    return scoring.with_scores(model_bodies(spark, data_dir), descriptions, scorer).select(
+    if not model_dir:
+        raise ValueError(f"zero-shot inference needs a model: name its folder in {ENTAILMENT_MODEL_SETTING}")
+    hypotheses = scoring.as_hypotheses(_read_descriptions(spark, data_dir))
+    named_scores = F.arrays_zip(constant(list(hypotheses)).alias("label"), F.col("all_scores").alias("score"))
+    return scoring.with_scores(model_bodies(spark, data_dir), hypotheses, EntailmentScorer(model_dir)).select(
         "email_id",
         F.col("model_label").alias("label"),
         F.col("model_confidence").alias("confidence"),
         named_scores.alias("all_scores"),
-        F.lit(name).alias("scorer"),
     )
 
 

@@ -5,16 +5,15 @@ import json
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from mailsift.models.scorers import EntailmentScorer, shared_word_logits
 from mailsift.operators import zero_shot
 from mailsift.operators.scoring import with_scores
 from mailsift.plans.resumable_scoring import score_resumably
-from mailsift.queries.zero_shot import SHARED_WORD_SCORES_SQL, zero_shot_inference
+from mailsift.queries.zero_shot import zero_shot_inference
 from mailsift.sources.incremental import AppendTable
-from tests.helpers import assert_same_rows, frame, run_sql
+from tests.helpers import frame
 
 DESCRIPTIONS = {"even": "an unpaired letter", "odd": "number seven"}
 
@@ -54,15 +53,23 @@ def test_entailment_scorer_pairs_every_text_with_every_description(model_dir):
     assert logits.tolist() == [[1, 0, 0], [3, 2, 2]]
 
 
+def test_a_long_text_is_read_whole_in_windows_of_the_size_that_the_model_allows(model_dir, tmp_path):
+    texts = ["filler " * 900 + "bonus", "bonus " * 900]
+    assert EntailmentScorer(model_dir)(texts, ["lunch"]).tolist() == [[1], [900]]
+
+    config = json.loads((tmp_path / "config.json").read_text()) | {"max_position_embeddings": 34}
+    (tmp_path / "config.json").write_text(json.dumps(config))
+    assert EntailmentScorer(model_dir)(texts, ["lunch", "a bonus"]).tolist() == [[1, 2], [31, 31]]
+
+
 def test_inference_runs_the_given_model_on_the_executors(spark, small_dir, model_dir):
-    answers = zero_shot_inference(spark, small_dir, model_dir).select("label", "confidence", "scorer").distinct()
-    assert answers.collect() == [("acceptance", round(np.e / (np.e + 5), 4), "entailment_model")]
+    answers = zero_shot_inference(spark, small_dir, model_dir).select("label", "confidence").distinct()
+    assert answers.collect() == [("acceptance", round(np.e / (np.e + 5), 4))]
 
 
-def test_inference_without_a_model_says_that_it_used_the_stand_in(spark, small_dir):
-    answers = zero_shot_inference(spark, small_dir).where(F.col("scorer") == "shared_words")
-    scores = answers.select("email_id", "label", "confidence", F.col("all_scores.score").alias("all_scores"))
-    assert_same_rows(scores, run_sql(small_dir, SHARED_WORD_SCORES_SQL))
+def test_inference_without_a_model_is_an_error(spark, small_dir):
+    with pytest.raises(ValueError, match="needs a model"):
+        zero_shot_inference(spark, small_dir)
 
 
 def test_a_scorer_with_the_wrong_output_is_refused(spark):
