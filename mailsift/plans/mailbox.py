@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.enrichment import ENRICHED_COLUMNS, FINDING_COLUMNS, drop_bodiless, enrich
 from mailsift.operators.frames import one_per_key, task_count
-from mailsift.sources.incremental import UpsertTable
+from mailsift.sources.incremental import UpsertTable, by_id_range
 from mailsift.sources.tables import store
+from mailsift.sources.workspace import checkpointed
 
 
 def write_enriched(emails: DataFrame, phrases: DataFrame, output_dir: str) -> DataFrame:
@@ -21,21 +22,23 @@ def merge_feed(emails: DataFrame, feed: DataFrame, phrases: DataFrame, table_dir
     The first run starts the table from `emails`. A message's delivery with the greatest
     delivery_id replaces all of its fields, and one without a body removes it. Only deliveries
     newer than the stored version are enriched and written, so the feed may come in any order and
-    any number of times, and a run that was stopped can simply be repeated.
+    any number of times, and a run that was stopped can simply be repeated. A merge reads only the
+    parts of the table that the feed's ids fall into, and writes nothing if nothing is new.
     """
     exported = _versions(drop_bodiless(emails).withColumn("delivery_id", F.lit(None).cast("bigint")), phrases)
-    table = UpsertTable(emails.sparkSession, table_dir, exported.schema, ["email_id"])
+    table = UpsertTable(emails.sparkSession, table_dir, exported.schema, ["email_id"], by_id_range("email_id"))
     if table.last_batch() is None:
         table.write(exported, 0)
 
-    stored = table.read().select("email_id", F.col("delivery_id").alias("stored_id")).dropna()
-    news = (
+    stored = table.read(parts=table.parts_of(feed)).select("email_id", F.col("delivery_id").alias("stored_id"))
+    news = checkpointed(
         one_per_key(feed, ["email_id"], greatest="delivery_id")
-        .join(stored, "email_id", "left")
+        .join(stored.dropna(), "email_id", "left")
         .where(F.col("stored_id").isNull() | (F.col("delivery_id") > F.col("stored_id")))
         .repartition(task_count(feed), "delivery_id")
     )
-    table.write(_versions(news, phrases), table.last_batch() + 1)
+    if not news.isEmpty():
+        table.write(_versions(news, phrases), table.last_batch() + 1)
     return table.read().where(~F.col("removed")).drop("removed")
 
 

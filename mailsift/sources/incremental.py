@@ -3,27 +3,39 @@
 Each write goes to a new folder, and counts only once a marker file names it. A write that was
 cut off is therefore never read, a batch that is written twice is read once, and nothing is ever
 overwritten or deleted. A table has one writer at a time.
+
+A table may be divided into parts by an expression of its key. Work on some keys then reads only
+their parts.
 """
 
 import math
 import uuid
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from mailsift.operators.frames import one_per_key
+from mailsift.operators.frames import collect_bounded, one_per_key
 from mailsift.sources import storage
 
+MAX_PARTS = 1024
+IDS_PER_RANGE = 1 << 20
+
 _BATCH = "_batch"
+_PART = "table_part"
+
+
+def by_id_range(key: str) -> Column:
+    """Parts for ids that grow with time: neighbouring ids, which tend to change together, share a part."""
+    return F.pmod(F.call_function("div", F.col(key), F.lit(IDS_PER_RANGE)), F.lit(MAX_PARTS))
 
 
 class AppendTable:
-    """A table made of numbered batches."""
+    """A table made of numbered batches. `part` gives each row one of at most `MAX_PARTS` integers."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark, self._path, self._schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None):
+        self._spark, self._path, self._schema, self._part = spark, path, schema, part
 
     def batches(self) -> dict[int, str]:
         """The folder of each finished batch, by ascending number."""
@@ -32,53 +44,95 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as the batch with the given number."""
-        name = f"{batch:012d}-{uuid.uuid4().hex}"
-        rows.select(*self._schema.names).write.parquet(f"{self._path}/{name}")
+        name, rows = f"{batch:012d}-{uuid.uuid4().hex}", rows.select(*self._schema.names)
+        writer = rows.write if self._part is None else rows.withColumn(_PART, self._part).write.partitionBy(_PART)
+        writer.parquet(f"{self._path}/{name}")
         storage.write_text(self._spark, f"{self._path}/_finished/{name}", "")
 
-    def read(self, batches: Container[int] | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those among `batches`."""
-        folders = [folder for batch, folder in self.batches().items() if batches is None or batch in batches]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that the keys of `rows` belong to."""
+        if self._part is None:
+            return {0}
+        return {part for (part,) in collect_bounded(rows.select(self._part).dropna().distinct(), MAX_PARTS, "parts")}
+
+    def folders(self, batches: Container[int] | None = None, parts: Container[int] | None = None) -> list[tuple[int, str]]:
+        """The part and folder of what the finished `batches` hold of these `parts`, oldest first. None means all."""
+        found = []
+        for batch, folder in self.batches().items():
+            if batches is not None and batch not in batches:
+                continue
+            if self._part is None:
+                found.append((0, folder))
+            else:
+                names = (name for name in storage.list_names(self._spark, folder) if name.startswith(_PART))
+                found += [(int(name.partition("=")[2]), f"{folder}/{name}") for name in names]
+        return [(part, folder) for part, folder in found if parts is None or part in parts]
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's `folders`."""
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+
+    def read(self, batches: Container[int] | None = None, parts: Container[int] | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those among `batches`, in all parts or in `parts`."""
+        return self.read_folders(folder for _, folder in self.folders(batches, parts))
 
 
 class UpsertTable:
     """A table with one row per `key`, in which a later batch's row replaces an earlier one.
 
-    A write costs as much as its batch, not as the table: it only adds the changed rows, and
-    readers lay them over the last snapshot. Every `compact_every` batches make a new snapshot.
+    A write costs as much as its batch, not as the table: it only adds the changed rows, and readers
+    lay them over the last snapshot of their part. Every `compact_every` batches, the parts that have
+    changed get a new snapshot.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_every: int = 100
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        part: Column | None = None,
+        compact_every: int = 100,
     ):
         self._key = list(key)
         self._columns = schema.names
         self._compact_every = compact_every
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", StructType([*schema, StructField(_BATCH, LongType())]))
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, part)
+        with_batch = StructType([*schema, StructField(_BATCH, LongType())])
+        self._changes = AppendTable(spark, f"{path}/changes", with_batch, part)
 
     def last_batch(self) -> int | None:
         """The number of the last finished batch; None for a table that was never written."""
         return max([*self._snapshots.batches(), *self._changes.batches()], default=None)
 
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that the keys of `rows` belong to."""
+        return self._snapshots.parts_of(rows)
+
     def write(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace `rows`, which hold each key at most once. Batches are numbered from 0."""
         if batch == 0:
             self._snapshots.write(rows, batch)
             return
         self._changes.write(rows.withColumn(_BATCH, F.lit(batch).cast("bigint")), batch)
-        if batch % self._compact_every == 0:
-            self._snapshots.write(self.read(), batch)
-
-    def read(self, as_of: float = math.inf) -> DataFrame:
-        """The current row of every key, or the row it had after the batch `as_of`."""
-        snapshot_batch = max((batch for batch in self._snapshots.batches() if batch <= as_of), default=-1)
-        snapshot = self._snapshots.read({snapshot_batch})
-        later = {batch for batch in self._changes.batches() if snapshot_batch < batch <= as_of}
+        if batch % self._compact_every == 0 and batch not in self._snapshots.batches():
+            changed = {part for part, _ in self._changes.folders(self._since_snapshot(batch))}
+            self._snapshots.write(self.read(parts=changed), batch)
+
+    def read(self, as_of: float = math.inf, parts: Container[int] | None = None) -> DataFrame:
+        """The current row of every key, or the row it had after the batch `as_of`, in all parts or in `parts`."""
+        snapshots = dict(self._snapshots.folders({b for b in self._snapshots.batches() if b <= as_of}, parts))
+        later = self._changes.folders(self._since_snapshot(as_of), parts)
+        changed = {part for part, _ in later}
+        untouched = self._snapshots.read_folders(snapshots[part] for part in snapshots.keys() - changed)
         if not later:
-            return snapshot
-        changes = self._changes.read(later)
-        newest = one_per_key(changes, self._key, greatest=_BATCH)
-        unchanged = snapshot.join(changes, self._key, "left_anti")
-        return unchanged.select(*self._columns).unionByName(newest.select(*self._columns))
+            return untouched
+        touched = self._snapshots.read_folders(snapshots[part] for part in snapshots.keys() & changed)
+        changes = self._changes.read_folders(folder for _, folder in later)
+        newest = one_per_key(changes, self._key, greatest=_BATCH).select(*self._columns)
+        return untouched.unionByName(touched.join(changes, self._key, "left_anti")).unionByName(newest)
+
+    def _since_snapshot(self, as_of: float) -> set[int]:
+        """The batches of changes up to `as_of` that no snapshot up to then holds."""
+        snapshot = max((batch for batch in self._snapshots.batches() if batch <= as_of), default=-1)
+        return {batch for batch in self._changes.batches() if snapshot < batch <= as_of}

@@ -1,4 +1,7 @@
-"""Jobs on the feed of delivered mail, which delivers at least once. `feed` holds the rows with a body."""
+"""Jobs on the feed of delivered mail, which delivers at least once. `feed` holds the rows with a body.
+
+Copies of a delivery give equal findings, so they are dropped after the text work, when the bodies are gone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +17,15 @@ LATE_AFTER_HOURS = 24
 def enrich_deliveries(feed: DataFrame, phrases: DataFrame, folder: str) -> StreamJob:
     """Append each delivery once, enriched."""
     identity = ("delivery_id", "email_id", "received_at")
-    deliveries = each_once(feed.select(*identity, "subject", "email_body"), "delivery_id")
-    return appending(enrich(deliveries, phrases).select(*identity, *FINDING_COLUMNS), folder)
+    return appending(each_once(enrich(feed, phrases).select(*identity, *FINDING_COLUMNS), "delivery_id"), folder)
 
 
 def predict_deliveries(feed: DataFrame, phrases: DataFrame, model_path: str, folder: str) -> StreamJob:
     """Append each delivery once, with its rule label and the prediction of the model saved at `model_path`."""
     model = TextClassifier.load(feed.sparkSession, model_path)
-    deliveries = each_once(feed.select("delivery_id", "email_id", "subject", "email_body"), "delivery_id")
-    labelled = with_clean_body(with_rule_labels(deliveries, phrases))
-    return appending(model.predict(labelled).select("delivery_id", "email_id", "rule_label", "prediction"), folder)
+    predicted = model.predict(with_clean_body(with_rule_labels(feed, phrases)))
+    labels = predicted.select("delivery_id", "email_id", "rule_label", "prediction")
+    return appending(each_once(labels, "delivery_id"), folder)
 
 
 def count_daily_labels(feed: DataFrame, phrases: DataFrame, folder: str) -> StreamJob:

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from mailsift.operators import hybrid, zero_shot
 from mailsift.operators.rules import with_rule_labels
-from mailsift.sources.incremental import AppendTable, UpsertTable
+from mailsift.sources.incremental import AppendTable, UpsertTable, by_id_range
+from mailsift.sources.workspace import checkpointed
 from mailsift.streaming.job import StreamJob, each_once, upserting
 
 _AGREEMENT_SCHEMA = "scored_date date, n_calls bigint, n_agree bigint, agreement double, miscalibrated boolean"
@@ -46,11 +47,11 @@ def watch_agreement(
 ) -> StreamJob:
     """Keep, per day, how many of the streamed `calls` agree with the rule labels of the static `emails`.
 
-    The rule labels are stored on the first start, so that no batch has to read the bodies again.
+    The rule labels are stored on the first start, and a batch reads only the parts that its ids fall into.
     """
     spark = calls.sparkSession
     labelled = with_rule_labels(emails, phrases).select("email_id", "rule_label")
-    rule_labels = AppendTable(spark, f"{folder}/rule_labels", labelled.schema)
+    rule_labels = AppendTable(spark, f"{folder}/rule_labels", labelled.schema, by_id_range("email_id"))
     if not rule_labels.batches():
         rule_labels.write(labelled, 0)
 
@@ -64,13 +65,12 @@ def watch_agreement(
 
     def write_batch(new_verdicts: DataFrame, batch: int) -> None:
         # Counting before the join keeps a message with very many calls from skewing it.
-        agrees = F.col("model_label") == F.col("rule_label")
-        added = (
-            new_verdicts.groupBy("email_id", "scored_date", "model_label")
-            .agg(F.count("*").alias("n_calls"))
-            .join(rule_labels.read(), "email_id")
-            .select("scored_date", "n_calls", F.when(agrees, F.col("n_calls")).otherwise(0).alias("n_agree"))
+        counted = checkpointed(
+            new_verdicts.groupBy("email_id", "scored_date", "model_label").agg(F.count("*").alias("n_calls"))
         )
+        n_agree = F.when(F.col("model_label") == F.col("rule_label"), F.col("n_calls")).otherwise(0)
+        compared = counted.join(rule_labels.read(parts=rule_labels.parts_of(counted)), "email_id")
+        added = compared.select("scored_date", "n_calls", n_agree.alias("n_agree"))
         totals = (
             added.unionByName(table.read(as_of=batch - 1).select(*added.columns))
             .groupBy("scored_date")

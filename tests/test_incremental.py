@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from mailsift.plans.mailbox import merge_feed
 from mailsift.queries.runs import MERGED_MAILBOX_SQL
-from mailsift.sources.incremental import AppendTable, UpsertTable
+from mailsift.sources.incremental import IDS_PER_RANGE, AppendTable, UpsertTable, by_id_range
 from mailsift.sources.tables import read_phrases, read_table
 from tests.helpers import assert_same_rows, frame, run_sql, sorted_rows, stopping
 
@@ -47,4 +47,20 @@ def test_merging_survives_any_order_repeats_and_a_stop(spark, odd_dir, tmp_path)
         merge(feed)
     wanted = run_sql(odd_dir, MERGED_MAILBOX_SQL)
     assert_same_rows(merge(feed.where(F.col("delivery_id") % 2 == 1)), wanted)
+    stored_files = set(tmp_path.rglob("*"))
     assert_same_rows(merge(feed), wanted)
+    assert set(tmp_path.rglob("*")) == stored_files
+
+
+def test_only_the_parts_that_a_batch_touches_are_read_and_compacted(spark, tmp_path):
+    keys = [1, IDS_PER_RANGE + 1, 2 * IDS_PER_RANGE + 1]
+    first, change = frame(spark, key=keys, value=["a", "b", "c"]), frame(spark, key=keys[1:2], value=["d"])
+    table = UpsertTable(spark, str(tmp_path), first.schema, ["key"], by_id_range("key"), compact_every=2)
+    table.write(first, 0)
+    table.write(change, 1)
+    assert all("table_part=1/" in name for name in table.read(parts=table.parts_of(change)).inputFiles())
+
+    for _ in range(2):
+        table.write(frame(spark, key=[3 * IDS_PER_RANGE], value=["e"]), 2)
+        assert [value for _, value in sorted_rows(table.read())] == ["a", "d", "c", "e"]
+    assert sorted(path.name for path in tmp_path.glob("snapshots/*2-*/table*")) == ["table_part=1", "table_part=3"]
