@@ -18,6 +18,8 @@ MAX_DOC_SHARE = 0.95
 # A vocabulary is sent to every executor, so its size is checked against this.
 VOCABULARY_LIMIT = 200_000
 
+_IN_EVERY_DOCUMENT = ""
+
 
 def vocabulary_table(
     documents: DataFrame,
@@ -30,18 +32,22 @@ def vocabulary_table(
     Columns: term, term_idx (in alphabetical order), doc_freq, corpus_count, idf. Both counts come
     from one aggregation by term, to which a document gives its distinct terms and then all of them.
     """
-    n_documents = documents.agg(F.count("*")).scalar()
     occurrences = (
-        documents.select(terms(F.col("clean_body")).alias("every"))
+        documents.select(F.array_append(terms(F.col("clean_body")), _IN_EVERY_DOCUMENT).alias("every"))
         .withColumn("distinct", F.array_distinct("every"))
         .select(F.size("distinct").alias("n_distinct"), F.posexplode(F.concat("distinct", "every")).alias("at", "term"))
     )
     is_distinct = F.col("at") < F.col("n_distinct")
     doc_freq = F.col("doc_freq")
+    counts = occurrences.groupBy("term").agg(
+        F.count_if(is_distinct).alias("doc_freq"), F.count_if(~is_distinct).alias("corpus_count")
+    )
+    # The marker's count is the number of documents. Spark reads it from the same shuffle as long as both
+    # readers use both counts and neither filters on the term alone, which would be pushed below the shuffle.
+    n_documents = counts.agg(F.max(F.least(doc_freq, "corpus_count"))).scalar()
+    is_common_enough = F.when(F.col("term") != _IN_EVERY_DOCUMENT, doc_freq) >= min_doc_freq
     kept = (
-        occurrences.groupBy("term")
-        .agg(F.count_if(is_distinct).alias("doc_freq"), F.count_if(~is_distinct).alias("corpus_count"))
-        .where((doc_freq >= min_doc_freq) & (doc_freq / n_documents <= max_doc_share))
+        counts.where(is_common_enough & (doc_freq / n_documents <= max_doc_share))
         .orderBy(F.desc("corpus_count"), "term")
         .limit(max_terms)
     )
