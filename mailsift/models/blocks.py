@@ -7,6 +7,7 @@ tree reduction, and it needs no new query plan per pass. Lost blocks are rebuilt
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -96,12 +97,16 @@ class Blocks:
         return Blocks(self._rdd.map(function))
 
     def total(self, function: Callable[[Any, Any], tuple], parameters: Any) -> tuple:
-        """One pass: the sum over all blocks of the arrays that `function(block, parameters)` returns."""
+        """One pass: the sum over all blocks of the arrays that `function(block, parameters)` returns.
+
+        Blocks compute in single precision, but their results are added in double, within and across tasks.
+        """
+        add = partial(np.add, dtype=np.float64)
         shared = self._rdd.context.broadcast(parameters)
         depth = max(1, math.ceil(math.log(self._rdd.getNumPartitions(), _FAN_IN)))
         try:
             results = self._rdd.map(lambda block: function(block, shared.value))
-            return results.treeReduce(lambda left, right: tuple(map(np.add, left, right)), depth)
+            return results.treeReduce(lambda left, right: tuple(map(add, left, right)), depth)
         finally:
             shared.destroy()
 

@@ -1,9 +1,10 @@
 """The text classifier, vocabulary and ensemble together: fitting, cross-validating, saving, applying.
 
-A corpus is a training set with the columns source, email_id, clean_body and label.
+A corpus is a training set with the columns source, email_id, clean_body and label. Training reads
+it several times, so it is stored first, once: a corpus that has been through `stored_corpus` is used as it is.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -17,6 +18,7 @@ from mailsift.concurrency import concurrently
 from mailsift.functions.expressions import constant
 from mailsift.models.training import INNER_FOLDS, MAX_SPLITS, SVM, VOTE_WEIGHTS, fit_ensembles
 from mailsift.models.voting import Ensemble, Voter, with_predictions
+from mailsift.operators.frames import keep_where
 from mailsift.operators.sampling import FOLDS, MIN_CLASS_ROWS, fold_of, with_shuffled_rank
 from mailsift.operators.tfidf import Vocabulary
 from mailsift.operators.training_sets import REAL
@@ -42,11 +44,10 @@ class TextClassifier:
         cls, corpus: DataFrame, min_class_rows: int = MIN_CLASS_ROWS, vote_weights: Mapping[str, float] = VOTE_WEIGHTS
     ) -> "TextClassifier":
         """Train on the labelled rows of `corpus`, with every label oversampled to `min_class_rows`."""
-        vocabulary, vectors = _vectorize(_labelled(corpus))
         # Only the SVM's calibration needs inner folds, and with them a shuffle.
-        vectors, turn = (_ranked(vectors), F.col("rank")) if SVM in vote_weights else (vectors, F.lit(0))
-        rows = _training_rows(checkpointed(vectors), splits=F.lit(1), turn=turn)
-        (ensemble,) = fit_ensembles(rows, 1, len(vocabulary.terms), min_class_rows, vote_weights)
+        stored = stored_corpus(corpus) if SVM in vote_weights else checkpointed(_labelled(corpus))
+        turn = F.col("rank") if SVM in vote_weights else F.lit(0)
+        vocabulary, (ensemble,) = _train(stored, F.lit(1), turn, 1, min_class_rows, vote_weights)
         return cls(vocabulary, ensemble)
 
     def predict(self, documents: DataFrame) -> DataFrame:
@@ -93,13 +94,26 @@ class TextClassifier:
 class CrossValidation:
     """What `cross_validate` gives."""
 
-    predictions: DataFrame
-    """Per real message: email_id, label, fold, and the out-of-fold prediction and probability."""
+    tested: DataFrame
+    """The real messages with all their columns, their `fold`, and the out-of-fold `prediction` and `probability`."""
     labels: tuple[str, ...]
     """The labels of the whole corpus."""
     final_model: TextClassifier | None
     """The model trained on every row, if it was asked for."""
 
+    @property
+    def predictions(self) -> DataFrame:
+        """Of `tested`, only email_id, label, fold, prediction and probability."""
+        return _out_of_fold_columns(self.tested)
+
+
+def stored_corpus(corpus: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The labelled rows with the `rank` that deals them to folds, kept in the shared folder.
+
+    Ranking shuffles the rows. Columns that `complete` adds afterwards, even `clean_body`, are spared that.
+    """
+    return corpus if "rank" in corpus.columns else checkpointed(complete(_ranked(_labelled(corpus))))
+
 
 def cross_validate(
     corpus: DataFrame, folds: int = FOLDS, min_class_rows: int = MIN_CLASS_ROWS, fit_final: bool = False
@@ -114,19 +128,17 @@ def cross_validate(
     if n_splits > MAX_SPLITS:
         raise ValueError(f"at most {MAX_SPLITS} ensembles can be trained together")
     fold = _test_fold(folds)
-    vocabulary, unranked = _vectorize(_labelled(corpus))
-    vectors = checkpointed(_ranked(unranked))
+    corpus = stored_corpus(corpus)
 
     every_split = (1 << n_splits) - 1
     all_but_own = constant([every_split - (1 << own) for own in range(folds)], "array<bigint>")[fold]
-    # Successive rows of one fold take successive turns, so inner folds stay stratified in every split.
-    turn = F.floor(F.col("rank") / folds) + F.col("rank") % folds
-    rows = _training_rows(vectors, splits=F.coalesce(all_but_own, F.lit(every_split)), turn=turn)
-    ensembles = fit_ensembles(rows, n_splits, len(vocabulary.terms), min_class_rows)
+    splits = F.coalesce(all_but_own, F.lit(every_split))
+    vocabulary, ensembles = _train(corpus, splits, _turn(folds), n_splits, min_class_rows)
 
-    tested = vectors.withColumn("fold", fold).where(F.col("fold").isNotNull())
+    real = corpus.withColumn("fold", fold).where(F.col("fold").isNotNull())
+    tested = with_predictions(vocabulary.transform(real), ensembles[:folds], F.col("fold"))
     return CrossValidation(
-        _out_of_fold_columns(with_predictions(tested, ensembles[:folds], F.col("fold"))),
+        tested.select(*real.columns, "prediction", "probability"),
         ensembles[0].labels,
         TextClassifier(vocabulary, ensembles[-1]) if fit_final else None,
     )
@@ -137,11 +149,12 @@ def cross_validate_strictly(corpus: DataFrame, folds: int = FOLDS, min_class_row
 
     This shows how much the shared vocabulary flatters the accuracy, at the price of separate passes per fold.
     """
-    folded = checkpointed(_ranked(_labelled(corpus)).withColumn("fold", _test_fold(folds)).drop("rank"))
+    folded = stored_corpus(corpus).withColumn("fold", _test_fold(folds))
 
     def predict_fold(fold: int) -> DataFrame:
         is_tested = F.col("fold").eqNullSafe(fold)
-        return TextClassifier.fit(folded.where(~is_tested), min_class_rows).predict(folded.where(is_tested))
+        vocabulary, (ensemble,) = _train(folded.where(~is_tested), F.lit(1), _turn(folds), 1, min_class_rows)
+        return TextClassifier(vocabulary, ensemble).predict(folded.where(is_tested))
 
     predictions = concurrently(corpus.sparkSession, *(partial(predict_fold, fold) for fold in range(folds)))
     return _out_of_fold_columns(reduce(DataFrame.unionByName, predictions))
@@ -152,8 +165,7 @@ def _saved_versions(spark: SparkSession, path: str) -> AppendTable:
 
 
 def _labelled(corpus: DataFrame) -> DataFrame:
-    """The rows that have a label, cleaned and labelled once for the passes that follow."""
-    return checkpointed(corpus.select("source", "email_id", "clean_body", "label")).where(F.col("label").isNotNull())
+    return keep_where(corpus, F.col("label").isNotNull())
 
 
 def _ranked(corpus: DataFrame) -> DataFrame:
@@ -166,14 +178,25 @@ def _test_fold(folds: int) -> Column:
     return F.when(F.col("source") == REAL, fold_of(F.col("rank"), folds))
 
 
-def _vectorize(corpus: DataFrame) -> tuple[Vocabulary, DataFrame]:
-    vocabulary = Vocabulary.fit(corpus)
-    return vocabulary, vocabulary.transform(corpus).drop("clean_body")
+def _turn(folds: int) -> Column:
+    """Successive rows of one fold take successive turns, so inner folds stay stratified in every split."""
+    return F.floor(F.col("rank") / folds) + F.col("rank") % folds
+
 
+def _train(
+    corpus: DataFrame,
+    splits: Column,
+    turn: Column,
+    n_splits: int,
+    min_class_rows: int,
+    vote_weights: Mapping[str, float] = VOTE_WEIGHTS,
+) -> tuple[Vocabulary, list[Ensemble]]:
+    """Fit the vocabulary and then `fit_ensembles`; rows are dealt to the inner folds by their `turn`.
 
-def _training_rows(vectors: DataFrame, splits: Column, turn: Column) -> DataFrame:
-    """The input of `fit_ensembles`; rows are dealt to the inner folds by their `turn`."""
-    return vectors.select(
+    The vectors are only cached: what an executor loses of them is made again from the stored corpus.
+    """
+    vocabulary = Vocabulary.fit(corpus)
+    rows = vocabulary.transform(corpus).select(
         F.struct("source", "email_id").alias("row_key"),
         "label",
         "term_idxs",
@@ -181,6 +204,10 @@ def _training_rows(vectors: DataFrame, splits: Column, turn: Column) -> DataFram
         splits.cast("bigint").alias("splits"),
         fold_of(turn, INNER_FOLDS).alias("inner_fold"),
     )
+    try:
+        return vocabulary, fit_ensembles(rows.persist(), n_splits, len(vocabulary.terms), min_class_rows, vote_weights)
+    finally:
+        rows.unpersist()
 
 
 def _out_of_fold_columns(predictions: DataFrame) -> DataFrame:

@@ -71,10 +71,12 @@ def with_predictions(vectors: DataFrame, ensembles: Sequence[Ensemble], choice:
             votes[chosen] = ensemble.probabilities(term_idxs.filter(chosen), weights.filter(chosen))
         return pa.ListArray.from_arrays(np.arange(len(votes) + 1, dtype=np.int32) * len(labels), votes.ravel())
 
+    # The mark stops the optimizer from copying the call into a later filter and pushing that down.
+    voted_once = vote.asNondeterministic()
     probabilities = F.col("probabilities")
     return (
         computed_first(vectors)
-        .withColumn("probabilities", vote("term_idxs", "weights", choice))
+        .withColumn("probabilities", voted_once("term_idxs", "weights", choice))
         .withColumn("prediction", best_of(constant(labels), probabilities))
         .withColumn("probability", F.array_max(probabilities))
     )

@@ -14,6 +14,16 @@ from mailsift.functions.expressions import constant, percent
 SCORE_COLUMNS = ("precision_score", "recall_score", "f1_score")
 SUMMARY_ROWS = ("accuracy", "macro avg", "weighted avg")
 
+# The accuracy in percent that is quoted for each approach to this task, to set a measured one against.
+QUOTED_ACCURACY = {
+    "majority_baseline": 77.5,
+    "rules_only": 85.0,
+    "svm_only": 89.0,
+    "ensemble": None,
+    "zero_shot_estimate": 94.0,
+    "fine_tuned_estimate": 97.0,
+}
+
 
 def pair_counts(rows: DataFrame, truth: str, prediction: str, **flags: Column) -> DataFrame:
     """`n_emails` per `truth` and `prediction`, over the rows that have a prediction.
@@ -138,3 +148,24 @@ def fold_accuracy(predictions: DataFrame, truth: str, prediction: str) -> DataFr
         .withColumn("accuracy", F.col("n_correct") / F.col("n_emails"))
         .withColumn("mean_accuracy", F.avg("accuracy").over(Window.partitionBy()))
     )
+
+
+def accuracy_comparison(pairs: DataFrame, approach: str) -> DataFrame:
+    """One row per entry of `QUOTED_ACCURACY`. The majority baseline and the `approach` that made `pairs` are measured."""
+    per_label = pairs.groupBy("truth").agg(F.sum("n_emails").alias("size"), _n_correct().alias("hits"))
+    measured = {"majority_baseline": F.max("size"), approach: F.sum("hits")}
+
+    def line(number: int, name: str) -> Column:
+        counts = (F.sum("size"), measured[name]) if name in measured else ()
+        n_emails, n_correct = [F.zeroifnull(count) for count in counts] or [F.lit(None).cast("bigint")] * 2
+        return F.struct(
+            F.lit(name).alias("approach"),
+            F.lit(number).alias("approach_no"),
+            F.lit(QUOTED_ACCURACY[name]).cast("double").alias("quoted_pct"),
+            n_emails.alias("n_emails"),
+            n_correct.alias("n_correct"),
+        )
+
+    lines = F.array(*(line(number, name) for number, name in enumerate(QUOTED_ACCURACY, start=1)))
+    compared = per_label.agg(lines.alias("lines")).select(F.inline("lines"))
+    return compared.withColumn("measured_pct", percent(F.col("n_correct"), F.col("n_emails")))

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.rules import LOW_CONFIDENCE
+from mailsift.models.classifier import TextClassifier
 from mailsift.operators.enrichment import FINDING_COLUMNS
 from mailsift.queries.exports import LABELLED_RECORDS
 from mailsift.queries.rules import RULE_LABELS_SQL, labelled_sql
 from mailsift.queries.runs import ENRICHED_DELIVERIES
-from mailsift.queries.training import saved_model_path
+from mailsift.queries.training import save_final_model
 from mailsift.queries.zero_shot import usable_calls_sql
 from mailsift.sources.tables import read_mail, read_phrases, stream_mail, stream_table
 from mailsift.sources.workspace import new_run_folder
@@ -36,7 +37,9 @@ SELECT delivery_id, email_id, received_at, {', '.join(FINDING_COLUMNS)} FROM ({E
 def stream_predict_emails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label mail with the saved ensemble as it is delivered. The model is trained on the first start only."""
     folder = _folder(spark, output_dir)
-    model_path = saved_model_path(spark, data_dir, folder)
+    model_path = f"{folder}/stream_model"
+    if not TextClassifier.is_saved(spark, model_path):
+        save_final_model(spark, data_dir, model_path)
     feed = stream_mail(spark, data_dir, "email_feed")
     return deliveries.predict_deliveries(feed, read_phrases(spark, data_dir), model_path, folder).catch_up()
 

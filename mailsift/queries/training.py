@@ -126,17 +126,15 @@ def strict_fold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.fold_accuracy(cross_validate_strictly(_real(spark, data_dir)), "label", "prediction")
 
 
-def saved_model_path(spark: SparkSession, data_dir: str, output_dir: str) -> str:
-    """The path of the final ensemble in `output_dir`. It is trained on all exported mail unless it is there already."""
-    path = f"{output_dir}/model"
-    if not TextClassifier.is_saved(spark, path):
-        TextClassifier.fit(_real(spark, data_dir)).save(spark, path)
-    return path
+def save_final_model(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Train the ensemble on all exported mail and save it as the newest version in the folder `path`."""
+    TextClassifier.fit(_real(spark, data_dir)).save(spark, path)
 
 
 def predict_new_emails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Label each delivery of the feed with the saved final ensemble."""
-    model_path = saved_model_path(spark, data_dir, output_dir or new_run_folder(spark, "predict"))
+    """Train the final ensemble on the mail as it is now, save it, and label each delivery with the saved copy."""
+    model_path = f"{output_dir or new_run_folder(spark, 'predict')}/model"
+    save_final_model(spark, data_dir, model_path)
     predicted = TextClassifier.load(spark, model_path).predict(read_cleaned(spark, data_dir, "email_feed"))
     # Copies of a delivery get equal results, so they can be dropped without shuffling any body.
     return one_per_key(predicted.select("delivery_id", "email_id", "prediction", "probability"), ["delivery_id"])
@@ -159,3 +157,10 @@ def train_combined_cv(spark: SparkSession, data_dir: str, output_dir: str | None
 def approach_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the three ways of training, beside the majority baseline and two fixed estimates."""
     return experiments.compare(experiments.run_all(_real(spark, data_dir), _synthetic(spark, data_dir)))
+
+
+def default_run_accuracy_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the measured accuracy of the ensemble and the majority baseline beside the figures quoted for others."""
+    pairs = evaluation.pair_counts(cross_validate(_real(spark, data_dir)).predictions, "label", "prediction")
+    comparison = evaluation.accuracy_comparison(pairs, "ensemble")
+    return store(comparison, output_dir or new_run_folder(spark, "comparison"), "accuracy_comparison")

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from mailsift.defaults import default_phrases
 from mailsift.models.classifier import TextClassifier, cross_validate, cross_validate_strictly
 from mailsift.models.training import NAIVE_BAYES
 from mailsift.operators.sampling import with_stratified_folds
@@ -74,6 +75,14 @@ def test_strict_validation_predicts_every_row_once(spark):
     assert_same_rows(predictions, rows.select("email_id", "label"))
 
 
+def test_only_the_strict_variant_keeps_the_tested_fold_out_of_the_vocabulary(spark):
+    # A pair's word is in two texts, so it enters a vocabulary only if that has seen both of them.
+    rows = corpus(spark, [f"pair{number // 2}" for number in range(120)], ["a", "a", "b", "b"] * 30)
+    shared, strict = cross_validate(rows, folds=3).predictions, cross_validate_strictly(rows, folds=3)
+    assert share_equal(shared.select("label", "prediction").collect()) > 0.7
+    assert share_equal(strict.select("label", "prediction").collect()) == 0.5
+
+
 def test_the_newest_saved_model_predicts_what_the_fitted_one_does(spark, tmp_path):
     rows, path = noise(spark, 60), str(tmp_path / "model")
     with pytest.raises(FileNotFoundError):
@@ -86,6 +95,38 @@ def test_the_newest_saved_model_predicts_what_the_fitted_one_does(spark, tmp_pat
     assert sorted_rows(loaded.predict(rows.repartition(7))) == sorted_rows(fitted.predict(rows))
 
 
+def test_every_message_gets_one_out_of_fold_prediction(spark, medium_dir):
+    predictions = training.cross_validated_predictions(spark, medium_dir)
+    rows = predictions.collect()
+
+    assert_same_rows(predictions.select("email_id", "rule_label", "fold"), training.stratified_folds(spark, medium_dir))
+    assert all(1 / 6 <= row.probability <= 1 for row in rows)
+    assert 0.83 <= share_equal((row.rule_label, row.prediction) for row in rows) < 1
+
+
+def test_strict_folds_reach_the_same_floor(spark, medium_dir):
+    assert training.strict_fold_accuracy(spark, medium_dir).first().mean_accuracy >= 0.83
+
+
+def test_approaches_reach_their_floors(spark, medium_dir):
+    rows = training.approach_comparison(spark, medium_dir).collect()
+    accuracy = {row.approach: row.accuracy_pct for row in rows if row.measured}
+    labels = run_sql(medium_dir, RULE_LABELS_SQL)["rule_label"].to_pylist()
+
+    assert {row[:2] for row in rows if not row.measured} == {("zero_shot_estimate", 94), ("fine_tuned_estimate", 97)}
+    assert accuracy.pop("majority_baseline") == pytest.approx(100 * max(map(labels.count, set(labels))) / len(labels))
+    assert 67 <= accuracy.pop("synthetic_to_real") < min(accuracy.values())
+    assert accuracy.keys() == {"real_only", "combined"} and min(accuracy.values()) >= 83
+
+
+def test_a_rerun_predicts_with_a_model_of_the_mail_as_it_is_now(spark, tmp_path):
+    default_phrases(spark).write.parquet(f"{tmp_path}/rule_phrases.parquet")
+    frame(spark, delivery_id=[1], email_id=[1], email_body=["News"]).write.parquet(f"{tmp_path}/email_feed.parquet")
+    for body, label in [("We regret to inform you.", "rejection"), ("Here is your offer letter.", "acceptance")]:
+        frame(spark, email_id=[1], email_body=[body]).write.parquet(f"{tmp_path}/emails.parquet", mode="overwrite")
+        assert training.predict_new_emails(spark, str(tmp_path), f"{tmp_path}/out").first().prediction == label
+
+
 def test_held_out_accuracy_on_real_mail(spark, medium_dir, tmp_path):
     folds = training.fold_accuracy(spark, medium_dir, str(tmp_path)).collect()
 

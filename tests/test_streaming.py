@@ -9,10 +9,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from mailsift.queries import streams, training
+from mailsift.models.classifier import TextClassifier
+from mailsift.queries import streams
 from mailsift.queries.entities import APPLICATION_STATUS_SQL
 from mailsift.queries.exports import CSV_LOAD_AUDIT_SQL
+from mailsift.queries.text import read_cleaned
 from mailsift.queries.zero_shot import HYBRID_LABELS_SQL
+from mailsift.sources.tables import read_phrases, stream_mail
+from mailsift.streaming.deliveries import enrich_deliveries
 from mailsift.streaming.exports import quarantine_table
 from tests.helpers import assert_same_rows, run_sql, stopping
 
@@ -82,9 +86,17 @@ def test_exports_and_their_quarantine_stay_in_step_across_a_restart(spark, odd_d
 
 def test_streamed_predictions_equal_a_batch_run_with_the_one_saved_model(spark, odd_dir, tmp_path):
     streamed = run_with_a_stop(spark, streams.stream_predict_emails, odd_dir, tmp_path, ["email_feed"])
-    in_batch = training.predict_new_emails(spark, odd_dir, str(tmp_path / "job"))
+    model = TextClassifier.load(spark, str(tmp_path / "job/stream_model"))
+    in_batch = model.predict(read_cleaned(spark, odd_dir, "email_feed")).select("delivery_id", "email_id", "prediction")
 
-    assert len(list((tmp_path / "job/model").glob("0*"))) == 1
-    assert_same_rows(streamed.drop("rule_label"), in_batch.drop("probability"))
+    assert len(list((tmp_path / "job/stream_model").glob("0*"))) == 1
+    assert_same_rows(streamed.drop("rule_label"), in_batch.distinct())
     rule_labels = f"SELECT delivery_id, email_id, rule_label FROM ({streams.DELIVERY_FINDINGS_SQL})"
     assert_same_rows(streamed.drop("prediction"), run_sql(odd_dir, rule_labels))
+
+
+def test_no_body_passes_through_python_to_be_deduplicated(spark, small_dir, tmp_path, capsys):
+    job = enrich_deliveries(stream_mail(spark, small_dir, "email_feed"), read_phrases(spark, small_dir), str(tmp_path))
+    job.stream.explain()
+    (python_step,) = (line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line)
+    assert "body" not in python_step
