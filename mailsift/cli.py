@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import mailsift.queries
-from mailsift.defaults import default_phrases
+from mailsift.defaults import LABEL_DESCRIPTIONS, default_phrases
 from mailsift.models.classifier import TextClassifier
 from mailsift.models.scorers import EntailmentScorer
 from mailsift.operators import training_sets
@@ -18,7 +18,7 @@ from mailsift.operators.enrichment import drop_bodiless, with_clean_body
 from mailsift.operators.zero_shot import DEFAULT_PRESET, PRESETS
 from mailsift.plans import classify, experiments, ingest, mailbox
 from mailsift.session import build_session
-from mailsift.sources.csv_records import stream_texts
+from mailsift.sources.csv_records import stream_lines
 from mailsift.sources.inputs import ADDED_COLUMNS, load_mail, read_input
 from mailsift.sources.tables import store
 from mailsift.streaming.exports import label_exports
@@ -28,11 +28,17 @@ def _phrases(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.phrases) if args.phrases else default_phrases(spark)
 
 
+def _candidate(text: str) -> tuple[str | None, str]:
+    code, separator, description = text.partition("=")
+    return (code, description) if separator else (None, text)
+
+
 def _classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Enrich and classify mail; write the result as Parquet and CSV, with reports."""
     scorer = EntailmentScorer(args.entailment_model) if args.entailment_model else None
+    candidates = args.label or LABEL_DESCRIPTIONS.items()
     return classify.classify_emails(
-        spark, args.input, args.output, args.model, _phrases(spark, args), args.calls, args.preset, scorer
+        spark, args.input, args.output, args.model, _phrases(spark, args), args.calls, args.preset, scorer, candidates
     )
 
 
@@ -44,7 +50,7 @@ def _experiments(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store each message's cleaned text, rule label, sentiment, entities and summary."""
-    return mailbox.write_enriched(load_mail(spark, args.input), _phrases(spark, args), args.output)
+    return mailbox.write_enriched(load_mail(spark, args.input, args.output), _phrases(spark, args), args.output)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -54,7 +60,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label the CSV exports that have arrived in a folder since the last start."""
-    job = label_exports(stream_texts(spark, args.input), _phrases(spark, args), args.output)
+    job = label_exports(stream_lines(spark, args.input), _phrases(spark, args), args.output)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(**trigger).awaitTermination()
     return job.table.read()
@@ -62,13 +68,13 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the ensemble on the rule labels of all mail and save it in the output folder."""
-    mail = drop_bodiless(load_mail(spark, args.input))
+    mail = drop_bodiless(load_mail(spark, args.input, args.output))
     TextClassifier.fit(training_sets.rule_labelled(mail, _phrases(spark, args), key="row_id")).save(spark, args.output)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label mail with a saved ensemble."""
-    cleaned = with_clean_body(drop_bodiless(load_mail(spark, args.input)))
+    cleaned = with_clean_body(drop_bodiless(load_mail(spark, args.input, args.output)))
     predicted = TextClassifier.load(spark, args.saved_model).predict(cleaned)
     return store(predicted.drop(*ADDED_COLUMNS, "email_body", "clean_body"), args.output, "predictions")
 
@@ -109,6 +115,13 @@ def build_parser() -> argparse.ArgumentParser:
     classifying.add_argument("--calls", help="zero-shot: Parquet table of an outside model's logits")
     classifying.add_argument("--preset", choices=PRESETS, default=DEFAULT_PRESET, help="zero-shot: whose logits to use")
     classifying.add_argument("--entailment-model", help="zero-shot: folder of an ONNX model to run instead")
+    classifying.add_argument(
+        "--label",
+        action="append",
+        type=_candidate,
+        metavar="[CODE=]DESCRIPTION",
+        help="with --entailment-model: a label to choose from, once per label (default: the built-in six)",
+    )
 
     comparing = add_job("experiments", _experiments)
     comparing.add_argument("--synthetic", required=True, help="mail with a true_label column")

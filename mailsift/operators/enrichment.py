@@ -61,8 +61,13 @@ def with_entities(emails: DataFrame) -> DataFrame:
 
 def enrich(emails: DataFrame, phrases: DataFrame, summary_sentences: int = summary.SUMMARY_SENTENCES) -> DataFrame:
     """Add all of `ENRICHED_COLUMNS`. Spark drops the stages whose columns nobody selects."""
+    return with_text_findings(with_rule_labels(emails, phrases), summary_sentences)
+
+
+def with_text_findings(emails: DataFrame, summary_sentences: int = summary.SUMMARY_SENTENCES) -> DataFrame:
+    """Add those of `ENRICHED_COLUMNS` that need no rule phrases."""
     body = F.col("email_body")
     # In one projection, the two texts share the removal of markup and links.
     cleaned = emails.withColumns({"clean_body": text.clean_body(body), "model_body": text.model_body(body)})
-    staged = with_entities(with_sentiment(with_rule_labels(cleaned, phrases))).drop("dates")
+    staged = with_entities(with_sentiment(cleaned)).drop("dates")
     return staged.withColumn("summary", summary.summarize(F.col("clean_body"), summary_sentences))

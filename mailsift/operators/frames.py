@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,11 @@ def require_columns(frame: DataFrame, *names: str) -> None:
         raise ValueError(f"the input has no {' or '.join(missing)} column; it has: {', '.join(frame.columns)}")
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with the columns that `schema` declares."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that must be small. More than `limit` is an error, never a cut."""
     rows = frame.limit(limit + 1).collect()

@@ -56,3 +56,12 @@ def claim_output(spark: SparkSession, output_dir: str, name: str) -> str:
             raise FileExistsError(f"{path} exists and is not the output of an earlier run; choose another folder")
         write_text(spark, marker, "")
     return path
+
+
+def claim_folder(spark: SparkSession, output_dir: str, job: str) -> None:
+    """Reserve `output_dir` for one kind of job, so that another's reports never stand beside its results."""
+    owners = list_names(spark, f"{output_dir}/_mailsift/job")
+    if not owners:
+        write_text(spark, f"{output_dir}/_mailsift/job/{job}", "")
+    elif owners != [job]:
+        raise FileExistsError(f"{output_dir} holds the output of the job {owners[0]!r}; choose another folder")

@@ -8,19 +8,21 @@ from mailsift.sources import csv_exports, csv_records
 from mailsift.sources.incremental import AppendTable
 from mailsift.streaming.job import StreamJob
 
-_QUARANTINE_SCHEMA = "file_id bigint, record_no bigint, reason string, record string"
-
 
 def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
     """The malformed records that the job in `folder` has set aside."""
-    return AppendTable(spark, f"{folder}/quarantine", StructType.fromDDL(_QUARANTINE_SCHEMA))
+    return AppendTable(spark, f"{folder}/quarantine", StructType.fromDDL(csv_exports.QUARANTINE_SCHEMA))
 
 
 def label_exports(files: DataFrame, phrases: DataFrame, folder: str) -> StreamJob:
-    """Append each file's kept records with their rule labels, and quarantine its malformed ones."""
+    """Append each file's kept records with their rule labels, and quarantine its malformed ones.
+
+    `files` is a stream of file_id and csv_text, or `csv_records.stream_lines`.
+    """
+    to_records = csv_records.from_texts if "csv_text" in files.columns else csv_records.from_lines
 
-    def parsed(texts: DataFrame) -> DataFrame:
-        return csv_exports.parse_records(csv_records.from_texts(texts))
+    def parsed(arrived: DataFrame) -> DataFrame:
+        return csv_exports.parse_records(to_records(arrived))
 
     def labelled(records: DataFrame) -> DataFrame:
         return with_rule_labels(csv_exports.kept(records).drop("has_labels"), phrases)

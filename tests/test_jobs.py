@@ -9,11 +9,12 @@ from collections import Counter
 import pytest
 
 from mailsift import cli
+from mailsift.defaults import default_phrases
 from mailsift.plans.classify import ZERO_SHOT, classify_emails
-from mailsift.plans.experiments import RESULT_COLUMNS
-from mailsift.queries import runs
+from mailsift.plans.experiments import RESULT_COLUMNS, classify_with_combined_training
+from mailsift.queries import runs, training
 from mailsift.sources.classified_csv import CLASSIFIED_COLUMNS
-from tests.helpers import assert_same_rows, frame, read_csv, run_sql
+from tests.helpers import assert_same_rows, frame, read_csv, run_sql, sorted_rows
 
 BODIES = {
     "rejection": "We regret to inform you that the position has been filled.",
@@ -30,6 +31,23 @@ def export(tmp_path) -> str:
     return str(path)
 
 
+@pytest.fixture
+def numbered(tmp_path) -> str:
+    """The same twelve messages, each with a row number of its own under a blank header."""
+    path = tmp_path / "numbered.csv"
+    with path.open("w", newline="") as text:
+        csv.writer(text).writerows([("", "email_body"), *enumerate(list(BODIES.values()) * 6)])
+    return str(path)
+
+
+@pytest.fixture
+def calls(spark, tmp_path) -> str:
+    """A model that takes all twelve for acceptances, but is sure only of the rejections."""
+    logits = [[9.0, 0, 0, 0, 0, 0], [0.5, 0, 0, 0, 0, 0]] * 6
+    frame(spark, call_id=range(12), email_id=range(12), best_logits=logits).write.parquet(f"{tmp_path}/calls")
+    return f"{tmp_path}/calls"
+
+
 def run_command(spark, *arguments):
     parsed = cli.build_parser().parse_args(map(str, arguments))
     return parsed.run(spark, parsed)
@@ -58,13 +76,61 @@ def test_ensemble_run_writes_files_and_reports_that_agree_with_its_rows(spark, o
     assert int(read_csv(reports / "load_counts.csv")[0]["n_kept"]) == len(rows)
     assert sum(int(line["n_final"]) for line in read_csv(reports / "label_distribution.csv")) == len(rows)
     assert len(read_csv(reports / "top_companies.csv")) == 15
-
-
-def test_zero_shot_run_warns_of_low_agreement_then_falls_back_and_replaces_its_output(spark, export, tmp_path, caplog):
-    output, calls = tmp_path / "out", tmp_path / "calls"
-    logits = [[9.0, 0, 0, 0, 0, 0], [0.5, 0, 0, 0, 0, 0]]
-    frame(spark, call_id=[1, 2], email_id=[0, 1], best_logits=logits).write.parquet(str(calls))
-    command = ("classify", "--input", export, "--output", output, "--model", "zero-shot", "--calls", calls)
+    assert sum(int(line["n_emails"]) for line in read_csv(reports / "sentiment_histogram.csv")) == len(rows)
+    for line in read_csv(reports / "sentiment_by_label.csv"):
+        scores = [row.sentiment_compound for row in rows if row.final_label == line["final_label"]]
+        assert float(line["mean_compound"]) == pytest.approx(sum(scores) / len(scores))
+
+    n_majority, n_correct = max(Counter(row.rule_label for row in rows).values()), round(accuracy * len(rows))
+    comparison = [
+        ("majority_baseline", 1, 77.5, len(rows), n_majority, 100 * n_majority / len(rows)),
+        ("rules_only", 2, 85.0, None, None, None),
+        ("svm_only", 3, 89.0, None, None, None),
+        ("ensemble", 4, None, len(rows), n_correct, 100 * n_correct / len(rows)),
+        ("zero_shot_estimate", 5, 94.0, None, None, None),
+        ("fine_tuned_estimate", 6, 97.0, None, None, None),
+    ]
+    written = [tuple(line.values()) for line in read_csv(reports / "accuracy_comparison.csv")]
+    assert written == [tuple("" if value is None else str(value) for value in line) for line in comparison]
+    assert training.default_run_accuracy_comparison(spark, odd_dir).collect() == comparison
+
+
+def test_the_ensemble_run_stores_its_mail_once(spark, small_dir, tmp_path, monkeypatch):
+    frame_type, stored = type(spark.range(0)), []
+
+    def noting_columns(rows, checkpoint=frame_type.checkpoint):
+        stored.append(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", noting_columns)
+    runs.classify_emails_ensemble(spark, small_dir, str(tmp_path))
+    assert len([columns for columns in stored if "email_id" in columns]) == 1
+
+
+def test_every_csv_record_is_classified_quarantined_or_counted(spark, tmp_path):
+    texts = ['email_id,email_body\n4,a 5" disk\n\n5,too,many\n6,N/A\nx,no number\n', "email_body\nno index\n", ""]
+    frame(spark, file_id=[1, 2, 3], csv_text=texts).write.parquet(f"{tmp_path}/email_files.parquet")
+    default_phrases(spark).write.parquet(f"{tmp_path}/rule_phrases.parquet")
+    classified = runs.classify_csv_exports(spark, str(tmp_path), f"{tmp_path}/out")
+
+    assert classified.columns == ["file_id", "record_no", "email_id", *CLASSIFIED_COLUMNS]
+    assert sorted_rows(classified.select("file_id", "record_no", "email_id", "email_body", "final_label")) == [
+        (1, 1, 4, 'a 5" disk', "unrelated"),
+        (1, 4, None, "no number", "unrelated"),
+        (2, 1, None, "no index", "unrelated"),
+    ]
+    assert sorted_rows(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [(1, 2, "wrong_field_count", "5,too,many")]
+    audit = sorted_rows(spark.read.parquet(f"{tmp_path}/out/file_audit"))
+    assert audit == [(1, 2, True, 4, 1, 1, 2), (2, 1, True, 1, 0, 0, 1), (3, 0, False, 0, 0, 0, 0)]
+    totals = {"n_columns": "2", "n_read": "5", "n_malformed": "1", "n_dropped": "1", "n_kept": "3"}
+    assert read_csv(tmp_path / "out/reports/load_counts.csv") == [totals]
+
+
+def test_zero_shot_run_warns_of_low_agreement_then_falls_back_and_replaces_its_output(
+    spark, numbered, calls, tmp_path, caplog
+):
+    output = tmp_path / "out"
+    command = ("classify", "--input", numbered, "--output", output, "--model", "zero-shot", "--calls", calls)
 
     trusting = run_command(spark, *command, "--preset", "best")
     assert labels_by_body(trusting) == {("acceptance", BODIES["rejection"]): 6, ("in_process", BODIES["in_process"]): 6}
@@ -78,6 +144,36 @@ def test_zero_shot_run_warns_of_low_agreement_then_falls_back_and_replaces_its_o
     assert len(read_csv(output / "classified_emails_csv")) == 12
 
 
+def test_one_corrupt_file_of_calls_makes_the_run_fall_back(spark, numbered, calls, tmp_path, caplog):
+    (tmp_path / "calls/part-99999.parquet").write_text("deliberately not Parquet")
+    classified = classify_emails(spark, numbered, f"{tmp_path}/out", ZERO_SHOT, calls_path=calls, preset="best")
+    assert "the ensemble is used" in caplog.text
+    assert labels_by_body(classified) == dict.fromkeys(BODIES.items(), 6)
+
+
+@pytest.mark.parametrize("text", ["email_id,email_body\n1,a\n1,b", "email_body\na"], ids=["repeated", "missing"])
+def test_stored_calls_are_not_matched_to_unclear_ids(spark, calls, tmp_path, text):
+    (tmp_path / "inbox.csv").write_text(text)
+    with pytest.raises(ValueError, match="unique email_id"):
+        classify_emails(spark, f"{tmp_path}/inbox.csv", f"{tmp_path}/out", ZERO_SHOT, calls_path=calls, preset="best")
+
+
+def test_own_labels_reach_the_scorer_and_the_reports_and_the_folder_stays_that_jobs(spark, tmp_path):
+    def spots_parcels(texts, sentences):
+        assert sentences == ["This email is about a parcel, e.g. a box.", "This email is about bad news."]
+        return [[9.0 * ("parcel" in text), 0.1] for text in texts]
+
+    path, output = f"{tmp_path}/mail", f"{tmp_path}/out"
+    frame(spark, email_id=[1, 2], company=["A", "A"], email_body=["Your parcel", "Your job"]).write.parquet(path)
+    candidates = [("rejection", "bad news"), (None, "a parcel, e.g. a box")]
+    classified = classify_emails(spark, path, output, ZERO_SHOT, scorer=spots_parcels, candidates=candidates)
+
+    assert sorted_rows(classified.select("final_label", "fell_back")) == [(candidates[1][1], False), ("in_process", True)]
+    assert read_csv(tmp_path / "out/reports/top_companies.csv")[0]["a parcel, e.g. a box"] == "1"
+    with pytest.raises(FileExistsError, match="output of the job 'classify'"):
+        classify_with_combined_training(spark, path, path, output)
+
+
 def test_zero_shot_run_with_a_live_scorer(spark, export, tmp_path):
     def always_interview(texts, descriptions):
         return [[9.0 * ("interview" in description) for description in descriptions]] * len(texts)
