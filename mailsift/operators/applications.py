@@ -1,6 +1,6 @@
 """An applicant's view of the inbox: where applications stand, what is due, whom to write to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.dates import next_mentioned_date
@@ -10,6 +10,7 @@ from mailsift.operators.rules import with_rule_labels
 
 APPLICATION_KEY = ("company", "extracted_role")
 ACTIONABLE_LABELS = ("interview", "action_required")
+DECISION_LABELS = ("acceptance", "rejection")
 
 
 def application_status(emails: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -18,6 +19,34 @@ def application_status(emails: DataFrame, phrases: DataFrame) -> DataFrame:
     Only mergeable aggregates are used: a hot company is reduced before the shuffle, the order of
     arrival is irrelevant, and the same function runs on a stream.
     """
+    return _per_application(emails, phrases)
+
+
+def funnel(emails: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Per company: how many applications reached an interview, an offer or a rejection, and how many are open.
+
+    An application's wait runs, in calendar days, from its first message to its first decision, unless it
+    began with that decision. The exact median needs only a count per number of days, however large a company is.
+    """
+    status, decided_at = F.col("status"), F.col("decided_at")
+    first_decision = F.min(F.when(F.col("rule_label").isin(*DECISION_LABELS), F.col("parsed_datetime")))
+    wait = F.when(decided_at > F.col("first_at"), F.datediff(decided_at.cast("date"), F.col("first_at").cast("date")))
+    return (
+        _per_application(emails, phrases, first_decision.alias("decided_at"))
+        .groupBy("company")
+        .agg(
+            F.count("*").alias("n_applications"),
+            F.count_if("had_interview").alias("n_interviewed"),
+            F.count_if(status == "acceptance").alias("n_offers"),
+            F.count_if(status == "rejection").alias("n_rejected"),
+            F.count_if(~status.isin(*DECISION_LABELS)).alias("n_open"),
+            F.count(wait).alias("n_timed"),
+            F.median(wait).alias("median_wait_days"),
+        )
+    )
+
+
+def _per_application(emails: DataFrame, phrases: DataFrame, *further_aggregates: Column) -> DataFrame:
     dated = emails.where((F.col("company") != "") & F.col("parsed_datetime").isNotNull())
     roles = dated.withColumn("extracted_role", job_role(F.col("email_body")))
     labelled = with_rule_labels(keep_where(roles, F.col("extracted_role").isNotNull()), phrases)
@@ -30,6 +59,7 @@ def application_status(emails: DataFrame, phrases: DataFrame) -> DataFrame:
             F.max("parsed_datetime").alias("last_at"),
             F.max_by("rule_label", F.struct("parsed_datetime", "email_id")).alias("status"),
             F.bool_or(F.col("rule_label") == "interview").alias("had_interview"),
+            *further_aggregates,
         )
     )
 

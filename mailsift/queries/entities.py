@@ -157,6 +157,24 @@ WHERE parsed_datetime IS NOT NULL AND company <> '' AND extracted_role IS NOT NU
 GROUP BY company, extracted_role"""
 
 
+def application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company: applications that reached an interview, an offer or a rejection, and the wait for a decision."""
+    return applications.funnel(read_mail(spark, data_dir), read_phrases(spark, data_dir))
+
+
+APPLICATION_FUNNEL_SQL = f"""
+WITH decisions AS (
+    SELECT company, extracted_role, min(parsed_datetime) AS decided_at
+    FROM {labelled_sql('emails')} JOIN ({ROLES_SQL}) USING (email_id)
+    WHERE rule_label IN ('acceptance', 'rejection') GROUP BY ALL)
+SELECT company, count(*) AS n_applications, count(*) FILTER (had_interview) AS n_interviewed,
+       count(*) FILTER (status = 'acceptance') AS n_offers, count(*) FILTER (status = 'rejection') AS n_rejected,
+       n_applications - n_offers - n_rejected AS n_open, count(wait) AS n_timed, median(wait) AS median_wait_days
+FROM (SELECT *, nullif(decided_at, first_at)::DATE - first_at::DATE AS wait
+      FROM ({APPLICATION_STATUS_SQL}) LEFT JOIN decisions USING (company, extracted_role))
+GROUP BY company"""
+
+
 def action_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The e-mails that ask for an interview or a task, each with the next date it mentions."""
     due = applications.deadlines(read_labelled(spark, data_dir))
