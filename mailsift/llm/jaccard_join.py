@@ -141,9 +141,8 @@ def _tiles(members: DataFrame, documents: DataFrame, part_shingles: int) -> Data
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
-    return placed.groupBy("leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(
-        F.collect_list(F.struct("node", "part", "copies", "leaders", "text")).alias("members")
-    )
+    tiles = placed.groupBy("leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return tiles.agg(F.collect_list(F.struct("node", "part", "copies", "leaders", "text")).alias("members"))
 
 
 def _verify(tiles: pa.RecordBatch, threshold: float, shingle_words: int) -> dict:

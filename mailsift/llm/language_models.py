@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.documents import whole_text
 from mailsift.llm.execution import chunks, map_texts, per_worker, settled
-from mailsift.llm.words import sums_by, word_hashes
+from mailsift.llm.words import as_lists, sums_by, word_hashes
 
 MAX_BROADCAST_EVENTS = 1 << 20
 
@@ -109,7 +109,7 @@ def score_documents(
             rare = np.flatnonzero(places < 0)
             parts[f"n_{number}"] = np.diff(offsets)
             parts[f"sum_{number}"] = sums_by(prices[places], offsets)
-            parts[f"rare_{number}"] = pa.ListArray.from_arrays(np.searchsorted(rare, offsets).astype("i4"), events[rare])
+            parts[f"rare_{number}"] = as_lists(events[rare], np.searchsorted(rare, offsets))
         return parts
 
     numbers = range(len(names))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.execution import map_chunks, map_texts, per_worker
 from mailsift.llm.vocabularies import read_vocabulary
-from mailsift.llm.words import WordwiseEncoder, flat_bytes, offsets_of, sums_by
+from mailsift.llm.words import WordwiseEncoder, as_lists, flat_bytes, offsets_of, sums_by
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -44,7 +44,7 @@ def encode(
 
     def compute(texts: pa.Array) -> dict:
         ids, offsets = codec().encode(texts)
-        result = {"ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))}
+        result = {"ids": as_lists(ids.astype(np.int32), offsets)}
         return result | {"decoded": codec().decode(ids, offsets)} if with_decoded else result
 
     return map_texts(docs, compute, "ids array<int>, decoded string" if with_decoded else "ids array<int>", keep)
@@ -133,7 +133,7 @@ class PieceCodec:
         # The model says whether the first piece loses the blank that encoding put before the text.
         first = self._library.decode(ids[:1].tolist())
         text = joined.decode(errors="replace")
-        if has_special or not first or "�" in text:
+        if has_special or not first or "\ufffd" in text:
             # Marks for unknown text, stray bytes and leading blanks follow further settings of the model.
             return self._library.decode(ids.tolist())
         return text if self._surfaces[ids[0]].as_py() == first.encode() else text.removeprefix(" ")

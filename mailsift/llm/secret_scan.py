@@ -17,7 +17,6 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm.documents import column_named
 from mailsift.llm.execution import map_texts, per_worker
 from mailsift.llm.spans import cut_out, merge_spans
 from mailsift.llm.vocabularies import read_vocabulary
@@ -83,11 +82,12 @@ def redact_secrets(
 
     def redact(texts: pa.Array) -> dict:
         spans = (merge_spans(finding[1:] for finding in found) for found in scanner().scan(texts))
-        return {"redacted": [cut_out(text.as_py(), cut, PLACEHOLDER) if cut else None for text, cut in zip(texts, spans)]}
+        redacted = [cut_out(text.as_py(), cut, PLACEHOLDER) if cut else None for text, cut in zip(texts, spans)]
+        return {"redacted": redacted}
 
     rows = map_texts(docs.select("text", F.struct("*").alias("row")), redact, "redacted string", ["row"])
     changed = rows.select(F.col("row").withField("text", F.coalesce("redacted", "row.text")).alias("row"))
-    return changed.select("row.*").select(*map(column_named, docs.columns))
+    return changed.select("row.*")
 
 
 class _Scanner:
@@ -117,7 +117,8 @@ class _Scanner:
 
 
 def _scanner(spark: SparkSession, path: str | None, max_chars_per_token: float) -> Callable[[], _Scanner]:
-    return per_worker(spark, read_vocabulary(path, DEFAULT_VOCABULARY), lambda data: _Scanner(data, max_chars_per_token))
+    vocabulary = read_vocabulary(path, DEFAULT_VOCABULARY)
+    return per_worker(spark, vocabulary, lambda data: _Scanner(data, max_chars_per_token))
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, Iterator[re.Match]]]:

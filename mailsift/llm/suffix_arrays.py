@@ -71,7 +71,9 @@ def _sort(keys: np.ndarray, position_bits: int) -> tuple[np.ndarray, np.ndarray]
     return packed & ((1 << position_bits) - 1), packed >> position_bits
 
 
-def _common_prefixes(data: np.ndarray, ranks: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
+def _common_prefixes(
+    data: np.ndarray, ranks: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int
+) -> np.ndarray:
     """How many bytes the suffixes at `left` and `right` share. Unequal ones are compared eight bytes at a time."""
     octets = np.ndarray(len(data), "<u8", np.append(data, np.zeros(7, np.uint8)), strides=1)
     lengths = np.full(len(left), depth, np.int32)

@@ -5,6 +5,7 @@ A labelled text is read with an edition of the lexicon that was made without its
 its rare words would give its label away, and the trees would trust the lexicon too much.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm.documents import whole_text
@@ -58,7 +59,7 @@ class ToxicityModel:
             return cls(float(n_toxic > 0))
 
         lexicon = _learn_lexicon(examples, n_toxic / n_examples, max_terms)
-        features = _reader(docs, lexicon)
+        features = _reader(docs.sparkSession, lexicon)
 
         def describe(chunk: pa.RecordBatch) -> dict:
             described = features(chunk["text"], chunk["fold"].to_numpy())
@@ -93,7 +94,7 @@ class ToxicityModel:
     def _scored(self, rows: DataFrame) -> DataFrame:
         if self.trees is None:
             return rows.withColumn("score", F.lit(self.base_rate))
-        features = _reader(rows, self.lexicon)
+        features = _reader(rows.sparkSession, self.lexicon)
 
         def describe(texts: pa.Array) -> dict:
             return {"features": features(texts, np.full(len(texts), _FOLDS))}
@@ -108,14 +109,14 @@ def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame
     return trees.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("raw"))
 
 
-def _reader(docs: DataFrame, lexicon: pa.Table):
+def _reader(spark: SparkSession, lexicon: pa.Table) -> Callable[[pa.Array, np.ndarray], list[np.ndarray]]:
     """A function, for use in tasks, from texts and the lexicon's edition for each to their features."""
 
     def unpack(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
         terms, strengths = table["term"].combine_chunks(), table["strengths"].combine_chunks()
         return terms, strengths.flatten().to_numpy().reshape(-1, _FOLDS + 1)
 
-    shared = per_worker(docs.sparkSession, lexicon, unpack)
+    shared = per_worker(spark, lexicon, unpack)
     return lambda texts, editions: list(dense_features(texts, *shared(), editions))
 
 
@@ -138,7 +139,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> pa.Table:
     """Words and stems that mark toxic texts, with their strength without each fold, and last with all folds."""
-    words = map_texts(examples, lambda texts: {"words": distinct_words(texts)}, "words array<string>", ["fold", "label"])
+    words = map_texts(
+        examples, lambda texts: {"words": distinct_words(texts)}, "words array<string>", ["fold", "label"]
+    )
     counters = {f"n_{fold}": F.col("fold") == fold for fold in range(_FOLDS)}
     counters |= {f"toxic_{fold}": (F.col("fold") == fold) & (F.col("label") == 1) for fold in range(_FOLDS)}
     word = F.col("word")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mailsift.llm.words import split_words, sums_by
+from mailsift.llm.words import as_lists, split_words, sums_by
 
 FEATURES = (
     "strong_lexicon_density",
@@ -65,8 +65,7 @@ def distinct_words(texts: pa.Array) -> pa.ListArray:
     owner = np.repeat(np.arange(len(texts)), np.diff(tokens.offsets))
     pairs = np.sort(owner << 32 | words.indices.to_numpy()[tokens.codes])
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, words.dictionary.take(pairs & 0xFFFFFFFF))
+    return as_lists(words.dictionary.take(pairs & 0xFFFFFFFF), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
 
 
 def dense_features(texts: pa.Array, terms: pa.Array, strengths: np.ndarray, editions: np.ndarray) -> np.ndarray:

@@ -37,6 +37,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def as_lists(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """The sequences as an Arrow column."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
+
+
 def sums_by(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each sequence, as a float; 0 for an empty one."""
     sums = np.zeros(len(offsets) - 1)

@@ -19,9 +19,9 @@ ODD_TEXTS = [
     "\n\n\n",
     "word",
     "  two  blanks ,\ttabs\r\nand \x0b\x0c \x00 controls \x1c ",
-    "İstanbul ÉCOLE école Straße ſ K ﬁ é",
-    "no  break　 and \n other\u0085  blanks ▁ ▁▁ x",
-    "日本語のテキスト 😀👩‍👩‍👧 � \U0010ffff",
+    "İstanbul ÉCOLE école Straße ſ K ﬁ e\u0301",
+    "no\u00a0 break\u3000 and\u2028\n other\u0085  blanks ▁ ▁▁ x",
+    "日本語のテキスト 😀👩\u200d👩\u200d👧 \ufffd \U0010ffff",
     "it's <s> </s> <unk> <0x41> \n <|endoftext|> x<|endoftext|>y we'll 'd",
     "z" * 3000,
     " " * 70 + "indented" + " " * 37,
@@ -55,7 +55,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 def documents(spark: SparkSession, rows, clashing: bool = False) -> DataFrame:
     """Rows of doc_id and text in a few partitions, with `CLASHING_COLUMNS` on request."""
     docs = spark.createDataFrame(list(rows), "doc_id bigint, text string").coalesce(3)
-    extra = (F.lit(None if place % 2 else name).cast("string").alias(name) for place, name in enumerate(CLASHING_COLUMNS))
+    extra = (F.lit(None if at % 2 else name).cast("string").alias(name) for at, name in enumerate(CLASHING_COLUMNS))
     return docs.select("*", *extra) if clashing else docs
 
 

@@ -32,7 +32,7 @@ def best_fit_fills(lengths, capacity) -> list[int]:
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_library(spark, name):
     chance, path = random.Random(1), os.path.join(os.environ["TOKENIZER_DIR"], name)
-    parts = [*"ab1.' \n\t\r\x1c", "  ", "'s", "the", "é", " ", "\u0085", " ", "　", "あ", "<|endoftext|>"]
+    parts = [*"ab1.' \n\t\r\x1c", "  ", "'s", "the", "é", "\u00a0", "\u0085", "\u2003", "\u3000", "あ", "<|endoftext|>"]
     rows = odd_rows() + [(100 + n, "".join(chance.choices(parts, k=chance.randrange(40)))) for n in range(2000)]
     pieces = cut_into_pieces(documents(spark, rows, clashing=True), path, capacity=16).collect()
 

@@ -47,7 +47,7 @@ def test_no_rows_null_lists_and_null_ids(spark, library):
 def test_random_strings_of_pieces_encode_as_in_the_library(library, codec):
     chance = random.Random(1)
     pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(259, library.vocab_size())]
-    pieces += [" ", "  ", "\n", "\t", "▁", " ", "\U0001f9ff"] * 1500
+    pieces += [" ", "  ", "\n", "\t", "▁", "\u00a0", "\U0001f9ff"] * 1500
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(5000)]
     texts += [unit * count for unit in (" ", "=", "ab", ".-") for count in range(100)]
     ids, offsets = codec.encode(pa.array(texts))

@@ -35,7 +35,8 @@ def test_longest_previous_factors_equal_a_comparison_of_all_pairs(depth):
     windows = {start: text[start : start + depth] for start in np.flatnonzero(is_start)}
     wanted = np.zeros(len(is_start), int)
     for start, window in windows.items():
-        wanted[start] = max((len(commonprefix([window, windows[other]])) for other in windows if other < start), default=0)
+        shared = (len(commonprefix([window, windows[other]])) for other in windows if other < start)
+        wanted[start] = max(shared, default=0)
     assert longest_previous_factors(np.frombuffer(text, np.uint8), is_start, depth).tolist() == wanted.tolist()
 
 

@@ -25,7 +25,8 @@ def text_of(number: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [(number, text_of(number)) for number in range(100, 700)] + odd_rows(), clashing=True)
-    labels = [(number, int(number % 5 == 0)) for number in range(100, 700)] * 2 + [(None, 1), (0, 0), (1, None), (9999, 1)]
+    labels = [(number, int(number % 5 == 0)) for number in range(100, 700)] * 2
+    labels += [(None, 1), (0, 0), (1, None), (9999, 1)]
     return ToxicityModel.fit(docs, labels_of(spark, labels))
 
 
@@ -63,7 +64,7 @@ def test_unseen_inflections_in_unseen_texts_are_recognized(spark, model):
 
 def test_only_the_whole_text_decides_a_score(spark, model):
     rows = [*odd_rows(), (60, prose(5, 3000) + " zorgan" * 200)]
-    scores = {doc_id: row.score for doc_id, row in by_id(model.score(documents(spark, rows, clashing=True)), rows).items()}
+    scores = dict(by_id(model.score(documents(spark, rows, clashing=True)), rows).values())
     assert all(0 <= score <= 1 for score in scores.values())
     assert scores[0] == scores[1] and scores[51] == scores[52] == scores[None]
     assert [doc_id for doc_id, score in scores.items() if score >= THRESHOLD] == [60]
