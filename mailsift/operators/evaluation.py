@@ -151,7 +151,7 @@ def fold_accuracy(predictions: DataFrame, truth: str, prediction: str) -> DataFr
 
 
 def accuracy_comparison(pairs: DataFrame, approach: str) -> DataFrame:
-    """One row per entry of `QUOTED_ACCURACY`. The majority baseline and the `approach` that made `pairs` are measured."""
+    """A row per entry of `QUOTED_ACCURACY`; the majority baseline and the `approach` behind `pairs` are measured."""
     per_label = pairs.groupBy("truth").agg(F.sum("n_emails").alias("size"), _n_correct().alias("hits"))
     measured = {"majority_baseline": F.max("size"), approach: F.sum("hits")}
 

@@ -64,7 +64,7 @@ def _digests(messages: DataFrame) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, order: str) -> DataFrame:
-    """Add `number`, from 0 in the given order. Sorted partitions count their own rows; only their sizes are collected."""
+    """Add `number`, from 0 in this order. Sorted partitions count their own rows; only their sizes are collected."""
     placed = checkpointed(rows.orderBy(order).withColumn("place", F.monotonically_increasing_id()))
     partition = F.shiftright("place", _PLACE_BITS)
     sizes = dict(placed.groupBy(partition).count().collect())

@@ -63,7 +63,8 @@ WITH versions AS (
           UNION ALL SELECT email_id, email_body, NULL FROM emails)
     QUALIFY delivery_id IS NOT DISTINCT FROM max(delivery_id) OVER (PARTITION BY email_id)),
 texts AS (SELECT email_id AS id, left({READABLE_BODY}, 2000) AS model_body FROM versions WHERE email_body IS NOT NULL)
-SELECT min(id) AS email_id, model_body, count(*) AS n_emails, (row_number() OVER (ORDER BY min(id)) - 1) // 8 AS batch_no
+SELECT min(id) AS email_id, model_body, count(*) AS n_emails,
+       (row_number() OVER (ORDER BY min(id)) - 1) // 8 AS batch_no
 FROM texts
 WHERE model_body NOT IN (SELECT model_body FROM ({MODEL_BODIES_SQL}) JOIN ({ZERO_SHOT_SCORES_SQL}) USING (email_id))
 GROUP BY model_body"""

@@ -55,7 +55,9 @@ class AppendTable:
             return {0}
         return {part for (part,) in collect_bounded(rows.select(self._part).dropna().distinct(), MAX_PARTS, "parts")}
 
-    def folders(self, batches: Container[int] | None = None, parts: Container[int] | None = None) -> list[tuple[int, str]]:
+    def folders(
+        self, batches: Container[int] | None = None, parts: Container[int] | None = None
+    ) -> list[tuple[int, str]]:
         """The part and folder of what the finished `batches` hold of these `parts`, oldest first. None means all."""
         found = []
         for batch, folder in self.batches().items():

@@ -168,7 +168,8 @@ def test_own_labels_reach_the_scorer_and_the_reports_and_the_folder_stays_that_j
     candidates = [("rejection", "bad news"), (None, "a parcel, e.g. a box")]
     classified = classify_emails(spark, path, output, ZERO_SHOT, scorer=spots_parcels, candidates=candidates)
 
-    assert sorted_rows(classified.select("final_label", "fell_back")) == [(candidates[1][1], False), ("in_process", True)]
+    decisions = sorted_rows(classified.select("final_label", "fell_back"))
+    assert decisions == [(candidates[1][1], False), ("in_process", True)]
     assert read_csv(tmp_path / "out/reports/top_companies.csv")[0]["a parcel, e.g. a box"] == "1"
     with pytest.raises(FileExistsError, match="output of the job 'classify'"):
         classify_with_combined_training(spark, path, path, output)

@@ -151,7 +151,8 @@ def test_tfidf_weights_and_top_terms(spark, tables):
 
 
 def test_a_vocabulary_and_naive_bayes_fitted_on_other_mail(spark, tables):
-    synthetic = [mail("sorry", true_label="no")] * 2 + [mail(body, true_label="yes") for body in ("hired", "hired", "x")]
+    synthetic = [mail("sorry", true_label="no")] * 2
+    synthetic += [mail(body, true_label="yes") for body in ("hired", "hired", "x")]
     data = tables(emails=["sorry again", "hired sorry", "?"], synthetic_emails=synthetic)
 
     vectors = sorted_rows(features.tfidf_transform(spark, data))
@@ -184,7 +185,8 @@ def test_the_hybrid_against_known_labels(spark, tables):
     )
     outcomes = [(0, 2)] * 3 + [(1, 3)] * 4 + [(2, 2)] * 5
     assert sorted_rows(zero_shot.hybrid_threshold_sweep(spark, data)) == [
-        (pct, 3, n_fallback, n_correct, n_correct / 3) for pct, (n_fallback, n_correct) in zip(range(40, 100, 5), outcomes)
+        (pct, 3, n_fallback, n_correct, n_correct / 3)
+        for pct, (n_fallback, n_correct) in zip(range(40, 100, 5), outcomes)
     ]
     assert sorted_rows(zero_shot.labelers_against_truth(spark, data)) == [
         ("hybrid", "interview", 1, 1, 1, 1),
@@ -216,8 +218,8 @@ def test_a_week_across_new_year(spark, tables):
 
 
 def test_suggested_phrases(spark, tables):
-    bodies = ["job: no luck here, no luck here; all the best; so  very sad", "No luck here, job. All the best. So  very sad"]
-    bodies += ["all the best, job", *["hired but sorry"] * 2, "no luck here"]
+    bodies = ["job: no luck here, no luck here; all the best; so  very sad"]
+    bodies += ["No luck here, job. All the best. So  very sad", "all the best, job", *["hired but sorry"] * 2, "no luck here"]
     calls = [call(n, "rejection", 0.9) for n in (1, 2, 4, 5)] + [call(3, "in_process", 0.9), call(6, "interview", 0.6)]
     suggested = upkeep.suggest_rule_phrases(spark, tables(emails=bodies, email_logits=calls))
     assert suggested.collect() == [("rejection", 1, "no luck here", 2, 2, 2)]
@@ -242,8 +244,8 @@ def test_backlog_batches_run_on_across_partitions(spark, medium_dir):
 
 
 def test_relabelling_writes_only_what_changes_and_only_once(spark, tables, tmp_path):
-    data, output = tables(emails=["sorry, meet at the job", "sorry job", "wait, meet: job", "hired job", None]), tmp_path / "out"
-    new_phrases = read_phrases(spark, data)
+    data = tables(emails=["sorry, meet at the job", "sorry job", "wait, meet: job", "hired job", None])
+    new_phrases, output = read_phrases(spark, data), tmp_path / "out"
     old_phrases = new_phrases.where("phrase IN ('sorry', 'hired')").replace(5.0, 6.0, "weight")
     wanted = [
         (1, "rejection", 0.95, "rejection", 0.55, ["meet", "sorry"]),
