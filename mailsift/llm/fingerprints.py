@@ -1,17 +1,18 @@
 """Document fingerprints: Merkle trees over paragraphs and sections.
 
-Equal roots mean equal texts. Where the roots differ, only the sections that differ are opened, and
-their differing paragraphs are the edits. A tree is a small fraction of its text, so two snapshots
-of a corpus can be compared from their stored trees alone.
+Equal roots mean equal texts. Where the roots differ, only the sections that differ are opened, and in
+them only the paragraphs that differ. A paragraph's leaves are its sentences, so an edit is located even
+in a text without line breaks. Two snapshots of a corpus can be compared from their stored trees alone.
 
 A paragraph is what stands between line feeds. A section ends at a blank paragraph and at about
 every eighth other one, chosen by its digest, so that an insertion leaves the other sections alone.
 """
 
+import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,25 +21,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-TREE = (
-    "root string, section_digests array<binary>, section_sizes array<int>, "
-    "paragraph_digests array<binary>, paragraph_lengths array<int>"
-)
-COMPARISON = (
-    "is_equal boolean, likeness double, "
-    "removed array<struct<start: int, end: int>>, added array<struct<start: int, end: int>>"
-)
+_LEVEL = "struct<digests: array<binary>, sizes: array<int>>"
+_RANGES = "array<struct<start: int, end: int>>"
+TREE = f"root string, sections {_LEVEL}, paragraphs {_LEVEL}, sentences {_LEVEL}"
+COMPARISON = f"is_equal boolean, likeness double, removed {_RANGES}, added {_RANGES}"
 
+_SENTENCE = re.compile(r"(?=.)[^.!?。]*[.!?。]*\s*")
 _PARAGRAPHS_PER_SECTION = 8
 _BRANCH_DIGEST_BYTES = 16
 
 
+class _Level(NamedTuple):
+    digests: list[bytes]
+    sizes: list[int]
+
+
 class _Tree(NamedTuple):
     root: str
-    section_digests: list[bytes]
-    section_sizes: list[int]
-    paragraph_digests: list[bytes]
-    paragraph_lengths: list[int]
+    sections: _Level
+    paragraphs: _Level
+    sentences: _Level
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -52,12 +54,12 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def merkle_tree(text: Column) -> Column:
-    """The `TREE` of a text. Sizes count a section's paragraphs, and lengths a paragraph's code points."""
+    """The `TREE` of a text. The size of a branch counts its children, and that of a sentence its code points."""
     schema = StructType.fromDDL(TREE)
     arrow_type = to_arrow_type(schema)
 
     def build(texts: pa.Array) -> pa.Array:
-        return pa.array([tuple(_build(text.as_py() or "")) for text in texts], arrow_type)
+        return pa.array([_build(text.as_py() or "") for text in texts], arrow_type)
 
     return F.arrow_udf(build, schema)(F.make_valid_utf8(text.cast("string")))
 
@@ -65,71 +67,88 @@ def merkle_tree(text: Column) -> Column:
 def compare_trees(before: Column, after: Column) -> Column:
     """The `COMPARISON` of two trees, in which a null tree stands for the empty text.
 
-    `removed` are the ranges of code points of `before` whose paragraphs `after` lacks, and `added` the
-    reverse; a paragraph that only moved is in neither. `likeness` is the share of both texts that lies
-    in common paragraphs, and 1 only for equal texts.
+    `removed` are the ranges of code points of `before` whose sentences `after` lacks, and `added` the
+    reverse; what only moved is in neither. `likeness` is the share of both texts that lies in common
+    branches, line feeds not counted, and 1 for equal texts.
     """
     schema = StructType.fromDDL(COMPARISON)
     arrow_type = to_arrow_type(schema)
 
-    def read(trees: pa.Array) -> Iterable[_Tree]:
-        return (_Tree(**tree.as_py()) if tree.is_valid else _build("") for tree in trees)
-
     def compare(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array(list(map(_compare, read(first), read(second))), arrow_type)
+        return pa.array(list(map(_compare, _read(first), _read(second))), arrow_type)
 
     return F.arrow_udf(compare, schema)(before, after)
 
 
+def _digest(level: bytes, content: bytes) -> bytes:
+    """Each level hashes behind a letter of its own, so that no text can pose as a list of digests."""
+    return sha256(level + content).digest()[:_BRANCH_DIGEST_BYTES]
+
+
+def _branches(level: bytes, children: _Level, ends: Sequence[int]) -> _Level:
+    spans = list(pairwise([0, *ends]))
+    digests = [_digest(level, b"".join(children.digests[start:end])) for start, end in spans]
+    return _Level(digests, [end - start for start, end in spans])
+
+
 def _build(text: str) -> _Tree:
-    # Each level hashes behind a letter of its own, so that no text can pose as a list of digests.
-    paragraphs = text.split("\n")
-    leaves = [sha256(b"P" + paragraph.encode()).digest()[:_BRANCH_DIGEST_BYTES] for paragraph in paragraphs]
-    sections, sizes, start = [], [], 0
-    for end, (paragraph, leaf) in enumerate(zip(paragraphs, leaves), 1):
-        if end == len(leaves) or not paragraph.strip() or leaf[0] % _PARAGRAPHS_PER_SECTION == 0:
-            sections.append(sha256(b"S" + b"".join(leaves[start:end])).digest()[:_BRANCH_DIGEST_BYTES])
-            sizes.append(end - start)
-            start = end
-    return _Tree(sha256(b"R" + b"".join(sections)).hexdigest(), sections, sizes, leaves, list(map(len, paragraphs)))
+    lines = text.split("\n")
+    split_lines = [_SENTENCE.findall(line) or [""] for line in lines]
+    leaves = list(chain.from_iterable(split_lines))
+    sentences = _Level([_digest(b"L", leaf.encode()) for leaf in leaves], list(map(len, leaves)))
+    paragraphs = _branches(b"P", sentences, list(accumulate(map(len, split_lines))))
+    section_ends = [
+        end
+        for end, (line, digest) in enumerate(zip(lines, paragraphs.digests), 1)
+        if end == len(lines) or not line.strip() or digest[0] % _PARAGRAPHS_PER_SECTION == 0
+    ]
+    sections = _branches(b"S", paragraphs, section_ends)
+    return _Tree(sha256(b"R" + b"".join(sections.digests)).hexdigest(), sections, paragraphs, sentences)
+
+
+def _read(trees: pa.Array) -> Iterator[_Tree]:
+    roots, *levels = trees.flatten()
+    columns = [[field.to_numpy(zero_copy_only=False) for field in level.flatten()] for level in levels]
+    for row, root in enumerate(roots.to_pylist()):
+        stored = (_Level(digests[row].tolist(), sizes[row].tolist()) for digests, sizes in columns)
+        yield _build("") if root is None else _Tree(root, *stored)
 
 
 def _compare(before: _Tree, after: _Tree) -> tuple:
     if before.root == after.root:
         return True, 1.0, [], []
-    old, new = _opened_paragraphs(before, after), _opened_paragraphs(after, before)
-    removed, added = _unmatched(old.items(), new.values()), _unmatched(new.items(), old.values())
-    common = sum(before.paragraph_lengths) - sum(before.paragraph_lengths[place] for place in removed)
-    both = sum(length + 1 for length in before.paragraph_lengths + after.paragraph_lengths) - 2
+    removed, added = range(len(before.sections.sizes)), range(len(after.sections.sizes))
+    for old, new in zip(before[1:], after[1:]):
+        removed, added = _unmatched(old, removed, new, added), _unmatched(new, added, old, removed)
+        if old is not before.sentences:
+            removed, added = _children(old, removed), _children(new, added)
+    common = sum(before.sentences.sizes) - sum(before.sentences.sizes[place] for place in removed)
+    both = sum(sum(tree.sentences.sizes) + len(tree.paragraphs.sizes) - 1 for tree in (before, after))
     return False, 2 * common / both, _ranges(before, removed), _ranges(after, added)
 
 
-def _unmatched(branches: Iterable[tuple[int, bytes]], others: Iterable[bytes]) -> list[int]:
-    """The places of the branches that find no partner among `others`, each of which matches once."""
-    free, places = Counter(others), []
-    for place, digest in branches:
-        if free.get(digest):
+def _unmatched(level: _Level, places: Sequence[int], other: _Level, other_places: Sequence[int]) -> list[int]:
+    """Those of the `places` whose digest finds no partner among the other's, each of which matches once."""
+    free, unmatched = Counter(other.digests[place] for place in other_places), []
+    for place in places:
+        if free.get(digest := level.digests[place]):
             free[digest] -= 1
         else:
-            places.append(place)
-    return places
+            unmatched.append(place)
+    return unmatched
 
 
-def _opened_paragraphs(tree: _Tree, other: _Tree) -> dict[int, bytes]:
-    """The digests, by place, of the paragraphs in those sections of `tree` that `other` lacks."""
-    starts = [0, *accumulate(tree.section_sizes)]
-    return {
-        place: tree.paragraph_digests[place]
-        for section in _unmatched(enumerate(tree.section_digests), other.section_digests)
-        for place in range(starts[section], starts[section + 1])
-    }
+def _children(level: _Level, places: Sequence[int]) -> list[int]:
+    starts = [0, *accumulate(level.sizes)]
+    return [child for place in places for child in range(starts[place], starts[place + 1])]
 
 
-def _ranges(tree: _Tree, places: list[int]) -> list[tuple[int, int]]:
-    """Where these paragraphs stand in the text, with neighbours joined."""
-    starts = [0, *accumulate(length + 1 for length in tree.paragraph_lengths)]
+def _ranges(tree: _Tree, places: Sequence[int]) -> list[tuple[int, int]]:
+    """Where these sentences stand in the text, with neighbours joined."""
+    starts = [0, *accumulate(tree.sentences.sizes)]
+    line_feeds = [number for number, size in enumerate(tree.paragraphs.sizes) for _ in range(size)]
     ranges = []
-    for place in places:
-        follows_last = ranges and ranges[-1][1] + 1 == starts[place]
-        ranges.append((ranges.pop()[0] if follows_last else starts[place], starts[place + 1] - 1))
+    for previous, place in pairwise([None, *places]):
+        start = ranges.pop()[0] if previous == place - 1 else starts[place] + line_feeds[place]
+        ranges.append((start, starts[place + 1] + line_feeds[place]))
     return ranges

@@ -38,6 +38,17 @@ def test_edits_are_located_in_code_points(spark):
     assert null == (True, 1, [], [])
 
 
+def test_an_edit_is_located_within_a_long_paragraph(spark):
+    (found,) = compared(spark, [("Title\nOne. Two! Three? Four.", "Title\nOne. Zwei! Three? Four.")])
+    assert (found.removed, found.added) == ([(11, 16)], [(11, 17)])
+
+
+def test_a_missing_tree_stands_for_the_empty_text(spark):
+    trees = fingerprint_documents(documents(spark, [(1, "Gone.")]))
+    missing = F.when(F.col("doc_id") != 1, F.col("tree"))
+    assert trees.select(compare_trees(F.col("tree"), missing)).first()[0] == (False, 0, [(0, 5)], [])
+
+
 def test_descending_the_trees_finds_what_comparing_all_paragraphs_finds(spark):
     chance, pairs = random.Random(5), []
     for seed in range(40):
@@ -59,6 +70,6 @@ def test_stored_trees_suffice_and_an_insertion_changes_few_sections(spark, tmp_p
     trees = spark.read.parquet(f"{tmp_path}/trees").agg(F.min_by("tree", "doc_id"), F.max_by("tree", "doc_id"))
     before, after, found = trees.toDF("a", "b").select("*", compare_trees(F.col("a"), F.col("b"))).first()
 
-    assert len(before.section_digests) > 50
-    assert len(set(after.section_digests) - set(before.section_digests)) == 1
+    assert len(before.sections.digests) > 50
+    assert len(set(after.sections.digests) - set(before.sections.digests)) == 1
     assert (found.removed, found.added) == ([], [(0, 11)])
