@@ -219,7 +219,8 @@ def test_a_week_across_new_year(spark, tables):
 
 def test_suggested_phrases(spark, tables):
     bodies = ["job: no luck here, no luck here; all the best; so  very sad"]
-    bodies += ["No luck here, job. All the best. So  very sad", "all the best, job", *["hired but sorry"] * 2, "no luck here"]
+    bodies += ["No luck here, job. All the best. So  very sad", "all the best, job"]
+    bodies += [*["hired but sorry"] * 2, "no luck here"]
     calls = [call(n, "rejection", 0.9) for n in (1, 2, 4, 5)] + [call(3, "in_process", 0.9), call(6, "interview", 0.6)]
     suggested = upkeep.suggest_rule_phrases(spark, tables(emails=bodies, email_logits=calls))
     assert suggested.collect() == [("rejection", 1, "no luck here", 2, 2, 2)]
