@@ -93,7 +93,8 @@ def _branches(level: bytes, children: _Level, ends: Sequence[int]) -> _Level:
 
 def _build(text: str) -> _Tree:
     lines = text.split("\n")
-    split_lines = [_SENTENCE.findall(line) or [""] for line in lines]
+    # A blank line is an empty leaf, so that adding or removing one is an edit too.
+    split_lines = [_SENTENCE.findall(line) or [""] for line in lines] if text else [[]]
     leaves = list(chain.from_iterable(split_lines))
     sentences = _Level([_digest(b"L", leaf.encode()) for leaf in leaves], list(map(len, leaves)))
     paragraphs = _branches(b"P", sentences, list(accumulate(map(len, split_lines))))
