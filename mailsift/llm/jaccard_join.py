@@ -7,6 +7,9 @@
 3. A pair is verified, on its full sets, under the leader of the first band that it shares. A leader
    with many members deals them into parts, and every two parts are a tile of bounded size.
 4. A tile reports counts of links and a spanning forest, not its pairs. The forests are then joined.
+
+Counting the links of a large group takes all its tiles. Dropping near copies does not: neighbouring
+parts suffice to find the group's main class, and only the members outside it are compared with all.
 """
 
 from functools import partial
@@ -16,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.components import connected_components
@@ -24,7 +27,7 @@ from mailsift.llm.documents import KEY, key_columns, keyed
 from mailsift.llm.execution import map_chunks, map_texts, settled
 from mailsift.llm.minhash import Banding, band_hashes, choose_banding, overlaps, shingle_sets
 from mailsift.llm.words import offsets_of
-from mailsift.operators.frames import one_per_key
+from mailsift.operators.frames import no_rows, one_per_key
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -35,6 +38,7 @@ PART_SHINGLES = 1 << 20
 # A member weighs this much besides its shingles, which bounds the members of a part, and so a tile's pairs.
 _MEMBER_WEIGHT = 1024
 _NO_LEADER = -1
+_LINK_FIELDS = "node bigint, root bigint, n_links bigint"
 
 
 def find_near_copies(
@@ -57,54 +61,121 @@ def find_near_copies(
     the same id and text are one document, and each gets its result. Other columns are ignored, and no
     rows give no rows. Long texts are compared whole.
     """
-    classes = _classes(docs, threshold, shingle_words, recall, part_shingles)
-    return classes.select("doc_id", "class_id", "n_links", "kept")
+    join = _Join(docs, threshold, shingle_words, recall, part_shingles)
+    links = join.verify_all()
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    classes = join.classes(connected_components(links.select("node", "root"))).join(counts, "node", "left")
+    n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
+    kept = (_document() == F.col("first")).alias("kept")
+    per_row = join.signed.join(classes.select("digest", "first", n_links), "digest")
+    return per_row.select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links", kept)
 
 
 def drop_near_copies(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, recall: float = RECALL
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    recall: float = RECALL,
+    part_shingles: int = PART_SHINGLES,
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each class of `find_near_copies`: one of those marked as kept."""
-    kept = _classes(docs, threshold, shingle_words, recall, PART_SHINGLES).where("kept").select(*KEY)
+    join = _Join(docs, threshold, shingle_words, recall, part_shingles)
+    roots = connected_components(join.verify_neighbours().select("node", "root"))
+    further_links = join.verify_outsiders(roots).select("node", "root")
+    if not further_links.isEmpty():
+        roots = connected_components(roots.union(further_links))
+    kept = join.classes(roots).where(F.col("document") == F.col("first")).select("document.*")
     rows = docs.select(F.struct("*").alias("row"), *key_columns())
     return one_per_key(rows.join(kept, list(KEY), "left_semi"), KEY).select("row.*")
 
 
-def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: float, part_shingles: int) -> DataFrame:
-    banding = choose_banding(threshold, recall, MAX_HASHES)
-    documents = keyed(docs)
-    sign = partial(_sign, shingle_words=shingle_words, banding=banding)
-    signed = settled(map_texts(documents, sign, "digest binary, size int, bands array<bigint>", ["doc_id", *KEY]))
-    document = F.struct(*KEY, "doc_id")
-    nodes = settled(
-        signed.dropDuplicates(KEY)
-        .groupBy("digest")
-        .agg(
-            F.min(document).alias("document"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("size", "bands")),
+class _Join:
+    """The stored tables of one corpus: its `signed` rows, their nodes, and the members of each leader."""
+
+    def __init__(self, docs: DataFrame, threshold: float, shingle_words: int, recall: float, part_shingles: int):
+        banding = choose_banding(threshold, recall, MAX_HASHES)
+        self._documents, self._part_shingles = keyed(docs), part_shingles
+        self._verify_tiles = partial(_verify, threshold=threshold, shingle_words=shingle_words)
+
+        sign = partial(_sign, shingle_words=shingle_words, banding=banding)
+        fields = "digest binary, size int, bands array<bigint>"
+        self.signed = settled(map_texts(self._documents, sign, fields, ["doc_id", *KEY]))
+        self._nodes = settled(
+            self.signed.dropDuplicates(KEY)
+            .groupBy("digest")
+            .agg(
+                F.min(_document()).alias("document"),
+                F.count("*").alias("copies"),
+                *(F.first(name).alias(name) for name in ("size", "bands")),
+            )
+            .withColumn("node", F.monotonically_increasing_id())
         )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
-    tiles = _tiles(_members(nodes, banding), documents, part_shingles)
-    verify = partial(_verify, threshold=threshold, shingle_words=shingle_words)
-    linked = settled(map_chunks(tiles, verify, "node bigint, root bigint, n_links bigint"))
-
-    classed = settled(
-        nodes.join(connected_components(linked.select("node", "root")), "node", "left")
-        .join(linked.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .select(
-            "digest",
-            "document",
-            F.coalesce("root", "node").alias("root"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        members = _members(self._nodes, banding).select(
+            "*",
+            F.least(F.col("size") + _MEMBER_WEIGHT, F.lit(part_shingles)).alias("weight"),
+            F.explode(F.array_distinct(F.array_remove("leaders", _NO_LEADER))).alias("leader"),
         )
-    )
-    firsts = settled(classed.groupBy("root").agg(F.min("document").alias("first")))
-    return signed.join(classed.join(firsts, "root"), "digest").select(
-        "doc_id", *KEY, F.col("first.doc_id").alias("class_id"), "n_links", (document == F.col("first")).alias("kept")
-    )
+        parts = settled(members.groupBy("leader").agg(self._parts_for(F.sum("weight")).alias("parts")))
+        self._members = members.join(parts, "leader")
+
+    def verify_all(self) -> DataFrame:
+        """The links between any two parts of a leader."""
+        parts = F.col("parts")
+        return self._verify(self._members, _dealt(parts), F.lit(0), parts - 1)
+
+    def verify_neighbours(self) -> DataFrame:
+        """The links within each part and to the next. For a leader with up to two parts, those are all."""
+        part, last = F.col("part"), F.col("parts") - 1
+        return self._verify(self._members, _dealt(last + 1), F.greatest(part - 1, F.lit(0)), F.least(part + 1, last))
+
+    def verify_outsiders(self, roots: DataFrame) -> DataFrame:
+        """Under leaders with more parts, all links of the members outside the largest class known so far."""
+        crowded = _with_roots(self._members.where(F.col("parts") > 2), roots)
+        classes = crowded.groupBy("leader", "root").agg(F.sum("weight").alias("weight"))
+        sizes = classes.groupBy("leader").agg(
+            F.max_by("root", "weight").alias("largest"),
+            self._parts_for(F.max("weight")).alias("inner"),
+            self._parts_for(F.sum("weight") - F.max("weight")).alias("outer"),
+        )
+        inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
+        part = F.when(is_inside, outer + _dealt(inner)).otherwise(_dealt(outer))
+        n_met = F.when(is_inside, outer).otherwise(outer + inner)
+        with_outsiders = settled(sizes.where(outer > 0))
+        if with_outsiders.isEmpty():
+            return no_rows(roots.sparkSession, _LINK_FIELDS)
+        return self._verify(crowded.join(with_outsiders, "leader"), part, F.lit(0), n_met - 1)
+
+    def classes(self, roots: DataFrame) -> DataFrame:
+        """Every node with the `first` document of its class."""
+        classed = settled(_with_roots(self._nodes.drop("size", "bands"), roots))
+        return classed.join(settled(classed.groupBy("root").agg(F.min("document").alias("first"))), "root")
+
+    def _parts_for(self, weight: Column) -> Column:
+        return F.ceil(weight / self._part_shingles)
+
+    def _verify(self, members: DataFrame, part: Column, first_met: Column, last_met: Column) -> DataFrame:
+        """Send each member's text to the tiles in which its `part` meets the given ones, and verify the tiles."""
+        placed = (
+            members.withColumn("part", part)
+            .join(self._documents.select(*KEY, F.make_valid_utf8("text").alias("text")), list(KEY))
+            .withColumn("met", F.explode(F.sequence(first_met, last_met)))
+        )
+        tile = ["leader", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")]
+        member = F.struct("node", "part", "copies", "leaders", "text")
+        tiles = placed.groupBy(*tile).agg(F.collect_list(member).alias("members"))
+        return settled(map_chunks(tiles, self._verify_tiles, _LINK_FIELDS))
+
+
+def _document() -> Column:
+    return F.struct(*KEY, "doc_id")
+
+
+def _dealt(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), parts)
+
+
+def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _sign(texts: pa.Array, shingle_words: int, banding: Banding) -> dict:
@@ -129,22 +200,6 @@ def _members(nodes: DataFrame, banding: Banding) -> DataFrame:
     return settled(nodes.join(led, "node").select("node", "document.*", "copies", "size", leaders.alias("leaders")))
 
 
-def _tiles(members: DataFrame, documents: DataFrame, part_shingles: int) -> DataFrame:
-    """One row per leader and pair of its parts, `low` and `high`, with their `members` and their texts."""
-    own_leaders = F.array_distinct(F.array_remove("leaders", _NO_LEADER))
-    led = members.withColumn("leader", F.explode(own_leaders))
-    weight = F.sum(F.least(F.col("size") + _MEMBER_WEIGHT, F.lit(part_shingles)))
-    parts = led.groupBy("leader").agg(F.ceil(weight / part_shingles).alias("parts"))
-    placed = (
-        led.join(settled(parts), "leader")
-        .join(documents.select(*KEY, F.make_valid_utf8("text").alias("text")), list(KEY))
-        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    tiles = placed.groupBy("leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    return tiles.agg(F.collect_list(F.struct("node", "part", "copies", "leaders", "text")).alias("members"))
-
-
 def _verify(tiles: pa.RecordBatch, threshold: float, shingle_words: int) -> dict:
     """Per tile and linked node: the smallest node that it reaches there, and how many documents it is linked to."""
     members = tiles["members"].flatten()
