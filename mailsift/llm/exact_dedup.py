@@ -4,7 +4,8 @@ The first pass puts the digest of every text into a counting Bloom filter and ke
 hit more than once. A digest that occurs twice has hit all its cells twice. The second pass therefore
 shuffles only the rows whose cells are all marked; the others are unique and pass straight through.
 
-The filter is broadcast and never larger than `max_filter_bytes`. On a corpus that outgrows it, more
+The counting filter is a sparse table and grows with the corpus. Only its marked cells are folded into
+the bitmaps that are broadcast, at most `max_filter_bytes`. If the repeated texts outgrow those, more
 unique rows take the way through the shuffle, where they are compared exactly like the rest.
 """
 
@@ -20,10 +21,12 @@ from mailsift.sources.workspace import checkpointed
 
 MAX_FILTER_BYTES = 256 << 20
 
-# Three of 16 cells per row send about one unique row in 200 through the shuffle.
-_CELLS_PER_ROW = 16
 _CELLS_PER_DIGEST = 3
-# The filter is a table of Spark's bitmaps, and all cells of a digest lie in one of them.
+# Empty cells cost the counting filter nothing, so it has enough that few are hit twice by chance.
+_COUNTERS_PER_ROW = 256
+# Even if every other row is a copy, this many bits send only one unique row in 200 through the shuffle.
+_BITS_PER_ROW = 8
+# A page of the filter is one of Spark's bitmaps, and all cells of a digest lie in one page.
 _PAGE_CELLS = 32_768
 
 
@@ -71,7 +74,9 @@ def _digest(normalize: Callable[[Column], Column]) -> Column:
 
 def _split(rows: DataFrame, digests: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose digest surely occurs once among `digests`, and those whose digest may repeat."""
-    n_pages = max(1, min(digests.count() * _CELLS_PER_ROW, 8 * max_filter_bytes) // _PAGE_CELLS)
+    n_rows = digests.count()
+    n_bitmaps = max(1, min(n_rows * _BITS_PER_ROW, 8 * max_filter_bytes) // _PAGE_CELLS)
+    n_pages = n_bitmaps * (1 + n_rows * _COUNTERS_PER_ROW // (n_bitmaps * _PAGE_CELLS))
     page = _digest_number(0) % n_pages
     cells = [_digest_number(part + 1) % _PAGE_CELLS for part in range(_CELLS_PER_DIGEST)]
 
@@ -80,10 +85,10 @@ def _split(rows: DataFrame, digests: DataFrame, max_filter_bytes: int) -> tuple[
         .groupBy("page", "cell")
         .count()
         .where(F.col("count") > 1)
-        .groupBy("page")
+        .groupBy((F.col("page") % n_bitmaps).alias("page"))
         .agg(F.bitmap_construct_agg("cell").alias("bitmap"))
     )
-    probed = rows.withColumn("page", page).join(F.broadcast(hit_twice), "page", "left")
+    probed = rows.withColumn("page", page % n_bitmaps).join(F.broadcast(hit_twice), "page", "left")
     may_repeat = sum(_bit(F.col("bitmap"), cell) for cell in cells).eqNullSafe(len(cells))
     return probed.where(~may_repeat).select(*rows.columns), probed.where(may_repeat).select(*rows.columns)
 
