@@ -72,11 +72,15 @@ def find_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, vocabulary_path: str | None = None, max_chars_per_token: float = MAX_CHARS_PER_TOKEN
+    docs: DataFrame,
+    vocabulary_path: str | None = None,
+    max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+    length_column: str = "n_chars",
 ) -> DataFrame:
     """All rows and columns of `docs`, with `PLACEHOLDER` in the text wherever `find_secrets` finds something.
 
-    Findings that overlap share a placeholder. A text without secrets, even a null one, stays as it is.
+    Findings that overlap share a placeholder, and `length_column`, if there is one, becomes the new length.
+    A row without secrets, even one with a null text, stays as it is.
     """
     scanner = _scanner(docs.sparkSession, vocabulary_path, max_chars_per_token)
 
@@ -86,8 +90,10 @@ def redact_secrets(
         return {"redacted": redacted}
 
     rows = map_texts(docs.select("text", F.struct("*").alias("row")), redact, "redacted string", ["row"])
-    changed = rows.select(F.col("row").withField("text", F.coalesce("redacted", "row.text")).alias("row"))
-    return changed.select("row.*")
+    row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
+    if length_column in docs.columns:
+        row = row.withField(length_column, F.coalesce(F.length("redacted"), F.col("row")[length_column]))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 class _Scanner:
