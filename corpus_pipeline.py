@@ -40,9 +40,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, but redact its secrets. `n_chars`, if there is such a column, becomes the new length."""
-    redacted = redact_secrets(spread(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
+    """Keep every row, but redact its secrets and correct its `n_chars`. Rows without any stay as they are."""
+    return redact_secrets(spread(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
