@@ -55,12 +55,12 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV exports into a typed table and quarantine malformed records."""
-    return ingest.ingest_exports(read_input(spark, args.input), args.output)
+    return ingest.ingest_exports(read_input(spark, args.input), args.output, needs_id=False)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label the CSV exports that have arrived in a folder since the last start."""
-    job = label_exports(stream_lines(spark, args.input), _phrases(spark, args), args.output)
+    job = label_exports(stream_lines(spark, args.input), _phrases(spark, args), args.output, needs_id=False)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(**trigger).awaitTermination()
     return job.table.read()

@@ -8,13 +8,13 @@ from mailsift.sources.tables import store
 from mailsift.sources.workspace import checkpointed
 
 
-def ingest_exports(raw: DataFrame, output_dir: str) -> DataFrame:
+def ingest_exports(raw: DataFrame, output_dir: str, needs_id: bool = True) -> DataFrame:
     """Write `raw` records to the tables `emails` and `quarantine`, replacing an earlier run's; return the first.
 
     Malformed records go to the quarantine with their file and the reason. Records without a body
-    are dropped, and repeated records stay.
+    are dropped, and repeated records stay. For `needs_id`, see `csv_exports.parse_records`.
     """
     require_columns(raw, "record")
-    records = checkpointed(csv_exports.parse_records(raw))
+    records = checkpointed(csv_exports.parse_records(raw, needs_id))
     store(csv_exports.malformed(records), output_dir, "quarantine")
     return store(csv_exports.kept(records).select("file_id", *csv_exports.EXPORT_SCHEMA), output_dir, "emails")

@@ -14,15 +14,16 @@ def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/quarantine", StructType.fromDDL(csv_exports.QUARANTINE_SCHEMA))
 
 
-def label_exports(files: DataFrame, phrases: DataFrame, folder: str) -> StreamJob:
+def label_exports(files: DataFrame, phrases: DataFrame, folder: str, needs_id: bool = True) -> StreamJob:
     """Append each file's kept records with their rule labels, and quarantine its malformed ones.
 
-    `files` is a stream of file_id and csv_text, or `csv_records.stream_lines`.
+    `files` is a stream of file_id and csv_text, or `csv_records.stream_lines`. For `needs_id`, see
+    `csv_exports.parse_records`.
     """
     to_records = csv_records.from_texts if "csv_text" in files.columns else csv_records.from_lines
 
     def parsed(arrived: DataFrame) -> DataFrame:
-        return csv_exports.parse_records(to_records(arrived))
+        return csv_exports.parse_records(to_records(arrived), needs_id)
 
     def labelled(records: DataFrame) -> DataFrame:
         return with_rule_labels(csv_exports.kept(records).drop("has_labels"), phrases)

@@ -237,9 +237,10 @@ def test_train_and_predict_commands(spark, export, tmp_path):
 
 
 @pytest.mark.parametrize("job, table", [("enrich", "enriched_emails"), ("ingest", "emails")])
-def test_commands_that_store_a_table(spark, export, tmp_path, job, table):
-    run_command(spark, job, "--input", export, "--output", tmp_path / "out")
-    assert spark.read.parquet(str(tmp_path / "out" / table)).count() == 12
+def test_commands_that_store_a_table(spark, export, numbered, tmp_path, job, table):
+    run_command(spark, job, "--input", tmp_path, "--output", tmp_path / "out")
+    ids = [row.email_id for row in spark.read.parquet(str(tmp_path / "out" / table)).collect()]
+    assert sorted(ids) == sorted([0, 1] * 6 + list(range(12)))
 
 
 def test_watch_command_reads_each_file_once_however_old(spark, export, tmp_path):
