@@ -10,9 +10,10 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import tokenizers
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.functions.expressions import constant
 from mailsift.llm.execution import map_texts, per_worker, settled
 from mailsift.llm.packing_plan import Pattern, plan_sequences
 from mailsift.llm.vocabularies import read_vocabulary
@@ -23,6 +24,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CAPACITY = 1024
 END_ID = 2
 
+_SHARDS_PER_PARTITION = 4
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID
@@ -72,7 +75,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     places = F.broadcast(spark.createDataFrame(_places(plan_sequences(counts, capacity))))
 
     taken = F.col("number") - F.col("first_number")
-    placed = _numbered(rows).join(places, "length").where((taken >= 0) & (taken < F.col("n_pieces")))
+    placed = _numbered(rows, counts).join(places, "length").where((taken >= 0) & (taken < F.col("n_pieces")))
     return placed.select(
         "row.*",
         (F.col("first_sequence") + F.call_function("div", taken, F.col("per_sequence"))).alias("sequence_id"),
@@ -92,14 +95,26 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add `number`, from 0 within each length. Shards keep the many full pieces out of any single task."""
-    n_shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sharded = rows.withColumn("shard", F.pmod("order", F.lit(4 * n_shards)))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    starts = sharded.groupBy("length", "shard").count().select("length", "shard", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("order"))
-    return sharded.join(starts, ["length", "shard"]).withColumn("number", F.col("before") + within - 1)
+def _numbered(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Add `number`, from 0 within each length.
+
+    Each length is cut into shards by its share of the pieces, so that the many full ones do not meet in one
+    task. There is a shard per length and a few more per shuffle partition; only their sizes are collected.
+    """
+    extra_shards = _SHARDS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pieces = max(sum(counts.values()), 1)
+    shards = [1 + counts.get(length, 0) * extra_shards // n_pieces for length in range(max(counts, default=0) + 1)]
+    first_shards = offsets_of(shards)
+
+    def entry(table: np.ndarray, column: str) -> Column:
+        return constant(table.tolist(), "array<bigint>")[F.col(column)]
+
+    shard = entry(first_shards, "length") + F.pmod("order", entry(np.array(shards), "length"))
+    sharded = rows.withColumn("shard", shard)
+    sizes = dict(sharded.groupBy("shard").count().collect())
+    starts = offsets_of([sizes.get(number, 0) for number in range(first_shards[-1])])
+    within = F.row_number().over(Window.partitionBy("shard").orderBy("order")) - 1
+    return sharded.withColumn("number", entry(starts, "shard") - entry(starts[first_shards], "length") + within)
 
 
 def _places(plan: dict[Pattern, int]) -> pa.Table:
