@@ -75,7 +75,7 @@ def _repeats(documents: DataFrame, min_length: int, block_bytes: int) -> DataFra
         .select(*_PLACE, F.substring("content", F.col("offset") + 1, step + min_length - 1).alias("content"))
     )
     # Once anchors are whole windows, a home this narrow has too few distinct windows to fill more
-    # than a quarter of a block. Each further round then at least halves the bytes that go on.
+    # than a quarter of a block. Each further pass then at least halves the bytes that go on.
     home_width = block_bytes // (4 * min_length)
 
     def search(block: pa.Table) -> pa.Table:
@@ -103,7 +103,7 @@ def _shared_passages(passages: DataFrame, min_length: int, anchor_length: int, h
     neighbourhood = F.xxhash64(*KEY, F.floor((F.col("offset") + F.col("first")) / home_width))
     homes = runs.groupBy("anchor").agg(F.min(neighbourhood).alias("home"), F.count("*").alias("n"))
     routes = settled(
-        runs.join(homes.where(F.col("n") > 1), "anchor")
+        runs.join(settled(homes.where(F.col("n") > 1).drop("n")), "anchor")
         .groupBy(*_PLACE)
         .agg(F.collect_list(F.struct("first", "stop", "home")).alias("routes"))
     )
@@ -118,7 +118,7 @@ def _into_blocks(shared: DataFrame, block_bytes: int) -> DataFrame:
     n_blocks = (shared.agg(size).first()[0] or 0) // block_bytes + 1
     crowded = shared.groupBy("home").agg(F.ceil(size / block_bytes).alias("parts")).where(F.col("parts") > 1)
     part = F.pmod(F.xxhash64(*_PLACE), F.coalesce("parts", F.lit(1)))
-    return shared.join(crowded, "home", "left").select(
+    return shared.join(settled(crowded), "home", "left").select(
         *_PLACE,
         "content",
         F.col("parts").isNotNull().alias("is_split"),
