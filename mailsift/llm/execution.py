@@ -1,12 +1,12 @@
 """Running vectorized Python over documents in bounded memory, and keeping intermediate results."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
 from mailsift.llm.documents import column_named, whole_text
 from mailsift.operators.frames import require_columns
@@ -18,12 +18,19 @@ CHUNK_BYTES = 2 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def chunks(batch: pa.RecordBatch, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of at most `limit` bytes. A larger row is a slice of its own."""
+def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most `limit` bytes. A larger row is a slice of its own."""
+    for batch in batches:
+        yield from _halved(batch, limit)
+        # Workers outlive their tasks, and Arrow's allocator would hold on to the most that any of them needed.
+        pa.default_memory_pool().release_unused()
+
+
+def _halved(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > limit:
         half = batch.num_rows // 2
-        yield from chunks(batch.slice(0, half), limit)
-        yield from chunks(batch.slice(half), limit)
+        yield from _halved(batch.slice(0, half), limit)
+        yield from _halved(batch.slice(half), limit)
     elif batch.num_rows:
         yield batch
 
@@ -36,9 +43,8 @@ def map_chunks(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch, chunk_bytes):
-                yield pa.RecordBatch.from_pydict(compute(chunk), arrow_schema)
+        for chunk in chunks(batches, chunk_bytes):
+            yield pa.RecordBatch.from_pydict(compute(chunk), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
@@ -57,15 +63,32 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict], fields: str,
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch):
-                result = pa.RecordBatch.from_pydict(compute(chunk["text"]), arrow_schema)
-                yield pa.record_batch(chunk.columns[1:] + result.columns, [*kept, *arrow_schema.names])
+        for chunk in chunks(batches):
+            result = pa.RecordBatch.from_pydict(compute(chunk["text"]), arrow_schema)
+            yield pa.record_batch(chunk.columns[1:] + result.columns, [*kept, *arrow_schema.names])
 
     schema = StructType([StructField(slot, rows.schema[slot].dataType) for slot in kept] + added.fields)
     return rows.mapInArrow(run, schema).toDF(*kept.values(), *added.names)
 
 
+def column_function(compute: Callable[..., Sequence], data_type: str) -> Callable[..., Column]:
+    """A function of columns that calls `compute` on chunks of them. The rest of a row stays out of Python."""
+    spark_type = DataType.fromDDL(data_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), names=[str(place) for place in range(len(columns))])
+        results = (pa.array(compute(*chunk.columns), arrow_type) for chunk in chunks([batch]))
+        return pa.concat_arrays([pa.array([], arrow_type), *results])
+
+    return F.arrow_udf(run, spark_type)
+
+
+def of_text(compute: Callable[[pa.Array], Sequence], data_type: str) -> Column:
+    """What `compute` makes of each `text`. It is marked so that the optimizer does not copy it into filters."""
+    return column_function(compute, data_type).asNondeterministic()(F.make_valid_utf8(whole_text()))
+
+
 def per_worker[D, T](spark: SparkSession, data: D, build: Callable[[D], T]) -> Callable[[], T]:
     """Broadcast `data` and return a getter, for use in tasks, of what `build` makes of it.
 

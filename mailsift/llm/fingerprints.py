@@ -18,8 +18,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+
+from mailsift.llm.execution import column_function
 
 _LEVEL = "struct<digests: array<binary>, sizes: array<int>>"
 _RANGES = "array<struct<start: int, end: int>>"
@@ -55,13 +55,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 def merkle_tree(text: Column) -> Column:
     """The `TREE` of a text. The size of a branch counts its children, and that of a sentence its code points."""
-    schema = StructType.fromDDL(TREE)
-    arrow_type = to_arrow_type(schema)
-
-    def build(texts: pa.Array) -> pa.Array:
-        return pa.array([_build(text.as_py() or "") for text in texts], arrow_type)
-
-    return F.arrow_udf(build, schema)(F.make_valid_utf8(text.cast("string")))
+    build = column_function(lambda texts: [_build(one or "") for one in texts.to_pylist()], TREE)
+    return build(F.make_valid_utf8(text.cast("string")))
 
 
 def compare_trees(before: Column, after: Column) -> Column:
@@ -71,13 +66,8 @@ def compare_trees(before: Column, after: Column) -> Column:
     reverse; what only moved is in neither. `likeness` is the share of both texts that lies in common
     branches, line feeds not counted, and 1 for equal texts.
     """
-    schema = StructType.fromDDL(COMPARISON)
-    arrow_type = to_arrow_type(schema)
-
-    def compare(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array(list(map(_compare, _read(first), _read(second))), arrow_type)
-
-    return F.arrow_udf(compare, schema)(before, after)
+    compare = column_function(lambda old, new: list(map(_compare, _read(old), _read(new))), COMPARISON)
+    return compare(before, after)
 
 
 def _digest(level: bytes, content: bytes) -> bytes:

@@ -47,7 +47,7 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for chunk in (chunk for batch in batches for chunk in chunks(batch)):
+        for chunk in chunks(batches):
             pending.append(pa.table(list(np.unique(events(chunk["text"])[0], return_counts=True)), ["event", "n"]))
             if sum(map(len, pending)) > _COUNTED_AT_ONCE:
                 yield from _added_up(pending)
