@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm.execution import map_texts, per_worker
+from mailsift.llm.execution import map_texts, of_text, per_worker
 from mailsift.llm.spans import cut_out, merge_spans
 from mailsift.llm.vocabularies import read_vocabulary
 
@@ -84,12 +84,11 @@ def redact_secrets(
     """
     scanner = _scanner(docs.sparkSession, vocabulary_path, max_chars_per_token)
 
-    def redact(texts: pa.Array) -> dict:
+    def redact(texts: pa.Array) -> list[str | None]:
         spans = (merge_spans(finding[1:] for finding in found) for found in scanner().scan(texts))
-        redacted = [cut_out(text.as_py(), cut, PLACEHOLDER) if cut else None for text, cut in zip(texts, spans)]
-        return {"redacted": redacted}
+        return [cut_out(text.as_py(), cut, PLACEHOLDER) if cut else None for text, cut in zip(texts, spans)]
 
-    rows = map_texts(docs.select("text", F.struct("*").alias("row")), redact, "redacted string", ["row"])
+    rows = docs.select(F.struct("*").alias("row"), of_text(redact, "string").alias("redacted"))
     row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
     if length_column in docs.columns:
         row = row.withField(length_column, F.coalesce(F.length("redacted"), F.col("row")[length_column]))

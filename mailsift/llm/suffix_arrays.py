@@ -24,7 +24,7 @@ def longest_previous_factors(data: np.ndarray, is_start: np.ndarray, depth: int)
 def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions that `depth` bytes follow, sorted by those bytes, and a rank for each that equal ones share.
 
-    This is prefix doubling, which joins more than two ranks in a round when they fit into one key.
+    This is prefix doubling, which joins more than two ranks in a step when they fit into one key.
     """
     position_bits = len(data).bit_length()
     ranks, width = data.astype(np.int64), 1

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm.documents import whole_text
-from mailsift.llm.execution import map_chunks, map_texts, per_worker, settled
+from mailsift.llm.execution import map_chunks, map_texts, of_text, per_worker, settled
 from mailsift.llm.toxicity_features import STEM_LENGTHS, STEM_MARK, dense_features, distinct_words
 from mailsift.operators.frames import one_per_key, require_columns
 
@@ -95,12 +95,8 @@ class ToxicityModel:
         if self.trees is None:
             return rows.withColumn("score", F.lit(self.base_rate))
         features = _reader(rows.sparkSession, self.lexicon)
-
-        def describe(texts: pa.Array) -> dict:
-            return {"features": features(texts, np.full(len(texts), _FOLDS))}
-
-        described = map_texts(rows, describe, "features array<double>", ["row"])
-        raw = _with_raw_score(described.withColumn("features", array_to_vector("features")), self.trees)
+        described = of_text(lambda texts: features(texts, np.full(len(texts), _FOLDS)), "array<double>")
+        raw = _with_raw_score(rows.select("row", array_to_vector(described).alias("features")), self.trees)
         score = (1 - _RAW_SHARE) * F.col("calibrated") + _RAW_SHARE * F.col("raw")
         return self.calibration.transform(raw).withColumn("score", score)
 

@@ -12,8 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 48
+WORD_CACHE_BYTES = 16 << 20
 
 
 class Words(NamedTuple):
@@ -87,24 +86,24 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordwiseEncoder:
-    """Tokenizes texts word by word and remembers the ids of the words it has seen.
+    """Tokenizes texts word by word and remembers the ids of the words it has seen last.
 
     Here a word takes the white space before it along. That is exact for tokenizers that never join
     white space to the word before it. `encode_words` gives, for each UTF-8 word, its token ids as
     little-endian unsigned 32-bit numbers.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], capacity: int = CACHED_WORDS):
-        self._encode_words, self._capacity = encode_words, capacity
-        self._cache: dict[bytes, bytes] = {}
+    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], cache_bytes: int = WORD_CACHE_BYTES):
+        self._encode_words, self._cache_bytes = encode_words, cache_bytes
+        # Most recently used first. As columns, the entries take a fifth of the memory that a dict would.
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and their offsets."""
         data, offsets = flat_bytes(texts)
         starts = self._word_starts(data, offsets)
         distinct, codes = _distinct_slices(data, starts)
-        packed = pa.array(self._look_up(distinct.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, word_offsets = flat_bytes(packed.take(codes))
+        ids, word_offsets = flat_bytes(self._look_up(distinct).cast(pa.large_binary()).take(codes))
         return ids.view("<u4"), word_offsets[np.searchsorted(starts, offsets)] // 4
 
     @staticmethod
@@ -118,16 +117,16 @@ class WordwiseEncoder:
         starts[offsets] = True
         return np.flatnonzero(starts[:-1])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        cache = self._cache
-        if len(cache) > self._capacity:
-            # Frequent words are met first, so the latest entries are the ones to forget.
-            for _ in range(len(cache) - self._capacity * 3 // 4):
-                cache.popitem()
-        packed = list(map(cache.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing]), strict=True):
-            packed[place] = ids
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
-                cache[words[place]] = ids
-        return packed
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        encoded = pa.array(self._encode_words(words.take(new).to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), encoded]).take(np.argsort(np.append(known, new)))
+
+        self._words = pa.concat_arrays([words, self._words.filter(places.is_null())])
+        self._ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())])
+        while self._words.nbytes + self._ids.nbytes > self._cache_bytes:
+            self._words, self._ids = (column[: len(column) * 15 // 16] for column in (self._words, self._ids))
+        return ids

@@ -78,7 +78,7 @@ def test_backtracking_equals_merging_for_any_scores(seed):
 
 
 def test_a_full_word_cache_forgets_without_changing_results():
-    encoder = WordwiseEncoder(lambda words: [np.array(list(word), "<u4").tobytes() for word in words], capacity=8)
+    encoder = WordwiseEncoder(lambda words: [np.array(list(word), "<u4").tobytes() for word in words], 200)
     for start in range(0, 200, 10):
         text = " ".join(map(str, range(start, start + 30)))
         assert bytes(encoder.encode(pa.array([text]))[0].tolist()) == text.encode()
