@@ -8,8 +8,10 @@
    with many members deals them into parts, and every two parts are a tile of bounded size.
 4. A tile reports counts of links and a spanning forest, not its pairs. The forests are then joined.
 
-Counting the links of a large group takes all its tiles. Dropping near copies does not: neighbouring
-parts suffice to find the group's main class, and only the members outside it are compared with all.
+All tiles of a crowded leader would be quadratic work, so its main body is settled first, in linear time,
+and only the members outside it are compared with all. To drop near copies, the main body is the class
+that neighbouring parts show. To count links, it is a clique: the Jaccard distance obeys the triangle
+inequality, so members within half the allowed distance of one centre are all linked to each other.
 """
 
 from functools import partial
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from mailsift.llm.components import connected_components
 from mailsift.llm.documents import KEY, key_columns, keyed
 from mailsift.llm.execution import map_chunks, map_texts, settled
-from mailsift.llm.minhash import Banding, band_hashes, choose_banding, overlaps, shingle_sets
+from mailsift.llm.minhash import Banding, band_hashes, choose_banding, jaccard, majority, overlaps, shingle_sets
 from mailsift.llm.words import offsets_of
 from mailsift.operators.frames import no_rows, one_per_key
 
@@ -52,7 +54,7 @@ def find_near_copies(
 
     Words are runs without ASCII white space, with A-Z in lower case. No link is false. A pair exactly at
     the threshold is found with the probability `recall`, and a more similar one more surely still.
-    `part_shingles` sizes the tiles and has no effect on the result.
+    `part_shingles` sizes the tiles; no choice of it loses a link that the bands find.
 
     Per input row: `doc_id`; `class_id`, the smallest id that links lead to, directly or not; `n_links`,
     how many other documents it is linked to, copies included; and `kept`, true for its class's first
@@ -62,7 +64,8 @@ def find_near_copies(
     rows give no rows. Long texts are compared whole.
     """
     join = _Join(docs, threshold, shingle_words, recall, part_shingles)
-    links = join.verify_all()
+    cliques = join.cliques()
+    links = cliques.unionByName(join.verify_all(cliques.select("node", "root")))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = join.classes(connected_components(links.select("node", "root"))).join(counts, "node", "left")
     n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
@@ -95,7 +98,7 @@ class _Join:
     def __init__(self, docs: DataFrame, threshold: float, shingle_words: int, recall: float, part_shingles: int):
         banding = choose_banding(threshold, recall, MAX_HASHES)
         self._documents, self._part_shingles = keyed(docs), part_shingles
-        self._verify_tiles = partial(_verify, threshold=threshold, shingle_words=shingle_words)
+        self._threshold, self._shingle_words = threshold, shingle_words
 
         sign = partial(_sign, shingle_words=shingle_words, banding=banding)
         fields = "digest binary, size int, bands array<bigint>"
@@ -115,35 +118,47 @@ class _Join:
             F.least(F.col("size") + _MEMBER_WEIGHT, F.lit(part_shingles)).alias("weight"),
             F.explode(F.array_distinct(F.array_remove("leaders", _NO_LEADER))).alias("leader"),
         )
-        parts = settled(members.groupBy("leader").agg(self._parts_for(F.sum("weight")).alias("parts")))
-        self._members = members.join(parts, "leader")
-
-    def verify_all(self) -> DataFrame:
-        """The links between any two parts of a leader."""
-        parts = F.col("parts")
-        return self._verify(self._members, _dealt(parts), F.lit(0), parts - 1)
+        loads = settled(members.groupBy("leader").agg(F.sum("weight").alias("load")))
+        self._members = members.join(loads.withColumn("parts", self._parts_for(F.col("load"))), "leader")
+
+    def cliques(self) -> DataFrame:
+        """The links among the members that lie close to the centre of a crowded leader, without pairing any.
+
+        Any set would do as a centre, since each member is measured against it in full; the majority of one
+        part is a good one. A node tries only its largest leader, so no two cliques share a node.
+        """
+        crowded = self._members.where(_is_crowded())
+        if crowded.isEmpty():
+            return no_rows(crowded.sparkSession, _LINK_FIELDS)
+        homes = one_per_key(crowded.withColumn("rank", F.struct("load", "leader")), ["node"], greatest="rank")
+        homes = settled(self._with_texts(homes).select("leader", "parts", "node", "copies", "text"))
+        voters = homes.where(_dealt(F.col("parts")) == 0).groupBy("leader").agg(F.collect_list("text").alias("texts"))
+        elect = partial(_centres, shingle_words=self._shingle_words)
+        centres = settled(map_chunks(voters, elect, "leader bigint, centre binary"))
+
+        measure = partial(_close_members, threshold=self._threshold, shingle_words=self._shingle_words)
+        close = settled(map_chunks(homes.join(centres, "leader"), measure, "leader bigint, node bigint, copies bigint"))
+        totals = settled(close.groupBy("leader").agg(F.min("node").alias("root"), F.sum("copies").alias("total")))
+        n_links = (F.col("total") - F.col("copies")).alias("n_links")
+        return settled(close.join(totals, "leader").select("node", "root", n_links))
+
+    def verify_all(self, roots: DataFrame) -> DataFrame:
+        """All links but those between nodes with the same root."""
+        members, parts = _with_roots(self._members.where(~_is_crowded()), roots), F.col("parts")
+        placed = _placed(members, _dealt(parts), F.lit(0), parts - 1)
+        return self._verify(placed.unionByName(self._place_crowded(roots, self._crowds_with_outsiders(roots))))
 
     def verify_neighbours(self) -> DataFrame:
-        """The links within each part and to the next. For a leader with up to two parts, those are all."""
-        part, last = F.col("part"), F.col("parts") - 1
-        return self._verify(self._members, _dealt(last + 1), F.greatest(part - 1, F.lit(0)), F.least(part + 1, last))
+        """The links within each part and to the next. For a leader that is not crowded, those are all."""
+        members, part, last = self._members.withColumn("root", F.col("node")), F.col("part"), F.col("parts") - 1
+        return self._verify(_placed(members, _dealt(last + 1), F.greatest(part - 1, F.lit(0)), F.least(part + 1, last)))
 
     def verify_outsiders(self, roots: DataFrame) -> DataFrame:
-        """Under leaders with more parts, all links of the members outside the largest class known so far."""
-        crowded = _with_roots(self._members.where(F.col("parts") > 2), roots)
-        classes = crowded.groupBy("leader", "root").agg(F.sum("weight").alias("weight"))
-        sizes = classes.groupBy("leader").agg(
-            F.max_by("root", "weight").alias("largest"),
-            self._parts_for(F.max("weight")).alias("inner"),
-            self._parts_for(F.sum("weight") - F.max("weight")).alias("outer"),
-        )
-        inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
-        part = F.when(is_inside, outer + _dealt(inner)).otherwise(_dealt(outer))
-        n_met = F.when(is_inside, outer).otherwise(outer + inner)
-        with_outsiders = settled(sizes.where(outer > 0))
-        if with_outsiders.isEmpty():
+        """Under crowded leaders, all links between nodes with different roots."""
+        crowds = self._crowds_with_outsiders(roots)
+        if crowds.isEmpty():
             return no_rows(roots.sparkSession, _LINK_FIELDS)
-        return self._verify(crowded.join(with_outsiders, "leader"), part, F.lit(0), n_met - 1)
+        return self._verify(self._place_crowded(roots, crowds))
 
     def classes(self, roots: DataFrame) -> DataFrame:
         """Every node with the `first` document of its class."""
@@ -153,17 +168,36 @@ class _Join:
     def _parts_for(self, weight: Column) -> Column:
         return F.ceil(weight / self._part_shingles)
 
-    def _verify(self, members: DataFrame, part: Column, first_met: Column, last_met: Column) -> DataFrame:
-        """Send each member's text to the tiles in which its `part` meets the given ones, and verify the tiles."""
-        placed = (
-            members.withColumn("part", part)
-            .join(self._documents.select(*KEY, F.make_valid_utf8("text").alias("text")), list(KEY))
-            .withColumn("met", F.explode(F.sequence(first_met, last_met)))
+    def _with_texts(self, members: DataFrame) -> DataFrame:
+        return members.join(self._documents.select(*KEY, F.make_valid_utf8("text").alias("text")), list(KEY))
+
+    def _crowds_with_outsiders(self, roots: DataFrame) -> DataFrame:
+        """Crowded leaders with several roots: the `largest`, its `inner` parts, and the `outer` parts of the rest."""
+        crowded = _with_roots(self._members.where(_is_crowded()), roots)
+        classes = crowded.groupBy("leader", "root").agg(F.sum("weight").alias("weight"))
+        sizes = classes.groupBy("leader").agg(
+            F.max_by("root", "weight").alias("largest"),
+            self._parts_for(F.max("weight")).alias("inner"),
+            self._parts_for(F.sum("weight") - F.max("weight")).alias("outer"),
         )
+        return settled(sizes.where(F.col("outer") > 0))
+
+    def _place_crowded(self, roots: DataFrame, crowds: DataFrame) -> DataFrame:
+        """Let the outer parts of the `crowds` meet all parts, and the inner ones only the outer."""
+        inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
+        part = F.when(is_inside, outer + _dealt(inner)).otherwise(_dealt(outer))
+        n_met = F.when(is_inside, outer).otherwise(outer + inner)
+        crowded = _with_roots(self._members.where(_is_crowded()), roots)
+        return _placed(crowded.join(crowds, "leader"), part, F.lit(0), n_met - 1)
+
+    def _verify(self, placed: DataFrame) -> DataFrame:
+        """Send each member's text to the tiles in which its part meets others, and verify the tiles."""
+        sent = self._with_texts(placed).withColumn("met", F.explode(F.sequence("first_met", "last_met")))
         tile = ["leader", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")]
-        member = F.struct("node", "part", "copies", "leaders", "text")
-        tiles = placed.groupBy(*tile).agg(F.collect_list(member).alias("members"))
-        return settled(map_chunks(tiles, self._verify_tiles, _LINK_FIELDS))
+        member = F.struct("node", "root", "part", "copies", "leaders", "text")
+        tiles = sent.groupBy(*tile).agg(F.collect_list(member).alias("members"))
+        verify = partial(_verify, threshold=self._threshold, shingle_words=self._shingle_words)
+        return settled(map_chunks(tiles, verify, _LINK_FIELDS))
 
 
 def _document() -> Column:
@@ -174,6 +208,16 @@ def _dealt(parts: Column) -> Column:
     return F.pmod(F.xxhash64("node"), parts)
 
 
+def _is_crowded() -> Column:
+    return F.col("parts") > 2
+
+
+def _placed(members: DataFrame, part: Column, first_met: Column, last_met: Column) -> DataFrame:
+    """Each member with its `part` and the range of parts that this one meets."""
+    met = first_met.alias("first_met"), last_met.alias("last_met")
+    return members.withColumn("part", part).select(*KEY, "leader", "node", "root", "copies", "leaders", "part", *met)
+
+
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
@@ -200,10 +244,26 @@ def _members(nodes: DataFrame, banding: Banding) -> DataFrame:
     return settled(nodes.join(led, "node").select("node", "document.*", "copies", "size", leaders.alias("leaders")))
 
 
+def _centres(voters: pa.RecordBatch, shingle_words: int) -> dict:
+    centres = (majority(shingle_sets(texts.values, shingle_words)) for texts in voters["texts"])
+    return {"leader": voters["leader"], "centre": [centre.tobytes() for centre in centres]}
+
+
+def _close_members(members: pa.RecordBatch, threshold: float, shingle_words: int) -> dict:
+    """The members whose distance from their centre is less than half of what a link may span."""
+    sets = shingle_sets(members["text"], shingle_words)
+    centres = (np.frombuffer(centre, np.uint64) for centre in members["centre"].to_pylist())
+    is_close = pa.array([jaccard(own, centre) > (1 + threshold) / 2 for own, centre in zip(sets, centres)])
+    return {name: members[name].filter(is_close) for name in ("leader", "node", "copies")}
+
+
 def _verify(tiles: pa.RecordBatch, threshold: float, shingle_words: int) -> dict:
-    """Per tile and linked node: the smallest node that it reaches there, and how many documents it is linked to."""
+    """Per tile and linked node: the smallest node that it reaches there, and how many documents it is linked to.
+
+    Pairs with the same root are settled already and are left out.
+    """
     members = tiles["members"].flatten()
-    node, part, copies = (members.field(name).to_numpy() for name in ("node", "part", "copies"))
+    node, root, part, copies = (members.field(name).to_numpy() for name in ("node", "root", "part", "copies"))
     leaders = members.field("leaders").flatten().to_numpy().reshape(len(members), -1)
     sets = shingle_sets(members.field("text"), shingle_words)
     offsets = offsets_of(pc.list_value_length(tiles["members"]).to_numpy())
@@ -213,6 +273,7 @@ def _verify(tiles: pa.RecordBatch, threshold: float, shingle_words: int) -> dict
         rows = start + np.unique(node[start:end], return_index=True)[1]
         left, right = rows[part[rows] == tile["low"]], rows[part[rows] == tile["high"]]
         is_candidate = _first_shared_leaders(leaders[left], leaders[right]) == tile["leader"]
+        is_candidate &= np.not_equal.outer(root[left], root[right])
         if tile["low"] == tile["high"]:
             is_candidate = np.triu(is_candidate, 1)
         if is_candidate.any():

@@ -66,6 +66,18 @@ def band_hashes(sets: list[np.ndarray], banding: Banding) -> np.ndarray:
     return np.stack(bands, axis=1).view(np.int64)
 
 
+def jaccard(first: np.ndarray, second: np.ndarray) -> float:
+    """The exact similarity of two sets that are not both empty."""
+    common = len(np.intersect1d(first, second, assume_unique=True))
+    return common / (len(first) + len(second) - common)
+
+
+def majority(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that more than half of the sets hold."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray], columns_at_once: int = 4096) -> np.ndarray:
     """The exact size of the intersection of every left set with every right set."""
     sets = left + right
