@@ -15,19 +15,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.bloom import CELLS_PER_KEY, MAX_FILTER_BYTES, PAGE_CELLS, BloomFilter, pages_for
 from mailsift.llm.documents import whole_text
 from mailsift.operators.frames import one_per_key, require_columns
 from mailsift.sources.workspace import checkpointed
 
-MAX_FILTER_BYTES = 256 << 20
-
-_CELLS_PER_DIGEST = 3
 # Empty cells cost the counting filter nothing, so it has enough that few are hit twice by chance.
 _COUNTERS_PER_ROW = 256
-# Even if every other row is a copy, this many bits send only one unique row in 200 through the shuffle.
-_BITS_PER_ROW = 8
-# A page of the filter is one of Spark's bitmaps, and all cells of a digest lie in one page.
-_PAGE_CELLS = 32_768
 
 
 def fold_ascii_case(text: Column) -> Column:
@@ -75,29 +69,21 @@ def _digest(normalize: Callable[[Column], Column]) -> Column:
 def _split(rows: DataFrame, digests: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose digest surely occurs once among `digests`, and those whose digest may repeat."""
     n_rows = digests.count()
-    n_bitmaps = max(1, min(n_rows * _BITS_PER_ROW, 8 * max_filter_bytes) // _PAGE_CELLS)
-    n_pages = n_bitmaps * (1 + n_rows * _COUNTERS_PER_ROW // (n_bitmaps * _PAGE_CELLS))
+    n_bitmaps = pages_for(n_rows, max_filter_bytes)
+    n_pages = n_bitmaps * (1 + n_rows * _COUNTERS_PER_ROW // (n_bitmaps * PAGE_CELLS))
     page = _digest_number(0) % n_pages
-    cells = [_digest_number(part + 1) % _PAGE_CELLS for part in range(_CELLS_PER_DIGEST)]
+    cells = [_digest_number(part + 1) % PAGE_CELLS for part in range(CELLS_PER_KEY)]
 
-    hit_twice = checkpointed(
+    hit_twice = (
         digests.select(page.alias("page"), F.explode(F.array_distinct(F.array(*cells))).alias("cell"))
         .groupBy("page", "cell")
         .count()
         .where(F.col("count") > 1)
-        .groupBy((F.col("page") % n_bitmaps).alias("page"))
-        .agg(F.bitmap_construct_agg("cell").alias("bitmap"))
     )
-    probed = rows.withColumn("page", page % n_bitmaps).join(F.broadcast(hit_twice), "page", "left")
-    may_repeat = sum(_bit(F.col("bitmap"), cell) for cell in cells).eqNullSafe(len(cells))
-    return probed.where(~may_repeat).select(*rows.columns), probed.where(may_repeat).select(*rows.columns)
+    repeats = BloomFilter.of_cells(hit_twice.withColumn("page", F.col("page") % n_bitmaps), page % n_bitmaps, cells)
+    return repeats.ruled_out(rows), repeats.passed(rows)
 
 
 def _digest_number(part: int) -> Column:
     """One of the five 48-bit numbers that the digest starts with."""
     return F.conv(F.substring("text_sha256", 12 * part + 1, 12), 16, 10).cast("bigint")
-
-
-def _bit(bitmap: Column, cell: Column) -> Column:
-    byte = F.substring(bitmap, (F.shiftright(cell, 3) + 1).cast("int"), 1)
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (cell % 8).cast("int"))

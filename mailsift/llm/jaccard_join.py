@@ -3,7 +3,7 @@
 1. Documents with the same set of shingles become one node, so copies are never paired.
 2. Nodes are shuffled on their band hashes. Each bucket of two or more is named by its leader, its
    smallest node. Near copies meet in many buckets but under few leaders, and a text travels once per
-   leader instead of once per band.
+   leader instead of once per band. A Bloom filter keeps the texts that share no bucket out of the shuffle.
 3. A pair is verified, on its full sets, under the leader of the first band that it shares. A leader
    with many members deals them into parts, and every two parts are a tile of bounded size.
 4. A tile reports counts of links and a spanning forest, not its pairs. The forests are then joined.
@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.bloom import BloomFilter
 from mailsift.llm.components import connected_components
 from mailsift.llm.documents import KEY, key_columns, keyed
 from mailsift.llm.execution import map_chunks, map_texts, settled
@@ -87,9 +88,11 @@ def drop_near_copies(
     further_links = join.verify_outsiders(roots).select("node", "root")
     if not further_links.isEmpty():
         roots = connected_components(roots.union(further_links))
-    kept = join.classes(roots).where(F.col("document") == F.col("first")).select("document.*")
+    kept = settled(join.classes(roots).where(F.col("document") == F.col("first")).select("document.*").select(*KEY))
+    surplus = BloomFilter.of_keys(settled(join.signed.select(*KEY).exceptAll(kept)))
     rows = docs.select(F.struct("*").alias("row"), *key_columns())
-    return one_per_key(rows.join(kept, list(KEY), "left_semi"), KEY).select("row.*")
+    survivors = one_per_key(surplus.passed(rows).join(kept, list(KEY), "left_semi"), KEY)
+    return surplus.ruled_out(rows).unionByName(survivors).select("row.*")
 
 
 class _Join:
@@ -97,12 +100,12 @@ class _Join:
 
     def __init__(self, docs: DataFrame, threshold: float, shingle_words: int, recall: float, part_shingles: int):
         banding = choose_banding(threshold, recall, MAX_HASHES)
-        self._documents, self._part_shingles = keyed(docs), part_shingles
-        self._threshold, self._shingle_words = threshold, shingle_words
+        self._threshold, self._shingle_words, self._part_shingles = threshold, shingle_words, part_shingles
+        documents = keyed(docs)
 
         sign = partial(_sign, shingle_words=shingle_words, banding=banding)
         fields = "digest binary, size int, bands array<bigint>"
-        self.signed = settled(map_texts(self._documents, sign, fields, ["doc_id", *KEY]))
+        self.signed = settled(map_texts(documents, sign, fields, ["doc_id", *KEY]))
         self._nodes = settled(
             self.signed.dropDuplicates(KEY)
             .groupBy("digest")
@@ -113,7 +116,9 @@ class _Join:
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = _members(self._nodes, banding).select(
+        candidates = _members(self._nodes, banding)
+        self._texts = BloomFilter.of_keys(candidates.select(*KEY)).passed(documents)
+        members = candidates.select(
             "*",
             F.least(F.col("size") + _MEMBER_WEIGHT, F.lit(part_shingles)).alias("weight"),
             F.explode(F.array_distinct(F.array_remove("leaders", _NO_LEADER))).alias("leader"),
@@ -169,7 +174,7 @@ class _Join:
         return F.ceil(weight / self._part_shingles)
 
     def _with_texts(self, members: DataFrame) -> DataFrame:
-        return members.join(self._documents.select(*KEY, F.make_valid_utf8("text").alias("text")), list(KEY))
+        return members.join(self._texts.select(*KEY, F.make_valid_utf8("text").alias("text")), list(KEY))
 
     def _crowds_with_outsiders(self, roots: DataFrame) -> DataFrame:
         """Crowded leaders with several roots: the `largest`, its `inner` parts, and the `outer` parts of the rest."""
