@@ -1,5 +1,7 @@
 """Running vectorized Python over documents in bounded memory, and keeping intermediate results."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -15,15 +17,28 @@ from mailsift.sources.workspace import checkpointed
 # Working arrays take some tens of bytes per byte of text, so a chunk must be far smaller than Spark's batches.
 CHUNK_BYTES = 2 << 20
 
+_RELEASE_BYTES = 1 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in slices of at most `limit` bytes. A larger row is a slice of its own."""
+    unreleased = 0
     for batch in batches:
-        yield from _halved(batch, limit)
-        # Workers outlive their tasks, and Arrow's allocator would hold on to the most that any of them needed.
-        pa.default_memory_pool().release_unused()
+        for chunk in _halved(batch, limit):
+            yield chunk
+            unreleased += chunk.nbytes
+            if unreleased >= _RELEASE_BYTES:
+                _release_memory()
+                unreleased = 0
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and both allocators would keep the most ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def _halved(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
