@@ -5,7 +5,7 @@ it several times, so it is stored first, once: a corpus that has been through `s
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -69,7 +69,7 @@ class TextClassifier:
         that is cut off leaves the version before it in force.
         """
         voters = [vars(voter) | {"coefficients": list(voter.coefficients)} for voter in self.ensemble.voters]
-        model = vars(self.vocabulary) | {"labels": self.ensemble.labels, "voters": voters}
+        model = asdict(self.vocabulary) | {"labels": self.ensemble.labels, "voters": voters}
         versions = _saved_versions(spark, path)
         version = max(versions.batches(), default=-1) + 1
         versions.write(spark.createDataFrame(pa.Table.from_pylist([model], _MODEL_SCHEMA)), version)

@@ -1,6 +1,7 @@
 """TF-IDF features over `clean_body`: sublinear counts, smoothed idf, unit-length vectors."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
@@ -84,7 +85,7 @@ class Vocabulary:
 
     def count_known(self, documents: DataFrame) -> DataFrame:
         """Add `n_terms`, known or not, and for the known ones ascending `term_idxs` and their `counts`."""
-        counted = self._counter(documents).transform(documents.withColumn("_terms", terms(F.col("clean_body"))))
+        counted = self._counter.transform(documents.withColumn("_terms", terms(F.col("clean_body"))))
         vector = F.unwrap_udt("_vector")
         return counted.withColumns(
             {"n_terms": F.size("_terms"), "term_idxs": vector["indices"], "counts": vector["values"]}
@@ -96,12 +97,10 @@ class Vocabulary:
         raw = F.zip_with("term_idxs", "counts", lambda term_idx, count: (1 + F.log(count)) * idf[term_idx])
         return self.count_known(documents).withColumn("weights", unit_length(raw)).drop("n_terms", "counts")
 
-    def _counter(self, documents: DataFrame) -> CountVectorizerModel:
-        # CountVectorizerModel.from_vocabulary takes seconds, as it sends the terms to the JVM one by one.
-        jvm = documents.sparkSession._jvm
-        term_array = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(self.terms))
-        model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(term_array))
-        return model.setInputCol("_terms").setOutputCol("_vector")
+    @cached_property
+    def _counter(self) -> CountVectorizerModel:
+        # Spark refuses an empty vocabulary, so that gets the empty term, which no document has.
+        return CountVectorizerModel.from_vocabulary(list(self.terms) or [""], "_terms", "_vector")
 
 
 def term_weights(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
