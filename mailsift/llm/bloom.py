@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.sources.workspace import checkpointed
+from mailsift.llm.execution import settled
 
 MAX_FILTER_BYTES = 256 << 20
 PAGE_CELLS = 32_768
@@ -37,7 +37,7 @@ class BloomFilter:
     def of_cells(cls, marked: DataFrame, page: Column, cells: Sequence[Column]) -> "BloomFilter":
         """The filter in which the rows of `marked`, each a `page` and a `cell`, are set."""
         bitmaps = marked.groupBy("page").agg(F.bitmap_construct_agg("cell").alias("bitmap"))
-        return cls(checkpointed(bitmaps), page, cells)
+        return cls(settled(bitmaps), page, cells)
 
     @classmethod
     def of_keys(cls, keys: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> "BloomFilter":
@@ -60,6 +60,14 @@ class BloomFilter:
         return probed.where(n_set.eqNullSafe(len(self.cells)) == all_set).select(*rows.columns)
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The left join on `key`, for which `rows` are read twice but only those that may have a finding are shuffled."""
+    findings = settled(findings)
+    concerned = BloomFilter.of_keys(findings.select(*key))
+    joined = concerned.passed(rows).join(findings, list(key), "left")
+    return joined.unionByName(concerned.ruled_out(rows), allowMissingColumns=True)
+
+
 def _bit(bitmap: Column, cell: Column) -> Column:
     byte = F.substring(bitmap, (F.shiftright(cell, 3) + 1).cast("int"), 1)
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (cell % 8).cast("int"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.expressions import let
+from mailsift.llm.bloom import with_findings
 from mailsift.llm.documents import KEY, keyed
 from mailsift.llm.execution import settled
 
@@ -43,7 +44,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_set(F.sequence("first_line", "last_line"))).alias("covered"))
     )
-    marked = documents.join(covered, list(KEY), "left").select(
+    marked = with_findings(documents, covered, KEY).select(
         "doc_id",
         _lines().alias("lines"),
         F.sort_array(F.array_distinct(F.coalesce("covered", F.array().cast("array<int>")))).alias("covered"),

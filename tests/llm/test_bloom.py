@@ -2,7 +2,7 @@
 
 import pytest
 
-from mailsift.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from mailsift.llm.bloom import MAX_FILTER_BYTES, BloomFilter, with_findings
 
 
 @pytest.mark.parametrize("max_filter_bytes, pages, most_others", [(MAX_FILTER_BYTES, 4, 0.06), (4096, 1, 0.65)])
@@ -21,3 +21,10 @@ def test_a_null_is_a_key_and_an_empty_filter_rules_out_everything(spark):
     rows = spark.createDataFrame([(None, "a"), (1, "b"), (1, "b")], "id bigint, other string")
     assert BloomFilter.of_keys(rows.where("id IS NULL").select("id")).passed(rows).collect() == [(None, "a")]
     assert BloomFilter.of_keys(rows.select("id").limit(0)).ruled_out(rows).collect() == rows.collect()
+
+
+def test_adding_findings_equals_a_left_join(spark):
+    rows = spark.range(6000).selectExpr("nullif(id % 5000, 7) AS id", "id AS place")
+    findings = spark.range(0, 9000, 2).selectExpr("id", "-id AS finding")
+    found, wanted = with_findings(rows, findings, ["id"]), rows.join(findings, "id", "left")
+    assert found.orderBy("place").collect() == wanted.orderBy("place").collect()
