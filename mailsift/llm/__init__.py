@@ -1,5 +1,5 @@
-"""Operators that prepare a corpus of documents for training language models.
+"""Operators that prepare documents, conversations and embeddings for training language models.
 
-Each takes a DataFrame with an integer `doc_id` and a string `text`. Other columns never affect a
-result, whatever their names. Texts are processed whole, and a null text counts as an empty one.
+Those for documents take a DataFrame with an integer `doc_id` and a string `text`. Other columns never affect
+a result, whatever their names. Texts are processed whole, and a null text counts as an empty one.
 """

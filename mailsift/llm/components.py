@@ -1,5 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
+def smallest_reached(node: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Within a task: for each row, the smallest node among the rows that the pairs connect it with."""
+    order = np.argsort(node)
+    labels = np.argsort(order)
+    while (labels[first] != labels[second]).any():
+        least = np.minimum(labels[first], labels[second])
+        for rows in (first, second):
+            np.minimum.at(labels, order[labels[rows]], least)
+        labels = labels[order[labels]]
+    return node[order[labels]]
+
+
 def _least_roots(links: DataFrame) -> DataFrame:
     return settled(links.groupBy("node").agg(F.min("root").alias("least")))
 

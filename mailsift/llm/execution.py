@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+from mailsift.functions.expressions import constant
 from mailsift.llm.documents import column_named, whole_text
 from mailsift.operators.frames import require_columns
 from mailsift.sources.workspace import checkpointed
@@ -18,7 +20,8 @@ from mailsift.sources.workspace import checkpointed
 CHUNK_BYTES = 2 << 20
 
 _RELEASE_BYTES = 1 << 20
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's increasing ids count a partition's rows in this many bits, below the partition's number.
+_ROW_BITS = 33
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -127,10 +130,22 @@ def settled(frame: DataFrame) -> DataFrame:
     An aggregate must also be settled before it is joined back on a hot key: Spark splits a skewed join
     only if no aggregation shares the join's stage.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        return checkpointed(frame.select("*"))
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+    # The setting for this holds for a whole session, and would also hit the jobs of other threads.
+    spark = frame.sparkSession
+    sql = spark._jvm.org.apache.spark.sql
+    cleanup = getattr(getattr(sql.execution, "RemoveShuffleFiles$"), "MODULE$")
+    plan = frame._jdf.queryExecution().analyzed()
+    return checkpointed(DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan, cleanup), spark))
+
+
+def numbered(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The rows, stored, with the column `name` counting them from 0 in their order, and how many they are.
+
+    Only the size of each partition is collected.
+    """
+    marked = settled(frame.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS)
+    sizes = dict(marked.groupBy(partition).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    number = constant(starts, "array<bigint>")[partition] + F.col(name) % (1 << _ROW_BITS)
+    return marked.withColumn(name, number), starts[-1]

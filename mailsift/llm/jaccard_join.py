@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.bloom import BloomFilter
-from mailsift.llm.components import connected_components
+from mailsift.llm.components import connected_components, smallest_reached
 from mailsift.llm.documents import KEY, key_columns, keyed
 from mailsift.llm.execution import map_chunks, map_texts, settled
 from mailsift.llm.minhash import Banding, band_hashes, choose_banding, jaccard, majority, overlaps, shingle_sets
@@ -287,7 +287,7 @@ def _verify(tiles: pa.RecordBatch, threshold: float, shingle_words: int) -> dict
 
     first, second = np.concatenate(pairs, axis=1)
     n_links = np.bincount(first, copies[second], len(node)) + np.bincount(second, copies[first], len(node))
-    roots, is_linked = _smallest_reached(node, first, second), n_links > 0
+    roots, is_linked = smallest_reached(node, first, second), n_links > 0
     return {"node": node[is_linked], "root": roots[is_linked], "n_links": n_links[is_linked].astype(np.int64)}
 
 
@@ -301,15 +301,3 @@ def _are_similar(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, th
     lefts, rights = [sets[row] for row in left], [sets[row] for row in right]
     common = overlaps(lefts, rights)
     return common / (np.add.outer(list(map(len, lefts)), list(map(len, rights))) - common) >= threshold
-
-
-def _smallest_reached(node: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each row, the smallest node among the rows that the pairs connect it with."""
-    order = np.argsort(node)
-    labels = np.argsort(order)
-    while (labels[first] != labels[second]).any():
-        least = np.minimum(labels[first], labels[second])
-        for rows in (first, second):
-            np.minimum.at(labels, order[labels[rows]], least)
-        labels = labels[order[labels]]
-    return node[order[labels]]

@@ -1,4 +1,4 @@
-"""Ready-made reports over the `documents` and `labels` tables of a data folder.
+"""Ready-made reports over the `documents`, `labels` and `embeddings` tables of a data folder.
 
 Where an operator's output is as large as the corpus, the report carries its digest instead, which is
 enough to compare two runs.
@@ -7,6 +7,7 @@ enough to compare two runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.functions.expressions import constant
 from mailsift.llm import piece_encoding, secret_scan, toxicity
 from mailsift.llm.documents import in_fold
 from mailsift.llm.exact_dedup import find_copies
@@ -15,12 +16,16 @@ from mailsift.llm.language_models import fit_unigrams, score_documents
 from mailsift.llm.line_dedup import remove_repeated_lines
 from mailsift.llm.packing import cut_into_pieces, pack_pieces
 from mailsift.llm.ppm import fit_ppm
+from mailsift.llm.simhash import find_components
 from mailsift.llm.substring_dedup import remove_repeated_substrings
+from mailsift.llm.whitening import Whitening, quantize
 from mailsift.sources.tables import read_table, spread
 
 # The fold that each model never learns from, and the number of folds.
 TOXICITY_HOLD_OUT = (2, 4)
 LANGUAGE_MODEL_HOLD_OUT = (1, 5)
+# The code of an embedding's entry 0.
+ZERO_POINT = 1_000_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +145,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ppm.log10_probability").alias("score"),
         (-F.col("ppm.log10_probability") / F.log10(F.lit(2.0)) / F.col("ppm.n_events")).alias("bits_per_byte"),
     )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash of four-word shingles in hex, and the smallest id that steps of four bits lead to."""
+    found = find_components(read_documents(spark, data_dir))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable embedding and each of the 32 leading components: its whitened coordinate, and how good the fit is.
+
+    `deviation` is null where it outgrows a bigint; `Whitening.transform` gives it with 38 digits.
+    """
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), zero_point=ZERO_POINT)
+    model = Whitening.fit(vectors)
+    coordinates = model.transform(vectors).select(
+        "vec_id", F.col("deviation").try_cast("bigint"), F.posexplode("whitened").alias("place", "whitened")
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        constant(model.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
