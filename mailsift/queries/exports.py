@@ -59,7 +59,7 @@ SELECT * EXCLUDE (has_labels, malformed) FROM ({_RECORDS_SQL}) WHERE NOT malform
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: its columns, and how many records were read, malformed, without a body and kept."""
-    return csv_exports.audit(_read_records(spark, data_dir))
+    return csv_exports.audit(_read_records(spark, data_dir)).drop("file_name")
 
 
 CSV_LOAD_AUDIT_SQL = f"""

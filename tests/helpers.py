@@ -65,6 +65,13 @@ def evaluate(spark: SparkSession, expression: Column, **columns: list) -> list:
     return frame(spark, **columns).select(expression.alias("value")).toArrow()["value"].to_pylist()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes the local session has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def read_csv(path: Path) -> list[dict]:
     """The records of a CSV file, or of all CSV files in a folder, as Python's own reader sees them."""
     records = []

@@ -109,7 +109,8 @@ def test_the_ensemble_run_stores_its_mail_once(spark, small_dir, tmp_path, monke
 
 def test_every_csv_record_is_classified_quarantined_or_counted(spark, tmp_path):
     texts = ['email_id,email_body\n4,a 5" disk\n\n5,too,many\n6,N/A\nx,no number\n', "email_body\nno index\n", ""]
-    frame(spark, file_id=[1, 2, 3], csv_text=texts).write.parquet(f"{tmp_path}/email_files.parquet")
+    files = frame(spark, file_id=[1, 2, 3], file_name=["a", "b", "c"], csv_text=texts)
+    files.write.parquet(f"{tmp_path}/email_files.parquet")
     default_phrases(spark).write.parquet(f"{tmp_path}/rule_phrases.parquet")
     classified = runs.classify_csv_exports(spark, str(tmp_path), f"{tmp_path}/out")
 
@@ -119,9 +120,13 @@ def test_every_csv_record_is_classified_quarantined_or_counted(spark, tmp_path):
         (1, 4, None, "no number", "unrelated"),
         (2, 1, None, "no index", "unrelated"),
     ]
-    assert sorted_rows(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [(1, 2, "wrong_field_count", "5,too,many")]
-    audit = sorted_rows(spark.read.parquet(f"{tmp_path}/out/file_audit"))
-    assert audit == [(1, 2, True, 4, 1, 1, 2), (2, 1, True, 1, 0, 0, 1), (3, 0, False, 0, 0, 0, 0)]
+    quarantine, audit = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("quarantine", "file_audit"))
+    assert sorted_rows(quarantine) == [(1, "a", 2, "wrong_field_count", "5,too,many")]
+    assert sorted_rows(audit) == [
+        (1, "a", 2, True, 4, 1, 1, 2),
+        (2, "b", 1, True, 1, 0, 0, 1),
+        (3, "c", 0, False, 0, 0, 0, 0),
+    ]
     totals = {"n_columns": "2", "n_read": "5", "n_malformed": "1", "n_dropped": "1", "n_kept": "3"}
     assert read_csv(tmp_path / "out/reports/load_counts.csv") == [totals]
 
