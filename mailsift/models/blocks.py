@@ -1,4 +1,4 @@
-"""Training rows, packed once into numpy blocks that stay cached on the executors.
+"""Training rows, packed once into numpy blocks: the only copy of the features that the executors cache.
 
 The blocks are an RDD because training sums a dense gradient over them dozens of times: that is a
 tree reduction, and it needs no new query plan per pass. Lost blocks are rebuilt from their lineage.
@@ -22,50 +22,66 @@ _GROUP_ENTRIES = 2048
 
 
 class SparseMatrix:
-    """A sparse matrix for products with many vectors at once.
+    """A sparse matrix for products with many vectors at once. It holds each entry once, and nothing else of size.
 
-    Rows of similar length are grouped and padded with zeros, which turns the product into a few
-    batched dense ones: thirty times faster in numpy than summing over row segments.
+    Rows are stored by their length. Those of equal length form dense rectangles without any padding, which
+    turns the product into a few batched dense ones: thirty times faster in numpy than summing over rows.
     """
 
-    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int):
-        order = np.argsort(rows, kind="stable")
-        columns, values = columns[order], values[order].astype(np.float32)
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
+        self.shape = n_rows, n_columns = shape
         lengths = np.bincount(rows, minlength=n_rows)
-        starts = np.cumsum(lengths) - lengths
-        waiting = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
-
-        self.n_rows = n_rows
-        self._groups = []
-        while len(waiting):
-            places = np.arange(lengths[waiting[0]])
-            group, waiting = np.split(waiting, [max(1, _GROUP_ENTRIES // len(places))])
-            filled = places < lengths[group, None]
-            entries = np.where(filled, starts[group, None] + places, 0)
-            self._groups.append((group, columns[entries], (values[entries] * filled)[:, None, :]))
+        self._rows = np.argsort(lengths, kind="stable").astype(np.min_scalar_type(n_rows))
+        self._lengths = lengths[self._rows].astype(np.min_scalar_type(n_columns))
+        # Keys of 16 bits are sorted by counting, in linear time.
+        order = np.argsort(np.argsort(self._rows).astype(self._rows.dtype).take(rows), kind="stable")
+        self._columns = columns.astype(np.min_scalar_type(n_columns), copy=False).take(order)
+        self._values = values.take(order)
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that the matrix takes."""
+        return sum(part.nbytes for part in (self._rows, self._lengths, self._columns, self._values))
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the column and the value of each entry."""
+        return np.repeat(self._rows, self._lengths), self._columns, self._values
+
+    def transposed(self) -> "SparseMatrix":
+        """Made when it is needed, which costs less than storing it and reading it back in every pass."""
+        rows, columns, values = self.entries()
+        return SparseMatrix(columns, rows, values, self.shape[::-1])
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        dense = np.ascontiguousarray(dense, dtype=np.float32)
-        product = np.zeros((self.n_rows, dense.shape[1]), dtype=np.float32)
-        for group, columns, values in self._groups:
-            product[group] = (values @ dense.take(columns, axis=0))[:, 0]
+        dense = np.ascontiguousarray(dense, dtype=self._values.dtype)
+        product, end = np.zeros((self.shape[0], dense.shape[1]), dense.dtype), 0
+        for group, length in self._groups():
+            start, end = end, end + len(group) * length
+            columns, values = self._columns[start:end].reshape(-1, length), self._values[start:end]
+            product[group] = (values.reshape(-1, 1, length) @ dense.take(columns, axis=0))[:, 0]
         return product
 
+    def _groups(self) -> Iterator[tuple[np.ndarray, int]]:
+        """The rows that have entries, in their stored order, as small groups with their common length."""
+        lengths, firsts = np.unique(self._lengths, return_index=True)
+        for length, rows in zip(lengths.tolist(), np.split(self._rows.astype(np.intp), firsts[1:])):
+            if length:
+                size = max(1, _GROUP_ENTRIES // length)
+                yield from ((rows[first : first + size], length) for first in range(0, len(rows), size))
+
 
 class Block:
     """Some thousand training rows. The features end in a column of ones, for the intercept."""
 
     COLUMNS = ("term_idxs", "weights", "label_idx", "splits", "inner_fold")
 
-    def __init__(self, batch: pa.RecordBatch, n_terms: int):
+    def __init__(self, batch: pa.RecordBatch, n_terms: int, precision: type):
         n_rows = batch.num_rows
         rows = np.concatenate([batch["term_idxs"].value_parent_indices(), np.arange(n_rows)])
         columns = np.concatenate([batch["term_idxs"].flatten(), np.full(n_rows, n_terms)])
-        values = np.concatenate([batch["weights"].flatten(), np.ones(n_rows)])
-        rows, columns = rows.astype(np.min_scalar_type(n_rows)), columns.astype(np.min_scalar_type(n_terms))
+        values = np.concatenate([batch["weights"].flatten(), np.ones(n_rows)], dtype=precision)
 
-        self.features = SparseMatrix(rows, columns, values, n_rows)
-        self.features_transposed = SparseMatrix(columns, rows, values, n_terms + 1)
+        self.features = SparseMatrix(rows, columns, values, (n_rows, n_terms + 1))
         self.label = batch["label_idx"].to_numpy()
         self.inner_fold = batch["inner_fold"].to_numpy()
         self._splits = batch["splits"].to_numpy()
@@ -76,13 +92,13 @@ class Block:
 
 
 class Blocks:
-    """A cached, distributed collection of blocks. As a context manager it frees the cache on exit."""
+    """A distributed collection of blocks. It is cached while it is used as a context manager."""
 
     def __init__(self, rdd: RDD):
-        self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._rdd = rdd
 
     @classmethod
-    def pack(cls, rows: DataFrame, n_terms: int) -> "Blocks":
+    def pack(cls, rows: DataFrame, n_terms: int, precision: type = np.float32) -> "Blocks":
         """One `Block` per Arrow batch of `rows`."""
 
         def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,10 +106,10 @@ class Blocks:
                 yield pa.record_batch({"batch": [pickle.dumps(batch)]})
 
         batches = rows.select(*Block.COLUMNS).mapInArrow(serialize, "batch binary")
-        return cls(batches.rdd.map(lambda row: Block(pickle.loads(row.batch), n_terms)))
+        return cls(batches.rdd.map(lambda row: Block(pickle.loads(row.batch), n_terms, precision)))
 
     def map(self, function: Callable) -> "Blocks":
-        """The results of `function` on each block, cached in their turn."""
+        """The results of `function` on each block."""
         return Blocks(self._rdd.map(function))
 
     def total(self, function: Callable[[Any, Any], tuple], parameters: Any) -> tuple:
@@ -111,6 +127,7 @@ class Blocks:
             shared.destroy()
 
     def __enter__(self) -> "Blocks":
+        self._rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         return self
 
     def __exit__(self, *_) -> None:

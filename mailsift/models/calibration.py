@@ -22,6 +22,8 @@ _SIGMOID_SCHEMA = pa.schema(
 )
 # An SVM puts its classes near -1 and 1, where this sigmoid is already close to the fitted one.
 _MARGIN_START = (4.0, 0.0)
+# An SVM's held-out margins, which of those rows have its label, and the `_targets` for both kinds.
+_Sample = tuple[np.ndarray, np.ndarray, tuple[float, float]]
 
 
 def _targets(n_positive: int, n_negative: int) -> tuple[float, float]:
@@ -89,13 +91,13 @@ def calibrate_svms(
     problems = list(svms)
     stacked = np.vstack(list(svms.values()), dtype=np.float32)
 
-    def held_out_margins(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
+    def held_out_margins(block: Block) -> list[_Sample]:
         samples = []
         for svm, margins in zip(problems, (block.features @ stacked.T).T):
             sizes = class_rows[svm.split, svm.held_out]
-            high, low = _targets(sizes[svm.label], sizes.sum() - sizes[svm.label])
+            targets = _targets(sizes[svm.label], sizes.sum() - sizes[svm.label])
             held_out = block.in_split(svm.split) & (block.inner_fold == svm.held_out)
-            samples.append((margins[held_out], np.where(block.label[held_out] == svm.label, high, low)))
+            samples.append((margins[held_out], block.label[held_out] == svm.label, targets))
         return samples
 
     with blocks.map(held_out_margins) as samples:
@@ -112,11 +114,11 @@ def calibrate_svms(
     return calibrated
 
 
-def _sigmoid_sums(samples: list[tuple[np.ndarray, np.ndarray]], points: dict[int, np.ndarray]) -> tuple:
+def _sigmoid_sums(samples: list[_Sample], points: dict[int, np.ndarray]) -> tuple:
     sums = []
     for at, (slope, intercept) in points.items():
-        x, target = samples[at]
-        z = slope * x + intercept
+        x, is_own, targets = samples[at]
+        z, target = slope * x + intercept, np.where(is_own, *targets)
         softplus = np.logaddexp(0, z)
         probability = np.exp(z - softplus)
         error, variance = probability - target, probability * (1 - probability)

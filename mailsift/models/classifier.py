@@ -193,21 +193,18 @@ def _train(
 ) -> tuple[Vocabulary, list[Ensemble]]:
     """Fit the vocabulary and then `fit_ensembles`; rows are dealt to the inner folds by their `turn`.
 
-    The vectors are only cached: what an executor loses of them is made again from the stored corpus.
+    The features are only cached: what an executor loses of them is made again from the stored corpus.
     """
     vocabulary = Vocabulary.fit(corpus)
-    rows = vocabulary.transform(corpus).select(
+    rows = corpus.select(
         F.struct("source", "email_id").alias("row_key"),
         "label",
-        "term_idxs",
-        "weights",
+        "clean_body",
         splits.cast("bigint").alias("splits"),
         fold_of(turn, INNER_FOLDS).alias("inner_fold"),
     )
-    try:
-        return vocabulary, fit_ensembles(rows.persist(), n_splits, len(vocabulary.terms), min_class_rows, vote_weights)
-    finally:
-        rows.unpersist()
+    n_terms = len(vocabulary.terms)
+    return vocabulary, fit_ensembles(rows, n_splits, n_terms, min_class_rows, vote_weights, vocabulary.transform)
 
 
 def _out_of_fold_columns(predictions: DataFrame) -> DataFrame:

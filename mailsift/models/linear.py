@@ -107,4 +107,4 @@ def _by_problem(stacked: np.ndarray, problems: list[Problem]) -> list[np.ndarray
 def _losses_and_gradients(problems: list[Problem], block: Block, stacked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     margins = _by_problem((block.features @ stacked.T).T, problems)
     losses, derivatives = zip(*(problem.loss(own, block) for problem, own in zip(problems, margins)))
-    return np.array(losses), (block.features_transposed @ np.vstack(derivatives, dtype=np.float32).T).T
+    return np.array(losses), (block.features.transposed() @ np.vstack(derivatives, dtype=np.float32).T).T

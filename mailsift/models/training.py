@@ -5,7 +5,8 @@ as the training sets of a cross-validation. A row names its splits in the bits o
 column. The rows stay distributed; only sums per label and term are collected.
 """
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.expressions import constant
-from mailsift.models.blocks import Blocks
+from mailsift.models.blocks import Block, Blocks
 from mailsift.models.calibration import calibrate_svms
 from mailsift.models.linear import Multinomial, OneVersusRest, Problem, fit_linear
 from mailsift.models.voting import Ensemble, Voter
@@ -35,6 +36,8 @@ MAX_SPLITS = 62
 # The intercept of a label that a split has no rows of; it gives the label probability 0.
 _NEVER = -1e30
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _ClassTotals:
@@ -45,12 +48,18 @@ class _ClassTotals:
 
 
 def fit_ensembles(
-    rows: DataFrame, n_splits: int, n_terms: int, min_class_rows: int, vote_weights: Mapping[str, float] = VOTE_WEIGHTS
+    rows: DataFrame,
+    n_splits: int,
+    n_terms: int,
+    min_class_rows: int,
+    vote_weights: Mapping[str, float] = VOTE_WEIGHTS,
+    vectorize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> list[Ensemble]:
     """Train one ensemble per split, of the kinds of model in `vote_weights`.
 
-    `rows` has the columns row_key, label, term_idxs, weights, splits and inner_fold, and is read
-    several times. Within each split, labels are first oversampled to `min_class_rows`.
+    `rows` has the columns row_key, label, splits and inner_fold, and is read several times. Within each
+    split, labels are first oversampled to `min_class_rows`. Only then does `vectorize` add term_idxs and
+    weights, so that each vector is computed once, on its way into the blocks.
     """
     if not vote_weights or not vote_weights.keys() <= VOTE_WEIGHTS.keys():
         raise ValueError(f"vote weights must name some of: {', '.join(VOTE_WEIGHTS)}")
@@ -60,9 +69,17 @@ def fit_ensembles(
     if not labels:
         return [Ensemble((), ())] * n_splits
 
-    rows = rows.withColumn("label_idx", (F.array_position(constant(labels), F.col("label")) - 1).cast("int"))
-    totals = _class_totals(rows, n_splits, len(labels), n_terms)
-    coefficients = _fit_by_gradient(rows, totals, vote_weights) | {NAIVE_BAYES: _naive_bayes(totals)}
+    label_idx = (F.array_position(constant(labels), F.col("label")) - 1).cast("int")
+    vectors = vectorize(rows).withColumn("label_idx", label_idx)
+    if vote_weights.keys() == {NAIVE_BAYES}:
+        # A single pass needs no cache, and so no smaller numbers either.
+        totals = _class_totals(Blocks.pack(vectors, n_terms, np.float64), n_splits, len(labels))
+        coefficients = {}
+    else:
+        with Blocks.pack(vectors, n_terms) as blocks:
+            totals = _class_totals(blocks, n_splits, len(labels))
+            coefficients = _fit_by_gradient(blocks, totals, vote_weights)
+    coefficients[NAIVE_BAYES] = _naive_bayes(totals)
 
     def voters(split: int) -> tuple[Voter, ...]:
         return tuple(
@@ -93,20 +110,21 @@ def _oversample_splits(rows: DataFrame, n_splits: int, min_class_rows: int) -> t
     return labels, rows.unionByName(copies.select(*rows.columns)).coalesce(rows.rdd.getNumPartitions())
 
 
-def _class_totals(rows: DataFrame, n_splits: int, n_labels: int, n_terms: int) -> _ClassTotals:
-    # A row also adds 1 to an index past the last term, which counts the rows of its inner fold.
-    cells = F.arrays_zip(F.array_append("term_idxs", n_terms + F.col("inner_fold")), F.array_append("weights", 1.0))
-    sums = (
-        rows.select("splits", "label_idx", F.inline(cells).alias("term_idx", "weight"))
-        .groupBy("splits", "label_idx", "term_idx")
-        .agg(F.sum("weight"))
-    )
-    # Rows fall into about two patterns of splits per split, so MAX_COEFFICIENTS bounds these sums too.
-    splits, label, term, weight = (column.to_numpy() for column in sums.toArrow().columns)
-    totals = np.zeros((n_splits, n_labels, n_terms + INNER_FOLDS))
-    for split, of_split in enumerate(totals):
-        np.add.at(of_split, (label, term), weight * (splits >> split & 1))
-    return _ClassTotals(rows=totals[:, :, n_terms:].transpose(0, 2, 1), term_weights=totals[:, :, :n_terms])
+def _class_totals(blocks: Blocks, n_splits: int, n_labels: int) -> _ClassTotals:
+    rows, term_weights, n_bytes = blocks.total(_totals_of_block, (n_splits, n_labels))
+    log.info("The features of the training rows take %d bytes", n_bytes)
+    return _ClassTotals(rows, term_weights)
+
+
+def _totals_of_block(block: Block, sizes: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, int]:
+    (n_splits, n_labels), n_columns = sizes, block.features.shape[1]
+    owners, columns, values = block.features.entries()
+    cells, folds = (block.label * n_columns)[owners] + columns, block.inner_fold * n_labels + block.label
+    memberships = [block.in_split(split) for split in range(n_splits)]
+    rows = [np.bincount(folds, trains, INNER_FOLDS * n_labels) for trains in memberships]
+    weights = [np.bincount(cells, values * trains[owners], n_labels * n_columns) for trains in memberships]
+    term_weights = np.reshape(weights, (n_splits, n_labels, n_columns))[:, :, :-1]
+    return np.reshape(rows, (n_splits, INNER_FOLDS, n_labels)), term_weights, block.features.nbytes
 
 
 def _naive_bayes(totals: _ClassTotals) -> np.ndarray:
@@ -141,23 +159,19 @@ def _problems(totals: _ClassTotals, kinds: Mapping[str, float]) -> dict[Problem,
     return centres
 
 
-def _fit_by_gradient(rows: DataFrame, totals: _ClassTotals, kinds: Mapping[str, float]) -> dict[str, np.ndarray]:
+def _fit_by_gradient(blocks: Blocks, totals: _ClassTotals, kinds: Mapping[str, float]) -> dict[str, np.ndarray]:
     """Coefficients of the calibrated SVMs and the logistic regression, by split, voter and label."""
-    centres = _problems(totals, kinds)
-    if not centres:
-        return {}
     n_splits, n_labels, n_terms = totals.term_weights.shape
     blank = np.append(np.zeros(n_terms), _NEVER)
     svm, logistic = (np.tile(blank, (n_splits, n_voters, n_labels, 1)) for n_voters in (INNER_FOLDS, 1))
 
-    with Blocks.pack(rows, n_terms) as blocks:
-        raw_svms = {}
-        for problem, fitted in fit_linear(blocks, centres).items():
-            if isinstance(problem, Multinomial):
-                logistic[problem.split, 0, list(problem.labels)] = fitted
-            else:
-                raw_svms[problem] = fitted
-        if raw_svms:
-            for problem, fitted in calibrate_svms(blocks, raw_svms, totals.rows).items():
-                svm[problem.split, problem.held_out, problem.label] = fitted
+    raw_svms = {}
+    for problem, fitted in fit_linear(blocks, _problems(totals, kinds)).items():
+        if isinstance(problem, Multinomial):
+            logistic[problem.split, 0, list(problem.labels)] = fitted
+        else:
+            raw_svms[problem] = fitted
+    if raw_svms:
+        for problem, fitted in calibrate_svms(blocks, raw_svms, totals.rows).items():
+            svm[problem.split, problem.held_out, problem.label] = fitted
     return {SVM: svm, LOGISTIC_REGRESSION: logistic}

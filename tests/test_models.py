@@ -1,5 +1,7 @@
 """The fitted models, checked against Spark ML and against dense solutions of the same objectives."""
 
+import pickle
+import re
 from itertools import count
 
 import numpy as np
@@ -12,6 +14,7 @@ from mailsift.labels import LABELS
 from mailsift.models import training
 from mailsift.models.blocks import Blocks, SparseMatrix
 from mailsift.models.calibration import calibrate_logits
+from mailsift.models.classifier import TextClassifier
 from mailsift.models.solvers import lbfgs, solve_together
 from mailsift.queries import zero_shot
 from tests.helpers import frame, run_sql
@@ -79,12 +82,40 @@ def dense_svm(design: np.ndarray, sign: np.ndarray, weight: np.ndarray) -> np.nd
     return coefficients
 
 
-def test_sparse_product_equals_the_dense_one():
-    dense = _random.random((300, 5000)) * (_random.random((300, 5000)) < np.linspace(0, 1, 300)[:, None] ** 8)
+@pytest.mark.parametrize("shape", [(300, 5000), (20, 70_000), (256, 255)])
+def test_both_sparse_products_equal_the_dense_ones(shape):
+    dense = _random.random(shape) * (_random.random(shape) < np.linspace(0, 1, shape[0])[:, None] ** 8)
     columns, rows = np.nonzero(dense.T)
-    vectors = _random.random((5000, 4))
-    sparse = SparseMatrix(rows, columns, dense[rows, columns], 300)
-    np.testing.assert_allclose(sparse @ vectors, dense @ vectors, rtol=1e-4)
+    right, left = _random.random((shape[1], 4)), _random.random((shape[0], 4))
+    sparse = SparseMatrix(rows, columns, dense[rows, columns].astype(np.float32), shape)
+    np.testing.assert_allclose(sparse @ right, dense @ right, rtol=1e-4)
+    np.testing.assert_allclose(sparse.transposed() @ left, dense.T @ left, rtol=1e-4)
+
+
+def test_a_sparse_matrix_holds_each_entry_once_without_padding():
+    rows, columns = np.nonzero(_random.random((2000, 3000)) < np.geomspace(0.001, 0.5, 2000)[:, None])
+    sparse = SparseMatrix(rows, columns, np.ones(len(rows), np.float32), (2000, 3000))
+    assert sparse.nbytes == 6 * len(rows) + 4 * 2000
+    assert len(pickle.dumps(sparse)) < sparse.nbytes + 1000
+
+
+@pytest.mark.parametrize("kind, n_cached", [(training.LOGISTIC_REGRESSION, 1), (training.NAIVE_BAYES, 0)])
+def test_training_caches_one_copy_of_the_features_at_most_and_logs_its_size(spark, monkeypatch, caplog, kind, n_cached):
+    cached_before, cached = set(spark._jsc.getPersistentRDDs()), set()
+
+    def total_noting_the_cache(blocks, *arguments, total=Blocks.total):
+        result = total(blocks, *arguments)
+        cached.update(set(spark._jsc.getPersistentRDDs()) - cached_before)
+        return result
+
+    monkeypatch.setattr(Blocks, "total", total_noting_the_cache)
+    caplog.set_level("INFO", "mailsift")
+    bodies, labels = ["good news"] * 40 + ["bad luck"] * 3, ["yes"] * 40 + ["no"] * 3
+    corpus = frame(spark, source=["real"] * 43, email_id=range(43), clean_body=bodies, label=labels)
+    TextClassifier.fit(corpus, vote_weights={kind: 1.0})
+
+    assert len(cached) == n_cached and not cached & set(spark._jsc.getPersistentRDDs())
+    assert re.search(r"features of the training rows take [1-9]\d+ bytes", caplog.text)
 
 
 def test_solvers_share_passes_and_drop_out_when_done():
