@@ -16,11 +16,11 @@ from mailsift.models.scorers import EntailmentScorer
 from mailsift.operators import training_sets
 from mailsift.operators.enrichment import drop_bodiless, with_clean_body
 from mailsift.operators.zero_shot import DEFAULT_PRESET, PRESETS
-from mailsift.plans import classify, experiments, ingest, mailbox
+from mailsift.plans import classify, experiments, hand_labels, ingest, mailbox, relabelling
 from mailsift.session import build_session
 from mailsift.sources.csv_records import stream_lines
-from mailsift.sources.inputs import ADDED_COLUMNS, load_mail, read_input
-from mailsift.sources.tables import store
+from mailsift.sources.inputs import ADDED_COLUMNS, PLACE_COLUMNS, load_mail, read_input
+from mailsift.sources.tables import spread, store
 from mailsift.streaming.exports import label_exports
 
 
@@ -79,6 +79,24 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store(predicted.drop(*ADDED_COLUMNS, "email_body", "clean_body"), args.output, "predictions")
 
 
+def _sheet(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Draw different messages of each final label and write them as a CSV sheet to label by hand."""
+    classified = spread(spark.read.parquet(args.input))
+    key = [name for name in PLACE_COLUMNS if name in classified.columns] or ["email_id"]
+    return hand_labels.write_sheet(classified, args.output, args.per_label, key=key)
+
+
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Test a saved ensemble and the rules against hand-labelled CSV files."""
+    return hand_labels.evaluate_labelers(spark, args.saved_model, args.input, args.output, _phrases(spark, args))
+
+
+def _relabel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring stored rule labels up to date with the mail and the phrases; list what the new phrases change."""
+    mail = drop_bodiless(spread(spark.read.parquet(args.input)))
+    return relabelling.relabel(mail, None, _phrases(spark, args), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query, merge or stream over a folder of tables."""
     query = ready_made_queries()[args.name]
@@ -129,10 +147,17 @@ def build_parser() -> argparse.ArgumentParser:
     watching = add_job("watch", _watch, reads="the folder in which CSV exports arrive")
     watching.add_argument("--every", help='keep running and look for new files at this interval, e.g. "1 minute"')
 
-    for job in (classifying, comparing, watching, add_job("enrich", _enrich), add_job("train", _train)):
+    drawing = add_job("sheet", _sheet, reads="the table classified_emails that classify wrote")
+    drawing.add_argument("--per-label", type=int, default=hand_labels.PER_LABEL, help="default: %(default)s")
+
+    evaluating = add_job("evaluate", _evaluate, reads="CSV file(s) with a true_label column, such as filled-in sheets")
+    updating = add_job("relabel", _relabel, reads="a Parquet table")
+    enriching, training = add_job("enrich", _enrich), add_job("train", _train)
+    for job in (classifying, comparing, watching, evaluating, updating, enriching, training):
         job.add_argument("--phrases", help="Parquet table of rule phrases (default: the built-in list)")
 
-    add_job("predict", _predict).add_argument("--saved-model", required=True, help="the output folder of train")
+    for job in (evaluating, add_job("predict", _predict)):
+        job.add_argument("--saved-model", required=True, help="the output folder of train")
     add_job("ingest", _ingest, reads="CSV export(s) or a Parquet table of them")
     querying = add_job("query", _query, reads="a folder of <table>.parquet")
     querying.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")

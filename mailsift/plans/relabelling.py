@@ -1,16 +1,18 @@
-"""Bringing stored rule labels up to date after the phrase list was revised."""
+"""Bringing stored rule labels up to date after the phrase list was revised or mail was added."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailsift.operators.rule_upkeep import label_changes
+from mailsift.operators.rule_upkeep import label_changes, revised_entries
 from mailsift.operators.rules import with_rule_labels
-from mailsift.sources.incremental import UpsertTable, by_id_range
+from mailsift.sources.incremental import AppendTable, UpsertTable, by_id_range
 from mailsift.sources.report_files import ReportFolder
 from mailsift.sources.tables import store
+from mailsift.sources.workspace import checkpointed
 
 _LABELS_SCHEMA = "email_id bigint, rule_label string, rule_confidence double"
+_PHRASES_SCHEMA = "phrase_id bigint, label string, tier string, phrase string, weight double"
 
 
 def stored_labels(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -19,26 +21,43 @@ def stored_labels(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{output_dir}/rule_labels", schema, ["email_id"], by_id_range("email_id"))
 
 
-def relabel(emails: DataFrame, old_phrases: DataFrame, new_phrases: DataFrame, output_dir: str) -> DataFrame:
+def labelled_with(spark: SparkSession, output_dir: str) -> DataFrame | None:
+    """The phrase list of the last update that finished in `output_dir`; None before the first."""
+    lists = _phrase_lists(spark, output_dir)
+    return lists.read({max(versions)}) if (versions := lists.batches()) else None
+
+
+def relabel(emails: DataFrame, old_phrases: DataFrame | None, new_phrases: DataFrame, output_dir: str) -> DataFrame:
     """Update the `stored_labels` from the old list to the new one, and return the table `label_changes`.
 
-    The first run stores the labels of the old list. Only rows that change are written, so running an
-    update again writes nothing. The report label_transitions counts all messages by old and new label.
+    Afterwards each of the `emails` has its label under the new list, even if it is new, has another body now,
+    or was last labelled with a third list. Only rows that differ are written, so running an update again writes
+    nothing. The first run stores the labels of the old list before that. Without an old list, the one that
+    the table was `labelled_with` is taken. The report label_transitions counts the `emails` by old and new label.
     """
     spark = emails.sparkSession
-    table = stored_labels(spark, output_dir)
+    table, recorded = stored_labels(spark, output_dir), labelled_with(spark, output_dir)
+    old_phrases = next(phrases for phrases in (old_phrases, recorded, new_phrases) if phrases is not None)
     if table.last_batch() is None:
         table.write(with_rule_labels(emails, old_phrases), 0)
 
     changes = store(label_changes(emails, old_phrases, new_phrases), output_dir, "label_changes")
-    wanted = changes.select("email_id", "new_label", "new_confidence").toDF("email_id", "rule_label", "rule_confidence")
-    outdated = wanted.join(table.read(parts=table.parts_of(changes)), wanted.columns, "left_anti")
+    current = checkpointed(with_rule_labels(emails, new_phrases).select("email_id", "rule_label", "rule_confidence"))
+    outdated = checkpointed(current.join(table.read(parts=table.parts_of(current)), current.columns, "left_anti"))
     if not outdated.isEmpty():
         table.write(outdated, table.last_batch() + 1)
 
-    before_and_after = table.read().join(changes.select("email_id", "old_label"), "email_id", "left")
+    before_and_after = current.join(changes.select("email_id", "old_label"), "email_id", "left")
     transitions = before_and_after.groupBy(
         F.coalesce("old_label", "rule_label").alias("old_label"), F.col("rule_label").alias("new_label")
     ).agg(F.count("*").alias("n_emails"))
     ReportFolder(spark, output_dir).table("label_transitions", transitions.orderBy("old_label", "new_label"))
+
+    if recorded is None or not revised_entries(recorded, new_phrases.select(*recorded.columns)).isEmpty():
+        lists = _phrase_lists(spark, output_dir)
+        lists.write(new_phrases.to(StructType.fromDDL(_PHRASES_SCHEMA)), len(lists.batches()))
     return changes
+
+
+def _phrase_lists(spark: SparkSession, output_dir: str) -> AppendTable:
+    return AppendTable(spark, f"{output_dir}/phrase_lists", StructType.fromDDL(_PHRASES_SCHEMA))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mailsift.labels import LABELS
-from mailsift.plans.relabelling import relabel, stored_labels
+from mailsift.plans.relabelling import labelled_with, relabel, stored_labels
 from mailsift.queries import entities, features, reports, rules, text, training, upkeep, zero_shot
 from mailsift.sources.tables import read_mail, read_phrases
 from tests.helpers import assert_same_rows, read_csv, sorted_rows
@@ -261,3 +261,22 @@ def test_relabelling_writes_only_what_changes_and_only_once(spark, tables, tmp_p
             ("in_process", "interview", "1"),
             ("rejection", "rejection", "2"),
         ]
+
+
+def test_relabelling_covers_added_and_rewritten_mail_and_remembers_its_list(spark, tables, tmp_path):
+    data, output = tables(emails=["sorry job", "wait job"]), str(tmp_path / "out")
+    first_list = read_phrases(spark, data).where("phrase <> 'meet'")
+    assert labelled_with(spark, output) is None
+    assert relabel(read_mail(spark, data), None, first_list, output).collect() == []
+    assert_same_rows(labelled_with(spark, output), first_list)
+
+    data = tables(emails=["hired job", "wait job", "sorry job", "meet job"])
+    changes = relabel(read_mail(spark, data), None, read_phrases(spark, data), output)
+    assert sorted_rows(changes) == [(4, "in_process", 0.30, "interview", 0.85, ["meet"])]
+    assert_same_rows(stored_labels(spark, output).read(), rules.rule_labels(spark, data))
+    assert_same_rows(labelled_with(spark, output), read_phrases(spark, data))
+    assert sum(int(line["n_emails"]) for line in read_csv(tmp_path / "out/reports/label_transitions.csv")) == 4
+
+    third_list = read_phrases(spark, data).where("phrase = 'wait'")
+    relabel(read_mail(spark, data), third_list, third_list, output)
+    assert {row.rule_label for row in stored_labels(spark, output).read().collect()} == {"in_process"}
