@@ -123,19 +123,42 @@ def per_worker[D, T](spark: SparkSession, data: D, build: Callable[[D], T]) -> C
     return get
 
 
+def is_among_most_used(table: DataFrame, uses: Column, size: Column, limit: int) -> Column:
+    """A condition for the rows with the most `uses`, as many as keep the sum of their `size` within `limit`.
+
+    Rows are taken by whole classes of about the same uses, which needs no sort. Only the classes are collected.
+    """
+    use_class = F.floor(4 * F.log2(uses))
+    classes = sorted(table.groupBy(use_class).agg(F.sum(size)).collect(), reverse=True)
+    n_fitting = sum(total <= limit for total in accumulate(size for _, size in classes))
+    return use_class >= classes[n_fitting - 1][0] if n_fitting else F.lit(False)
+
+
 def settled(frame: DataFrame) -> DataFrame:
     """Checkpoint `frame` in the shared folder and free the disk of the shuffles that made it.
 
     Nothing can need those shuffle files again, but Spark would keep them until its next garbage collection.
-    An aggregate must also be settled before it is joined back on a hot key: Spark splits a skewed join
-    only if no aggregation shares the join's stage.
     """
     # The setting for this holds for a whole session, and would also hit the jobs of other threads.
     spark = frame.sparkSession
     sql = spark._jvm.org.apache.spark.sql
     cleanup = getattr(getattr(sql.execution, "RemoveShuffleFiles$"), "MODULE$")
     plan = frame._jdf.queryExecution().analyzed()
-    return checkpointed(DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan, cleanup), spark))
+    stored = checkpointed(DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan, cleanup), spark))
+    return _with_bounded_estimate(stored)
+
+
+def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
+    """The same checkpoint, whose size counts as unknown once its estimate outgrows a bigint.
+
+    A checkpoint inherits the estimate of its plan, and that of a join is the product of its sides. Over a
+    loop of self-joins its digits would multiply, until planning took longer than the work.
+    """
+    spark, execution = stored.sparkSession, stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < 2**63:
+        return stored
+    unestimated = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(unestimated, spark)
 
 
 def numbered(frame: DataFrame, name: str) -> tuple[DataFrame, int]:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.execution import settled
+
 ROWS_PER_SALT = 10_000
 # The hottest keys are broadcast. Any further key has less than this share of the rows, and needs no salt.
 MAX_HOT_KEYS = 1 << 14
@@ -28,13 +30,19 @@ def salted_join(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_salts = F.least(F.ceil(n_rows / rows_per_salt), F.lit(4 * partitions)).alias("_n_salts")
     hottest = lookup.where(n_rows > rows_per_salt).orderBy(n_rows.desc()).limit(MAX_HOT_KEYS).select(*key, n_salts)
-    if not (hot_keys := hottest.toArrow()).num_rows:
+    if hottest.head() is None:
         return rows.join(lookup, key, how)
+    hot = F.broadcast(settled(hottest))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        hot = F.broadcast(spark.createDataFrame(hot_keys))
         return side.join(hot, key, "left").fillna({"_n_salts": 1}).withColumn("_salt", salt).drop("_n_salts")
 
     dealt = with_salt(rows, F.pmod(F.xxhash64(*spread_by), "_n_salts"))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def counted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The inner `salted_join` with a lookup that does not know its hot keys. `rows` are read twice, to count them."""
+    counted = settled(rows.groupBy(*key).agg(F.count("*").alias("_n_rows")).join(lookup, list(key)))
+    return salted_join(rows, counted, key, F.col("_n_rows"), spread_by).drop("_n_rows")
