@@ -2,7 +2,8 @@
 
 Patterns find secrets of known shapes. The others give themselves away by token efficiency: a BPE
 vocabulary needs about one token for four characters of language or code, but has learnt no merges
-for random strings, which break into tokens of one or two characters.
+for random strings, which break into tokens of one or two characters. Digests and many identifiers
+break up too, so what `mailsift.llm.identifiers` can explain is taken out before tokens are counted.
 """
 
 import base64
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm.execution import map_texts, of_text, per_worker
+from mailsift.llm.identifiers import unexplained_segments
 from mailsift.llm.spans import cut_out, merge_spans
 from mailsift.llm.vocabularies import read_vocabulary
 
@@ -34,16 +36,13 @@ SHAPES = {
 }
 KINDS = (*SHAPES, "random")
 
-# Strings that tokenize badly, or may, but are known to be something else.
-_NOT_SECRET = {
-    "digest": r"(?i:(?:0x)?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}))",
-    "integrity value": r"(?:md5|sha1|sha256|sha384|sha512)-.*",
-    "UUID": r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
-    "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
-    "number or time": r"[0-9TZ+/_-]+",
-    "words in one case": r"[A-Z]?[a-z+/_-]+|[A-Z+/_-]+",
-    "camel case": r"[a-z]*(?:[A-Z][a-z]{2,})+[0-9]*",
-}
+# A key is written in base64 characters. A password may hold any punctuation, and stands between blanks.
+_KEY = rf"[A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}}={{0,2}}"
+_PASSWORD = rf"[!-~]{{{MIN_RANDOM_LENGTH},}}"
+_MIN_UNEXPLAINED_IN_KEY = 14
+# Code and formulas have few characters per token too, but they repeat their characters or lack some class of them.
+_PASSWORD_CLASSES = [re.compile(pattern) for pattern in ("[a-z]", "[A-Z]", "[!#$%&*<>?@^|~]")]
+_MIN_DISTINCT_IN_PASSWORD = 0.7
 
 # How the byte-level vocabularies split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,12 +58,12 @@ def find_secrets(
     """Per input row: the `keep` columns and `secrets`, a list of kind, start and end in code points.
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. They are ordered
-    by start and then as in `KINDS`. A "random" string is a run of at least `MIN_RANDOM_LENGTH` base64
-    characters with at most `max_chars_per_token`, unless it is a known digest or identifier or lies
-    within the other findings.
+    by start and then as in `KINDS`. A "random" string has at least `MIN_RANDOM_LENGTH` characters, and its
+    part that is no known digest or identifier has at most `max_chars_per_token`. It is a key, unless that
+    lies within the other findings, or a password with punctuation, unless that touches one.
 
     A null or empty text has no secrets. Null ids and repeated rows pass through, other columns are
-    ignored, and no rows give no rows. The work is linear in the text, and nothing is shuffled.
+    ignored, and no rows give no rows. Long texts are scanned whole, in linear time, and nothing is shuffled.
     """
     scanner = _scanner(docs.sparkSession, vocabulary_path, max_chars_per_token)
     fields = "secrets array<struct<kind: string, start: int, end: int>>"
@@ -80,7 +79,8 @@ def redact_secrets(
     """All rows and columns of `docs`, with `PLACEHOLDER` in the text wherever `find_secrets` finds something.
 
     Findings that overlap share a placeholder, and `length_column`, if there is one, becomes the new length.
-    A row without secrets, even one with a null text, stays as it is.
+    A row without secrets, even one with a null or empty text, stays as it is. Long texts are redacted
+    whole, null ids and repeated rows pass through, and no rows give no rows.
     """
     scanner = _scanner(docs.sparkSession, vocabulary_path, max_chars_per_token)
 
@@ -99,7 +99,6 @@ class _Scanner:
     def __init__(self, vocabulary: bytes, max_chars_per_token: float):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self._encoding = tiktoken.Encoding("secrets", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._not_secret = re.compile("|".join(_NOT_SECRET.values()))
         self._max_chars_per_token = max_chars_per_token
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
@@ -107,15 +106,26 @@ class _Scanner:
         for kind, (pattern, group, least) in SHAPES.items():
             for row, matches in _matches(texts, pattern):
                 found[row] += [(kind, *match.span()) for match in matches if len(match[group]) >= least]
-        for row, matches in _matches(texts, rf"([A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}})={{0,2}}"):
-            known = merge_spans(finding[1:] for finding in found[row])
-            fresh = (match for match in matches if not _lies_within(match.span(), known))
-            found[row] += [("random", *match.span()) for match in fresh if self._is_random(match[1])]
+        random_strings = (_KEY, _lies_within, self._is_key), (_PASSWORD, _touches, self._is_password)
+        for pattern, is_known, is_secret in random_strings:
+            for row, matches in _matches(texts, pattern):
+                known = merge_spans(finding[1:] for finding in found[row])
+                fresh = (match for match in matches if not is_known(match.span(), known))
+                found[row] += [("random", *match.span()) for match in fresh if is_secret(match[0])]
         return [sorted(findings, key=lambda finding: finding[1]) for findings in found]
 
-    def _is_random(self, run: str) -> bool:
-        if self._not_secret.fullmatch(run):
+    def _is_key(self, run: str) -> bool:
+        unexplained = "".join(unexplained_segments(run))
+        return len(unexplained) >= _MIN_UNEXPLAINED_IN_KEY and self._tokenizes_badly(unexplained)
+
+    def _is_password(self, run: str) -> bool:
+        is_varied = len(set(run)) >= _MIN_DISTINCT_IN_PASSWORD * len(run)
+        if not (is_varied and all(characters.search(run) for characters in _PASSWORD_CLASSES)):
             return False
+        unexplained = "".join(unexplained_segments(run))
+        return bool(unexplained) and self._tokenizes_badly(unexplained) and self._tokenizes_badly(run)
+
+    def _tokenizes_badly(self, run: str) -> bool:
         # Merging is quadratic in an unbroken run of letters, so a long one is counted in parts.
         parts = (run[start : start + _TOKENIZED_AT_ONCE] for start in range(0, len(run), _TOKENIZED_AT_ONCE))
         return len(run) <= self._max_chars_per_token * sum(len(self._encoding.encode_ordinary(part)) for part in parts)
@@ -136,3 +146,8 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, Iterator[re.M
 def _lies_within(span: tuple[int, int], merged: list[tuple[int, int]]) -> bool:
     before = bisect_right(merged, span[0], key=lambda other: other[0])
     return before > 0 and merged[before - 1][1] >= span[1]
+
+
+def _touches(span: tuple[int, int], merged: list[tuple[int, int]]) -> bool:
+    before = bisect_right(merged, span[1] - 1, key=lambda other: other[0])
+    return before > 0 and merged[before - 1][1] > span[0]

@@ -1,10 +1,15 @@
 """Secret scanning. Every key, password and token here is made up for the tests."""
 
+import os
 import random
 import re
 import string
 
-from mailsift.llm.secret_scan import PLACEHOLDER, find_secrets, redact_secrets
+import pytest
+from tokenizers import Tokenizer
+
+from mailsift.llm.identifiers import unexplained_segments
+from mailsift.llm.secret_scan import MAX_CHARS_PER_TOKEN, PLACEHOLDER, find_secrets, redact_secrets
 from tests.llm.corpora import by_id, documents, odd_rows, plan_of
 
 RANDOM_TOKEN = "q7Zp2XvK9fLw3RbT8yNc5HdJ"
@@ -50,6 +55,39 @@ def test_random_strings_are_exposed_by_their_tokens(spark):
     assert found[-1] == [("random", RANDOM_TOKEN * 500 + "==")]
 
 
+@pytest.mark.parametrize(
+    "alphabet, length, least_share",
+    [
+        (string.ascii_lowercase, 32, 0.85),
+        (string.ascii_uppercase, 32, 0.95),
+        (string.ascii_lowercase + string.digits, 24, 0.95),
+        (string.ascii_letters + string.digits + "-_", 22, 0.95),
+        (string.ascii_letters + string.digits + "!@#$%^&*", 24, 0.95),
+        (string.ascii_letters + string.digits + string.punctuation, 24, 0.85),
+    ],
+    ids=["lower", "upper", "base36", "base64", "password", "printable"],
+)
+def test_keys_of_one_case_and_passwords_are_exposed_too(spark, alphabet, length, least_share):
+    chance = random.Random(3)
+    keys = ["".join(chance.choices(alphabet, k=length)) for _ in range(1000)]
+    assert sum(map(bool, found_in(spark, [f"log in with {key} today" for key in keys]))) >= least_share * len(keys)
+
+
+def test_the_token_test_equals_counting_with_another_library(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    chance, parts = random.Random(4), ["the", "work", "string", *"bcdfghjkqxz"]
+    runs = ["".join(["qxzk", *chance.choices(parts, k=chance.randint(16, 30))]) for _ in range(600)]
+    wanted = [len(run) / len(tokenizer.encode(run).ids) <= MAX_CHARS_PER_TOKEN for run in runs]
+    assert 100 < sum(wanted) < 500
+    assert found_in(spark, runs) == [[("random", run)] * is_random for run, is_random in zip(runs, wanted)]
+
+
+def test_words_around_a_key_do_not_hide_it(spark):
+    key = f"personal_access_token_for_the_production_database_{RANDOM_TOKEN}"
+    assert unexplained_segments(key) == [RANDOM_TOKEN]
+    assert found_in(spark, [key]) == [[("random", key)]]
+
+
 def test_digests_identifiers_and_long_words_are_left_alone(spark):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000",
@@ -61,6 +99,18 @@ def test_digests_identifiers_and_long_words_are_left_alone(spark):
         "HTTPServerConnectionPool_v2",
         "usr/local/share/applications",
         "Donaudampfschifffahrtsgesellschaft",
+        "TLS_ECDHE_RSA_WITH_AES_128_GCM_SHA256",
+        "x86_64-pc-linux-gnu-gcc-12",
+        "IMG_20240115_103000_HDR",
+        "DSC_0042_20230704T101500Z_1920x1080",
+        "VK_FORMAT_R8G8B8A8_SRGB_BLOCK",
+        "cp313-cp313-manylinux_2_27_ppc64le",
+        "jobs/123e4567-e89b-12d3-a456-426614174000/log",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+        "https://example.org/v?id=dQw4w9WgXcQ&t=42",
+        "Jo.McKay+X7q@mail.example.org",
+        "f(x,y)=2*X^2+3*Y^4-1/z",
+        "Vec2D(self[0]*other,",
     ]
     assert found_in(spark, harmless) == [[]] * len(harmless)
 
