@@ -1,18 +1,18 @@
 """Document fingerprints: Merkle trees over paragraphs and sections.
 
 Equal roots mean equal texts. Where the roots differ, only the sections that differ are opened, and in
-them only the paragraphs that differ. A paragraph's leaves are its sentences, so an edit is located even
-in a text without line breaks. Two snapshots of a corpus can be compared from their stored trees alone.
+them only the paragraphs that differ. A paragraph's leaves are short, so an edit is located even in a text
+without line breaks or punctuation. Two snapshots of a corpus can be compared from their stored trees alone.
 
 A paragraph is what stands between line feeds. A section ends at a blank paragraph and at about
 every eighth other one, chosen by its digest, so that an insertion leaves the other sections alone.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.execution import column_function
+from mailsift.llm.leaves import cut_leaves
+from mailsift.operators.frames import require_columns
 
 _LEVEL = "struct<digests: array<binary>, sizes: array<int>>"
 _RANGES = "array<struct<start: int, end: int>>"
-TREE = f"root string, sections {_LEVEL}, paragraphs {_LEVEL}, sentences {_LEVEL}"
-COMPARISON = f"is_equal boolean, likeness double, removed {_RANGES}, added {_RANGES}"
+TREE = f"root string, sections {_LEVEL}, paragraphs {_LEVEL}, leaves {_LEVEL}"
+COMPARISON = f"struct<is_equal: boolean, likeness: double, removed: {_RANGES}, added: {_RANGES}>"
 
-_SENTENCE = re.compile(r"(?=.)[^.!?。]*[.!?。]*\s*")
 _PARAGRAPHS_PER_SECTION = 8
 _BRANCH_DIGEST_BYTES = 16
 
@@ -40,7 +41,7 @@ class _Tree(NamedTuple):
     root: str
     sections: _Level
     paragraphs: _Level
-    sentences: _Level
+    leaves: _Level
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -53,8 +54,36 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 
 
+def compare_versions(docs: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """Compare each `text` with other versions of it, which stand in the columns `<version>_text`.
+
+    Per input row: `doc_id`, `n_chars` and `fingerprint`, and for each version `<version>_sha256`,
+    `<version>_fingerprint`, the likeness `near_<version>`, and `<version>_spans`, the ranges of `text`
+    that it lacks. A null text is an empty one. Null ids and repeated rows pass through, other columns
+    are ignored, and no rows give no rows. Long texts are compared whole, and no tree leaves its task.
+    """
+    names = ["text", *(f"{version}_text" for version in versions)]
+    require_columns(docs, "doc_id", *names)
+
+    def compare(*columns: pa.Array) -> list[tuple]:
+        # Where a version is the next row's text, its tree is built once.
+        build = lru_cache(len(columns))(_build)
+        rows = (list(map(build, texts)) for texts in zip(*(column.to_pylist() for column in columns)))
+        return [([tree.root for tree in trees], [_compare(trees[0], tree) for tree in trees]) for trees in rows]
+
+    texts = [F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in names]
+    found = column_function(compare, f"roots array<string>, comparisons array<{COMPARISON}>")(*texts)
+    columns = {"n_chars": F.length(texts[0]).cast("bigint"), "fingerprint": found["roots"][0]}
+    for place, version in enumerate(versions, 1):
+        columns[f"{version}_sha256"] = F.sha2(texts[place], 256)
+        columns[f"{version}_fingerprint"] = found["roots"][place]
+        columns[f"near_{version}"] = found["comparisons"][place]["likeness"]
+        columns[f"{version}_spans"] = found["comparisons"][place]["removed"]
+    return docs.select("doc_id", *(column.alias(name) for name, column in columns.items()))
+
+
 def merkle_tree(text: Column) -> Column:
-    """The `TREE` of a text. The size of a branch counts its children, and that of a sentence its code points."""
+    """The `TREE` of a text. The size of a branch counts its children, and that of a leaf its code points."""
     build = column_function(lambda texts: [_build(one or "") for one in texts.to_pylist()], TREE)
     return build(F.make_valid_utf8(text.cast("string")))
 
@@ -62,9 +91,9 @@ def merkle_tree(text: Column) -> Column:
 def compare_trees(before: Column, after: Column) -> Column:
     """The `COMPARISON` of two trees, in which a null tree stands for the empty text.
 
-    `removed` are the ranges of code points of `before` whose sentences `after` lacks, and `added` the
+    `removed` are the ranges of code points of `before` whose leaves `after` lacks, and `added` the
     reverse; what only moved is in neither. `likeness` is the share of both texts that lies in common
-    branches, line feeds not counted, and 1 for equal texts.
+    branches, line feeds not counted. Only equal texts have 1: others differ in one code point at least.
     """
     compare = column_function(lambda old, new: list(map(_compare, _read(old), _read(new))), COMPARISON)
     return compare(before, after)
@@ -84,17 +113,16 @@ def _branches(level: bytes, children: _Level, ends: Sequence[int]) -> _Level:
 def _build(text: str) -> _Tree:
     lines = text.split("\n")
     # A blank line is an empty leaf, so that adding or removing one is an edit too.
-    split_lines = [_SENTENCE.findall(line) or [""] for line in lines] if text else [[]]
-    leaves = list(chain.from_iterable(split_lines))
-    sentences = _Level([_digest(b"L", leaf.encode()) for leaf in leaves], list(map(len, leaves)))
-    paragraphs = _branches(b"P", sentences, list(accumulate(map(len, split_lines))))
+    pieces, paragraph_ends = cut_leaves(lines) if text else ([], [0])
+    leaves = _Level([_digest(b"L", piece.encode()) for piece in pieces], list(map(len, pieces)))
+    paragraphs = _branches(b"P", leaves, paragraph_ends)
     section_ends = [
         end
         for end, (line, digest) in enumerate(zip(lines, paragraphs.digests), 1)
         if end == len(lines) or not line.strip() or digest[0] % _PARAGRAPHS_PER_SECTION == 0
     ]
     sections = _branches(b"S", paragraphs, section_ends)
-    return _Tree(sha256(b"R" + b"".join(sections.digests)).hexdigest(), sections, paragraphs, sentences)
+    return _Tree(sha256(b"R" + b"".join(sections.digests)).hexdigest(), sections, paragraphs, leaves)
 
 
 def _read(trees: pa.Array) -> Iterator[_Tree]:
@@ -111,11 +139,11 @@ def _compare(before: _Tree, after: _Tree) -> tuple:
     removed, added = range(len(before.sections.sizes)), range(len(after.sections.sizes))
     for old, new in zip(before[1:], after[1:]):
         removed, added = _unmatched(old, removed, new, added), _unmatched(new, added, old, removed)
-        if old is not before.sentences:
+        if old is not before.leaves:
             removed, added = _children(old, removed), _children(new, added)
-    common = sum(before.sentences.sizes) - sum(before.sentences.sizes[place] for place in removed)
-    both = sum(sum(tree.sentences.sizes) + len(tree.paragraphs.sizes) - 1 for tree in (before, after))
-    return False, 2 * common / both, _ranges(before, removed), _ranges(after, added)
+    common = sum(before.leaves.sizes) - sum(before.leaves.sizes[place] for place in removed)
+    both = sum(sum(tree.leaves.sizes) + len(tree.paragraphs.sizes) - 1 for tree in (before, after))
+    return False, min(2 * common, both - 1) / both, _ranges(before, removed), _ranges(after, added)
 
 
 def _unmatched(level: _Level, places: Sequence[int], other: _Level, other_places: Sequence[int]) -> list[int]:
@@ -135,8 +163,8 @@ def _children(level: _Level, places: Sequence[int]) -> list[int]:
 
 
 def _ranges(tree: _Tree, places: Sequence[int]) -> list[tuple[int, int]]:
-    """Where these sentences stand in the text, with neighbours joined."""
-    starts = [0, *accumulate(tree.sentences.sizes)]
+    """Where these leaves stand in the text, with neighbours joined."""
+    starts = [0, *accumulate(tree.leaves.sizes)]
     line_feeds = [number for number, size in enumerate(tree.paragraphs.sizes) for _ in range(size)]
     ranges = []
     for previous, place in pairwise([None, *places]):

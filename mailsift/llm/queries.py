@@ -11,9 +11,11 @@ from mailsift.functions.expressions import constant
 from mailsift.llm import piece_encoding, secret_scan, toxicity
 from mailsift.llm.documents import in_fold
 from mailsift.llm.exact_dedup import find_copies
+from mailsift.llm.fingerprints import compare_versions
 from mailsift.llm.jaccard_join import find_near_copies
 from mailsift.llm.language_models import fit_unigrams, score_documents
 from mailsift.llm.line_dedup import remove_repeated_lines
+from mailsift.llm.neighbours import with_next_text
 from mailsift.llm.packing import cut_into_pieces, pack_pieces
 from mailsift.llm.ppm import fit_ppm
 from mailsift.llm.simhash import find_components
@@ -37,6 +39,11 @@ def _count(items: Column) -> Column:
     return F.size(items).cast("bigint")
 
 
+def neighbour_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its Merkle root, its likeness to the next document by id, and the ranges that this one lacks."""
+    return compare_versions(with_next_text(read_table(spark, data_dir, "documents")), ["next"])
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of SentencePiece tokens, and digests of their ids and of the text they decode to."""
     return piece_encoding.encode(read_documents(spark, data_dir), with_decoded=True).select(

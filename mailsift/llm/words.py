@@ -4,7 +4,8 @@ Sequences of varying length are held flat: one array of all items, and `offsets`
 sequence i is items[offsets[i]:offsets[i + 1]].
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ import xxhash
 
 WORD_CACHE_BYTES = 16 << 20
 
+_PART = re.compile(rb".{1,1048576}\S*", re.DOTALL)
+
 
 class Words(NamedTuple):
     """The words of some texts: word j is distinct[codes[j]], and `offsets` says which are each text's."""
@@ -56,6 +59,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def slide(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """`join` over every `width` neighbouring values, by joining ever longer stretches, which may overlap."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = join(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
@@ -80,9 +92,20 @@ def split_words(texts: pa.Array) -> Words:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, with A-Z in lower case, and the offsets of the texts among them."""
-    words = split_words(pc.ascii_lower(texts))
-    distinct = words.distinct.view(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.codes], words.offsets
+    hashes, offsets = [np.empty(0, np.uint64)], np.zeros(len(texts) + 1, np.int64)
+    for part in _in_parts(texts):
+        words = split_words(pc.ascii_lower(part))
+        distinct = words.distinct.view(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.codes])
+        offsets += words.offsets
+    return np.concatenate(hashes), offsets
+
+
+def _in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """A chunk as it is or, since a single text may be of any length, that in parts which end with a word."""
+    if len(texts) != 1:
+        return iter([texts])
+    return (pa.array([part[0]], pa.string()) for part in _PART.finditer(flat_bytes(texts)[0].data))
 
 
 class WordwiseEncoder:

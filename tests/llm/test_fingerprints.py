@@ -1,15 +1,44 @@
 """Merkle fingerprints. All texts are made up for the tests."""
 
 import random
+import re
 from collections import Counter
+from functools import reduce
+from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from mailsift.llm.fingerprints import compare_trees, fingerprint_documents, merkle_tree
+from mailsift.llm import leaves
+from mailsift.llm.fingerprints import compare_trees, compare_versions, fingerprint_documents, merkle_tree
+from mailsift.llm.leaves import HASH_FACTOR, HASHED_CODE_POINTS, MAX_LEAF, REACH, cut_leaves
+from mailsift.llm.neighbours import with_next_text
 from tests.llm.corpora import by_id, documents, odd_rows, prose
 
 
+def plain_leaves(text: str) -> list[str]:
+    found = []
+    for sentence in (part for line in text.split("\n") for part in re.findall(r"[^.!?。]*[.!?。]*\s*", line)):
+        windows = (sentence[at : at + HASHED_CODE_POINTS] for at in range(len(sentence) - HASHED_CODE_POINTS + 1))
+        hashes = [reduce(lambda value, c: (value + ord(c)) * HASH_FACTOR % 2**32, window, 0) for window in windows]
+        borders = [
+            at + HASHED_CODE_POINTS // 2
+            for at in range(REACH, len(hashes) - REACH)
+            if hashes[at] < min(hashes[at - REACH : at] + hashes[at + 1 : at + 1 + REACH])
+        ]
+        for start, end in pairwise([0, *borders, len(sentence)]):
+            found += (sentence[at : min(at + MAX_LEAF, end)] for at in range(start, end, MAX_LEAF))
+    return found
+
+
+def plain_likeness(before: str, after: str) -> float:
+    if before == after:
+        return 1
+    common = len("".join((Counter(plain_leaves(before)) & Counter(plain_leaves(after))).elements()))
+    return min(2 * common, len(before + after) - 1) / len(before + after)
+
+
 def compared(spark, pairs):
     texts = spark.createDataFrame(pairs, "before string, after string").coalesce(2)
     return [row[0] for row in texts.select(compare_trees(*(merkle_tree(F.col(c)) for c in texts.columns))).collect()]
@@ -43,6 +72,51 @@ def test_an_edit_is_located_within_a_long_paragraph(spark):
     assert (found.removed, found.added) == ([(11, 16)], [(11, 17)])
 
 
+def test_leaves_are_short_and_equal_those_of_a_plain_scan(monkeypatch):
+    monkeypatch.setattr(leaves, "_HASHED_AT_ONCE", 50)
+    sentences = " ".join(prose(seed, seed, words_per_line=99) + "." for seed in range(60))
+    for text in [sentences, prose(1, 2000, words_per_line=300), "😀é " * 400, "z" * 1000]:
+        found, ends = cut_leaves(text.split("\n"))
+        assert found == plain_leaves(text)
+        assert max(map(len, found)) <= MAX_LEAF
+        assert ["".join(found[start:end]) for start, end in pairwise([0, *ends])] == text.split("\n")
+
+
+def test_an_edit_is_located_in_a_long_text_without_punctuation(spark):
+    text = prose(8, 20_000, words_per_line=20_000)
+    places = range(1000, len(text), 9000)
+    for place, found in zip(places, compared(spark, [(text, f"{text[:at]}EDIT{text[at + 1 :]}") for at in places])):
+        assert any(start <= place < end for start, end in found.removed)
+        assert sum(end - start for start, end in found.removed) <= 3 * MAX_LEAF
+
+
+def test_only_equal_texts_are_wholly_alike(spark):
+    (found,) = compared(spark, [("One. Two. Three. ", "Two. One. Three. ")])
+    assert found == (False, pytest.approx(33 / 34), [], [])
+
+
+def test_the_likeness_to_each_version_is_that_of_comparing_all_leaves(spark):
+    unpunctuated = [(100 + seed, prose(seed, 170 + 9 * seed, words_per_line=9999)) for seed in range(10, 70)]
+    rows = sorted(odd_rows() + unpunctuated, key=lambda row: (row[0] is None, row[0]))
+    shortened = F.concat(F.left("text", (F.length("text") * 0.75).cast("int")), F.lit(" and a new end"))
+    versions = with_next_text(documents(spark, rows, clashing=True)).withColumn("edited_text", shortened)
+    found = compare_versions(versions, ["edited", "next"]).orderBy(F.asc_nulls_last("doc_id"), F.desc("near_next"))
+
+    texts = [text or "" for _, text in rows]
+    for row, text, following in zip(found.collect(), texts, texts[1:] + texts[:1], strict=True):
+        edited = text[: len(text) * 3 // 4] + " and a new end"
+        assert (row.n_chars, row.next_sha256) == (len(text), sha256(following.encode()).hexdigest())
+        assert (row.near_edited, row.near_next) == (plain_likeness(text, edited), plain_likeness(text, following))
+        assert (row.fingerprint == row.next_fingerprint) == (text == following)
+        assert row.near_edited > 0.5 or len(text) < 1000
+
+
+def test_no_rows_have_no_versions_and_a_null_version_is_empty(spark):
+    assert compare_versions(with_next_text(documents(spark, [])), ["next"]).collect() == []
+    versions = documents(spark, [(1, ""), (2, "gone")]).withColumn("new_text", F.lit(None))
+    assert compare_versions(versions, ["new"]).select("near_new", "new_spans").collect() == [(1, []), (0, [(0, 4)])]
+
+
 def test_a_missing_tree_stands_for_the_empty_text(spark):
     trees = fingerprint_documents(documents(spark, [(1, "Gone.")]))
     missing = F.when(F.col("doc_id") != 1, F.col("tree"))
