@@ -1,33 +1,29 @@
 """Scoring documents for toxicity: gradient-boosted trees over dense features, with isotonic calibration.
 
 The lexicon behind the features is learnt from the labels, so it covers whatever languages they cover.
-A labelled text is read with an edition of the lexicon that was made without its own fold. Otherwise
-its rare words would give its label away, and the trees would trust the lexicon too much.
+The trees that score are fitted to all examples. Their calibration is fitted to out-of-fold scores: each
+example is scored by trees that were grown without its fold, however few examples there are.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.concurrency import concurrently
 from mailsift.llm.documents import whole_text
-from mailsift.llm.execution import map_chunks, map_texts, of_text, per_worker, settled
-from mailsift.llm.toxicity_features import STEM_LENGTHS, STEM_MARK, dense_features, distinct_words
+from mailsift.llm.execution import settled
+from mailsift.llm.toxicity_lexicon import FOLDS, FULL_EDITION, MAX_BROADCAST_BYTES, Lexicon
 from mailsift.operators.frames import one_per_key, require_columns
+from mailsift.operators.sampling import with_stratified_folds
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 100_000
-MAX_TERMS = 50_000
 
-_FOLDS = 5
-_CALIBRATION_FOLD = 0
-_MIN_TOXIC_USES = 2
 _EXAMPLES_PER_TASK = 20_000
 # Calibration is a step function. This much of the trees' own score keeps the order within a step.
 _RAW_SHARE = 0.01
@@ -38,86 +34,85 @@ class ToxicityModel:
     """A lexicon, trees and their calibration. Without trees, every text scores `base_rate`."""
 
     base_rate: float
-    lexicon: pa.Table | None = None
+    lexicon: Lexicon | None = None
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
+    out_of_fold: DataFrame | None = None
+    """Per example: its `label`, its `fold`, and the `raw` score of the trees that did not see it."""
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = MAX_EXAMPLES,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> "ToxicityModel":
         """Learn from the texts that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
-        At most `max_examples` labels, chosen by a hash of the id, are used, and the lexicon holds at most
-        `max_terms` terms. Labels with a null are ignored, of conflicting labels the toxic one counts, and
-        copies of a text count once. If the labels are all alike the model is constant, and 0 without any.
+        At most `max_examples` labelled texts, chosen by hashes, are used, each of them whole. Of the lexicon,
+        `max_broadcast_bytes` are broadcast and the rest is joined, which changes no score. Labels with a null
+        are ignored, of conflicting labels the toxic one counts, and copies of a text count once. If the
+        labels are all alike the model is constant, and 0 without any.
         """
         examples = _examples(docs, labels, max_examples)
-        sizes = {(row.fold, row.label): row["count"] for row in examples.groupBy("fold", "label").count().collect()}
-        n_examples, n_toxic = sum(sizes.values()), sum(n * label for (_, label), n in sizes.items())
+        n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if n_toxic in (0, n_examples):
             return cls(float(n_toxic > 0))
 
-        lexicon = _learn_lexicon(examples, n_toxic / n_examples, max_terms)
-        features = _reader(docs.sparkSession, lexicon)
-
-        def describe(chunk: pa.RecordBatch) -> dict:
-            described = features(chunk["text"], chunk["fold"].to_numpy())
-            return {name: chunk[name] for name in ("order", "fold", "label")} | {"features": described}
-
-        described = map_chunks(examples, describe, "order bigint, fold int, label int, features array<double>")
+        lexicon = Lexicon.learn(examples, n_toxic / n_examples, max_broadcast_bytes)
+        described = lexicon.with_features(examples.withColumn("edition", F.col("fold"))).drop("text")
         # Boosting makes a hundred short passes, which few tasks do faster. A fixed order makes them repeatable.
         tasks = n_examples // _EXAMPLES_PER_TASK + 1
-        table = settled(described.repartition(tasks).sortWithinPartitions("order"))
-        table = table.withColumn("features", array_to_vector("features"))
+        dealt = described.repartitionById(tasks, F.pmod("key", F.lit(tasks)).cast("int"))
+        table = settled(dealt.sortWithinPartitions("key")).withColumn("features", array_to_vector("features"))
 
-        held_out = F.col("fold") == _CALIBRATION_FOLD
-        can_hold_out = len({(fold == _CALIBRATION_FOLD, label) for fold, label in sizes}) == 4
-        for_trees, for_calibration = (table.where(~held_out), table.where(held_out)) if can_hold_out else (table, table)
-        trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, maxBins=128, seed=42).fit(for_trees)
-        isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated")
-        return cls(n_toxic / n_examples, lexicon, trees, isotonic.fit(_with_raw_score(for_calibration, trees)))
+        fold = F.col("fold")
+        fits = (partial(_grow_trees, table.where(fold != left_out)) for left_out in range(FOLDS))
+        trees, *fold_trees = concurrently(docs.sparkSession, partial(_grow_trees, table), *fits)
+        scores = (_with_raw_score(table.where(fold == unseen), model) for unseen, model in enumerate(fold_trees))
+        out_of_fold = reduce(DataFrame.union, scores).select("label", "fold", "raw")
+        calibration = IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(out_of_fold)
+        return cls(n_toxic / n_examples, lexicon, trees, calibration, out_of_fold)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per input row: `doc_id` and `score`, the estimated chance that the text is toxic.
 
         Only the text has a say, all of it. A null text scores like the empty one. Null ids and repeated
-        rows pass through, other columns are ignored, and no rows give no rows. Nothing is shuffled.
+        rows pass through, other columns are ignored, and no rows give no rows. Only texts with terms
+        beyond the broadcast part of the lexicon are shuffled.
         """
-        return self._scored(docs.select("text", F.struct("doc_id").alias("row"))).select("row.doc_id", "score")
+        return self._scored(docs, F.struct("doc_id")).select("row.doc_id", "score")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows of `docs`, with all their columns, that score below `threshold`."""
-        scored = self._scored(docs.select("text", F.struct("*").alias("row")))
-        return scored.where(F.col("score") < threshold).select("row.*")
+        """The rows of `docs` that score below `threshold`, with all their columns, whatever their names.
 
-    def _scored(self, rows: DataFrame) -> DataFrame:
+        Long texts are judged whole, and a null text like the empty one, though it stays null. Rows without
+        an id are judged like any other, repeated rows stay or go together, and no rows give no rows.
+        """
+        return self._scored(docs, F.struct("*")).where(F.col("score") < threshold).select("row.*")
+
+    def _scored(self, docs: DataFrame, row: Column) -> DataFrame:
+        require_columns(docs, "doc_id", "text")
         if self.trees is None:
-            return rows.withColumn("score", F.lit(self.base_rate))
-        features = _reader(rows.sparkSession, self.lexicon)
-        described = of_text(lambda texts: features(texts, np.full(len(texts), _FOLDS)), "array<double>")
-        raw = _with_raw_score(rows.select("row", array_to_vector(described).alias("features")), self.trees)
+            return docs.select(row.alias("row"), F.lit(self.base_rate).alias("score"))
+        rows = docs.select(row, F.make_valid_utf8(whole_text()), F.xxhash64("doc_id", "text"), F.lit(FULL_EDITION))
+        described = self.lexicon.with_features(rows.toDF("row", "text", "key", "edition"))
+        raw = _with_raw_score(described.select("row", array_to_vector("features").alias("features")), self.trees)
         score = (1 - _RAW_SHARE) * F.col("calibrated") + _RAW_SHARE * F.col("raw")
         return self.calibration.transform(raw).withColumn("score", score)
 
 
-def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    return trees.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("raw"))
-
+def _grow_trees(examples: DataFrame) -> GBTClassificationModel:
+    return GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, maxBins=128, seed=42).fit(examples)
 
-def _reader(spark: SparkSession, lexicon: pa.Table) -> Callable[[pa.Array, np.ndarray], list[np.ndarray]]:
-    """A function, for use in tasks, from texts and the lexicon's edition for each to their features."""
 
-    def unpack(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
-        terms, strengths = table["term"].combine_chunks(), table["strengths"].combine_chunks()
-        return terms, strengths.flatten().to_numpy().reshape(-1, _FOLDS + 1)
-
-    shared = per_worker(spark, lexicon, unpack)
-    return lambda texts, editions: list(dense_features(texts, *shared(), editions))
+def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
+    return trees.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("raw"))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The distinct labelled texts, each with a `label`, a `fold` and a hash to `order` it by."""
+    """The distinct labelled texts, each with its hash as `key`, a `label` and a `fold` that keeps their mix."""
     require_columns(docs, "doc_id", "text")
     require_columns(labels, "doc_id", "toxic")
     chosen = (
@@ -127,48 +122,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    labelled = texts.join(F.broadcast(chosen), "doc_id").select("text", "label", F.xxhash64("text").alias("order"))
-    distinct = one_per_key(labelled, ["order"], greatest="label")
-    return settled(distinct.withColumn("fold", F.pmod("order", F.lit(_FOLDS)).cast("int")))
-
-
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> pa.Table:
-    """Words and stems that mark toxic texts, with their strength without each fold, and last with all folds."""
-    words = map_texts(
-        examples, lambda texts: {"words": distinct_words(texts)}, "words array<string>", ["fold", "label"]
-    )
-    counters = {f"n_{fold}": F.col("fold") == fold for fold in range(_FOLDS)}
-    counters |= {f"toxic_{fold}": (F.col("fold") == fold) & (F.col("label") == 1) for fold in range(_FOLDS)}
-    word = F.col("word")
-    stems = (F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS)
-    terms = (
-        words.select("fold", "label", F.explode("words").alias("word"))
-        .where(word != "")
-        .groupBy("word")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counters.items()))
-        .withColumn("term", F.explode(F.array(word, *stems)))
-        .where(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in counters))
-    )
-
-    def uses(kind: str, left_out: int) -> Column:
-        return sum(F.col(f"{kind}_{fold}") for fold in range(_FOLDS) if fold != left_out)
-
-    editions = (_strength(uses("toxic", fold), uses("n", fold), base_rate) for fold in range(_FOLDS + 1))
-    return (
-        terms.where(uses("toxic", _FOLDS) >= _MIN_TOXIC_USES)
-        .select("term", F.array(*editions).cast("array<float>").alias("strengths"))
-        .where(F.array_max("strengths") > 0)
-        .orderBy(F.col("strengths")[_FOLDS].desc(), "term")
-        .limit(max_terms)
-        .toArrow()
-    )
-
-
-def _strength(toxic: Column, uses: Column, base_rate: float) -> Column:
-    """The lower Wilson bound (z = 2) of a term's toxic share; 0 unless it clearly exceeds the base rate."""
-    spread = F.sqrt(toxic * (uses - toxic) / F.greatest(uses, F.lit(1)) + 1)
-    bound = (toxic + 2 - 2 * spread) / (uses + 4)
-    return F.when((toxic >= _MIN_TOXIC_USES) & (bound > base_rate + (1 - base_rate) / 5), bound).otherwise(0.0)
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")).join(F.broadcast(chosen), "doc_id")
+    labelled = settled(texts.withColumns({"key": F.xxhash64("text"), "row": F.monotonically_increasing_id()}))
+    # Copies are sorted out and folds are dealt without the texts, which stay where they are.
+    distinct = one_per_key(labelled.select("row", "key", "label"), ["key"], greatest="label")
+    distinct = settled(distinct.orderBy("key").limit(max_examples).withColumn("label", F.col("label").cast("string")))
+    folds = settled(with_stratified_folds(distinct, "label", FOLDS, "key").select("row", "fold"))
+    return labelled.join(F.broadcast(folds), "row").select("key", "text", "label", "fold")

@@ -1,13 +1,15 @@
 """The toxicity model. The texts that the tests build, insults included, are made up."""
 
 import random
+import re
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from mailsift.llm.toxicity import THRESHOLD, ToxicityModel
-from mailsift.llm.toxicity_features import FEATURES, dense_features
+from mailsift.llm.toxicity_features import FEATURES, INSULTS, SECOND_PERSON, dense_features
 from tests.llm.corpora import by_id, documents, odd_rows, plan_of, prose
 
 
@@ -22,12 +24,84 @@ def text_of(number: int) -> str:
     return " ".join([prose(number, chance.randint(20, 80)), *slurs * (number % 5 == 0)])
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark, **options) -> ToxicityModel:
     docs = documents(spark, [(number, text_of(number)) for number in range(100, 700)] + odd_rows(), clashing=True)
     labels = [(number, int(number % 5 == 0)) for number in range(100, 700)] * 2
     labels += [(None, 1), (0, 0), (1, None), (9999, 1)]
-    return ToxicityModel.fit(docs, labels_of(spark, labels))
+    return ToxicityModel.fit(docs, labels_of(spark, labels), **options)
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark)
+
+
+def plain_features(text: str, lexicon: dict[str, float]) -> list[float]:
+    tokens = [token.decode() for token in text.encode().split()]
+    bare = [token.strip(punctuation).lower() for token in tokens]
+    disguised = [bool(re.search(r"[^\W\d_][\d@$*#!._]+[^\W\d_]", word)) for word in bare]
+    lookalikes = str.maketrans("013457@$!", "oieastasi")
+    words = ["".join(filter(str.isalpha, w.translate(lookalikes) if odd else w)) for w, odd in zip(bare, disguised)]
+    strengths = [max(lexicon.get(term, 0) for term in [w, *(f"{w[:n]}-" for n in range(4, 8))]) for w in words]
+    hits = [place for place, word in enumerate(words) if strengths[place] or word in INSULTS]
+    totals = [
+        sum(strength >= 0.5 for strength in strengths),
+        sum(strength > 0 for strength in strengths),
+        sum(strengths),
+        sum(word in INSULTS for word in words),
+        sum(word in SECOND_PERSON for word in words),
+        sum(any(word in SECOND_PERSON for word in words[max(0, place - 5) : place + 6]) for place in hits),
+        sum(token.isupper() and len(word) > 1 for token, word in zip(tokens, words)),
+        sum(len(token) - len(token.strip(punctuation)) for token in tokens),
+        sum(token.endswith("!") for token in tokens),
+        sum(disguised),
+    ]
+    return [*(total / max(len(words), 1) for total in totals), totals[0], np.log1p(len(words))]
+
+
+def plain_isotonic(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, list[float]]:
+    """At each distinct score: the greatest, over where a run starts, of the least mean of a run that holds it."""
+    points = np.unique(raw)
+    edges = [*np.searchsorted(np.sort(raw), points), len(raw)]
+    sums = np.concatenate([[0], np.cumsum(labels[np.argsort(raw)])])[edges]
+    with np.errstate(invalid="ignore"):
+        means = np.subtract.outer(sums, sums) / np.subtract.outer(edges, edges)
+    return points, [means[: at + 1, at + 1 :].min(axis=1).max() for at in range(len(points))]
+
+
+def test_features_equal_counting_word_by_word():
+    chance, lexicon = random.Random(1), {"zorg-": 0.75, "zorgan-": 0.875, "fellow": 0.25, "é": 0.5}
+    parts = [*"you YOUR 1d10t i.d.i.o.t zorg Zorgans fellow é OK 12 ! ...".split(), *" " * 9, "\n"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(500)]
+    strengths = np.array([[strength] for strength in lexicon.values()], np.float32)
+    found = dense_features(pa.array(texts), pa.array(list(lexicon)), strengths, np.zeros(len(texts), int))
+    np.testing.assert_allclose(found, [plain_features(text, lexicon) for text in texts])
+
+
+def test_calibration_is_the_isotonic_fit_to_scores_of_unseen_examples(spark):
+    chance, numbers = random.Random(2), range(100, 900)
+    docs = documents(spark, [(number, text_of(number)) for number in numbers])
+    noisy = [(number, int(chance.random() < (0.7 if number % 5 == 0 else 0.1))) for number in numbers]
+    model = ToxicityModel.fit(docs, labels_of(spark, noisy))
+    labels, folds, raw = map(np.array, zip(*model.out_of_fold.collect()))
+
+    assert np.bincount(folds).tolist() == [160] * 5 and np.ptp(np.bincount(folds, labels)) <= 1
+    points, wanted = plain_isotonic(raw, labels)
+    assert [model.calibration.predict(point) for point in points.tolist()] == pytest.approx(wanted)
+    unseen = model.score(documents(spark, [(number, text_of(number)) for number in range(1000, 2000)]))
+    means = dict(unseen.groupBy(unseen.doc_id % 5 == 0).avg("score").collect())
+    assert means == {False: pytest.approx(0.1, abs=0.05), True: pytest.approx(0.7, abs=0.1)}
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 200])
+def test_the_size_of_the_broadcast_changes_no_score(spark, model, max_broadcast_bytes):
+    joined = fitted(spark, max_broadcast_bytes=max_broadcast_bytes)
+    assert model.lexicon.tail is None and joined.lexicon.head.num_rows <= max_broadcast_bytes / 32
+    assert joined.lexicon.head.num_rows + joined.lexicon.tail.count() == model.lexicon.head.num_rows
+
+    rows = odd_rows() + [(number, text_of(number)) for number in range(1000, 1300)]
+    docs = documents(spark, rows, clashing=True)
+    assert by_id(joined.score(docs), rows) == by_id(model.score(docs), rows)
 
 
 def test_features_of_a_hand_counted_text():
@@ -84,8 +158,8 @@ def test_labels_that_are_all_alike_give_a_constant_score(spark, labels, score):
     assert ToxicityModel.fit(docs, labels_of(spark, labels)).score(docs).collect() == [(1, score), (2, score)]
 
 
-def test_two_examples_are_enough_to_fit_and_the_bound_on_examples_holds(spark):
+def test_two_examples_prove_no_more_than_the_base_rate_and_the_bound_on_examples_holds(spark):
     docs, labels = documents(spark, [(1, "you idiot"), (2, "")]), labels_of(spark, [(1, 1), (2, 0)])
     scores = dict(ToxicityModel.fit(docs, labels).score(docs).collect())
-    assert scores[2] < THRESHOLD < scores[1]
+    assert 0.49 < scores[2] < scores[1] < 0.51
     assert ToxicityModel.fit(docs, labels, max_examples=1).trees is None
