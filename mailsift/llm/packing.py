@@ -12,8 +12,10 @@ import pyarrow as pa
 import tokenizers
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from mailsift.functions.expressions import constant
+from mailsift.llm.documents import column_named
 from mailsift.llm.execution import map_texts, per_worker, settled
 from mailsift.llm.packing_plan import Pattern, plan_sequences
 from mailsift.llm.vocabularies import read_vocabulary
@@ -60,15 +62,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     The plan is made for the whole corpus from the histogram of lengths. The pieces of each length are
     then numbered, and a number says which place in the plan a piece takes. Pieces of equal length are
-    ordered by a hash of their columns; repeated rows each get a place. Columns named like the two new
-    ones are replaced, any other length is an error, and no rows give no rows.
+    ordered by a hash of their numbers, strings and bytes; repeated rows each get a place. Columns of any
+    type pass through, nulls included, but those named like the two new ones are replaced. A null or any
+    other length is an error, and no rows give no rows.
     """
     require_columns(pieces, "length")
-    spark = pieces.sparkSession
-    row = F.struct("*")
-    rows = settled(
-        pieces.drop("sequence_id", "offset").select(row.alias("row"), "length", F.xxhash64(row).alias("order"))
-    )
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    plain = (field.name for field in pieces.schema if isinstance(field.dataType, NumericType | StringType | BinaryType))
+    order = F.xxhash64(*map(column_named, plain))
+    rows = settled(pieces.select(F.struct("*").alias("row"), "length", order.alias("order")))
     counts = dict(collect_bounded(rows.groupBy("length").count(), capacity, "different lengths"))
     if not all(length is not None and 1 <= length <= capacity for length in counts):
         raise ValueError(f"every length must lie between 1 and {capacity}")
@@ -84,7 +86,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: `sequence_id`, its `ids`, and the `doc_ids` and `lengths` of its pieces, in order."""
+    """One row per sequence: `sequence_id`, its `ids`, and the `doc_ids` and `lengths` of its pieces, in order.
+
+    A piece without an id is a null among the `doc_ids`, and one with null `ids` makes those of its sequence
+    null. Repeated rows each count, other columns are ignored, and no rows give no rows. A sequence is short,
+    however long the documents are.
+    """
+    require_columns(packed, "sequence_id", "offset", "doc_id", "length", "ids")
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ordered = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     return ordered.select(

@@ -93,3 +93,10 @@ def test_best_fit_on_groups_equals_best_fit_piece_by_piece(seed):
     lengths = chance.choices(chance.sample(range(1, 101), 12), k=300)
     plan = packing_plan._best_fit(Counter(lengths), 100)
     assert sorted(map(sum, plan.elements())) == best_fit_fills(lengths, 100)
+
+
+def test_columns_that_cannot_be_hashed_pass_through(spark):
+    extra = ["map('id', id) AS tags", "array(map(id, 1)) AS nested", "parse_json('[1]') AS anything"]
+    packed = pack_pieces(spark.range(8).selectExpr("id % 4 + 1 AS length", *extra), capacity=5).collect()
+    assert sorted(row.tags["id"] for row in packed) == list(range(8))
+    assert len({row.sequence_id for row in packed}) == 4
