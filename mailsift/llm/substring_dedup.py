@@ -6,7 +6,8 @@ corpus, so they are dealt into small blocks such that equal windows meet:
 1. The anchor of a window is the least hash among its substrings of a fixed length. Equal windows have
    the same anchor, and so do most neighbours. Only hashes are shuffled to find anchors that repeat.
 2. Each repeated anchor picks one of the places where it occurs as its home. The copies of a passage
-   pick the same homes, so they travel there as long passages, and text that is not shared stays put.
+   pick the same homes, so they travel there as long passages. The text is hashed once, and Bloom filters
+   keep all other anchors, and all slabs of text without a repeated anchor, out of the shuffles that follow.
 3. Homes are hashed into blocks. Each block is sorted into a suffix array, whose longest previous
    factors tell exactly, by the bytes themselves, which windows stand earlier in the corpus too.
 
@@ -20,14 +21,17 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.bloom import BloomFilter, with_findings
 from mailsift.llm.documents import KEY, keyed
 from mailsift.llm.execution import map_chunks, settled
+from mailsift.llm.hot_keys import salted_join
 from mailsift.llm.spans import cut_out, merge_spans
 from mailsift.llm.suffix_arrays import longest_previous_factors
-from mailsift.llm.words import flat_bytes, scramble
+from mailsift.llm.words import as_lists, flat_bytes, scramble, slide
+from mailsift.operators.frames import one_per_key
 
 MIN_LENGTH = 100
 BLOCK_BYTES = 1 << 18
@@ -37,6 +41,8 @@ _PLACE = (*KEY, "offset")
 _PLACE_FIELDS = "doc_order bigint, variant bigint, offset int"
 _HASHED_AT_ONCE = 1 << 17
 _POSITION_BITS = 32
+# Text is fetched in slabs of this many times `min_length`.
+_SLAB_LENGTHS = 16
 
 
 def remove_repeated_substrings(
@@ -58,7 +64,7 @@ def remove_repeated_substrings(
         raise ValueError("min_length must be positive, and block_bytes at least four times as much")
     documents = keyed(docs)
     spans = _repeats(documents, min_length, block_bytes).groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
-    marked = documents.join(spans, list(KEY), "left").select(
+    marked = with_findings(documents, spans, KEY).select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("content"), "spans"
     )
     fields = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
@@ -67,13 +73,8 @@ def remove_repeated_substrings(
 
 def _repeats(documents: DataFrame, min_length: int, block_bytes: int) -> DataFrame:
     """Rows of `KEY` and a `span` of bytes, as an array of start and end, that together cover all repeats."""
-    step, content = block_bytes // 4, F.col("text").cast("binary")
-    passages = (
-        documents.where(F.octet_length("text") >= min_length)
-        .select(*KEY, content.alias("content"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("content") - min_length, F.lit(step))))
-        .select(*_PLACE, F.substring("content", F.col("offset") + 1, step + min_length - 1).alias("content"))
-    )
+    texts = documents.select(*KEY, F.lit(0).alias("offset"), F.col("text").cast("binary").alias("content"))
+    passages = _cut_up(texts, min_length, block_bytes // 4, min_length - 1)
     # Once anchors are whole windows, a home this narrow has too few distinct windows to fill more
     # than a quarter of a block. Each further pass then at least halves the bytes that go on.
     home_width = block_bytes // (4 * min_length)
@@ -83,8 +84,8 @@ def _repeats(documents: DataFrame, min_length: int, block_bytes: int) -> DataFra
 
     found = []
     for anchor_length in chain([max(1, min_length // 3), max(1, min_length * 4 // 5)], repeat(min_length)):
-        shared = _shared_passages(passages, min_length, anchor_length, home_width)
-        blocks = _into_blocks(shared, block_bytes).groupBy("block")
+        routes = _into_blocks(_routes(passages, min_length, anchor_length, home_width), block_bytes)
+        blocks = _with_content(routes, passages, min_length).groupBy("block")
         verdicts = settled(blocks.applyInArrow(search, f"{_PLACE_FIELDS}, end int, content binary"))
         found.append(verdicts.where(F.col("content").isNull()).select(*KEY, F.array("offset", "end").alias("span")))
         passages = verdicts.where(F.col("content").isNotNull()).drop("end")
@@ -92,47 +93,81 @@ def _repeats(documents: DataFrame, min_length: int, block_bytes: int) -> DataFra
             return reduce(DataFrame.union, found)
 
 
-def _shared_passages(passages: DataFrame, min_length: int, anchor_length: int, home_width: int) -> DataFrame:
-    """The parts of the passages whose windows have a repeated anchor, each with its `home`."""
-    runs = map_chunks(
-        passages,
-        partial(_anchor_runs, min_length=min_length, anchor_length=anchor_length),
-        f"{_PLACE_FIELDS}, first int, stop int, anchor bigint",
-        _HASHED_AT_ONCE,
+def _cut_up(passages: DataFrame, min_length: int, step: int, overlap: int) -> DataFrame:
+    """Shorter passages that start at every `step`-th window and reach `overlap` bytes into the next."""
+    starts = F.explode(F.sequence(F.lit(0), F.length("content") - min_length, F.lit(step)))
+    cut = passages.where(F.length("content") >= min_length).withColumn("start", starts)
+    content = F.substring("content", F.col("start") + 1, step + overlap)
+    return cut.select(*KEY, (F.col("offset") + F.col("start")).alias("offset"), content.alias("content"))
+
+
+def _routes(passages: DataFrame, min_length: int, anchor_length: int, home_width: int) -> DataFrame:
+    """The ranges whose windows have a repeated anchor: the place of their slab, `start` there, `length` and `home`."""
+    hash_runs = partial(_anchor_runs, min_length=min_length, anchor_length=anchor_length)
+    fields = f"{_PLACE_FIELDS}, stops array<int>, anchors array<bigint>"
+    hashed = settled(map_chunks(passages, hash_runs, fields, _HASHED_AT_ONCE))
+    runs = hashed.select("*", F.posexplode("anchors").alias("run", "anchor")).select(
+        *_PLACE,
+        F.zeroifnull(F.get("stops", F.col("run") - 1)).alias("first"),
+        F.get("stops", F.col("run")).alias("stop"),
+        "anchor",
     )
+    repeated = settled(runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
+    suspects = BloomFilter.of_keys(repeated).passed(runs)
     neighbourhood = F.xxhash64(*KEY, F.floor((F.col("offset") + F.col("first")) / home_width))
-    homes = runs.groupBy("anchor").agg(F.min(neighbourhood).alias("home"), F.count("*").alias("n"))
-    routes = settled(
-        runs.join(settled(homes.where(F.col("n") > 1).drop("n")), "anchor")
-        .groupBy(*_PLACE)
-        .agg(F.collect_list(F.struct("first", "stop", "home")).alias("routes"))
-    )
-    routed = passages.join(routes, list(_PLACE))
-    fields = f"{_PLACE_FIELDS}, home bigint, content binary"
-    return settled(map_chunks(routed, partial(_follow_routes, min_length=min_length), fields))
-
-
-def _into_blocks(shared: DataFrame, block_bytes: int) -> DataFrame:
-    """Give each passage a `block`, and say whether its home `is_split` over several."""
-    size = F.sum(F.length("content"))
-    n_blocks = (shared.agg(size).first()[0] or 0) // block_bytes + 1
-    crowded = shared.groupBy("home").agg(F.ceil(size / block_bytes).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64(*_PLACE), F.coalesce("parts", F.lit(1)))
-    return shared.join(settled(crowded), "home", "left").select(
+    homes = suspects.groupBy("anchor").agg(F.min(neighbourhood).alias("home"), F.count("*").alias("n"))
+    routed = salted_join(suspects, settled(homes.where(F.col("n") > 1)), ["anchor"], F.col("n"), [*_PLACE, "first"])
+
+    in_slab = F.col("first") % (_SLAB_LENGTHS * min_length)
+    slab = (F.col("offset") + F.col("first") - in_slab).alias("offset")
+    run = F.struct(in_slab.alias("first"), (F.col("stop") - F.col("first") + in_slab).alias("stop"), "home")
+    by_slab = routed.groupBy(*KEY, slab).agg(F.sort_array(F.collect_set(run)).alias("runs"))
+    return settled(by_slab.select(*_PLACE, F.inline(_joined_runs(F.col("runs"), min_length))))
+
+
+def _joined_runs(runs: Column, min_length: int) -> Column:
+    """The bytes of sorted runs of windows, as one range wherever neighbours have the same home."""
+
+    def are_apart(run: Column, following: Column) -> Column:
+        return ~(run["stop"].eqNullSafe(following["first"]) & run["home"].eqNullSafe(following["home"]))
+
+    def as_range(opening: Column, closing: Column) -> Column:
+        length = closing["stop"] - opening["first"] + min_length - 1
+        return F.struct(opening["first"].alias("start"), length.alias("length"), opening["home"].alias("home"))
+
+    openings = F.filter(runs, lambda run, place: are_apart(F.get(runs, place - 1), run))
+    closings = F.filter(runs, lambda run, place: are_apart(run, F.get(runs, place + 1)))
+    return F.zip_with(openings, closings, as_range)
+
+
+def _into_blocks(routes: DataFrame, block_bytes: int) -> DataFrame:
+    """Give each route a `block`, and say whether its home `is_split` over several."""
+    size = F.sum("length")
+    n_blocks = (routes.agg(size).first()[0] or 0) // block_bytes + 1
+    homes = routes.groupBy("home").agg(F.ceil(size / block_bytes).alias("parts"), F.count("*").alias("n"))
+    crowded, spread_by = settled(homes.where(F.col("parts") > 1)), [*_PLACE, "start"]
+    part = F.pmod(F.xxhash64(*spread_by), F.coalesce("parts", F.lit(1)))
+    placed = salted_join(routes, crowded, ["home"], F.col("n"), spread_by, "left").select(
         *_PLACE,
-        "content",
+        "start",
+        "length",
         F.col("parts").isNotNull().alias("is_split"),
         ((F.pmod(F.xxhash64("home"), F.lit(n_blocks)) + part) % n_blocks).alias("block"),
     )
-
-
-def _slide(values: np.ndarray, width: int, join) -> np.ndarray:
-    """`join` over every `width` neighbouring values, by joining ever longer stretches, which may overlap."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = join(values[:-step], values[step:]), covered + step
-    return values
+    return settled(placed)
+
+
+def _with_content(routes: DataFrame, passages: DataFrame, min_length: int) -> DataFrame:
+    """The routed ranges as passages. A run has `min_length` windows at most, so it ends within its slab's overlap."""
+    slabs = _cut_up(passages, min_length, _SLAB_LENGTHS * min_length, 2 * min_length)
+    wanted = one_per_key(BloomFilter.of_keys(routes.select(*_PLACE)).passed(slabs), _PLACE)
+    return routes.join(wanted, list(_PLACE)).select(
+        *KEY,
+        (F.col("offset") + F.col("start")).alias("offset"),
+        F.substring("content", F.col("start") + 1, F.col("length")).alias("content"),
+        "is_split",
+        "block",
+    )
 
 
 def _window_runs(labels: np.ndarray, offsets: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
@@ -152,14 +187,15 @@ def _window_runs(labels: np.ndarray, offsets: np.ndarray, min_length: int) -> tu
 
 def _anchor_runs(passages: pa.RecordBatch, min_length: int, anchor_length: int) -> dict:
     data, offsets = flat_bytes(passages["content"])
-    hashes = _slide(data.astype(np.uint64), anchor_length, lambda left, right: scramble(left) + right)
+    hashes = slide(data.astype(np.uint64), anchor_length, lambda left, right: scramble(left) + right)
     hashes = scramble(hashes).view(np.int64)
     # Runs end where the anchor's position changes, not its value, so that two equal windows never share a run.
     ranked = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes))
-    least = _slide(ranked, min_length - anchor_length + 1, np.minimum)
-    passage, first, stop, chosen = _window_runs(least, offsets, min_length)
-    places = {name: passages[name].to_numpy()[passage] for name in _PLACE}
-    return places | {"first": first, "stop": stop, "anchor": hashes[chosen & ((1 << _POSITION_BITS) - 1)]}
+    least = slide(ranked, min_length - anchor_length + 1, np.minimum)
+    passage, _, stop, chosen = _window_runs(least, offsets, min_length)
+    runs = {"stops": stop, "anchors": hashes[chosen & ((1 << _POSITION_BITS) - 1)]}
+    run_offsets = np.searchsorted(passage, np.arange(len(offsets)))
+    return {name: passages[name] for name in _PLACE} | {name: as_lists(runs[name], run_offsets) for name in runs}
 
 
 def _parts(passages: pa.RecordBatch, passage: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict:
@@ -172,17 +208,6 @@ def _parts(passages: pa.RecordBatch, passage: np.ndarray, start: np.ndarray, end
     }
 
 
-def _follow_routes(passages: pa.RecordBatch, min_length: int) -> dict:
-    """Cut out the routed windows, as one part wherever neighbouring runs have the same home."""
-    passage = pc.list_parent_indices(passages["routes"]).to_numpy()
-    first, stop, home = (field.to_numpy() for field in passages["routes"].flatten().flatten())
-    _, order = np.unique(passage << 32 | first, return_index=True)
-    passage, first, stop, home = passage[order], first[order], stop[order], home[order]
-    breaks = (passage[1:] != passage[:-1]) | (first[1:] != stop[:-1]) | (home[1:] != home[:-1])
-    opens, closes = np.append(True, breaks), np.append(breaks, True)
-    return _parts(passages, passage[opens], first[opens], stop[closes] + min_length - 1) | {"home": home[opens]}
-
-
 def _search_block(block: pa.Table, min_length: int) -> pa.Table:
     """The block's repeated ranges, without content, and with content those that another block may yet outdo."""
     # In corpus order and once each, so that a smaller position in the block is an earlier window.

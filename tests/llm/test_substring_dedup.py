@@ -78,13 +78,13 @@ def test_a_passage_in_most_documents_is_split_over_blocks_without_loss(spark, mo
 
     largest_blocks = []
 
-    def measured(shared, block_bytes, into_blocks=substring_dedup._into_blocks):
-        blocks = into_blocks(shared, block_bytes)
+    def measured(*arguments, with_content=substring_dedup._with_content):
+        blocks = with_content(*arguments)
         sizes = blocks.selectExpr("block", "length(content) AS size").groupBy("block").sum("size").collect()
         largest_blocks.append(max((size for _, size in sizes), default=0))
         return blocks
 
-    monkeypatch.setattr(substring_dedup, "_into_blocks", measured)
+    monkeypatch.setattr(substring_dedup, "_with_content", measured)
     rows = [(number, edited() if number % 3 else passage) for number in range(600)]
     assert_matches_brute_force(remove_repeated_substrings(documents(spark, rows), 20, block_bytes=2000), rows, 20)
     assert len(largest_blocks) > 1 and max(largest_blocks) < 5 * 2000
