@@ -4,33 +4,33 @@
 2. Nodes are shuffled on their band hashes. Each bucket of two or more is named by its leader, its
    smallest node. Near copies meet in many buckets but under few leaders, and a text travels once per
    leader instead of once per band. A Bloom filter keeps the texts that share no bucket out of the shuffle.
-3. A pair is verified, on its full sets, under the leader of the first band that it shares. A leader
-   with many members deals them into parts, and every two parts are a tile of bounded size.
-4. A tile reports counts of links and a spanning forest, not its pairs. The forests are then joined.
-
-All tiles of a crowded leader would be quadratic work, so its main body is settled first, in linear time,
-and only the members outside it are compared with all. To drop near copies, the main body is the class
-that neighbouring parts show. To count links, it is a clique: the Jaccard distance obeys the triangle
-inequality, so members within half the allowed distance of one centre are all linked to each other.
+3. A pair is verified, on its full sets, under the leader of the first band that it shares, in a tile of
+   bounded size. A tile reports counts of links and a spanning forest, not its pairs.
+4. The forests are joined into classes.
+
+Pairing the texts of a crowded leader would be quadratic. Crowded leaders with many members in common
+therefore form a crowd, whose own links `mailsift.llm.crowds` finds exactly from one reading of each text.
+Step 3 is left with the pairs that no crowd holds.
 """
 
+from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.bloom import BloomFilter
 from mailsift.llm.components import connected_components, smallest_reached
+from mailsift.llm.crowds import LINK_FIELDS, crowd_links
 from mailsift.llm.documents import KEY, key_columns, keyed
 from mailsift.llm.execution import map_chunks, map_texts, settled
-from mailsift.llm.minhash import Banding, band_hashes, choose_banding, jaccard, majority, overlaps, shingle_sets
-from mailsift.llm.words import offsets_of
-from mailsift.operators.frames import no_rows, one_per_key
+from mailsift.llm.hot_keys import salted_join
+from mailsift.llm.minhash import Banding, band_hashes, choose_banding, overlaps, shingle_sets
+from mailsift.llm.tiles import into_parts, into_tiles, sides
+from mailsift.operators.frames import one_per_key
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -41,7 +41,9 @@ PART_SHINGLES = 1 << 20
 # A member weighs this much besides its shingles, which bounds the members of a part, and so a tile's pairs.
 _MEMBER_WEIGHT = 1024
 _NO_LEADER = -1
-_LINK_FIELDS = "node bigint, root bigint, n_links bigint"
+# A leader is crowded beyond this many parts. It joins the crowd of a larger one that has this share of its members.
+_CROWDED_PARTS = 2
+_TIED_SHARE = 1 / 16
 
 
 def find_near_copies(
@@ -55,7 +57,7 @@ def find_near_copies(
 
     Words are runs without ASCII white space, with A-Z in lower case. No link is false. A pair exactly at
     the threshold is found with the probability `recall`, and a more similar one more surely still.
-    `part_shingles` sizes the tiles; no choice of it loses a link that the bands find.
+    `part_shingles` sizes the tiles and crowds; no choice of it loses a link that the bands find.
 
     Per input row: `doc_id`; `class_id`, the smallest id that links lead to, directly or not; `n_links`,
     how many other documents it is linked to, copies included; and `kept`, true for its class's first
@@ -65,13 +67,13 @@ def find_near_copies(
     rows give no rows. Long texts are compared whole.
     """
     join = _Join(docs, threshold, shingle_words, recall, part_shingles)
-    cliques = join.cliques()
-    links = cliques.unionByName(join.verify_all(cliques.select("node", "root")))
+    links = join.links()
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    classes = join.classes(connected_components(links.select("node", "root"))).join(counts, "node", "left")
+    classes = join.classes(links).join(counts, "node", "left")
     n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
     kept = (_document() == F.col("first")).alias("kept")
-    per_row = join.signed.join(classes.select("digest", "first", n_links), "digest")
+    per_digest = settled(classes.select("digest", "copies", "first", n_links))
+    per_row = salted_join(join.signed, per_digest, ["digest"], F.col("copies"), KEY)
     return per_row.select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links", kept)
 
 
@@ -82,13 +84,13 @@ def drop_near_copies(
     recall: float = RECALL,
     part_shingles: int = PART_SHINGLES,
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each class of `find_near_copies`: one of those marked as kept."""
+    """Exactly one row, with all its columns, of each class of `find_near_copies`: one of those marked as kept.
+
+    Odd rows fall into classes as they do there, and no rows give no rows.
+    """
     join = _Join(docs, threshold, shingle_words, recall, part_shingles)
-    roots = connected_components(join.verify_neighbours().select("node", "root"))
-    further_links = join.verify_outsiders(roots).select("node", "root")
-    if not further_links.isEmpty():
-        roots = connected_components(roots.union(further_links))
-    kept = settled(join.classes(roots).where(F.col("document") == F.col("first")).select("document.*").select(*KEY))
+    firsts = join.classes(join.links()).where(F.col("document") == F.col("first"))
+    kept = settled(firsts.select("document.*").select(*KEY))
     surplus = BloomFilter.of_keys(settled(join.signed.select(*KEY).exceptAll(kept)))
     rows = docs.select(F.struct("*").alias("row"), *key_columns())
     survivors = one_per_key(surplus.passed(rows).join(kept, list(KEY), "left_semi"), KEY)
@@ -96,7 +98,7 @@ def drop_near_copies(
 
 
 class _Join:
-    """The stored tables of one corpus: its `signed` rows, their nodes, and the members of each leader."""
+    """The stored tables of one corpus: its `signed` rows, their nodes, and the nodes that share a bucket."""
 
     def __init__(self, docs: DataFrame, threshold: float, shingle_words: int, recall: float, part_shingles: int):
         banding = choose_banding(threshold, recall, MAX_HASHES)
@@ -116,113 +118,57 @@ class _Join:
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        candidates = _members(self._nodes, banding)
-        self._texts = BloomFilter.of_keys(candidates.select(*KEY)).passed(documents)
-        members = candidates.select(
-            "*",
-            F.least(F.col("size") + _MEMBER_WEIGHT, F.lit(part_shingles)).alias("weight"),
-            F.explode(F.array_distinct(F.array_remove("leaders", _NO_LEADER))).alias("leader"),
-        )
-        loads = settled(members.groupBy("leader").agg(F.sum("weight").alias("load")))
-        self._members = members.join(loads.withColumn("parts", self._parts_for(F.col("load"))), "leader")
-
-    def cliques(self) -> DataFrame:
-        """The links among the members that lie close to the centre of a crowded leader, without pairing any.
-
-        Any set would do as a centre, since each member is measured against it in full; the majority of one
-        part is a good one. A node tries only its largest leader, so no two cliques share a node.
-        """
-        crowded = self._members.where(_is_crowded())
-        if crowded.isEmpty():
-            return no_rows(crowded.sparkSession, _LINK_FIELDS)
-        homes = one_per_key(crowded.withColumn("rank", F.struct("load", "leader")), ["node"], greatest="rank")
-        homes = settled(self._with_texts(homes).select("leader", "parts", "node", "copies", "text"))
-        voters = homes.where(_dealt(F.col("parts")) == 0).groupBy("leader").agg(F.collect_list("text").alias("texts"))
-        elect = partial(_centres, shingle_words=self._shingle_words)
-        centres = settled(map_chunks(voters, elect, "leader bigint, centre binary"))
-
-        measure = partial(_close_members, threshold=self._threshold, shingle_words=self._shingle_words)
-        close = settled(map_chunks(homes.join(centres, "leader"), measure, "leader bigint, node bigint, copies bigint"))
-        totals = settled(close.groupBy("leader").agg(F.min("node").alias("root"), F.sum("copies").alias("total")))
-        n_links = (F.col("total") - F.col("copies")).alias("n_links")
-        return settled(close.join(totals, "leader").select("node", "root", n_links))
-
-    def verify_all(self, roots: DataFrame) -> DataFrame:
-        """All links but those between nodes with the same root."""
-        members, parts = _with_roots(self._members.where(~_is_crowded()), roots), F.col("parts")
-        placed = _placed(members, _dealt(parts), F.lit(0), parts - 1)
-        return self._verify(placed.unionByName(self._place_crowded(roots, self._crowds_with_outsiders(roots))))
-
-    def verify_neighbours(self) -> DataFrame:
-        """The links within each part and to the next. For a leader that is not crowded, those are all."""
-        members, part, last = self._members.withColumn("root", F.col("node")), F.col("part"), F.col("parts") - 1
-        return self._verify(_placed(members, _dealt(last + 1), F.greatest(part - 1, F.lit(0)), F.least(part + 1, last)))
-
-    def verify_outsiders(self, roots: DataFrame) -> DataFrame:
-        """Under crowded leaders, all links between nodes with different roots."""
-        crowds = self._crowds_with_outsiders(roots)
-        if crowds.isEmpty():
-            return no_rows(roots.sparkSession, _LINK_FIELDS)
-        return self._verify(self._place_crowded(roots, crowds))
-
-    def classes(self, roots: DataFrame) -> DataFrame:
+        weight = F.least(F.col("size") + _MEMBER_WEIGHT, F.lit(part_shingles))
+        self._candidates = _candidates(self._nodes, banding).withColumn("weight", weight)
+        self._documents = documents
+
+    def links(self) -> DataFrame:
+        """Stored rows of `LINK_FIELDS` that connect what the links connect, and add up to their numbers."""
+        leaders = F.explode(F.array_distinct(F.array_remove("leaders", _NO_LEADER)))
+        members = self._candidates.withColumn("leader", leaders)
+        loads = settled(members.groupBy("leader").agg(F.sum("weight").alias("load"), F.count("*").alias("n")))
+        is_crowded = F.col("load") > _CROWDED_PARTS * self._part_shingles
+        if loads.where(is_crowded).isEmpty():
+            return self._verify(members.withColumn("root", F.col("node")), is_inner=F.lit(False))
+
+        homes, main_crowds = _crowds(members.select("node", "leader"), loads, is_crowded)
+        in_crowds = self._candidates.join(homes, "node").select(*KEY, "crowd", "node", "weight", "copies")
+        texts = settled(self._with_texts(in_crowds).drop(*KEY))
+        threshold = Fraction(self._threshold).limit_denominator()
+        within = crowd_links(texts, threshold, self._shingle_words, self._part_shingles)
+
+        members = members.join(homes, "node", "left")
+        members = salted_join(members, main_crowds, ["leader"], F.col("n"), ["node"], "left")
+        # A crowd is named after a leader, which need not be in it.
+        root = F.coalesce(F.bitwise_not("crowd"), "node")
+        across = self._verify(members.withColumn("root", root), F.col("root").eqNullSafe(F.bitwise_not("main_crowd")))
+        return settled(within).unionByName(across)
+
+    def classes(self, links: DataFrame) -> DataFrame:
         """Every node with the `first` document of its class."""
+        roots = connected_components(links.select("node", "root"))
         classed = settled(_with_roots(self._nodes.drop("size", "bands"), roots))
-        return classed.join(settled(classed.groupBy("root").agg(F.min("document").alias("first"))), "root")
-
-    def _parts_for(self, weight: Column) -> Column:
-        return F.ceil(weight / self._part_shingles)
+        firsts = settled(classed.groupBy("root").agg(F.min("document").alias("first"), F.count("*").alias("n_nodes")))
+        return salted_join(classed, firsts, ["root"], F.col("n_nodes"), ["node"])
 
     def _with_texts(self, members: DataFrame) -> DataFrame:
-        return members.join(self._texts.select(*KEY, F.make_valid_utf8("text").alias("text")), list(KEY))
-
-    def _crowds_with_outsiders(self, roots: DataFrame) -> DataFrame:
-        """Crowded leaders with several roots: the `largest`, its `inner` parts, and the `outer` parts of the rest."""
-        crowded = _with_roots(self._members.where(_is_crowded()), roots)
-        classes = crowded.groupBy("leader", "root").agg(F.sum("weight").alias("weight"))
-        sizes = classes.groupBy("leader").agg(
-            F.max_by("root", "weight").alias("largest"),
-            self._parts_for(F.max("weight")).alias("inner"),
-            self._parts_for(F.sum("weight") - F.max("weight")).alias("outer"),
-        )
-        return settled(sizes.where(F.col("outer") > 0))
-
-    def _place_crowded(self, roots: DataFrame, crowds: DataFrame) -> DataFrame:
-        """Let the outer parts of the `crowds` meet all parts, and the inner ones only the outer."""
-        inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
-        part = F.when(is_inside, outer + _dealt(inner)).otherwise(_dealt(outer))
-        n_met = F.when(is_inside, outer).otherwise(outer + inner)
-        crowded = _with_roots(self._members.where(_is_crowded()), roots)
-        return _placed(crowded.join(crowds, "leader"), part, F.lit(0), n_met - 1)
-
-    def _verify(self, placed: DataFrame) -> DataFrame:
-        """Send each member's text to the tiles in which its part meets others, and verify the tiles."""
-        sent = self._with_texts(placed).withColumn("met", F.explode(F.sequence("first_met", "last_met")))
-        tile = ["leader", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")]
-        member = F.struct("node", "root", "part", "copies", "leaders", "text")
-        tiles = sent.groupBy(*tile).agg(F.collect_list(member).alias("members"))
+        """The members, stored, with their `text`. All other texts stay out of the shuffle."""
+        members = settled(members)
+        texts = one_per_key(BloomFilter.of_keys(members.select(*KEY)).passed(self._documents), KEY)
+        return members.join(texts.select(*KEY, F.make_valid_utf8("text").alias("text")), list(KEY))
+
+    def _verify(self, members: DataFrame, is_inner: Column) -> DataFrame:
+        """The links under each leader between members with different roots."""
+        parts = into_parts(members, ["leader"], F.col("weight"), is_inner, self._part_shingles)
+        tiles = into_tiles(self._with_texts(parts), ["leader"], ["root", "copies", "leaders", "text"])
         verify = partial(_verify, threshold=self._threshold, shingle_words=self._shingle_words)
-        return settled(map_chunks(tiles, verify, _LINK_FIELDS))
+        return settled(map_chunks(tiles, verify, LINK_FIELDS))
 
 
 def _document() -> Column:
     return F.struct(*KEY, "doc_id")
 
 
-def _dealt(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), parts)
-
-
-def _is_crowded() -> Column:
-    return F.col("parts") > 2
-
-
-def _placed(members: DataFrame, part: Column, first_met: Column, last_met: Column) -> DataFrame:
-    """Each member with its `part` and the range of parts that this one meets."""
-    met = first_met.alias("first_met"), last_met.alias("last_met")
-    return members.withColumn("part", part).select(*KEY, "leader", "node", "root", "copies", "leaders", "part", *met)
-
-
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
@@ -236,12 +182,14 @@ def _sign(texts: pa.Array, shingle_words: int, banding: Banding) -> dict:
     }
 
 
-def _members(nodes: DataFrame, banding: Banding) -> DataFrame:
+def _candidates(nodes: DataFrame, banding: Banding) -> DataFrame:
     """The nodes that share some bucket, with `leaders`: for each band, its bucket's leader if it is shared."""
     buckets = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    sizes = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    shared = settled(sizes.where(F.col("n") > 1))
+    suspects = BloomFilter.of_keys(shared.select("bucket")).passed(buckets)
     led = (
-        buckets.join(settled(shared), "bucket")
+        salted_join(suspects, shared, ["bucket"], F.col("n"), ["node"])
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("by_band"))
     )
@@ -249,37 +197,42 @@ def _members(nodes: DataFrame, banding: Banding) -> DataFrame:
     return settled(nodes.join(led, "node").select("node", "document.*", "copies", "size", leaders.alias("leaders")))
 
 
-def _centres(voters: pa.RecordBatch, shingle_words: int) -> dict:
-    centres = (majority(shingle_sets(texts.values, shingle_words)) for texts in voters["texts"])
-    return {"leader": voters["leader"], "centre": [centre.tobytes() for centre in centres]}
+def _crowds(members: DataFrame, loads: DataFrame, is_crowded: Column) -> tuple[DataFrame, DataFrame]:
+    """The `crowd` of each `node` that has one, and the `main_crowd` of each `leader` whose `n` members mostly have one.
 
+    Any division into crowds gives the same links. This one keeps the versions of one text together, and
+    does not let a few texts that quote two of them join theirs.
+    """
+    n = F.col("n")
+    loaded = salted_join(members, loads, ["leader"], n, ["node"])
+    largest = settled(loaded.groupBy("node").agg(F.max(F.struct("load", "leader"))["leader"].alias("largest")))
+    shares = members.join(largest, "node").groupBy("leader", "largest").agg(F.count("*").alias("n_shared"))
+    shares = settled(shares.join(loads, "leader"))
 
-def _close_members(members: pa.RecordBatch, threshold: float, shingle_words: int) -> dict:
-    """The members whose distance from their centre is less than half of what a link may span."""
-    sets = shingle_sets(members["text"], shingle_words)
-    centres = (np.frombuffer(centre, np.uint64) for centre in members["centre"].to_pylist())
-    is_close = pa.array([jaccard(own, centre) > (1 + threshold) / 2 for own, centre in zip(sets, centres)])
-    return {name: members[name].filter(is_close) for name in ("leader", "node", "copies")}
+    ties = shares.where(is_crowded & (F.col("n_shared") >= _TIED_SHARE * n)).select("leader", "largest")
+    crowds = _with_roots(loads.where(is_crowded).select(F.col("leader").alias("node"), n), connected_components(ties))
+    crowds = settled(crowds.toDF("largest", "n_led", "crowd"))
+    votes = salted_join(shares, crowds, ["largest"], F.col("n_led"), ["leader"]).groupBy("leader", "n", "crowd")
+    main_crowds = settled(votes.agg(F.sum("n_shared").alias("n_votes")).where(2 * F.col("n_votes") > n).drop("n_votes"))
+    homes = salted_join(largest.toDF("node", "leader"), main_crowds, ["leader"], n, ["node"]).select("node", "crowd")
+    return settled(homes), main_crowds.withColumnRenamed("crowd", "main_crowd")
 
 
 def _verify(tiles: pa.RecordBatch, threshold: float, shingle_words: int) -> dict:
     """Per tile and linked node: the smallest node that it reaches there, and how many documents it is linked to.
 
-    Pairs with the same root are settled already and are left out.
+    Pairs with the same root are in one crowd, and are left out.
     """
     members = tiles["members"].flatten()
-    node, root, part, copies = (members.field(name).to_numpy() for name in ("node", "root", "part", "copies"))
+    node, root, copies = (members.field(name).to_numpy() for name in ("node", "root", "copies"))
     leaders = members.field("leaders").flatten().to_numpy().reshape(len(members), -1)
     sets = shingle_sets(members.field("text"), shingle_words)
-    offsets = offsets_of(pc.list_value_length(tiles["members"]).to_numpy())
 
     pairs = [np.empty((2, 0), np.int64)]
-    for (start, end), tile in zip(pairwise(offsets), tiles.select(["leader", "low", "high"]).to_pylist()):
-        rows = start + np.unique(node[start:end], return_index=True)[1]
-        left, right = rows[part[rows] == tile["low"]], rows[part[rows] == tile["high"]]
-        is_candidate = _first_shared_leaders(leaders[left], leaders[right]) == tile["leader"]
+    for (left, right), leader in zip(sides(tiles), tiles["leader"].to_pylist()):
+        is_candidate = _first_shared_leaders(leaders[left], leaders[right]) == leader
         is_candidate &= np.not_equal.outer(root[left], root[right])
-        if tile["low"] == tile["high"]:
+        if left is right:
             is_candidate = np.triu(is_candidate, 1)
         if is_candidate.any():
             lefts, rights = np.nonzero(is_candidate & _are_similar(sets, left, right, threshold))

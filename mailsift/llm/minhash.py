@@ -1,6 +1,7 @@
 """Word shingles and their MinHash bands, for a chunk of texts."""
 
 import math
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -66,22 +67,18 @@ def band_hashes(sets: list[np.ndarray], banding: Banding) -> np.ndarray:
     return np.stack(bands, axis=1).view(np.int64)
 
 
-def jaccard(first: np.ndarray, second: np.ndarray) -> float:
-    """The exact similarity of two sets that are not both empty."""
-    common = len(np.intersect1d(first, second, assume_unique=True))
-    return common / (len(first) + len(second) - common)
-
-
 def majority(sets: list[np.ndarray]) -> np.ndarray:
     """The shingles that more than half of the sets hold."""
     shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
     return shingles[2 * holders > len(sets)]
 
 
-def overlaps(left: list[np.ndarray], right: list[np.ndarray], columns_at_once: int = 4096) -> np.ndarray:
+def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray], columns_at_once: int = 4096) -> np.ndarray:
     """The exact size of the intersection of every left set with every right set."""
-    sets = left + right
+    sets, sizes = [*left, *right], np.zeros((len(left), len(right)), np.int64)
     shingles = np.concatenate(sets)
+    if not len(shingles):
+        return sizes
     order = np.argsort(shingles)
     shingles, owner = shingles[order], np.repeat(np.arange(len(sets)), [len(members) for members in sets])[order]
     code = np.cumsum(np.concatenate([[False], shingles[1:] != shingles[:-1]]))
@@ -90,7 +87,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray], columns_at_once: i
     is_common = (on_left > 0) & (on_left < np.bincount(code))
     column, owner = (np.cumsum(is_common) - 1)[code[is_common[code]]], owner[is_common[code]]
 
-    sizes, n_columns = np.zeros((len(left), len(right)), np.int64), int(is_common.sum())
+    n_columns = int(is_common.sum())
     for first in range(0, n_columns, columns_at_once):
         low, high = np.searchsorted(column, [first, first + columns_at_once])
         incidence = np.zeros((len(sets), min(columns_at_once, n_columns - first)), np.float32)
