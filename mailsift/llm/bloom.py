@@ -1,11 +1,13 @@
 """Bloom filters in DataFrame functions, for keeping rows out of a shuffle that does not concern them.
 
-A filter is a table of pages, each one of Spark's bitmaps, and all cells of a key lie in one page. It is
-broadcast, so it never exceeds a given size. If the keys outgrow that, it only lets more rows through.
+All cells of a key lie in one 64-bit word, so a key is one small row to add and one lookup to test. A filter
+is a table of pages of words. It is broadcast, so it never exceeds a given size. If the keys outgrow that,
+it only lets more rows through.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,38 +15,44 @@ from pyspark.sql import functions as F
 from mailsift.llm.execution import settled
 
 MAX_FILTER_BYTES = 256 << 20
-PAGE_CELLS = 32_768
-CELLS_PER_KEY = 3
+PAGE_WORDS = 16
 
-# With this many bits, about one in thirty of the other keys gets through.
-_BITS_PER_KEY = 8
+# With these, about one in two hundred of the other keys gets through.
+_CELLS_PER_KEY = 3
+_KEYS_PER_WORD = 3
 
 
-def pages_for(n_keys: int, max_filter_bytes: int) -> int:
-    """How many pages a filter of so many keys gets: one at least."""
-    return max(1, min(n_keys * _BITS_PER_KEY, 8 * max_filter_bytes) // PAGE_CELLS)
+def word_and_mask(*key: str) -> tuple[Column, Column]:
+    """A hash of the columns that chooses their word, and the mask of their cells in it."""
+    cells = F.xxhash64(F.lit("cells"), *key)
+    places = (F.shiftright(cells, 6 * number).bitwiseAND(63).cast("int") for number in range(_CELLS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return F.xxhash64(*key), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The stored `bitmaps`, and the expressions that give a row its `page` and its `cells` there."""
+    """The stored `pages`, and the expressions that give a row the `place` of its word and its `mask`."""
 
-    bitmaps: DataFrame
-    page: Column
-    cells: Sequence[Column]
+    pages: DataFrame
+    place: Column
+    mask: Column
 
     @classmethod
-    def of_cells(cls, marked: DataFrame, page: Column, cells: Sequence[Column]) -> "BloomFilter":
-        """The filter in which the rows of `marked`, each a `page` and a `cell`, are set."""
-        bitmaps = marked.groupBy("page").agg(F.bitmap_construct_agg("cell").alias("bitmap"))
-        return cls(settled(bitmaps), page, cells)
+    def of_words(cls, marked: DataFrame, word: Column, mask: Column, max_filter_bytes: int) -> "BloomFilter":
+        """The filter, sized by their number, of the rows of `marked`, each a `word` and a `mask`. It is read twice."""
+        wanted, allowed = marked.count() // (_KEYS_PER_WORD * PAGE_WORDS), max_filter_bytes // (8 * PAGE_WORDS)
+        n_words = F.lit(PAGE_WORDS * max(1, min(wanted + 1, allowed)))
+        page, slot = _page_and_slot(F.pmod("word", n_words))
+        words = (F.bit_or(F.when(slot == number, F.col("mask")).otherwise(0)) for number in range(PAGE_WORDS))
+        pages = marked.groupBy(page.alias("_page")).agg(F.array(*words).alias("_words"))
+        return cls(settled(pages), F.pmod(word, n_words), mask)
 
     @classmethod
     def of_keys(cls, keys: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> "BloomFilter":
         """The filter of the rows of `keys`, which is read twice, for tables with columns of their names and types."""
-        page = F.pmod(F.xxhash64(*keys.columns), F.lit(pages_for(keys.count(), max_filter_bytes)))
-        cells = [F.pmod(F.xxhash64(F.lit(seed), *keys.columns), F.lit(PAGE_CELLS)) for seed in range(CELLS_PER_KEY)]
-        return cls.of_cells(keys.select(page.alias("page"), F.explode(F.array(*cells)).alias("cell")), page, cells)
+        word, mask = word_and_mask(*keys.columns)
+        return cls.of_words(keys.select(word.alias("word"), mask.alias("mask")), word, mask, max_filter_bytes)
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """The rows whose cells are all set: every one that is in the filter, and a few others."""
@@ -55,9 +63,11 @@ class BloomFilter:
         return self._where(rows, False)
 
     def _where(self, rows: DataFrame, all_set: bool) -> DataFrame:
-        probed = rows.withColumn("page", self.page).join(F.broadcast(self.bitmaps), "page", "left")
-        n_set = sum(_bit(F.col("bitmap"), cell) for cell in self.cells)
-        return probed.where(n_set.eqNullSafe(len(self.cells)) == all_set).select(*rows.columns)
+        page, slot = _page_and_slot(self.place)
+        probed = rows.withColumns({"_page": page, "_slot": slot, "_mask": self.mask})
+        probed = probed.join(F.broadcast(self.pages), "_page", "left")
+        found = F.get("_words", F.col("_slot")).bitwiseAND(F.col("_mask"))
+        return probed.where(found.eqNullSafe(F.col("_mask")) == all_set).select(*rows.columns)
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -68,6 +78,5 @@ def with_findings(rows: DataFrame, findings: DataFrame, key: Sequence[str]) -> D
     return joined.unionByName(concerned.ruled_out(rows), allowMissingColumns=True)
 
 
-def _bit(bitmap: Column, cell: Column) -> Column:
-    byte = F.substring(bitmap, (F.shiftright(cell, 3) + 1).cast("int"), 1)
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (cell % 8).cast("int"))
+def _page_and_slot(place: Column) -> tuple[Column, Column]:
+    return F.call_function("div", place, F.lit(PAGE_WORDS)), (place % PAGE_WORDS).cast("int")

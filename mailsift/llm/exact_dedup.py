@@ -1,12 +1,13 @@
 """Exact deduplication behind a Bloom filter, in DataFrame functions alone.
 
-The first pass puts the digest of every text into a counting Bloom filter and keeps the cells that were
-hit more than once. A digest that occurs twice has hit all its cells twice. The second pass therefore
-shuffles only the rows whose cells are all marked; the others are unique and pass straight through.
-
-The counting filter is a sparse table and grows with the corpus. Only its marked cells are folded into
-the bitmaps that are broadcast, at most `max_filter_bytes`. If the repeated texts outgrow those, more
-unique rows take the way through the shuffle, where they are compared exactly like the rest.
+The first pass puts the digest of every text into a Bloom filter that notices where a cell is hit more than
+once, and keeps only the words with such a cell. A digest that occurs twice has hit all its cells twice.
+The second pass therefore shuffles only the rows whose cells are all kept; the others are unique and
+pass straight through.
+
+The first filter is a sparse table and grows with the corpus. Only its kept words are folded into the one
+that is broadcast, which is sized by their number, up to `max_filter_bytes`. If the repeated texts outgrow
+that, more unique rows take the way through the shuffle, where they are compared exactly like the rest.
 """
 
 from collections.abc import Callable
@@ -15,13 +16,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.bloom import CELLS_PER_KEY, MAX_FILTER_BYTES, PAGE_CELLS, BloomFilter, pages_for
+from mailsift.llm.bloom import MAX_FILTER_BYTES, BloomFilter, word_and_mask
 from mailsift.llm.documents import whole_text
+from mailsift.llm.hot_keys import salted_join
 from mailsift.operators.frames import one_per_key, require_columns
 from mailsift.sources.workspace import checkpointed
 
-# Empty cells cost the counting filter nothing, so it has enough that few are hit twice by chance.
-_COUNTERS_PER_ROW = 256
+# Empty words cost the first filter nothing, so it has enough that few cells are hit twice by chance.
+_WORDS_PER_ROW = 256
 
 
 def fold_ascii_case(text: Column) -> Column:
@@ -41,49 +43,43 @@ def find_copies(
     """
     require_columns(docs, "doc_id", "text")
     digests = checkpointed(docs.select("doc_id", _digest(normalize)))
-    unique, suspects = _split(digests, digests, max_filter_bytes)
-    # Groups are reduced within each task. With them stored, Spark can split a large group's side of the join.
+    repeats = _repeats(digests, max_filter_bytes)
+    unique, suspects = repeats.ruled_out(digests), repeats.passed(digests)
     groups = checkpointed(
         suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("bigint")})
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    found = alone.unionByName(suspects.join(groups, "text_sha256"))
+    found = alone.unionByName(salted_join(suspects, groups, ["text_sha256"], F.col("group_size"), ["doc_id"]))
     return found.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
 def drop_copies(
     docs: DataFrame, normalize: Callable[[Column], Column] = fold_ascii_case, max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each group of `find_copies`: one of those marked as kept."""
+    """Exactly one row, with all its columns, of each group of `find_copies`: one of those marked as kept.
+
+    Odd rows are grouped as they are there, and no rows give no rows. Only texts that may repeat are hashed twice.
+    """
     require_columns(docs, "doc_id", "text")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest(normalize))
-    unique, suspects = _split(rows, checkpointed(rows.select("text_sha256")), max_filter_bytes)
-    return unique.unionByName(one_per_key(suspects, ["text_sha256"], greatest="doc_id")).select("row.*")
+    digests = checkpointed(docs.select("doc_id", _digest(normalize)))
+    suspect_ids = checkpointed(_repeats(digests, max_filter_bytes).passed(digests).select("doc_id"))
+    by_id = BloomFilter.of_keys(suspect_ids, max_filter_bytes)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    suspects = by_id.passed(rows).select("row", "doc_id", _digest(normalize))
+    survivors = one_per_key(suspects, ["text_sha256"], greatest="doc_id")
+    return by_id.ruled_out(rows).select("row.*").union(survivors.select("row.*"))
 
 
 def _digest(normalize: Callable[[Column], Column]) -> Column:
     return F.sha2(normalize(whole_text()), 256).alias("text_sha256")
 
 
-def _split(rows: DataFrame, digests: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose digest surely occurs once among `digests`, and those whose digest may repeat."""
-    n_rows = digests.count()
-    n_bitmaps = pages_for(n_rows, max_filter_bytes)
-    n_pages = n_bitmaps * (1 + n_rows * _COUNTERS_PER_ROW // (n_bitmaps * PAGE_CELLS))
-    page = _digest_number(0) % n_pages
-    cells = [_digest_number(part + 1) % PAGE_CELLS for part in range(CELLS_PER_KEY)]
-
-    hit_twice = (
-        digests.select(page.alias("page"), F.explode(F.array_distinct(F.array(*cells))).alias("cell"))
-        .groupBy("page", "cell")
-        .count()
-        .where(F.col("count") > 1)
-    )
-    repeats = BloomFilter.of_cells(hit_twice.withColumn("page", F.col("page") % n_bitmaps), page % n_bitmaps, cells)
-    return repeats.ruled_out(rows), repeats.passed(rows)
-
-
-def _digest_number(part: int) -> Column:
-    """One of the five 48-bit numbers that the digest starts with."""
-    return F.conv(F.substring("text_sha256", 12 * part + 1, 12), 16, 10).cast("bigint")
+def _repeats(digests: DataFrame, max_filter_bytes: int) -> BloomFilter:
+    """The filter that rules out only digests which occur once."""
+    word, mask = word_and_mask("text_sha256")
+    word = F.pmod(word, F.lit(_WORDS_PER_ROW * digests.count() + 1))
+    hits = digests.select(word.alias("word"), mask.alias("mask"))
+    words = hits.groupBy("word").agg(F.bit_or("mask").alias("mask"), F.sum(F.bit_count("mask")).alias("hits"))
+    hit_twice = checkpointed(words.where(F.col("hits") > F.bit_count("mask")))
+    return BloomFilter.of_words(hit_twice, word, mask, max_filter_bytes)

@@ -5,13 +5,13 @@ import pytest
 from mailsift.llm.bloom import MAX_FILTER_BYTES, BloomFilter, with_findings
 
 
-@pytest.mark.parametrize("max_filter_bytes, pages, most_others", [(MAX_FILTER_BYTES, 4, 0.06), (4096, 1, 0.65)])
+@pytest.mark.parametrize("max_filter_bytes, pages, most_others", [(MAX_FILTER_BYTES, 417, 0.01), (4096, 32, 0.65)])
 def test_every_key_passes_and_a_smaller_filter_only_lets_more_through(spark, max_filter_bytes, pages, most_others):
     rows = spark.range(60_000)
     keys = BloomFilter.of_keys(rows.where("id < 20000"), max_filter_bytes)
     passed, ruled_out = ([row.id for row in side(rows).collect()] for side in (keys.passed, keys.ruled_out))
 
-    assert keys.bitmaps.count() == pages
+    assert keys.pages.count() == pages
     assert sorted(passed + ruled_out) == list(range(60_000))
     assert min(ruled_out) >= 20_000
     assert len(passed) - 20_000 <= most_others * 40_000
