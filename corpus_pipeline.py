@@ -4,7 +4,8 @@
 
 Each stage is a function of (spark, docs, data_dir). Its result is written as Parquet and read again by
 the next, so a lost executor costs part of one stage at most. All stages but the last return the columns
-they were given, whatever their names. All accept nulls in any column, repeated rows and empty tables.
+they were given, whatever their names. All accept nulls in any column, repeated rows and empty tables,
+and all read a text to its end, however long it is. Only the last cuts texts, and it keeps every piece.
 """
 
 import argparse
