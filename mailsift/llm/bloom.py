@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.execution import settled
+from mailsift.llm.execution import settled, tabled
 
 MAX_FILTER_BYTES = 256 << 20
 PAGE_WORDS = 16
@@ -46,7 +46,7 @@ class BloomFilter:
         page, slot = _page_and_slot(F.pmod("word", n_words))
         words = (F.bit_or(F.when(slot == number, F.col("mask")).otherwise(0)) for number in range(PAGE_WORDS))
         pages = marked.groupBy(page.alias("_page")).agg(F.array(*words).alias("_words"))
-        return cls(settled(pages), F.pmod(word, n_words), mask)
+        return cls(tabled(pages), F.pmod(word, n_words), mask)
 
     @classmethod
     def of_keys(cls, keys: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> "BloomFilter":

@@ -4,21 +4,26 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.execution import settled
+from mailsift.llm.execution import tabled
+from mailsift.llm.hot_keys import salted_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows of `node` and `root`, the smallest node of its component, for all nodes that are not roots.
 
-    `edges` has two integer columns. Each step is a minimum per node and a join, so no task gathers a
-    node's neighbours, and the number of steps grows only with the logarithm of a component's size.
+    `edges` has two integer columns. Each step is a minimum per node and a salted join, so no task gathers
+    a node's neighbours, and the number of steps grows only with the logarithm of a component's size.
     """
     first, second = edges.columns
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
-    links = settled(_small_star(links.where(F.col("node") != F.col("root"))))
-    while not _are_stars(links):
-        links = settled(_small_star(_large_star(links)))
-    return links
+    links = links.where(F.col("node") != F.col("root"))
+    while True:
+        links = tabled(_small_star(links))
+        ends = _ends(links)
+        # In a star, a node that has a root has no other link.
+        if ends.where(F.col("least").isNotNull() & (F.col("n_links") > 1)).count() == 0:
+            return links
+        links = _large_star(links, ends)
 
 
 def smallest_reached(node: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -33,24 +38,21 @@ def smallest_reached(node: np.ndarray, first: np.ndarray, second: np.ndarray) ->
     return node[order[labels]]
 
 
-def _least_roots(links: DataFrame) -> DataFrame:
-    return settled(links.groupBy("node").agg(F.min("root").alias("least")))
+def _ends(links: DataFrame) -> DataFrame:
+    """Every `end` of a link, with its number of links and the `least` of its roots, if it has any."""
+    ends = links.select("node", "root").union(links.select("root", F.lit(None))).toDF("end", "root")
+    return tabled(ends.groupBy("end").agg(F.min("root").alias("least"), F.count("*").alias("n_links")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, ends: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
-    handed = links.join(_least_roots(links).withColumnRenamed("node", "root"), "root", "left")
+    handed = salted_join(links, ends.withColumnRenamed("end", "root"), ["root"], F.col("n_links"), ["node"])
     return handed.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
+    least = tabled(links.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n_links")))
+    tied = salted_join(links, least, ["node"], F.col("n_links"), ["root"])
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_least_roots(links), "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root has no other link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    degrees = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n"))
-    return degrees.where((F.col("has_root") == 1) & (F.col("n") > 1)).count() == 0
+    return tied.select(moved.alias("node"), F.col("least").alias("root")).distinct()

@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.llm.components import smallest_reached
-from mailsift.llm.execution import map_chunks, settled
+from mailsift.llm.execution import map_chunks, tabled
 from mailsift.llm.hot_keys import salted_join
 from mailsift.llm.minhash import majority, overlaps, shingle_sets
-from mailsift.llm.tiles import dealt, into_parts, into_tiles, sides
+from mailsift.llm.tiles import into_parts, into_tiles, sides
 
 LINK_FIELDS = "node bigint, root bigint, n_links bigint"
 
@@ -48,38 +48,31 @@ _TEXTS_PER_SALT = 256
 def crowd_links(members: DataFrame, threshold: Fraction, shingle_words: int, part_shingles: int) -> DataFrame:
     """Rows of `LINK_FIELDS` that connect what the links within each crowd connect, and add up to their numbers.
 
-    `members` is a stored table of `crowd`, `node`, its `text`, its `weight` in shingles, and the number of
-    `copies` that it stands for. A node is in one crowd only. `part_shingles` has no effect on the result.
+    `members` is a stored table of `node`, its `text`, the number of `copies` that it stands for, its only `crowd`,
+    and `n`, about how large that is. The majority of those with `is_voter`, who must fit into a task, is the
+    centre. Any set would do as that: the voters, `n` and `part_shingles` have no effect on the result.
     """
-    differences = _differences(members, threshold, shingle_words, part_shingles)
+    differences = _differences(members, threshold, shingle_words)
     gain = 2 * (threshold.denominator + threshold.numerator)
-    entries = settled(_steps(differences, gain).withColumn("looks", F.unhex(F.md5(F.to_json(F.struct(*_LOOKS))))))
+    entries = tabled(_steps(differences, gain).withColumn("looks", F.unhex(F.md5(F.to_json(F.struct(*_LOOKS))))))
     totals = F.min("node").alias("node"), F.sum("copies").alias("copies"), F.count("*").alias("n_alike")
-    alike = settled(entries.groupBy("looks", *_LOOKS).agg(*totals))
+    alike = tabled(entries.groupBy("looks", *_LOOKS).agg(*totals))
 
     weight = F.size("earlier") + F.size("added") + _MEMBER_WEIGHT
     is_linked_by_size = (F.col("step") != _BY_SIZE) & (F.col("excess") <= 0)
-    parts = into_parts(alike.drop("looks"), _STEP, weight, is_linked_by_size, part_shingles)
+    parts = into_parts(alike.drop("looks"), _STEP, weight, F.when(is_linked_by_size, 0), part_shingles)
     tiles = into_tiles(parts, _STEP, ["copies", "excess", "earlier", "added"])
-    links = settled(map_chunks(tiles, partial(_link, gain=gain), f"{LINK_FIELDS}, step bigint, holders bigint"))
+    links = tabled(map_chunks(tiles, partial(_link, gain=gain), f"{LINK_FIELDS}, step bigint, holders bigint"))
     forests = links.select("node", "root", F.lit(0).alias("n_links"))
     return _hand_out(links, alike, entries, gain).unionByName(forests)
 
 
-def _differences(members: DataFrame, threshold: Fraction, shingle_words: int, part_shingles: int) -> DataFrame:
-    """Each member's `difference` and its `excess`, in whole numbers.
-
-    Any set would do as a centre. The majority of one part of the crowd makes the differences short.
-    """
-    parts = F.ceil(F.sum(F.least("weight", F.lit(part_shingles))) / part_shingles).alias("parts")
-    crowds = settled(members.groupBy("crowd").agg(F.count("*").alias("n"), F.min("node").alias("first"), parts))
-    voters = salted_join(members.select("crowd", "node"), crowds, ["crowd"], F.col("n"), ["node"])
-    voters = voters.where((dealt(F.col("parts")) == 0) | (F.col("node") == F.col("first")))
-    ballots = members.join(voters, "node", "left_semi").groupBy("crowd").agg(F.collect_list("text").alias("texts"))
+def _differences(members: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
+    """Each member's `difference` and its `excess`, in whole numbers."""
 
     def elect(chunk: pa.RecordBatch) -> dict:
         centres = [majority(shingle_sets(texts.values, shingle_words)).tobytes() for texts in chunk["texts"]]
-        return {"crowd": chunk["crowd"], "centre": centres}
+        return {"crowd": chunk["crowd"], "n_members": chunk["n_members"], "centre": centres}
 
     def measure(chunk: pa.RecordBatch) -> dict:
         sets = shingle_sets(chunk["text"], shingle_words)
@@ -88,12 +81,16 @@ def _differences(members: DataFrame, threshold: Fraction, shingle_words: int, pa
         one, t = threshold.denominator, threshold.numerator
         excess = [(one + t) * len(difference) - (one - t) * len(own) for own, difference in zip(sets, differences)]
         measures = {"excess": excess, "difference": differences}
-        return {name: chunk[name] for name in ("crowd", "node", "copies")} | measures
+        return {name: chunk[name] for name in ("crowd", "n", "node", "copies")} | measures
 
-    centres = settled(map_chunks(ballots, elect, "crowd bigint, centre binary").join(crowds, "crowd"))
-    centred = salted_join(members, centres, ["crowd"], F.col("n"), ["node"], rows_per_salt=_TEXTS_PER_SALT)
-    fields = "crowd bigint, node bigint, copies bigint, excess bigint, difference array<bigint>"
-    return settled(map_chunks(centred, measure, fields))
+    # A crowd without voters is measured against the empty text.
+    votes = F.collect_list(F.when(F.col("is_voter"), F.col("text")))
+    texts = F.when(F.size(votes) > 0, votes).otherwise(F.array(F.lit("")))
+    ballots = members.groupBy("crowd").agg(texts.alias("texts"), F.count("*").alias("n_members"))
+    centres = tabled(map_chunks(ballots, elect, "crowd bigint, n_members bigint, centre binary"))
+    centred = salted_join(members, centres, ["crowd"], F.col("n_members"), ["node"], rows_per_salt=_TEXTS_PER_SALT)
+    fields = "crowd bigint, n bigint, node bigint, copies bigint, excess bigint, difference array<bigint>"
+    return tabled(map_chunks(centred, measure, fields))
 
 
 def _steps(differences: DataFrame, gain: int) -> DataFrame:
@@ -102,28 +99,25 @@ def _steps(differences: DataFrame, gain: int) -> DataFrame:
     Rare shingles that the same members hold are one step, and `holders` is a hash of those members.
     """
     excess, n, n_holders = F.col("excess"), F.col("n"), F.col("n_holders")
-    extremes = F.min(excess).alias("least"), F.max(excess).alias("most"), F.count("*").alias("n")
-    members = salted_join(differences, settled(differences.groupBy("crowd").agg(*extremes)), ["crowd"], n, ["node"])
-    needed = (excess + F.col("least")) / gain
-    undecided = settled(members.where((excess + F.col("most") > 0) & (F.size("difference") >= needed)))
-
-    # From here on, the least excess that a partner may have is that among the holders of a shingle.
-    held = undecided.select("crowd", "node", "n", "excess", F.explode("difference").alias("shingle"))
-    counts = F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("node")).alias("holders"), extremes[0]
+    held = differences.select("crowd", "n", "node", "copies", "excess", F.explode("difference").alias("shingle"))
+    counts = F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("node")).alias("holders")
+    extremes = F.min(excess).alias("least"), F.max(excess).alias("most")
     is_rare = n_holders * _RARITY <= n
     step = F.when(is_rare, _RARE + n - n_holders).otherwise(_COMMON)
-    shared = held.groupBy("crowd", "n", "shingle").agg(*counts).where(n_holders > 1)
-    shared = settled(shared.withColumns({"step": step, "holders": F.when(is_rare, F.col("holders")).otherwise(0)}))
+    shingles = held.groupBy("crowd", "n", "shingle").agg(*counts, *extremes)
+    shared = shingles.where((n_holders > 1) & (F.col("most") > 0))
+    shared = tabled(shared.withColumns({"step": step, "holders": F.when(is_rare, F.col("holders")).otherwise(0)}))
 
     before = Window.partitionBy("node").orderBy("step", "holders").rowsBetween(Window.unboundedPreceding, -1)
+    partners = F.min("least").alias("least"), F.max("most").alias("most")
     by_shingles = (
-        salted_join(held.drop("n", "excess"), shared.drop("n"), ["crowd", "shingle"], n_holders, ["node"])
+        salted_join(held.drop("n"), shared.drop("n"), ["crowd", "shingle"], n_holders, ["node"])
         .repartition("node")
-        .groupBy("node", "step", "holders")
-        .agg(F.sort_array(F.collect_list("shingle")).alias("added"), F.min("least").alias("least"))
+        .groupBy("node", "copies", "excess", *_STEP)
+        .agg(F.sort_array(F.collect_list("shingle")).alias("added"), *partners)
         .withColumn("earlier", F.flatten(F.collect_list("added").over(before)))
-        .join(undecided.select("node", "crowd", "copies", "excess"), "node")
-        .where(F.size("earlier") + F.size("added") >= needed)
+        .where(excess + F.col("most") > 0)
+        .where(F.size("earlier") + F.size("added") >= (excess + F.col("least")) / gain)
     )
     nothing = F.array().cast("array<bigint>")
     by_size = {"step": F.lit(_BY_SIZE), "holders": F.lit(0), "earlier": nothing, "added": nothing}
@@ -174,7 +168,7 @@ def _hand_out(links: DataFrame, alike: DataFrame, entries: DataFrame, gain: int)
         are_linked.alias("are_linked"),
         (F.zeroifnull("n_links") + F.when(are_linked, F.col("copies")).otherwise(0)).alias("total"),
     )
-    linked = settled(totals.where(F.col("total") > 0))
+    linked = tabled(totals.where(F.col("total") > 0))
     handed = salted_join(entries.select("looks", "node", "copies"), linked, ["looks"], F.col("n_alike"), ["node"])
     own_copies = F.when(F.col("are_linked"), F.col("copies")).otherwise(0)
     return handed.select("node", "root", (F.col("total") - own_copies).alias("n_links"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from mailsift.functions.expressions import constant
 from mailsift.llm.documents import column_named, whole_text
 from mailsift.operators.frames import require_columns
-from mailsift.sources.workspace import checkpointed
+from mailsift.sources.workspace import checkpointed, new_run_folder
 
 # Working arrays take some tens of bytes per byte of text, so a chunk must be far smaller than Spark's batches.
 CHUNK_BYTES = 2 << 20
@@ -144,21 +144,19 @@ def settled(frame: DataFrame) -> DataFrame:
     sql = spark._jvm.org.apache.spark.sql
     cleanup = getattr(getattr(sql.execution, "RemoveShuffleFiles$"), "MODULE$")
     plan = frame._jdf.queryExecution().analyzed()
-    stored = checkpointed(DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan, cleanup), spark))
-    return _with_bounded_estimate(stored)
+    return checkpointed(DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan, cleanup), spark))
 
 
-def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
-    """The same checkpoint, whose size counts as unknown once its estimate outgrows a bigint.
+def tabled(frame: DataFrame) -> DataFrame:
+    """Write `frame` as a Parquet table in the shared folder, and read it back. Use this in loops and chains of joins.
 
-    A checkpoint inherits the estimate of its plan, and that of a join is the product of its sides. Over a
-    loop of self-joins its digits would multiply, until planning took longer than the work.
+    Spark knows the true size of a table, so it reads a small one in few tasks and joins it without a shuffle.
+    A checkpoint inherits the estimate of its plan instead, and that of a join is the product of its sides:
+    over a loop of self-joins its digits multiply, until planning takes longer than the work.
     """
-    spark, execution = stored.sparkSession, stored._jdf.queryExecution()
-    if execution.analyzed().stats().sizeInBytes() < 2**63:
-        return stored
-    unestimated = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
-    return DataFrame(unestimated, spark)
+    path = new_run_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def numbered(frame: DataFrame, name: str) -> tuple[DataFrame, int]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.execution import settled
+from mailsift.llm.execution import tabled
 
 ROWS_PER_SALT = 10_000
 # The hottest keys are broadcast. Any further key has less than this share of the rows, and needs no salt.
@@ -32,7 +32,7 @@ def salted_join(
     hottest = lookup.where(n_rows > rows_per_salt).orderBy(n_rows.desc()).limit(MAX_HOT_KEYS).select(*key, n_salts)
     if hottest.head() is None:
         return rows.join(lookup, key, how)
-    hot = F.broadcast(settled(hottest))
+    hot = F.broadcast(tabled(hottest))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, key, "left").fillna({"_n_salts": 1}).withColumn("_salt", salt).drop("_n_salts")
@@ -44,5 +44,5 @@ def salted_join(
 
 def counted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """The inner `salted_join` with a lookup that does not know its hot keys. `rows` are read twice, to count them."""
-    counted = settled(rows.groupBy(*key).agg(F.count("*").alias("_n_rows")).join(lookup, list(key)))
+    counted = tabled(rows.groupBy(*key).agg(F.count("*").alias("_n_rows")).join(lookup, list(key)))
     return salted_join(rows, counted, key, F.col("_n_rows"), spread_by).drop("_n_rows")

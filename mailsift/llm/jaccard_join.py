@@ -8,7 +8,7 @@
    bounded size. A tile reports counts of links and a spanning forest, not its pairs.
 4. The forests are joined into classes.
 
-Pairing the texts of a crowded leader would be quadratic. Crowded leaders with many members in common
+Pairing the texts of a crowded bucket would be quadratic. Buckets with many members in common with it
 therefore form a crowd, whose own links `mailsift.llm.crowds` finds exactly from one reading of each text.
 Step 3 is left with the pairs that no crowd holds.
 """
@@ -19,17 +19,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.llm.bloom import BloomFilter
 from mailsift.llm.components import connected_components, smallest_reached
 from mailsift.llm.crowds import LINK_FIELDS, crowd_links
 from mailsift.llm.documents import KEY, key_columns, keyed
-from mailsift.llm.execution import map_chunks, map_texts, settled
+from mailsift.llm.execution import map_chunks, map_texts, settled, tabled
 from mailsift.llm.hot_keys import salted_join
 from mailsift.llm.minhash import Banding, band_hashes, choose_banding, overlaps, shingle_sets
-from mailsift.llm.tiles import into_parts, into_tiles, sides
+from mailsift.llm.tiles import dealt, into_parts, into_tiles, sides
 from mailsift.operators.frames import one_per_key
 
 THRESHOLD = 0.8
@@ -41,8 +41,7 @@ PART_SHINGLES = 1 << 20
 # A member weighs this much besides its shingles, which bounds the members of a part, and so a tile's pairs.
 _MEMBER_WEIGHT = 1024
 _NO_LEADER = -1
-# A leader is crowded beyond this many parts. It joins the crowd of a larger one that has this share of its members.
-_CROWDED_PARTS = 2
+# A leader belongs to the crowd of the largest crowded bucket that holds this share of its members.
 _TIED_SHARE = 1 / 16
 
 
@@ -72,7 +71,7 @@ def find_near_copies(
     classes = join.classes(links).join(counts, "node", "left")
     n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
     kept = (_document() == F.col("first")).alias("kept")
-    per_digest = settled(classes.select("digest", "copies", "first", n_links))
+    per_digest = tabled(classes.select("digest", "copies", "first", n_links))
     per_row = salted_join(join.signed, per_digest, ["digest"], F.col("copies"), KEY)
     return per_row.select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links", kept)
 
@@ -90,8 +89,8 @@ def drop_near_copies(
     """
     join = _Join(docs, threshold, shingle_words, recall, part_shingles)
     firsts = join.classes(join.links()).where(F.col("document") == F.col("first"))
-    kept = settled(firsts.select("document.*").select(*KEY))
-    surplus = BloomFilter.of_keys(settled(join.signed.select(*KEY).exceptAll(kept)))
+    kept = tabled(firsts.select("document.*").select(*KEY))
+    surplus = BloomFilter.of_keys(tabled(join.signed.select(*KEY).exceptAll(kept)))
     rows = docs.select(F.struct("*").alias("row"), *key_columns())
     survivors = one_per_key(surplus.passed(rows).join(kept, list(KEY), "left_semi"), KEY)
     return surplus.ruled_out(rows).unionByName(survivors).select("row.*")
@@ -107,8 +106,8 @@ class _Join:
 
         sign = partial(_sign, shingle_words=shingle_words, banding=banding)
         fields = "digest binary, size int, bands array<bigint>"
-        self.signed = settled(map_texts(documents, sign, fields, ["doc_id", *KEY]))
-        self._nodes = settled(
+        self.signed = tabled(map_texts(documents, sign, fields, ["doc_id", *KEY]))
+        self._nodes = tabled(
             self.signed.dropDuplicates(KEY)
             .groupBy("digest")
             .agg(
@@ -118,61 +117,47 @@ class _Join:
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        weight = F.least(F.col("size") + _MEMBER_WEIGHT, F.lit(part_shingles))
-        self._candidates = _candidates(self._nodes, banding).withColumn("weight", weight)
-        self._documents = documents
+        self._candidates = _candidates(self._nodes, banding, part_shingles)
+        texts = one_per_key(BloomFilter.of_keys(self._candidates.select(*KEY)).passed(documents), KEY)
+        self._texts = texts.select(*KEY, F.make_valid_utf8("text").alias("text"))
 
     def links(self) -> DataFrame:
         """Stored rows of `LINK_FIELDS` that connect what the links connect, and add up to their numbers."""
-        leaders = F.explode(F.array_distinct(F.array_remove("leaders", _NO_LEADER)))
-        members = self._candidates.withColumn("leader", leaders)
-        loads = settled(members.groupBy("leader").agg(F.sum("weight").alias("load"), F.count("*").alias("n")))
-        is_crowded = F.col("load") > _CROWDED_PARTS * self._part_shingles
-        if loads.where(is_crowded).isEmpty():
-            return self._verify(members.withColumn("root", F.col("node")), is_inner=F.lit(False))
-
-        homes, main_crowds = _crowds(members.select("node", "leader"), loads, is_crowded)
-        in_crowds = self._candidates.join(homes, "node").select(*KEY, "crowd", "node", "weight", "copies")
-        texts = settled(self._with_texts(in_crowds).drop(*KEY))
+        is_crowded = F.col("largest.parts") > 1
+        if self._candidates.where(is_crowded).isEmpty():
+            return self._verify(self._candidates.withColumn("crowd", F.lit(None).cast("bigint")))
+
+        homes = _homes(_members(self._candidates), is_crowded)
+        homed = self._candidates.withColumn("leader", F.col("largest.leader"))
+        homed = salted_join(homed, homes, ["leader"], F.col("n_members"), ["node"], "left")
+        homed = tabled(homed.drop("leader", "n_members").withColumn("crowd", F.col("home.bucket")))
+        is_voter = (F.col("largest") == F.col("home")) & (dealt(F.col("home.parts")) == 0)
+        in_crowds = homed.dropna(subset="crowd").join(self._texts, list(KEY))
+        members = settled(in_crowds.select("crowd", "home.n", "node", "copies", is_voter.alias("is_voter"), "text"))
         threshold = Fraction(self._threshold).limit_denominator()
-        within = crowd_links(texts, threshold, self._shingle_words, self._part_shingles)
-
-        members = members.join(homes, "node", "left")
-        members = salted_join(members, main_crowds, ["leader"], F.col("n"), ["node"], "left")
-        # A crowd is named after a leader, which need not be in it.
-        root = F.coalesce(F.bitwise_not("crowd"), "node")
-        across = self._verify(members.withColumn("root", root), F.col("root").eqNullSafe(F.bitwise_not("main_crowd")))
-        return settled(within).unionByName(across)
+        within = tabled(crowd_links(members, threshold, self._shingle_words, self._part_shingles))
+        return within.unionByName(self._verify(homed))
 
     def classes(self, links: DataFrame) -> DataFrame:
         """Every node with the `first` document of its class."""
         roots = connected_components(links.select("node", "root"))
-        classed = settled(_with_roots(self._nodes.drop("size", "bands"), roots))
-        firsts = settled(classed.groupBy("root").agg(F.min("document").alias("first"), F.count("*").alias("n_nodes")))
+        rooted = self._nodes.drop("size", "bands").join(roots, "node", "left")
+        classed = tabled(rooted.withColumn("root", F.coalesce("root", "node")))
+        firsts = tabled(classed.groupBy("root").agg(F.min("document").alias("first"), F.count("*").alias("n_nodes")))
         return salted_join(classed, firsts, ["root"], F.col("n_nodes"), ["node"])
 
-    def _with_texts(self, members: DataFrame) -> DataFrame:
-        """The members, stored, with their `text`. All other texts stay out of the shuffle."""
-        members = settled(members)
-        texts = one_per_key(BloomFilter.of_keys(members.select(*KEY)).passed(self._documents), KEY)
-        return members.join(texts.select(*KEY, F.make_valid_utf8("text").alias("text")), list(KEY))
-
-    def _verify(self, members: DataFrame, is_inner: Column) -> DataFrame:
-        """The links under each leader between members with different roots."""
-        parts = into_parts(members, ["leader"], F.col("weight"), is_inner, self._part_shingles)
-        tiles = into_tiles(self._with_texts(parts), ["leader"], ["root", "copies", "leaders", "text"])
+    def _verify(self, candidates: DataFrame) -> DataFrame:
+        """The links under each leader, but for those within a `crowd`."""
+        parts = into_parts(_members(candidates), ["leader"], F.col("weight"), F.col("crowd"), self._part_shingles)
+        tiles = into_tiles(parts.join(self._texts, list(KEY)), ["leader"], ["crowd", "copies", "leaders", "text"])
         verify = partial(_verify, threshold=self._threshold, shingle_words=self._shingle_words)
-        return settled(map_chunks(tiles, verify, LINK_FIELDS))
+        return tabled(map_chunks(tiles, verify, LINK_FIELDS))
 
 
 def _document() -> Column:
     return F.struct(*KEY, "doc_id")
 
 
-def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
 def _sign(texts: pa.Array, shingle_words: int, banding: Banding) -> dict:
     sets = shingle_sets(texts, shingle_words)
     return {
@@ -182,56 +167,53 @@ def _sign(texts: pa.Array, shingle_words: int, banding: Banding) -> dict:
     }
 
 
-def _candidates(nodes: DataFrame, banding: Banding) -> DataFrame:
-    """The nodes that share some bucket, with `leaders`: for each band, its bucket's leader if it is shared."""
-    buckets = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    sizes = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    shared = settled(sizes.where(F.col("n") > 1))
+def _candidates(nodes: DataFrame, banding: Banding, part_shingles: int) -> DataFrame:
+    """The nodes that share some bucket, with their `largest` one and `leaders`: per band, that of a shared bucket."""
+    nodes = nodes.withColumn("weight", F.least(F.col("size") + _MEMBER_WEIGHT, F.lit(part_shingles)))
+    buckets = nodes.select("node", "weight", F.posexplode("bands").alias("band", "bucket"))
+    sizes = F.ceil(F.sum("weight") / part_shingles).alias("parts"), F.count("*").alias("n")
+    shared = tabled(buckets.groupBy("bucket").agg(F.min("node").alias("leader"), *sizes).where(F.col("n") > 1))
     suspects = BloomFilter.of_keys(shared.select("bucket")).passed(buckets)
-    led = (
-        salted_join(suspects, shared, ["bucket"], F.col("n"), ["node"])
-        .groupBy("node")
-        .agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("by_band"))
-    )
+    by_band = F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("by_band")
+    largest = F.max(F.struct("parts", "n", "leader", "bucket")).alias("largest")
+    led = salted_join(suspects, shared, ["bucket"], F.col("n"), ["node"]).groupBy("node").agg(by_band, largest)
     leaders = F.array(*(F.coalesce(F.col("by_band")[band], F.lit(_NO_LEADER)) for band in range(banding.bands)))
-    return settled(nodes.join(led, "node").select("node", "document.*", "copies", "size", leaders.alias("leaders")))
+    columns = "node", "document.*", "copies", "weight", "largest", leaders.alias("leaders")
+    return tabled(nodes.join(led, "node").select(*columns))
 
 
-def _crowds(members: DataFrame, loads: DataFrame, is_crowded: Column) -> tuple[DataFrame, DataFrame]:
-    """The `crowd` of each `node` that has one, and the `main_crowd` of each `leader` whose `n` members mostly have one.
+def _members(candidates: DataFrame) -> DataFrame:
+    """Each candidate once for each `leader` that it has."""
+    return candidates.withColumn("leader", F.explode(F.array_distinct(F.array_remove("leaders", _NO_LEADER))))
 
-    Any division into crowds gives the same links. This one keeps the versions of one text together, and
-    does not let a few texts that quote two of them join theirs.
-    """
-    n = F.col("n")
-    loaded = salted_join(members, loads, ["leader"], n, ["node"])
-    largest = settled(loaded.groupBy("node").agg(F.max(F.struct("load", "leader"))["leader"].alias("largest")))
-    shares = members.join(largest, "node").groupBy("leader", "largest").agg(F.count("*").alias("n_shared"))
-    shares = settled(shares.join(loads, "leader"))
 
-    ties = shares.where(is_crowded & (F.col("n_shared") >= _TIED_SHARE * n)).select("leader", "largest")
-    crowds = _with_roots(loads.where(is_crowded).select(F.col("leader").alias("node"), n), connected_components(ties))
-    crowds = settled(crowds.toDF("largest", "n_led", "crowd"))
-    votes = salted_join(shares, crowds, ["largest"], F.col("n_led"), ["leader"]).groupBy("leader", "n", "crowd")
-    main_crowds = settled(votes.agg(F.sum("n_shared").alias("n_votes")).where(2 * F.col("n_votes") > n).drop("n_votes"))
-    homes = salted_join(largest.toDF("node", "leader"), main_crowds, ["leader"], n, ["node"]).select("node", "crowd")
-    return settled(homes), main_crowds.withColumnRenamed("crowd", "main_crowd")
+def _homes(members: DataFrame, is_crowded: Column) -> DataFrame:
+    """The `home` of each leader that has one: the crowded bucket after which its crowd is named.
+
+    Any division into crowds gives the same links. This one keeps the versions of one text together, since their
+    largest bucket has a share in all their others, and a few texts that quote two of them do not join theirs.
+    """
+    shares = members.groupBy("leader", F.when(is_crowded, F.col("largest")).alias("home")).count()
+    shares = shares.withColumn("n_members", F.sum("count").over(Window.partitionBy("leader")))
+    tied = shares.where(F.col("home").isNotNull() & (F.col("count") >= _TIED_SHARE * F.col("n_members")))
+    return tabled(tied.groupBy("leader", "n_members").agg(F.max("home").alias("home")))
 
 
 def _verify(tiles: pa.RecordBatch, threshold: float, shingle_words: int) -> dict:
     """Per tile and linked node: the smallest node that it reaches there, and how many documents it is linked to.
 
-    Pairs with the same root are in one crowd, and are left out.
+    Pairs within one crowd are left out.
     """
     members = tiles["members"].flatten()
-    node, root, copies = (members.field(name).to_numpy() for name in ("node", "root", "copies"))
+    node, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
+    crowd = members.field("crowd").dictionary_encode().indices.fill_null(-1).to_numpy()
     leaders = members.field("leaders").flatten().to_numpy().reshape(len(members), -1)
     sets = shingle_sets(members.field("text"), shingle_words)
 
     pairs = [np.empty((2, 0), np.int64)]
     for (left, right), leader in zip(sides(tiles), tiles["leader"].to_pylist()):
         is_candidate = _first_shared_leaders(leaders[left], leaders[right]) == leader
-        is_candidate &= np.not_equal.outer(root[left], root[right])
+        is_candidate &= np.not_equal.outer(crowd[left], crowd[right]) | (crowd[right] < 0)
         if left is right:
             is_candidate = np.triu(is_candidate, 1)
         if is_candidate.any():

@@ -1,7 +1,7 @@
 """Letting the members of each group meet in tasks of bounded size, however large a group is.
 
-A large group is dealt into parts, and every two parts are a tile. Members that are marked as inner have
-nothing to settle among themselves, so their parts meet only the parts of the others.
+A large group is dealt into parts, and every two parts are a tile. Members of one clan have nothing
+to settle among themselves, so the parts of a group's largest clan meet only the parts of the others.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.execution import settled
+from mailsift.llm.execution import tabled
 from mailsift.llm.hot_keys import salted_join
 from mailsift.llm.words import offsets_of
 
@@ -23,22 +23,24 @@ def dealt(parts: Column) -> Column:
     return F.pmod(F.xxhash64("node"), parts)
 
 
-def into_parts(members: DataFrame, group: Sequence[str], weight: Column, is_inner: Column, capacity: int) -> DataFrame:
+def into_parts(members: DataFrame, group: Sequence[str], weight: Column, clan: Column, capacity: int) -> DataFrame:
     """The members that have someone to meet, each with its `part` and `n_met`, the number of parts that this meets.
 
-    Each row of `members`, which are read twice, is a different `node` of its group. A part weighs about
-    `capacity`, and a heavier member counts as that much.
+    Each row of `members`, which are read twice, is a different `node` of its group, and its `clan` may be null.
+    A part weighs about `capacity`, and a heavier member counts as that much.
     """
-    weight = F.least(weight, F.lit(capacity))
-    total, outer_total = F.sum(weight), F.sum(F.when(~is_inner, weight))
-    sizes = members.groupBy(*group).agg(
-        F.count("*").alias("n_members"),
-        F.ceil(outer_total / capacity).alias("outer"),
-        F.when(total > capacity, F.ceil((total - outer_total) / capacity)).otherwise(0).alias("inner"),
+    load = F.sum(F.least(weight, F.lit(capacity))).alias("load")
+    clans = members.groupBy(*group, clan.alias("clan")).agg(F.count("*").alias("n_members"), load)
+    clan_load = F.when(F.col("clan").isNotNull(), F.col("load")).otherwise(0)
+    sizes = clans.groupBy(*group).agg(
+        F.sum("n_members").alias("n_members"),
+        F.max_by("clan", clan_load).alias("inner_clan"),
+        F.when(F.sum("load") > capacity, F.ceil(F.max(clan_load) / capacity)).otherwise(0).alias("inner"),
+        F.ceil((F.sum("load") - F.max(clan_load)) / capacity).alias("outer"),
     )
     n_members, outer, inner = F.col("n_members"), F.col("outer"), F.col("inner")
-    sized = salted_join(members, settled(sizes.where((n_members > 1) & (outer > 0))), group, n_members, ["node"])
-    is_apart = is_inner & (inner > 0)
+    sized = salted_join(members, tabled(sizes.where((n_members > 1) & (outer > 0))), group, n_members, ["node"])
+    is_apart = (clan == F.col("inner_clan")) & (inner > 0)
     part = F.when(is_apart, outer + dealt(inner)).otherwise(dealt(outer))
     n_met = F.when(is_apart, outer).otherwise(outer + inner)
     return sized.select(*members.columns, part.alias("part"), n_met.alias("n_met"))
