@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.bloom import BloomFilter, with_findings
 from mailsift.llm.documents import KEY, keyed
-from mailsift.llm.execution import map_chunks, settled
+from mailsift.llm.execution import map_chunks, settled, tabled
 from mailsift.llm.hot_keys import salted_join
 from mailsift.llm.spans import cut_out, merge_spans
 from mailsift.llm.suffix_arrays import longest_previous_factors
@@ -77,13 +77,14 @@ def _repeats(documents: DataFrame, min_length: int, block_bytes: int) -> DataFra
     passages = _cut_up(texts, min_length, block_bytes // 4, min_length - 1)
     # Once anchors are whole windows, a home this narrow has too few distinct windows to fill more
     # than a quarter of a block. Each further pass then at least halves the bytes that go on.
-    home_width = block_bytes // (4 * min_length)
+    narrow, wide = block_bytes // (4 * min_length), _SLAB_LENGTHS * min_length
+    first_passes = [(max(1, min_length // 3), wide), (max(1, min_length * 4 // 5), narrow)]
 
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block, min_length)
 
     found = []
-    for anchor_length in chain([max(1, min_length // 3), max(1, min_length * 4 // 5)], repeat(min_length)):
+    for anchor_length, home_width in chain(first_passes, repeat((min_length, narrow))):
         routes = _into_blocks(_routes(passages, min_length, anchor_length, home_width), block_bytes)
         blocks = _with_content(routes, passages, min_length).groupBy("block")
         verdicts = settled(blocks.applyInArrow(search, f"{_PLACE_FIELDS}, end int, content binary"))
@@ -112,11 +113,11 @@ def _routes(passages: DataFrame, min_length: int, anchor_length: int, home_width
         F.get("stops", F.col("run")).alias("stop"),
         "anchor",
     )
-    repeated = settled(runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
-    suspects = BloomFilter.of_keys(repeated).passed(runs)
     neighbourhood = F.xxhash64(*KEY, F.floor((F.col("offset") + F.col("first")) / home_width))
-    homes = suspects.groupBy("anchor").agg(F.min(neighbourhood).alias("home"), F.count("*").alias("n"))
-    routed = salted_join(suspects, settled(homes.where(F.col("n") > 1)), ["anchor"], F.col("n"), [*_PLACE, "first"])
+    homes = runs.groupBy("anchor").agg(F.min(neighbourhood).alias("home"), F.count("*").alias("n"))
+    homes = settled(homes.where(F.col("n") > 1))
+    suspects = BloomFilter.of_keys(homes.select("anchor")).passed(runs)
+    routed = salted_join(suspects, homes, ["anchor"], F.col("n"), [*_PLACE, "first"])
 
     in_slab = F.col("first") % (_SLAB_LENGTHS * min_length)
     slab = (F.col("offset") + F.col("first") - in_slab).alias("offset")
@@ -145,7 +146,7 @@ def _into_blocks(routes: DataFrame, block_bytes: int) -> DataFrame:
     size = F.sum("length")
     n_blocks = (routes.agg(size).first()[0] or 0) // block_bytes + 1
     homes = routes.groupBy("home").agg(F.ceil(size / block_bytes).alias("parts"), F.count("*").alias("n"))
-    crowded, spread_by = settled(homes.where(F.col("parts") > 1)), [*_PLACE, "start"]
+    crowded, spread_by = tabled(homes.where(F.col("parts") > 1)), [*_PLACE, "start"]
     part = F.pmod(F.xxhash64(*spread_by), F.coalesce("parts", F.lit(1)))
     placed = salted_join(routes, crowded, ["home"], F.col("n"), spread_by, "left").select(
         *_PLACE,
@@ -154,7 +155,7 @@ def _into_blocks(routes: DataFrame, block_bytes: int) -> DataFrame:
         F.col("parts").isNotNull().alias("is_split"),
         ((F.pmod(F.xxhash64("home"), F.lit(n_blocks)) + part) % n_blocks).alias("block"),
     )
-    return settled(placed)
+    return tabled(placed)
 
 
 def _with_content(routes: DataFrame, passages: DataFrame, min_length: int) -> DataFrame:
@@ -213,12 +214,8 @@ def _search_block(block: pa.Table, min_length: int) -> pa.Table:
     # In corpus order and once each, so that a smaller position in the block is an earlier window.
     _, order = np.unique(np.stack([block[name].to_numpy() for name in _PLACE], axis=1), axis=0, return_index=True)
     passages = block.take(order).combine_chunks().to_batches()[0]
-    data, offsets = flat_bytes(passages["content"])
-    bytes_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    is_window = (bytes_left >= min_length)[: len(data) - min_length + 1]
-    is_repeat = longest_previous_factors(data, is_window, min_length) >= min_length
-
-    runs = _window_runs(is_repeat, offsets, min_length)
+    is_repeat = _repeated_windows(passages["content"], min_length)
+    runs = _window_runs(is_repeat, flat_bytes(passages["content"])[1], min_length)
     is_reported = runs[3] | passages["is_split"].to_numpy(zero_copy_only=False)[runs[0]]
     passage, first, stop, repeats = (values[is_reported] for values in runs)
     parts = _parts(passages, passage, first, stop + min_length - 1)
@@ -226,6 +223,23 @@ def _search_block(block: pa.Table, min_length: int) -> pa.Table:
     return pa.table(parts | {"end": parts["offset"] + (stop - first) + (min_length - 1), "content": content})
 
 
+def _repeated_windows(contents: pa.Array, min_length: int) -> np.ndarray:
+    """For each window of the joined passages, whether its longest previous factor covers it.
+
+    Of passages with the same bytes only the first two are sorted, and the others have the second one's factors.
+    """
+    codes = contents.dictionary_encode().indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    second_at_most = np.minimum(np.arange(len(order)), np.searchsorted(codes[order], codes[order]) + 1)
+    searched, stand_in = np.unique(order[second_at_most][np.argsort(order)], return_inverse=True)
+
+    data, offsets = flat_bytes(contents.take(searched))
+    bytes_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+    factors = longest_previous_factors(data, (bytes_left >= min_length)[: len(data) - min_length + 1], min_length)
+    factors = as_lists(np.pad(factors, (0, min_length - 1)), offsets).take(stand_in).flatten().to_numpy()
+    return factors[: len(factors) - min_length + 1] >= min_length
+
+
 def _cut(documents: pa.RecordBatch) -> dict:
     contents = documents["content"].to_pylist()
     spans = [merge_spans(found or []) for found in documents["spans"].to_pylist()]
