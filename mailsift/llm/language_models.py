@@ -1,8 +1,8 @@
 """Scoring documents by language models that are tables, however large those grow.
 
 A model turns a text into events, such as words or bytes in their context, and gives each event a
-probability. The most frequent events are broadcast and summed where the text is read. All others
-are joined with the model's table, so the size of the broadcast has no effect on a score.
+probability. The most frequent events are broadcast and summed where the text is read. All others are
+counted per text and joined with the model's table, so the size of the broadcast has no effect on a score.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -16,21 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.documents import whole_text
-from mailsift.llm.execution import chunks, map_texts, per_worker, settled
+from mailsift.llm.execution import chunks, is_among_most_used, map_texts, per_worker, settled
+from mailsift.llm.hot_keys import salted_join
 from mailsift.llm.words import as_lists, sums_by, word_hashes
 
 MAX_BROADCAST_EVENTS = 1 << 20
+EVENTS_AT_ONCE = 1 << 20
 
-_COUNTED_AT_ONCE = 1 << 20
 _END_OF_TEXT = 0
 
-type Events = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+type Events = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`events` gives the 64-bit events of some texts and their offsets. `table` has the columns `event`, `n` and
-    `log10_p` for all that training saw, and `price_unseen` adds `log10_p` to a table of other events.
+    """`events` gives the 64-bit events of some texts in parts of at most `EVENTS_AT_ONCE`, each with the offsets of
+    all texts in it. `table` has the columns `event`, `n` and `log10_p` for all that training saw, and
+    `price_unseen` adds `log10_p` to a table of other events.
     """
 
     events: Events
@@ -47,20 +49,22 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for chunk in chunks(batches):
-            pending.append(pa.table(list(np.unique(events(chunk["text"])[0], return_counts=True)), ["event", "n"]))
-            if sum(map(len, pending)) > _COUNTED_AT_ONCE:
-                yield from _added_up(pending)
+        for part, _ in (part for chunk in chunks(batches) for part in events(chunk["text"])):
+            pending.append(pa.table(list(np.unique(part, return_counts=True)), ["event", "n"]))
+            if sum(map(len, pending)) > EVENTS_AT_ONCE:
+                yield from _added_up(pending).to_batches()
                 pending = []
-        yield from _added_up(pending) if pending else ()
+        yield from _added_up(pending).to_batches() if pending else ()
 
     counted = docs.select(F.make_valid_utf8(whole_text()).alias("text")).mapInArrow(count, "event bigint, n bigint")
     return settled(counted.groupBy("event").agg(F.sum("n").alias("n")))
 
 
-def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-    sums = pa.concat_tables(counts).group_by("event", use_threads=False).aggregate([("n", "sum")])
-    return sums.select(["event", "n_sum"]).rename_columns(["event", "n"]).to_batches()
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    """The sum of the last column, `n`, for each value of the others."""
+    *key, n = counts[0].column_names
+    sums = pa.concat_tables(counts).group_by(key, use_threads=False).aggregate([(n, "sum")])
+    return sums.select([*key, "n_sum"]).rename_columns([*key, n])
 
 
 def fit_unigrams(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
@@ -78,9 +82,11 @@ def fit_unigrams(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     )
 
 
-def _word_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_events(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     hashes, offsets = word_hashes(texts)
-    return np.insert(hashes.view(np.int64), offsets[1:], _END_OF_TEXT), offsets + np.arange(len(offsets))
+    events, offsets = np.insert(hashes.view(np.int64), offsets[1:], _END_OF_TEXT), offsets + np.arange(len(offsets))
+    for start in range(0, len(events), EVENTS_AT_ONCE):
+        yield events[start : start + EVENTS_AT_ONCE], offsets.clip(start, start + EVENTS_AT_ONCE) - start
 
 
 def score_documents(
@@ -102,18 +108,11 @@ def score_documents(
     )
 
     def sum_frequent(texts: pa.Array) -> dict:
-        parts = {}
-        for number, (extract, (index, prices)) in enumerate(zip(extractors, frequent())):
-            events, offsets = extract(texts)
-            places = index.get_indexer(events)
-            rare = np.flatnonzero(places < 0)
-            parts[f"n_{number}"] = np.diff(offsets)
-            parts[f"sum_{number}"] = sums_by(prices[places], offsets)
-            parts[f"rare_{number}"] = as_lists(events[rare], np.searchsorted(rare, offsets))
-        return parts
+        sums = (_sum_frequent(extract(texts), *listed) for extract, listed in zip(extractors, frequent()))
+        return {f"{name}_{number}": values for number, named in enumerate(sums) for name, values in named.items()}
 
     numbers = range(len(names))
-    fields = ", ".join(f"n_{i} bigint, sum_{i} double, rare_{i} array<bigint>" for i in numbers)
+    fields = ", ".join(f"n_{i} bigint, sum_{i} double, rare_{i} array<bigint>, times_{i} array<int>" for i in numbers)
     rows = settled(map_texts(docs, sum_frequent, fields, ["doc_id"]).withColumn("row", F.monotonically_increasing_id()))
     completed = reduce(
         lambda joined, i: joined.join(_sum_rare(rows, i, models[names[i]]), "row", "left"), numbers, rows
@@ -130,24 +129,38 @@ def score_documents(
 
 
 def _most_frequent(table: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The events and prices of as many whole frequency classes as fit into `limit`, found without a sort."""
-    frequency_class = F.floor(4 * F.log2("n"))
-    sizes = sorted(table.groupBy(frequency_class).count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), limit, "right")
-    is_listed = frequency_class >= sizes[fitting - 1][0] if fitting else F.lit(False)
-    listed = table.where(is_listed).select("event", "log10_p").toArrow()
+    listed = table.where(is_among_most_used(table, F.col("n"), F.lit(1), limit)).select("event", "log10_p").toArrow()
     return listed["event"].to_numpy(), listed["log10_p"].to_numpy()
 
 
+def _sum_frequent(parts: Iterator[tuple[np.ndarray, np.ndarray]], listed: pd.Index, prices: np.ndarray) -> dict:
+    """Per text: its `n` events, the `sum` of the listed ones, and the others: each `rare` one, and how many `times`."""
+    n_events, sums, counts = 0, 0.0, []
+    for events, offsets in parts:
+        places = listed.get_indexer(events)
+        n_events, sums = n_events + np.diff(offsets), sums + sums_by(prices[places], offsets)
+        rare = np.flatnonzero(places < 0)
+        owners = np.searchsorted(offsets, rare, "right") - 1
+        counts.append(_added_up([pa.table({"text": owners, "event": events[rare], "n": np.ones(len(rare), np.int64)})]))
+    counted = _added_up(counts).sort_by("text")
+    offsets = np.searchsorted(counted["text"], np.arange(len(sums) + 1))
+    rare, times = counted["event"].to_numpy(), counted["n"].to_numpy().astype(np.int32)
+    return {"n": n_events, "sum": sums, "rare": as_lists(rare, offsets), "times": as_lists(times, offsets)}
+
+
 def _sum_rare(rows: DataFrame, number: int, model: LanguageModel) -> DataFrame:
     """Per row with events that were not broadcast: their sum, and how many of them training never saw."""
-    rare = rows.select("row", F.explode(f"rare_{number}").alias("event"))
-    unseen = rare.select("event").distinct().join(model.table, "event", "left_anti")
-    prices = model.table.select("event", "log10_p", F.lit(False).alias("is_unseen")).unionByName(
-        model.price_unseen(unseen).withColumn("is_unseen", F.lit(True))
-    )
+    rare = rows.select("row", F.inline(F.arrays_zip(f"rare_{number}", f"times_{number}"))).toDF("row", "event", "times")
+    used = settled(rare.groupBy("event").count().join(model.table.select("event", "log10_p"), "event", "left"))
+    unseen = used.where(F.col("log10_p").isNull()).select("event", "count")
+    priced = unseen.join(model.price_unseen(unseen.select("event")), "event").withColumn("is_unseen", F.lit(True))
+    prices = used.where(F.col("log10_p").isNotNull()).unionByName(settled(priced), allowMissingColumns=True)
+    times = F.col("times")
     return (
-        rare.join(prices, "event")
+        salted_join(rare, prices, ["event"], F.col("count"), ["row"])
         .groupBy("row")
-        .agg(F.sum("log10_p").alias(f"rare_sum_{number}"), F.count_if("is_unseen").alias(f"n_unseen_{number}"))
+        .agg(
+            F.sum(times * F.col("log10_p")).alias(f"rare_sum_{number}"),
+            F.sum(F.when(F.col("is_unseen"), times)).alias(f"n_unseen_{number}"),
+        )
     )

@@ -9,6 +9,7 @@ The trie is two tables, of edges and of nodes. An event is one number: `order` s
 then the predicted one, nine bits each.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.llm.execution import settled
-from mailsift.llm.language_models import LanguageModel, count_events
+from mailsift.llm.language_models import EVENTS_AT_ONCE, LanguageModel, count_events
 from mailsift.llm.words import flat_bytes
 
 ORDER = 4
@@ -50,16 +51,21 @@ def fit_ppm(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     return LanguageModel(events, settled(table), partial(_price, edges=edges, nodes=nodes, order=order))
 
 
-def _byte_events(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _byte_events(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, offsets = flat_bytes(pc.ascii_lower(texts))
-    symbols = np.insert(data.astype(np.uint16), offsets[1:], _BOUNDARY)
+    all_symbols = np.insert(data, offsets[1:], 0).astype(np.uint16)
     offsets = offsets + np.arange(len(offsets))
-    events = symbols.astype(np.int64)
-    for distance in range(1, order + 1):
-        symbols = np.roll(symbols, 1)
-        symbols[offsets[:-1]] = _BOUNDARY
-        events |= np.left_shift(symbols, _SYMBOL_BITS * distance, dtype=np.int64)
-    return events, offsets
+    all_symbols[offsets[1:] - 1] = _BOUNDARY
+    for start in range(0, len(all_symbols), EVENTS_AT_ONCE):
+        # The symbols before a part are read again, as the context of its first events.
+        first, end = max(0, start - order), min(start + EVENTS_AT_ONCE, len(all_symbols))
+        symbols, text_starts = all_symbols[first:end], offsets[(offsets >= first) & (offsets < end)] - first
+        events = symbols.astype(np.int64)
+        for distance in range(1, order + 1):
+            symbols = np.roll(symbols, 1)
+            symbols[text_starts] = _BOUNDARY
+            events |= np.left_shift(symbols, _SYMBOL_BITS * distance, dtype=np.int64)
+        yield events[start - first :], offsets.clip(start, end) - start
 
 
 def _last_symbols(symbols: Column, count: Column) -> Column:
