@@ -24,6 +24,8 @@ from mailsift.operators.sampling import with_stratified_folds
 THRESHOLD = 0.3
 MAX_EXAMPLES = 100_000
 
+# Trees cost more than an edition of the lexicon, so they leave out two of its folds at a time.
+_TREE_FOLDS = FOLDS // 2
 _EXAMPLES_PER_TASK = 20_000
 # Calibration is a step function. This much of the trees' own score keeps the order within a step.
 _RAW_SHARE = 0.01
@@ -67,8 +69,8 @@ class ToxicityModel:
         dealt = described.repartitionById(tasks, F.pmod("key", F.lit(tasks)).cast("int"))
         table = settled(dealt.sortWithinPartitions("key")).withColumn("features", array_to_vector("features"))
 
-        fold = F.col("fold")
-        fits = (partial(_grow_trees, table.where(fold != left_out)) for left_out in range(FOLDS))
+        fold = F.col("fold") % _TREE_FOLDS
+        fits = (partial(_grow_trees, table.where(fold != left_out)) for left_out in range(_TREE_FOLDS))
         trees, *fold_trees = concurrently(docs.sparkSession, partial(_grow_trees, table), *fits)
         scores = (_with_raw_score(table.where(fold == unseen), model) for unseen, model in enumerate(fold_trees))
         out_of_fold = reduce(DataFrame.union, scores).select("label", "fold", "raw")

@@ -18,7 +18,7 @@ from mailsift.llm.execution import column_function, is_among_most_used, map_text
 from mailsift.llm.hot_keys import counted_join
 from mailsift.llm.toxicity_features import STEM_LENGTHS, STEM_MARK, dense_features, distinct_words
 
-FOLDS = 5
+FOLDS = 6
 # The editions are numbered by the fold that they leave out. This one leaves out none.
 FULL_EDITION = FOLDS
 MAX_BROADCAST_BYTES = 4 << 20

@@ -79,13 +79,13 @@ def test_features_equal_counting_word_by_word():
 
 
 def test_calibration_is_the_isotonic_fit_to_scores_of_unseen_examples(spark):
-    chance, numbers = random.Random(2), range(100, 900)
+    chance, numbers = random.Random(2), range(100, 880)
     docs = documents(spark, [(number, text_of(number)) for number in numbers])
     noisy = [(number, int(chance.random() < (0.7 if number % 5 == 0 else 0.1))) for number in numbers]
     model = ToxicityModel.fit(docs, labels_of(spark, noisy))
     labels, folds, raw = map(np.array, zip(*model.out_of_fold.collect()))
 
-    assert np.bincount(folds).tolist() == [160] * 5 and np.ptp(np.bincount(folds, labels)) <= 1
+    assert np.bincount(folds).tolist() == [130] * 6 and np.ptp(np.bincount(folds, labels)) <= 1
     points, wanted = plain_isotonic(raw, labels)
     assert [model.calibration.predict(point) for point in points.tolist()] == pytest.approx(wanted)
     unseen = model.score(documents(spark, [(number, text_of(number)) for number in range(1000, 2000)]))
