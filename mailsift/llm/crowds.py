@@ -160,11 +160,12 @@ def _hand_out(links: DataFrame, alike: DataFrame, entries: DataFrame, gain: int)
     """Give each member the links of the one that met for it, and those to the others that look like it."""
     lacking = 2 * F.col("excess") - gain * F.size("earlier").cast("bigint")
     are_linked = ((lacking > 0) | (F.col("step") == _BY_SIZE)) & (lacking <= gain * F.size("added").cast("bigint"))
-    to_others = links.groupBy("node", "step", "holders").agg(F.sum("n_links").alias("n_links"))
+    over_tiles = F.sum("n_links").alias("n_links"), F.min("root").alias("root")
+    to_others = links.groupBy("node", "step", "holders").agg(*over_tiles)
     totals = alike.join(to_others, ["node", "step", "holders"], "left").select(
         "looks",
         "n_alike",
-        F.col("node").alias("root"),
+        F.coalesce("root", "node").alias("root"),
         are_linked.alias("are_linked"),
         (F.zeroifnull("n_links") + F.when(are_linked, F.col("copies")).otherwise(0)).alias("total"),
     )

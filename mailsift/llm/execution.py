@@ -147,16 +147,20 @@ def settled(frame: DataFrame) -> DataFrame:
     return checkpointed(DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan, cleanup), spark))
 
 
-def tabled(frame: DataFrame) -> DataFrame:
+def tabled(frame: DataFrame, compact: bool = True) -> DataFrame:
     """Write `frame` as a Parquet table in the shared folder, and read it back. Use this in loops and chains of joins.
 
     Spark knows the true size of a table, so it reads a small one in few tasks and joins it without a shuffle.
     A checkpoint inherits the estimate of its plan instead, and that of a join is the product of its sides:
     over a loop of self-joins its digits multiply, until planning takes longer than the work.
+
+    Shuffle partitions are sized for texts, and would scatter ids and counts over many tiny files. A `compact`
+    table has one file per core instead, at the price of shuffling its rows once more.
     """
-    path = new_run_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = new_run_folder(spark, "table")
+    (frame.repartition(spark.sparkContext.defaultParallelism) if compact else frame).write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def numbered(frame: DataFrame, name: str) -> tuple[DataFrame, int]:

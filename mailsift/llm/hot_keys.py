@@ -32,7 +32,7 @@ def salted_join(
     hottest = lookup.where(n_rows > rows_per_salt).orderBy(n_rows.desc()).limit(MAX_HOT_KEYS).select(*key, n_salts)
     if hottest.head() is None:
         return rows.join(lookup, key, how)
-    hot = F.broadcast(tabled(hottest))
+    hot = F.broadcast(tabled(hottest, compact=False))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, key, "left").fillna({"_n_salts": 1}).withColumn("_salt", salt).drop("_n_salts")

@@ -106,17 +106,11 @@ class _Join:
 
         sign = partial(_sign, shingle_words=shingle_words, banding=banding)
         fields = "digest binary, size int, bands array<bigint>"
-        self.signed = tabled(map_texts(documents, sign, fields, ["doc_id", *KEY]))
-        self._nodes = tabled(
-            self.signed.dropDuplicates(KEY)
-            .groupBy("digest")
-            .agg(
-                F.min(_document()).alias("document"),
-                F.count("*").alias("copies"),
-                *(F.first(name).alias(name) for name in ("size", "bands")),
-            )
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        self.signed = tabled(map_texts(documents, sign, fields, ["doc_id", *KEY]), compact=False)
+        signature = (F.first(name).alias(name) for name in ("size", "bands"))
+        copies = self.signed.dropDuplicates(KEY).groupBy("digest")
+        nodes = copies.agg(F.min(_document()).alias("document"), F.count("*").alias("copies"), *signature)
+        self._nodes = tabled(nodes.withColumn("node", F.monotonically_increasing_id()), compact=False)
         self._candidates = _candidates(self._nodes, banding, part_shingles)
         texts = one_per_key(BloomFilter.of_keys(self._candidates.select(*KEY)).passed(documents), KEY)
         self._texts = texts.select(*KEY, F.make_valid_utf8("text").alias("text"))

@@ -155,7 +155,7 @@ def _into_blocks(routes: DataFrame, block_bytes: int) -> DataFrame:
         F.col("parts").isNotNull().alias("is_split"),
         ((F.pmod(F.xxhash64("home"), F.lit(n_blocks)) + part) % n_blocks).alias("block"),
     )
-    return tabled(placed)
+    return tabled(placed, compact=False)
 
 
 def _with_content(routes: DataFrame, passages: DataFrame, min_length: int) -> DataFrame:
