@@ -6,12 +6,12 @@ around its segment, fetches what the table holds there, and verifies the complet
 
 A table is sharded by the segment's leading bits, and so the ball is enumerated in two steps. Flips of the
 leading bits send a block of fingerprints to the neighbouring shards, and flips of the others are looked up
-there. A crowded shard has several blocks, which all meet, so no task holds more than two blocks at a time.
+there. A very crowded shard has several blocks, which all meet, so no task holds more than two at a time.
 """
 
 import math
 from functools import cache, partial
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from mailsift.llm.execution import map_chunks, settled
 from mailsift.llm.hot_keys import salted_join
 
 BITS = 64
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 1 << 15
 # Beyond this distance, unrelated fingerprints meet so often that no index helps.
 MAX_DISTANCE = 16
 
@@ -33,6 +33,10 @@ _SHARD = ["segment", "shard"]
 _BLOCK = [*_SHARD, "part"]
 # A probe costs about as much as verifying this many matches.
 _PROBE_COST = 8
+# Shards are planned for at most this many fingerprints, so that one which near copies crowd is still one block.
+_SHARD_SIZE = 1024
+# This bounds the matches that a task holds at a time.
+_PIECE_SIZE = 1024
 
 
 class Segment(NamedTuple):
@@ -62,7 +66,7 @@ def plan_segments(max_distance: int, n_fingerprints: int, block_size: int = BLOC
 
     Every plan finds every link: exceeding all the radii takes more than `max_distance` flips.
     """
-    shard_bits = (2 * n_fingerprints // block_size).bit_length()
+    shard_bits = (2 * n_fingerprints // min(block_size, _SHARD_SIZE)).bit_length()
 
     def cut(count: int) -> list[Segment]:
         widths, radii = (_shares(total, count) for total in (BITS, max_distance + 1 - count))
@@ -132,19 +136,38 @@ def _link(tiles: pa.RecordBatch, segments: list[Segment], max_distance: int) ->
         segment = segments[number.as_py()]
         probes, table = (block.values.to_numpy().view(np.uint64) for block in blocks)
         masks = ball(segment.key_bits, segment.radius - flips.as_py().bit_count())
-        asked, found = _fetch(np.bitwise_xor.outer(segment.keys(probes), masks), segment.keys(table))
-        is_close = np.bitwise_count(probes[asked] ^ table[found]) <= max_distance
-
         members = np.concatenate([probes, table]).view(np.int64)
-        reached = smallest_reached(members, asked[is_close], len(probes) + found[is_close])
+        reached = members[_connect(probes, table, segment, masks, max_distance)]
         nodes.append(members[reached != members])
         roots.append(reached[reached != members])
     return {"node": np.concatenate(nodes), "root": np.concatenate(roots)}
 
 
-def _fetch(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every row of `wanted` with every place in `keys` that holds one of its values."""
-    order = np.argsort(keys)
-    low, high = (np.searchsorted(keys[order], wanted.ravel(), side) for side in ("left", "right"))
-    probe = np.repeat(np.arange(wanted.size), high - low)
-    return probe // wanted.shape[1], order[np.arange(len(probe)) + (high - np.cumsum(high - low))[probe]]
+def _connect(probes: np.ndarray, table: np.ndarray, segment: Segment, masks: np.ndarray, distance: int) -> np.ndarray:
+    """For the probes and then the table: the first of them that verified pairs lead to.
+
+    Large blocks meet piece by piece. Near copies soon form one main component, whose members need not be
+    looked up among each other any more.
+    """
+    members = np.concatenate([probes, table])
+    keys, rows = segment.keys(members), np.arange(len(members))
+    pieces = (np.array_split(side, -(-len(side) // _PIECE_SIZE)) for side in np.split(rows, [len(probes)]))
+    reached, is_main = rows, np.zeros(len(members), bool)
+    for asking, listed in product(*([piece[np.argsort(keys[piece])] for piece in side] for side in pieces)):
+        searches = (asking[~is_main[asking]], listed), (listed[~is_main[listed]], asking[is_main[asking]])
+        first, second = np.concatenate([_fetch(keys, masks, *search) for search in searches], axis=1)
+        is_close = np.bitwise_count(members[first] ^ members[second]) <= distance
+        first, second = reached[first[is_close]], reached[second[is_close]]
+        if (is_new := first != second).any():
+            reached = smallest_reached(rows, first[is_new], second[is_new])[reached]
+            is_main = reached == np.bincount(reached).argmax()
+    return reached
+
+
+def _fetch(keys: np.ndarray, masks: np.ndarray, asking: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Every `asking` row with every row, `listed` in the order of their keys, whose key lies in its ball."""
+    wanted = np.bitwise_xor.outer(keys[asking], masks).ravel()
+    low, high = (np.searchsorted(keys[listed], wanted, side) for side in ("left", "right"))
+    probe = np.repeat(np.arange(len(wanted)), high - low)
+    found = np.arange(len(probe)) + (high - np.cumsum(high - low))[probe]
+    return np.stack([asking[probe // len(masks)], listed[found]])

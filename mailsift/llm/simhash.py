@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.components import connected_components
-from mailsift.llm.execution import map_texts, settled
+from mailsift.llm.execution import map_texts, tabled
 from mailsift.llm.hamming import BITS, BLOCK_SIZE, spanning_links
 from mailsift.llm.hot_keys import salted_join
 
@@ -59,13 +59,13 @@ def find_components(
 
 def group_fingerprints(signed: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
     """`find_components` for rows that `simhash_documents` made earlier, such as those of several crawls."""
-    signed = settled(signed.select("doc_id", "fingerprint"))
-    nodes = settled(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows")))
-    roots = connected_components(settled(spanning_links(nodes, max_distance, block_size))).toDF("fingerprint", "root")
-    rooted = settled(nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
-    components = settled(rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("size")))
+    signed = tabled(signed.select("doc_id", "fingerprint"), compact=False)
+    nodes = tabled(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows")))
+    roots = connected_components(tabled(spanning_links(nodes, max_distance, block_size))).toDF("fingerprint", "root")
+    rooted = tabled(nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    components = tabled(rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("size")))
     named = salted_join(rooted, components, ["root"], F.col("size"), ["fingerprint"])
-    named = settled(named.select("fingerprint", "n_rows", "component_id"))
+    named = tabled(named.select("fingerprint", "n_rows", "component_id"))
     per_row = salted_join(signed, named, ["fingerprint"], F.col("n_rows"), ["doc_id"])
     return per_row.select("doc_id", "fingerprint", "component_id")
 

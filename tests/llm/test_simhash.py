@@ -105,6 +105,22 @@ def test_a_crowded_shard_is_searched_in_small_blocks_and_a_chain_is_followed(spa
     assert max(sizes) < 150
 
 
+def test_a_large_block_skips_most_matches_and_keeps_its_components(monkeypatch):
+    chance, matches = random.Random(3), []
+    values = list(dict.fromkeys(flipped(chance, 0, chance.randint(1, 9), range(20, 50)) for _ in range(6000)))
+    block, segment = np.array(values, np.uint64), hamming.Segment(start=0, width=20, radius=1, shard_bits=0)
+
+    def measured(*arguments, fetch=hamming._fetch):
+        matches.append((fetched := fetch(*arguments)).shape[1])
+        return fetched
+
+    monkeypatch.setattr(hamming, "_fetch", measured)
+    monkeypatch.setattr(hamming, "_PIECE_SIZE", 200)
+    reached = hamming._connect(block, block, segment, hamming.hamming_ball(20, 1), 4)
+    assert dict(enumerate(reached[: len(block)])) == all_pairs_components(dict(enumerate(values)))
+    assert len(set(reached)) > 100 and sum(matches) < len(block) ** 2 / 3
+
+
 @pytest.mark.parametrize("n_fingerprints", [0, 10**3, 10**7, 10**9, 10**12])
 def test_every_plan_covers_all_bits_and_leaves_no_way_around_its_radii(n_fingerprints):
     for distance in range(hamming.MAX_DISTANCE + 1):
