@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.expressions import let
-from mailsift.llm.bloom import with_findings
+from mailsift.llm.bloom import BloomFilter, with_findings
 from mailsift.llm.documents import KEY, keyed
 from mailsift.llm.execution import settled
+from mailsift.llm.hot_keys import salted_join
 
 WINDOW_LINES = 3
 
@@ -31,15 +32,12 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     windows = _windows(documents, window)
     place = F.struct(*KEY, "first_line")
 
-    # A window on a third of all pages is one row per task here, and Spark splits its side of the join.
-    repeated = settled(
-        windows.groupBy("digest")
-        .agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .drop("n")
-    )
+    # A window on a third of all pages is one row per task here, and is dealt over many tasks in the join.
+    occurrences = windows.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+    repeated = settled(occurrences.where(F.col("n") > 1))
+    suspects = BloomFilter.of_keys(repeated.select("digest")).passed(windows)
     covered = (
-        windows.join(repeated, "digest")
+        salted_join(suspects, repeated, ["digest"], F.col("n"), [*KEY, "first_line"])
         .where(place > F.col("earliest"))
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_set(F.sequence("first_line", "last_line"))).alias("covered"))
