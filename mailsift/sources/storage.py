@@ -14,10 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches the glob `pattern`."""
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """The first path that matches the glob `pattern`; None if none does."""
     file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    matches = file_system.globStatus(location)
+    return matches[0].getPath().toString() if matches else None
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
