@@ -3,13 +3,11 @@
     sequences = assemble_sequences(pack_pieces(cut_into_pieces(docs)))
 """
 
-import json
 from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
@@ -18,8 +16,9 @@ from mailsift.functions.expressions import constant
 from mailsift.llm.documents import column_named
 from mailsift.llm.execution import map_texts, per_worker, settled
 from mailsift.llm.packing_plan import Pattern, plan_sequences
+from mailsift.llm.tokenizing import ChunkTokenizer
 from mailsift.llm.vocabularies import read_vocabulary
-from mailsift.llm.words import WordwiseEncoder, offsets_of
+from mailsift.llm.words import offsets_of
 from mailsift.operators.frames import collect_bounded, require_columns
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -41,7 +40,7 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one token, not {capacity}")
-    tokenizer = per_worker(docs.sparkSession, read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER), _Tokenizer)
+    tokenizer = per_worker(docs.sparkSession, read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER), ChunkTokenizer)
     end = end_id.to_bytes(4, "little")
 
     def pieces_of(packed: bytes) -> list[tuple]:
@@ -138,54 +137,3 @@ def _places(plan: dict[Pattern, int]) -> pa.Table:
         first_sequence += times
     names = ["length", "first_number", "n_pieces", "per_sequence", "first_sequence", "first_offset"]
     return pa.table(list(np.array(places, np.int64).reshape(-1, len(names)).T), names)
-
-
-class _Tokenizer:
-    """A tokenizer of the tokenizers library. A plain byte-level one sees each distinct word only once."""
-
-    def __init__(self, definition: bytes):
-        self._library = tokenizers.Tokenizer.from_buffer(definition)
-        self._library.no_truncation()
-        self._library.no_padding()
-        # In a byte-level vocabulary, every character of a token stands for one byte of text.
-        tokens = map(self._library.id_to_token, range(self._library.get_vocab_size()))
-        self._token_bytes = np.array([len(token or "") for token in tokens])
-        self.encode = WordwiseEncoder(self._encode_words).encode if _is_wordwise(definition) else self._encode_whole
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = list(map(self._ids, texts.to_pylist()))
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """A call per word would cost more than the word, so many go in together and are told apart by their bytes."""
-        batches = [[word.decode() for word in words[start : start + 256]] for start in range(0, len(words), 256)]
-        ids = []
-        for batch in batches:
-            ids += self._library.encode_batch_fast([batch], is_pretokenized=True, add_special_tokens=False)[0].ids
-        ids = np.array(ids, "<u4")
-        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([len(word) for word in words]))
-        packed = ids.tobytes()
-        return [packed[low:high] for low, high in pairwise((4 * edges).tolist())]
-
-
-def _is_wordwise(definition: bytes) -> bool:
-    """Whether the tokenizer keeps every byte and never joins white space to the word before it."""
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    added_are_plain = all(
-        token["content"].isascii()
-        and token["content"].split() == [token["content"]]
-        and not (token["lstrip"] or token["rstrip"])
-        for token in settings.get("added_tokens", [])
-    )
-    return (
-        settings.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not (settings["model"].get("continuing_subword_prefix") or settings["model"].get("end_of_word_suffix"))
-        and added_are_plain
-    )
