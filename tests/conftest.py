@@ -22,6 +22,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        # The recovery tests lose data far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("mailsift-tests", settings)
     session.sparkContext.setLogLevel("FATAL")
