@@ -1,8 +1,6 @@
 """Running vectorized Python over documents in bounded memory, and keeping intermediate results."""
 
-import ctypes
-import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -11,48 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+from mailsift.functions.batches import CHUNK_BYTES, chunks
 from mailsift.functions.expressions import constant
 from mailsift.llm.documents import column_named, whole_text
 from mailsift.operators.frames import require_columns
 from mailsift.sources.workspace import checkpointed, new_run_folder
 
-# Working arrays take some tens of bytes per byte of text, so a chunk must be far smaller than Spark's batches.
-CHUNK_BYTES = 2 << 20
-
-_RELEASE_BYTES = 1 << 20
 # Spark's increasing ids count a partition's rows in this many bits, below the partition's number.
 _ROW_BITS = 33
 
 
-def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of at most `limit` bytes. A larger row is a slice of its own."""
-    unreleased = 0
-    for batch in batches:
-        for chunk in _halved(batch, limit):
-            yield chunk
-            unreleased += chunk.nbytes
-            if unreleased >= _RELEASE_BYTES:
-                _release_memory()
-                unreleased = 0
-    _release_memory()
-
-
-def _release_memory() -> None:
-    """Hand freed memory back. Workers outlive their tasks, and both allocators would keep the most ever needed."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
-        libc.malloc_trim(0)
-
-
-def _halved(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
-    if batch.num_rows > 1 and batch.nbytes > limit:
-        half = batch.num_rows // 2
-        yield from _halved(batch.slice(0, half), limit)
-        yield from _halved(batch.slice(half), limit)
-    elif batch.num_rows:
-        yield batch
-
-
 def map_chunks(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], fields: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
