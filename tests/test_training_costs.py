@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from mailsift.models.blocks import Blocks
+from mailsift.models.blocks import Blocks, FeatureMatrix
 from mailsift.models.voting import Ensemble, Voter, with_predictions
 from mailsift.operators.tfidf import Vocabulary
 
@@ -38,3 +39,16 @@ def test_long_texts_are_scored_in_chunks_each_by_its_own_ensemble(spark):
 
 def test_blocks_of_long_texts_have_fewer_rows(spark):
     assert packed(mail(spark, 40, 20_000)).total(lambda block, _: (1, len(block.label)), None) == (4, 40)
+
+
+@pytest.mark.parametrize("shares", [1 / np.arange(1, 801) ** 0.5, 0.005, 1, 0], ids=["text", "rare", "full", "empty"])
+def test_products_with_dense_common_columns_equal_the_plain_ones(shares):
+    chance = np.random.default_rng(2)
+    dense = chance.random((700, 800)) * (chance.random((700, 800)) < shares)
+    columns, rows = np.nonzero(dense.T)
+    right, left = chance.random((800, 4)), chance.random((700, 4))
+    features = FeatureMatrix(rows, columns, dense[rows, columns].astype(np.float32), dense.shape)
+
+    np.testing.assert_allclose(features @ right, dense @ right, rtol=1e-4)
+    np.testing.assert_allclose(features.transposed_times(left), dense.T @ left, rtol=1e-4)
+    assert features.nbytes <= 6 * len(rows) + 6 * 700 + 8 * 800
