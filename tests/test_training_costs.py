@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailsift.models.blocks import Blocks, FeatureMatrix
+from mailsift.models.linear import Multinomial, OneVersusRest, fit_linear
 from mailsift.models.voting import Ensemble, Voter, with_predictions
 from mailsift.operators.tfidf import Vocabulary
 
@@ -52,3 +53,18 @@ def test_products_with_dense_common_columns_equal_the_plain_ones(shares):
     np.testing.assert_allclose(features @ right, dense @ right, rtol=1e-4)
     np.testing.assert_allclose(features.transposed_times(left), dense.T @ left, rtol=1e-4)
     assert features.nbytes <= 6 * len(rows) + 6 * 700 + 8 * 800
+
+
+def test_a_model_skips_the_rows_that_it_leaves_out_and_comes_out_the_same(spark):
+    svm = OneVersusRest(0, 1, 0, 1.0)
+    centres = dict.fromkeys([svm, Multinomial(0, (0, 1), (1.0, 1.0)), OneVersusRest(0, 2, 1, 2.0)], np.zeros(3))
+    noisy_label = ((F.col("id") % 2 == 0) | (F.col("id") % 9 == 1)) & (F.col("id") % 5 != 0)
+    touched, fitted = [], []
+    for partitions in (1, 2):
+        rows = mail(spark, 3000, partitions=partitions).withColumn("label_idx", noisy_label.cast("int"))
+        with packed(rows) as blocks:
+            touched += blocks.total(lambda block, own: (own.trains_on(block).any() * len(block.label),), svm)
+            fitted.append(np.vstack(list(fit_linear(blocks, centres).values())))
+
+    assert touched == [2000, 3000]
+    np.testing.assert_allclose(*fitted, atol=1e-3)
