@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from mailsift.models.blocks import Blocks, FeatureMatrix
@@ -68,3 +69,17 @@ def test_a_model_skips_the_rows_that_it_leaves_out_and_comes_out_the_same(spark)
 
     assert touched == [2000, 3000]
     np.testing.assert_allclose(*fitted, atol=1e-3)
+
+
+@pytest.mark.parametrize("partitions", [5, 40])
+def test_the_driver_gets_one_sum_however_many_tasks_there_are(spark, monkeypatch, partitions):
+    collected = []
+
+    def collect_and_note(rdd, collect=RDD.collect):
+        collected.extend(results := collect(rdd))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", collect_and_note)
+    blocks = Blocks(spark.sparkContext.parallelize(range(30), partitions))
+    (total,) = blocks.total(lambda number, ones: (number * ones,), np.ones(2, np.float32))
+    assert (len(collected), total.dtype, total.tolist()) == (1, np.float32, [435, 435])
