@@ -7,6 +7,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from mailsift.models.blocks import Blocks, FeatureMatrix
+from mailsift.models.classifier import stored_corpus
 from mailsift.models.linear import Multinomial, OneVersusRest, fit_linear
 from mailsift.models.voting import Ensemble, Voter, with_predictions
 from mailsift.operators.tfidf import Vocabulary
@@ -83,3 +84,17 @@ def test_the_driver_gets_one_sum_however_many_tasks_there_are(spark, monkeypatch
     blocks = Blocks(spark.sparkContext.parallelize(range(30), partitions))
     (total,) = blocks.total(lambda number, ones: (number * ones,), np.ones(2, np.float32))
     assert (len(collected), total.dtype, total.tolist()) == (1, np.float32, [435, 435])
+
+
+def test_storing_a_corpus_labels_each_message_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def label(body):
+        calls.add(1)
+        return body.split()[0]
+
+    corpus = mail(spark, 30).select(F.lit("real"), "id", "clean_body", label("clean_body"))
+    stored = stored_corpus(corpus.toDF("source", "email_id", "clean_body", "label"))
+    assert sorted(row.rank for row in stored.collect()) == list(range(30))
+    assert calls.value == 30
