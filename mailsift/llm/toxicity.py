@@ -6,7 +6,7 @@ example is scored by trees that were grown without its fold, however few example
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,7 +14,6 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.concurrency import concurrently
 from mailsift.llm.documents import whole_text
 from mailsift.llm.execution import settled
 from mailsift.llm.toxicity_lexicon import FOLDS, FULL_EDITION, MAX_BROADCAST_BYTES, Lexicon
@@ -70,8 +69,9 @@ class ToxicityModel:
         table = settled(dealt.sortWithinPartitions("key")).withColumn("features", array_to_vector("features"))
 
         fold = F.col("fold") % _TREE_FOLDS
-        fits = (partial(_grow_trees, table.where(fold != left_out)) for left_out in range(_TREE_FOLDS))
-        trees, *fold_trees = concurrently(docs.sparkSession, partial(_grow_trees, table), *fits)
+        # One fit at a time: each pass allocates broadcast buffers on the driver, whose heap grows with their pace.
+        trees = _grow_trees(table)
+        fold_trees = [_grow_trees(table.where(fold != left_out)) for left_out in range(_TREE_FOLDS)]
         scores = (_with_raw_score(table.where(fold == unseen), model) for unseen, model in enumerate(fold_trees))
         out_of_fold = reduce(DataFrame.union, scores).select("label", "fold", "raw")
         calibration = IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(out_of_fold)

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD
+from pyspark import RDD, TaskContext
 from pyspark.sql import functions as F
 
 from mailsift.models.blocks import Blocks, FeatureMatrix
@@ -19,6 +19,7 @@ def mail(spark, count: int, repeats: int = 1, partitions: int = 1):
     number = F.col("id")
     return spark.range(count, numPartitions=partitions).withColumns(
         {
+            "row_key": number,
             "clean_body": F.repeat(F.when(number % 2 == 0, "bad news ").otherwise("good news "), repeats),
             "label_idx": (number % 2).cast("int"),
             "splits": F.lit(1).cast("bigint"),
@@ -41,7 +42,7 @@ def test_long_texts_are_scored_in_chunks_each_by_its_own_ensemble(spark):
 
 
 def test_blocks_of_long_texts_have_fewer_rows(spark):
-    assert packed(mail(spark, 40, 20_000)).total(lambda block, _: (1, len(block.label)), None) == (4, 40)
+    assert packed(mail(spark, 40, 20_000)).total(lambda block, _: (1, len(block.label)), None) == (2, 40)
 
 
 @pytest.mark.parametrize("shares", [1 / np.arange(1, 801) ** 0.5, 0.005, 1, 0], ids=["text", "rare", "full", "empty"])
@@ -98,3 +99,14 @@ def test_storing_a_corpus_labels_each_message_once(spark):
     stored = stored_corpus(corpus.toDF("source", "email_id", "clean_body", "label"))
     assert sorted(row.rank for row in stored.collect()) == list(range(30))
     assert calls.value == 30
+
+
+def test_many_rows_are_dealt_evenly_to_the_cores_in_few_blocks(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def by_task(block, _) -> tuple:
+        return np.bincount([TaskContext.get().partitionId()], [len(block.label)], cores), 1
+
+    sizes, n_blocks = packed(mail(spark, 9000 * cores, partitions=cores + 1)).total(by_task, None)
+    np.testing.assert_allclose(sizes, [9000] * cores, rtol=0.1)
+    assert n_blocks <= cores + 2
