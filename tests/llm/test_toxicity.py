@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from mailsift.llm import toxicity
 from mailsift.llm.toxicity import THRESHOLD, ToxicityModel
 from mailsift.llm.toxicity_features import FEATURES, INSULTS, SECOND_PERSON, dense_features
 from tests.llm.corpora import by_id, documents, odd_rows, plan_of, prose
@@ -163,3 +164,17 @@ def test_two_examples_prove_no_more_than_the_base_rate_and_the_bound_on_examples
     scores = dict(ToxicityModel.fit(docs, labels).score(docs).collect())
     assert 0.49 < scores[2] < scores[1] < 0.51
     assert ToxicityModel.fit(docs, labels, max_examples=1).trees is None
+
+
+def test_the_sets_of_trees_are_grown_one_at_a_time(spark, model, monkeypatch):
+    steps = []
+
+    def grow(examples):
+        steps.append("start")
+        examples.count()
+        steps.append("end")
+        return model.trees
+
+    monkeypatch.setattr(toxicity, "_grow_trees", grow)
+    fitted(spark)
+    assert steps == ["start", "end"] * 4
