@@ -67,3 +67,14 @@ def test_families_that_are_too_large_together_train_one_after_another(spark, mon
     monkeypatch.setattr(training, "MAX_COEFFICIENTS", 500)
     np.testing.assert_allclose(coefficients(), together)
     assert len(packings) == 3
+
+
+def test_strict_folds_are_packed_once_and_come_out_as_they_do_alone(spark, packings):
+    rows = corpus(spark, "real", ["yes", "no"] * 30 + ["rare"] * 8)
+    together = sorted(classifier.cross_validate_strictly(rows, folds=3).where("fold = 2").collect())
+    assert len(packings) == 1
+
+    vocabulary, (ensemble,) = classifier._train(rows.where("rank % 3 != 2"), F.lit(1), classifier._turn(3), 1, 25)
+    alone = classifier.TextClassifier(vocabulary, ensemble).predict(rows.where("rank % 3 = 2")).orderBy("email_id")
+    wanted = [(row.email_id, row.prediction, pytest.approx(row.probability, abs=1e-4)) for row in alone.collect()]
+    assert [(row.email_id, row.prediction, row.probability) for row in together] == wanted
