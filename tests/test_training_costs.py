@@ -110,3 +110,10 @@ def test_many_rows_are_dealt_evenly_to_the_cores_in_few_blocks(spark):
     sizes, n_blocks = packed(mail(spark, 9000 * cores, partitions=cores + 1)).total(by_task, None)
     np.testing.assert_allclose(sizes, [9000] * cores, rtol=0.1)
     assert n_blocks <= cores + 2
+
+
+def test_many_rows_are_packed_label_by_label(spark):
+    def falls(block, _) -> tuple:
+        return (np.count_nonzero((np.diff(block.label) < 0) & (np.diff(block.inner_fold) == 0)),)
+
+    assert packed(mail(spark, 4000 * spark.sparkContext.defaultParallelism)).total(falls, None) == (0,)
