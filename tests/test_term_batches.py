@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from mailsift.functions.term_batches import count_terms
+from mailsift.functions.term_batches import TermCounter, count_terms
 from mailsift.functions.terms import terms
 from mailsift.operators.tfidf import Vocabulary, vocabulary_table
 from tests.helpers import evaluate, frame
@@ -41,3 +42,16 @@ def test_no_row_or_string_is_made_per_occurrence_of_a_term(spark, capsys):
     vocabulary_table(documents).explain()
     Vocabulary(("job",), (1.0,)).transform(documents).explain()
     assert "regexp_extract_all" not in capsys.readouterr().out
+
+
+def test_words_are_hashed_once_and_pairs_only_if_they_can_be_known(monkeypatch):
+    hashed, index_in = [], pc.index_in
+    monkeypatch.setattr(pc, "index_in", lambda values, known: hashed.append(len(values)) or index_in(values, known))
+    counted = TermCounter(["good news", "news"]).count(pa.array(["some good news is good", "news news", None]))
+    assert [part.tolist() for part in counted] == [[9, 3, 0], [0, 0, 1], [0, 1, 1], [1, 1, 2]]
+    assert hashed == [7, 1]
+
+
+def test_a_batch_with_more_cells_than_32_bits_can_number():
+    found, doc_freq, _ = count_terms(pa.array([f"w{number % 65_536}" for number in range(70_000)]))
+    assert dict(zip(found.to_pylist(), doc_freq)) == Counter(f"w{number % 65_536}" for number in range(70_000))
