@@ -64,6 +64,17 @@ def test_steered_and_plain_searches_find_the_same_models(spark, monkeypatch, pas
     assert "gather" in passes
 
 
+def test_each_family_has_its_own_curvatures_and_none_for_the_svm_of_a_rare_label(spark, monkeypatch):
+    estimated, estimate = [], linear.estimate_curvatures
+    monkeypatch.setattr(linear, "estimate_curvatures", lambda *given: estimated.append(given[1]) or estimate(*given))
+    for name, value in {"_MANY_ROWS": 600, "_OWN_SHARE": 0.1, "_CURVATURE_PASSES": (1,)}.items():
+        monkeypatch.setattr(linear, name, value)
+    families = [training.Family(1, 0, np.arange(N_TERMS) % step * 1.5) for step in (3, 4)]
+    training.fit_families(training_rows(spark, splits=3).coalesce(1), families, N_TERMS, {training.SVM: 1.0})
+
+    assert estimated == [{(family, linear.OneVersusRest, label): family for family in (0, 1) for label in (0, 1)}]
+
+
 def test_the_draw_is_bounded_and_stands_for_all_rows(spark, monkeypatch):
     monkeypatch.setattr(curvature, "_DRAWN_ROWS", 1000)
     monkeypatch.setattr(curvature, "_with_penalty", lambda *found: found)
