@@ -86,7 +86,8 @@ def evaluate_labelers(
     model, raw = TextClassifier.load(spark, model_dir), read_input(spark, input_path)
     require_columns(raw, "record")
     storage.claim_folder(spark, output_dir, "evaluate")
-    records = _with_label_checked(raw.where(F.array_contains("header", "true_label")))
+    # The predictions, the quarantine and the counts would each parse every record again.
+    records = checkpointed(_with_label_checked(raw.where(F.array_contains("header", "true_label"))))
 
     phrases = default_phrases(spark) if phrases is None else phrases
     labelled = model.predict(with_clean_body(with_rule_labels(csv_exports.kept(records), phrases)))
@@ -125,14 +126,19 @@ def _draw(labelled: DataFrame, per_label: int, seed: int) -> DataFrame:
 
 
 def _with_label_checked(raw: DataFrame) -> DataFrame:
-    """The parsed records, with `NO_LABEL` or `UNKNOWN_LABEL` as the status of well-formed ones that are so."""
+    """The parsed records, with `NO_LABEL` or `UNKNOWN_LABEL` as the status of well-formed ones that are so.
+
+    They have only the columns that the evaluation needs, and those that are kept lose their raw `record`.
+    """
     status, label = F.col("status"), F.col("true_label")
     checked = (
         F.when(status.isin(*csv_exports.MALFORMED) | label.isin(*LABELS), status)
         .when(label.isNull(), NO_LABEL)
         .otherwise(UNKNOWN_LABEL)
     )
-    return csv_exports.parse_records(raw, needs_id=False).withColumn("status", checked)
+    records = csv_exports.parse_records(raw, needs_id=False).withColumn("status", checked)
+    record = F.when(status != csv_exports.KEPT, F.col("record")).alias("record")
+    return records.select(*PLACE_COLUMNS, "file_name", record, status, label, "subject", "email_body")
 
 
 def _write_scores(folder: ReportFolder, evaluated: DataFrame, labeler: str) -> None:

@@ -6,12 +6,14 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mailsift.labels import LABELS
 from mailsift.models.classifier import TextClassifier
 from mailsift.models.training import NAIVE_BAYES
 from mailsift.plans import hand_labels
 from mailsift.queries.hand_labels import SHEET_CANDIDATES_SQL, evaluate_on_hand_labels, hand_labelling_sheet
+from mailsift.sources import csv_exports
 from mailsift.sources.csv_exports import NULL_WORDS
 from tests.helpers import frame, read_csv, run_sql, sorted_rows
 from tests.test_jobs import BODIES, run_command
@@ -99,6 +101,17 @@ def test_every_record_is_scored_or_accounted_for_and_a_rerun_replaces_the_output
     assert read_csv(output / "reports/ensemble_confusion_matrix.csv") == []
 
 
+def test_each_labelled_record_is_parsed_once(spark, model_dir, tmp_path, monkeypatch):
+    calls, fields = spark.sparkContext.accumulator(0), csv_exports.fields
+    counted = F.udf(lambda record: calls.add(1) or record).asNondeterministic()
+    monkeypatch.setattr(csv_exports, "fields", lambda record: fields(counted(record)))
+    records = [("email_body", "true_label"), (REJECTION, "rejection"), (RECEIPT, ""), ("a", "b", "c")]
+    sheet = write_csv(tmp_path / "labelled.csv", records)
+
+    assert hand_labels.evaluate_labelers(spark, model_dir, sheet, f"{tmp_path}/out").count() == 1
+    assert calls.value == 3
+
+
 def test_the_ensemble_is_mostly_right_and_the_reports_agree_with_the_rows(spark, medium_dir, tmp_path):
     wanted = []
     for file in pq.read_table(f"{medium_dir}/email_files.parquet").to_pylist():
